@@ -88,17 +88,15 @@ class BothLayouts:
             F.count("*").alias("rows"), F.lit(0).alias("side")
         )
         names = [f"{layout.label}{i}" for layout in self for i in range(layout.fragments)]
-        kind = rows.schema[column].dataType
-        both_ends = F.stack(
-            F.lit(2), F.col("lo").cast(kind), F.lit(-1), F.col("hi").cast(kind), F.lit(1)
-        )
-        ends = (
+        asked = (
             lookups.select("lo", "hi")
             .where((F.col("lo") <= F.col("hi")) & ~F.isnan("hi"))
             .distinct()
-            .select("*", both_ends.alias("value", "side"))
             .withColumn(FRAGMENT_NAME, F.explode(F.lit(names)))
         )
+        ends = asked.withColumn("side", F.explode(F.lit([-1, 1]))).withColumn(
+            "value", F.when(F.col("side") < 0, F.col("lo")).otherwise(F.col("hi"))
+        )
         merged = values.unionByName(ends, allowMissingColumns=True)
         return (
             with_running_totals(merged, FRAGMENT_NAME, ["value", "side"], ["rows"])

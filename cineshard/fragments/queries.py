@@ -137,7 +137,8 @@ def upsert_range_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = RangeLayout.build(_unconstrained(data["ratings"]), table, equal_width_scheme())
     before = layout.read().select(*pair, F.col(FRAGMENT).alias("old_fragment"))
     layout.upsert(data["movierating"], pair, "seq")
-    return layout.read().join(before, pair, "left").select(*RATING_COLUMNS, FRAGMENT, "old_fragment")
+    traced = layout.read().join(before, pair, "left")
+    return traced.select(*RATING_COLUMNS, FRAGMENT, "old_fragment")
 
 
 def delete_from_fragments(spark: SparkSession, data_dir: str) -> DataFrame:

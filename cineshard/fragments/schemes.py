@@ -68,7 +68,9 @@ def equal_width_scheme(
     return RangeScheme(column, tuple(equal_width_bounds(lower, upper, fragments)))
 
 
-def balanced_scheme(rows: DataFrame, column: str, fragments: int = DEFAULT_FRAGMENTS) -> RangeScheme:
+def balanced_scheme(
+    rows: DataFrame, column: str, fragments: int = DEFAULT_FRAGMENTS
+) -> RangeScheme:
     """Intervals with nearly equal row counts, cut at exact quantiles of the finite values."""
     require_fragment_count(fragments)
     bounds = exact_quantiles(rows, column, fragments)

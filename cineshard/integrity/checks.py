@@ -1,5 +1,6 @@
 """Finds staged rows that break a rule of the model, one rule at a time or all in one verdict."""
 
+import operator
 from collections.abc import Iterable
 from functools import reduce
 
@@ -7,18 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.functions.numbers import is_rating
-from cineshard.integrity.staging import (
-    any_column,
-    has_known_table,
-    misfits,
-    typed,
-    typed_columns,
-    uses,
-)
+from cineshard.integrity.staging import has_known_table, has_misfit, rows_for, uses, with_types
 from cineshard.model import (
     CHILD_TABLES,
     COLUMN_TYPES,
     ID_COLUMNS,
+    MAX_RATING,
+    MIN_RATING,
     MODEL_TABLES,
     PARENT_OF,
     PARENT_TABLES,
@@ -38,7 +34,7 @@ def null_values(staged: DataFrame) -> DataFrame:
     """One row per staged row and required column that is null."""
     names = F.array(*(F.when(_is_missing(column), F.lit(column)) for column in COLUMN_TYPES))
     return (
-        staged.where(any_column(_is_missing))
+        staged.where(_lacks_any(COLUMN_TYPES))
         .select("row_id", F.explode(names).alias("column_name"), "table_name")
         .where(F.col("column_name").isNotNull())
     )
@@ -47,38 +43,37 @@ def null_values(staged: DataFrame) -> DataFrame:
 def ratings_off_scale(staged: DataFrame) -> DataFrame:
     """Staged ratings that fit their type but, once rounded, lie outside the rating scale."""
     return (
-        staged.where(uses("rating"))
-        .select("row_id", typed("rating").alias("rating"))
-        .where(F.col("rating").isNotNull() & ~is_rating(F.col("rating")))
+        with_types(staged.where(uses("rating")))
+        .select("row_id", "rating")
+        .where(~F.col("rating").between(MIN_RATING, MAX_RATING))
     )
 
 
 def repeated_keys(staged: DataFrame, model: Tables) -> DataFrame:
-    """One row per table and key that would occur twice if the staged rows joined the model.
+    """One row per table and key that occurs twice among its stored and staged rows together.
 
-    Rows whose key cannot be read take no part. Staged keys are counted before they meet the
-    stored ones, so a key sent a million times crosses the shuffle once per task.
+    Rows whose key cannot be read take no part. All seven tables share one aggregation, in which
+    a key sent a million times crosses the shuffle once per task.
     """
-    readable = reduce(Column.__and__, (~uses(c) | F.col(c).isNotNull() for c in ID_COLUMNS))
-    keys = _staged_keys(_typed_ids(staged, MODEL_TABLES).where(readable))
-    clashes = _stored_keys(model).join(keys, _KEY, "left_semi").withColumn("stored", F.lit(True))
+    staged_keys = _typed_ids(staged).where(~_lacks_any(ID_COLUMNS)).fillna(0, list(ID_COLUMNS))
     ids = [F.when(uses(column), F.col(column).cast("string")) for column in ID_COLUMNS]
     return (
-        keys.join(clashes, _KEY, "left")
-        .select(
-            "table_name",
+        staged_keys.unionByName(_stored_keys(model), allowMissingColumns=True)
+        .groupBy(*_KEY)
+        .agg(
             F.concat_ws(",", *ids).alias("key_text"),
-            F.col("stored").isNotNull().cast("bigint").alias("stored_count"),
-            "staged_count",
-            "first_row_id",
+            F.count_if(F.isnull("row_id")).alias("stored_count"),
+            F.count("row_id").alias("staged_count"),
+            F.min("row_id").alias("first_row_id"),
         )
         .where(F.col("stored_count") + F.col("staged_count") > 1)
+        .drop(*ID_COLUMNS)
     )
 
 
 def missing_parents(staged: DataFrame, model: Tables) -> DataFrame:
     """One row per staged child row and readable id that no stored or staged parent has."""
-    return _orphans(_typed_ids(staged, CHILD_TABLES), _typed_ids(staged, PARENT_TABLES), model)
+    return _orphans(_typed_ids(staged), model)
 
 
 def with_verdicts(staged: DataFrame, model: Tables) -> DataFrame:
@@ -94,19 +89,20 @@ def with_verdicts(staged: DataFrame, model: Tables) -> DataFrame:
     """
     own_fault = (
         F.when(~has_known_table(), "unknown_table")
-        .when(any_column(misfits), "type")
-        .when(any_column(_is_missing), "not_null")
-        .when(uses("rating") & ~is_rating(typed("rating")), "domain")
+        .when(has_misfit(), "type")
+        .when(_lacks_any(COLUMN_TYPES), "not_null")
+        .when(uses("rating") & ~is_rating(F.col("rating")), "domain")
     )
-    rows = saved(staged.select("row_id", "table_name", *typed_columns(), own_fault.alias("fault")))
+    typed = with_types(staged)
+    rows = saved(typed.select("row_id", "table_name", *COLUMN_TYPES, own_fault.alias("fault")))
     sound = rows.where(F.col("fault").isNull())
 
-    orphans = _orphans(_rows_for(sound, CHILD_TABLES), _rows_for(sound, PARENT_TABLES), model)
-    keys = _staged_keys(sound)
+    orphans = _orphans(sound, model)
+    keys = sound.fillna(0, list(ID_COLUMNS)).groupBy(*_KEY).agg(F.min("row_id").alias("first"))
     new_keys = keys.join(_stored_keys(model).join(keys, _KEY, "left_semi"), _KEY, "left_anti")
     findings = (
         orphans.select("row_id", F.lit(True).alias("orphan"))
-        .union(new_keys.select("first_row_id", F.lit(False)))
+        .union(new_keys.select("first", F.lit(False)))
         .groupBy("row_id")
         .agg(F.when(F.bool_or("orphan"), "foreign_key").otherwise(ACCEPTED).alias("finding"))
     )
@@ -119,20 +115,12 @@ def _is_missing(column: str) -> Column:
     return uses(column) & F.col(column).isNull()
 
 
-def _rows_for(rows: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
-    return rows.where(F.col("table_name").isin([spec.name for spec in specs]))
-
-
-def _typed_ids(staged: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
-    return _rows_for(staged, specs).select("row_id", "table_name", *typed_columns(ID_COLUMNS))
+def _lacks_any(columns: Iterable[str]) -> Column:
+    return reduce(operator.or_, map(_is_missing, columns))
 
 
-def _staged_keys(rows: DataFrame) -> DataFrame:
-    return (
-        rows.fillna(0, list(ID_COLUMNS))
-        .groupBy(*_KEY)
-        .agg(F.count("*").alias("staged_count"), F.min("row_id").alias("first_row_id"))
-    )
+def _typed_ids(staged: DataFrame) -> DataFrame:
+    return with_types(rows_for(staged, MODEL_TABLES)).select("row_id", *_KEY)
 
 
 def _stored_keys(model: Tables) -> DataFrame:
@@ -143,15 +131,16 @@ def _stored_keys(model: Tables) -> DataFrame:
     return reduce(DataFrame.union, map(keys_of, MODEL_TABLES))
 
 
-def _orphans(children: DataFrame, staged_parents: DataFrame, model: Tables) -> DataFrame:
+def _orphans(rows: DataFrame, model: Tables) -> DataFrame:
     """Checks all seven relationships with a single anti join on (column name, id)."""
     stored = (
         model[table].select(F.lit(column).alias("column_name"), F.col(column).alias("id"))
         for column, table in PARENT_OF.items()
     )
-    offered = _ids_of(staged_parents).select("column_name", "id").distinct()
+    offered = _ids_of(rows_for(rows, PARENT_TABLES)).select("column_name", "id").distinct()
     parents = reduce(DataFrame.union, stored, offered)
-    unmatched = salted_join(_ids_of(children), parents, ["column_name", "id"], "left_anti")
+    children = _ids_of(rows_for(rows, CHILD_TABLES))
+    unmatched = salted_join(children, parents, ["column_name", "id"], "left_anti")
     return unmatched.select("row_id", "column_name", "table_name", F.col("id").alias("missing_id"))
 
 

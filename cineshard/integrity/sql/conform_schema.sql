@@ -13,14 +13,16 @@ WITH required(table_name, column_name) AS (
 ), problems AS (
   SELECT *, CASE
     WHEN raw_value IS NULL THEN NULL
-    WHEN column_name IN ('name', 'title', 'content') THEN if(length(raw_value) > 255, 'too_long', NULL)
+    WHEN column_name IN ('name', 'title', 'content')
+      THEN if(length(raw_value) > 255, 'too_long', NULL)
     WHEN column_name = 'rating' THEN CASE
       WHEN NOT regexp_full_match(raw_value, ' *[+-]?\d+(\.\d+)? *') THEN 'not_a_number'
       WHEN coalesce(abs(rounded) > 9.9, true) THEN 'overflow' END
     WHEN NOT regexp_full_match(raw_value, ' *[+-]?\d+ *') THEN 'not_a_number'
     WHEN TRY_CAST(raw_value AS BIGINT) IS NULL THEN 'overflow' END AS problem
   FROM (
-    SELECT *, round(TRY_CAST(regexp_extract(raw_value, '[+-]?\d+(\.\d\d?)?') AS DECIMAL(20, 2)), 1) AS rounded
+    SELECT *, regexp_extract(raw_value, '[+-]?\d+(\.\d\d?)?') AS hundredths,
+           round(TRY_CAST(hundredths AS DECIMAL(20, 2)), 1) AS rounded
     FROM cells
   )
 )

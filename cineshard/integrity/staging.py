@@ -4,13 +4,13 @@ A staged row has a ``row_id``, a ``table_name`` and one text column for every mo
 uses only the columns that its table has. All seven tables are handled in one scan.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.errors import reject_any
-from cineshard.model import COLUMN_TYPES, MAX_TEXT_LENGTH, MODEL_TABLES, RATING_TYPE
+from cineshard.model import COLUMN_TYPES, MAX_TEXT_LENGTH, MODEL_TABLES, RATING_TYPE, TableSpec
 from cineshard.session import run_together
 from cineshard.sources.warehouse import Warehouse
 
@@ -25,50 +25,46 @@ _NUMBER_PATTERNS = {
 
 
 def has_known_table() -> Column:
-    known = F.col("table_name").isin([spec.name for spec in MODEL_TABLES])
-    return F.coalesce(known, F.lit(False))
+    return F.coalesce(_table_is(MODEL_TABLES), F.lit(False))
 
 
 def uses(column: str) -> Column:
     """Whether the row's table has this column."""
-    return F.col("table_name").isin([spec.name for spec in MODEL_TABLES if column in spec.columns])
+    return _table_is(spec for spec in MODEL_TABLES if column in spec.columns)
 
 
-def typed(column: str) -> Column:
-    """The value in its declared type, ratings rounded half away from zero; null if it misfits."""
-    kind = COLUMN_TYPES[column]
-    if kind == "string":
-        return F.when(F.length(column) <= MAX_TEXT_LENGTH, F.col(column))
-    return F.when(F.col(column).rlike(_NUMBER_PATTERNS[kind]), F.col(column).try_cast(kind))
+def rows_for(rows: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
+    """The rows that are meant for one of the given tables."""
+    return rows.where(_table_is(specs))
+
 
+def raw(column: str) -> str:
+    """The name under which ``with_types`` keeps a column's text."""
+    return f"raw_{column}"
 
-def typed_columns(columns: Iterable[str] = tuple(COLUMN_TYPES)) -> list[Column]:
-    """The typed values under their own names, null in the columns that the row's table lacks."""
-    return [F.when(uses(column), typed(column)).alias(column) for column in columns]
 
+def with_types(staged: DataFrame) -> DataFrame:
+    """Give every model column its declared type, and keep the text beside it under ``raw``.
 
-def misfits(column: str) -> Column:
-    """Whether the row uses this column and its value cannot take the type. Null always fits."""
-    return uses(column) & F.col(column).isNotNull() & typed(column).isNull()
+    Ratings are rounded half away from zero. A value that does not fit becomes null. Columns that
+    the row's table lacks are null in both forms.
+    """
+    used = [F.when(uses(name), F.col(name)).alias(raw(name)) for name in COLUMN_TYPES]
+    return staged.select("row_id", "table_name", *used).selectExpr("*", *map(_typed, COLUMN_TYPES))
 
 
-def any_column(test: Callable[[str], Column]) -> Column:
-    """Whether ``test(name)`` holds for some model column in this row."""
-    return F.coalesce(*(F.when(test(name), True) for name in COLUMN_TYPES), F.lit(False))
+def has_misfit() -> Column:
+    """Whether a row from ``with_types`` has text that did not take its type."""
+    return F.expr(" OR ".join(map(_misfits, COLUMN_TYPES)))
 
 
-def misfit_values(staged: DataFrame) -> DataFrame:
+def misfit_values(typed: DataFrame) -> DataFrame:
     """One row per value that does not fit: ``not_a_number``, ``overflow`` or ``too_long``."""
-    findings = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.col(column).alias("raw_value"),
-            F.when(misfits(column), _problem(column)).alias("problem"),
-        )
-        for column in COLUMN_TYPES
-    ]
+    findings = ", ".join(f"'{name}', {raw(name)}, {_problem(name)}" for name in COLUMN_TYPES)
+    per_column = f"stack({len(COLUMN_TYPES)}, {findings}) AS (column_name, raw_value, problem)"
     return (
-        staged.select("row_id", "table_name", F.inline(F.array(*findings)))
+        typed.where(has_misfit())
+        .selectExpr("row_id", "table_name", per_column)
         .where(F.col("problem").isNotNull())
         .select("row_id", "column_name", "table_name", "raw_value", "problem")
     )
@@ -79,11 +75,11 @@ def conform(staged: DataFrame, output: Warehouse, strict: bool = False) -> dict[
 
     In strict mode a misfit raises ``RejectedInputError`` before anything is written.
     """
-    problems = misfit_values(staged)
+    typed = with_types(rows_for(staged, MODEL_TABLES))
+    problems = misfit_values(typed)
     if strict:
         reject_any(problems, "staged values do not fit their types")
-    fitting = staged.where(has_known_table() & ~any_column(misfits))
-    rows = fitting.select("row_id", "table_name", *typed_columns())
+    rows = typed.where(~has_misfit()).select("row_id", "table_name", *COLUMN_TYPES)
     conformed = output.table(CONFORMED_TABLE)
     run_together(
         output.spark,
@@ -98,8 +94,27 @@ def conform(staged: DataFrame, output: Warehouse, strict: bool = False) -> dict[
     }
 
 
-def _problem(column: str) -> Column:
-    pattern = _NUMBER_PATTERNS.get(COLUMN_TYPES[column])
-    if pattern is None:
-        return F.lit("too_long")
-    return F.when(F.col(column).rlike(pattern), "overflow").otherwise("not_a_number")
+def _table_is(specs: Iterable[TableSpec]) -> Column:
+    names = ", ".join(f"'{spec.name}'" for spec in specs)
+    return F.expr(f"table_name IN ({names})")
+
+
+def _typed(column: str) -> str:
+    text, kind = raw(column), COLUMN_TYPES[column]
+    if kind == "string":
+        return f"if(length({text}) <= {MAX_TEXT_LENGTH}, {text}, NULL) AS {column}"
+    return f"if({_is_number(column)}, try_cast({text} AS {kind}), NULL) AS {column}"
+
+
+def _is_number(column: str) -> str:
+    return f"{raw(column)} RLIKE r'{_NUMBER_PATTERNS[COLUMN_TYPES[column]]}'"
+
+
+def _misfits(column: str) -> str:
+    return f"({raw(column)} IS NOT NULL AND {column} IS NULL)"
+
+
+def _problem(column: str) -> str:
+    is_text = COLUMN_TYPES[column] == "string"
+    problem = "'too_long'" if is_text else f"if({_is_number(column)}, 'overflow', 'not_a_number')"
+    return f"if({_misfits(column)}, {problem}, NULL)"

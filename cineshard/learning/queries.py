@@ -12,7 +12,7 @@ from cineshard.learning.tag_classifier import TagClassifier, tag_features
 from cineshard.learning.takings_model import TakingsModel, movie_features
 from cineshard.learning.taste_segments import segment_users
 from cineshard.model import HOLDOUT_FROM
-from cineshard.reports.genres import genre_links, movie_takings
+from cineshard.reports.genres import named_links, movie_takings
 from cineshard.session import run_together
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.scratch import saved
@@ -62,7 +62,7 @@ def predict_genre_from_tags(
         spark,
         [
             lambda: saved(tag_features(data["tags"])),
-            lambda: saved(genre_links(data).groupBy("movieid").agg(is_comedy)),
+            lambda: saved(named_links(data).groupBy("movieid").agg(is_comedy)),
         ],
     )
     table = Warehouse.at(spark, output_dir).table("comedy_tags")

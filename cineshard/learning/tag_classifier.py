@@ -42,7 +42,8 @@ class TagClassifier:
         evidence = F.log((F.col("yes") / yes + usual) / (F.col("no") / no + usual))
         positives, negatives = labels.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
         prior = math.log((positives + 1) / (negatives + 1))
-        table.replace(per_tag.select("tagid", evidence.alias("evidence")), properties={"prior": prior})
+        weights = per_tag.select("tagid", evidence.alias("evidence"))
+        table.replace(weights, properties={"prior": prior})
         return cls(table)
 
     def score(self, features: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cineshard.functions.numbers import number_array
 from cineshard.operators.skew import salted_join
-from cineshard.reports.genres import genre_links
+from cineshard.reports.genres import named_links
 from cineshard.sources.datasets import Tables
 from cineshard.sources.scratch import saved
 from cineshard.sources.tables import Table
@@ -38,11 +39,12 @@ def segment_users(
     centres.replace(
         assigned.groupBy("segment").agg(F.count("*").alias("users"), by_name.alias("mean_profile"))
     )
-    squares = F.zip_with("profile", F.map_values("mean_profile"), lambda a, b: (a - b) * (a - b))
+    found = {row.segment: row.mean_profile for row in centres.read().collect()}
+    means = [[found.get(i, {}).get(name, 0.0) for name in names] for i in range(segments)]
+    centre = F.get(F.array(*map(number_array, means)), F.col("segment"))
+    squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return assigned.join(centres.read(), "segment").select(
-        "userid", "segment", distance.alias("distance")
-    )
+    return assigned.select("userid", "segment", distance.alias("distance"))
 
 
 def _genre_vocabulary(genres: DataFrame) -> list[str]:
@@ -54,7 +56,7 @@ def _genre_vocabulary(genres: DataFrame) -> list[str]:
 
 def _profiles(model: Tables, names: list[str], min_ratings: int) -> DataFrame:
     slot = F.array_position(F.lit(names).cast("array<string>"), F.col("name")) - 1
-    slots = genre_links(model).groupBy("movieid").agg(F.collect_set(slot).alias("slots"))
+    slots = named_links(model).groupBy("movieid").agg(F.collect_set(slot).alias("slots"))
     shares = [F.count_if(F.array_contains("slots", i)) / F.count("*") for i in range(len(names))]
     return (
         salted_join(model["ratings"].select("userid", "movieid"), slots, "movieid", "left")

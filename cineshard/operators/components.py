@@ -5,25 +5,31 @@ edges are rewritten between the chosen nodes. A step removes a constant share of
 expectation, so even a long chain takes a logarithmic number of steps on an ever smaller graph.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.operators.skew import hot_keys_for, salted_join
 from cineshard.sources.scratch import saved
 
+# What contraction has left is finished by one task once it has no more edges than this.
+REMNANT_EDGES = 100_000
+
 
-def component_labels(edges: DataFrame) -> DataFrame:
-    """``(node, label)`` for each node that an edge of the two-column table links to another.
+def component_labels(edges: DataFrame, remnant_edges: int = REMNANT_EDGES) -> DataFrame:
+    """``(node, label)`` for each node that a row of two bigint columns links to another node.
 
     Two nodes have the same label, which is one node of their component, exactly if a path joins
     them.
     """
     graph, choices = saved(_simple(edges.toDF("a", "b"))), []
-    while not graph.isEmpty():
+    while not choices or graph.count() > remnant_edges:
         choices.append(saved(_choose(graph, step=len(choices))))
         graph = saved(_contract(graph, choices[-1]))
 
-    labels = graph.toDF("node", "label")
+    labels = saved(_label_remnant(graph))
     for chosen in reversed(choices):
         onward = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
         labels = salted_join(chosen, onward, "label", "left").select(
@@ -38,7 +44,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose(graph: DataFrame, step: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), F.col(node).alias("node"))
 
     ends = graph.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
@@ -52,3 +58,24 @@ def _contract(graph: DataFrame, chosen: DataFrame) -> DataFrame:
         key = hot_keys_for(graph, chosen, end)
         relabelled = salted_join(relabelled, chosen.toDF(end, f"new_{end}"), key)
     return _simple(relabelled.select("new_a", "new_b").toDF("a", "b"))
+
+
+def _label_remnant(graph: DataFrame) -> DataFrame:
+    """Union-find on a graph of checked size, where more steps would cost only their overhead."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                parents[root(a)] = root(b)
+        columns = [pa.array(values, pa.int64()) for values in (parents, map(root, parents))]
+        yield pa.record_batch(columns, names=["node", "label"])
+
+    return graph.coalesce(1).mapInArrow(label, "node bigint, label bigint")

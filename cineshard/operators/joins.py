@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from cineshard.functions.columns import named, require_unused
-from cineshard.operators.skew import find_hot_keys, fits_broadcast
+from cineshard.operators.sizing import fits_broadcast
+from cineshard.operators.skew import find_hot_keys
 from cineshard.sources.tables import Table
 
 _KEY = "_join_key"
@@ -32,12 +33,12 @@ def suffixed_join(
     )
     on = [_KEY]
     if not (fits_broadcast(right) or fits_broadcast(left)):
-        hot_left, hot_right = find_hot_keys(left, _KEY), find_hot_keys(right, _KEY)
-        if hot_left:
-            left, right = hot_left.split(left, _LEFT_SALT), hot_left.replicate(right, _LEFT_SALT)
+        in_left, in_right = find_hot_keys(left, _KEY), find_hot_keys(right, _KEY)
+        if in_left:
+            left, right = in_left.split(left, _LEFT_SALT), in_left.replicate(right, _LEFT_SALT)
             on.append(_LEFT_SALT)
-        if hot_right:
-            right, left = hot_right.split(right, _RIGHT_SALT), hot_right.replicate(left, _RIGHT_SALT)
+        if in_right:
+            right, left = in_right.split(right, _RIGHT_SALT), in_right.replicate(left, _RIGHT_SALT)
             on.append(_RIGHT_SALT)
     return left.join(right, on).drop(*on)
 

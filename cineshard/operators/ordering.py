@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cineshard.functions.columns import named, require_unused
 from cineshard.functions.numbers import number_array
+from cineshard.operators.sizing import tasks_for
 from cineshard.sources.scratch import saved
 from cineshard.sources.tables import Table
 
@@ -41,7 +42,7 @@ def sorted_runs(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     keys = ascending(order)
     return (
         frame.withColumn(RUN, F.spark_partition_id())
-        .repartitionByRange(*keys, RUN)
+        .repartitionByRange(tasks_for(frame), *keys, RUN)
         .sortWithinPartitions(*keys)
         .withColumn(RUN, F.spark_partition_id())
         .withColumn(RANK, F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION))

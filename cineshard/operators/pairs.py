@@ -1,44 +1,22 @@
-"""Pairing rows in tiles of bounded size, for the jobs whose answer is defined on pairs."""
+"""Lays out a table of pairs in tiles of bounded size."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.session import shuffle_partitions
+from cineshard.operators.sizing import tasks_for
 
 TILE_ROWS = 512
 
 
-def pairs_within(
-    rows: DataFrame, group: str, item: str, size: str, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """Two rows of one ``group`` side by side, as ``a`` and ``b`` with ``a.item < b.item``.
-
-    The column ``size`` holds an upper bound on the rows of the group. A large group is hashed
-    into tiles, and every two tiles meet under their own join key, so no task sees more than
-    about two tiles of it. Callers first prune the rows that cannot lead to a result.
-    """
-    tiles = F.ceil(F.col(size) / tile_rows).cast("int")
-    cell = [group, "low_tile", "high_tile"]
-    placed = (
-        rows.withColumn("tile", F.pmod(F.hash(item), tiles))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .withColumn("low_tile", F.least("tile", "partner"))
-        .withColumn("high_tile", F.greatest("tile", "partner"))
-        .repartition(shuffle_partitions(rows.sparkSession), *cell)
-    )
-    meet = (F.col("a.partner") == F.col("b.tile")) & (F.col(f"a.{item}") < F.col(f"b.{item}"))
-    return placed.alias("a").join(placed.alias("b").hint("merge"), cell).where(meet)
-
-
 def pair_with_each(many: DataFrame, few: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every row of ``many`` beside every row of ``few``, when just that table is asked for.
 
     ``few`` is counted and hashed into tiles, and ``many`` into enough slices to occupy all tasks.
     Each tile meets each slice under its own join key, so neither side has to fit in memory.
     """
-    partitions = shuffle_partitions(many.sparkSession)
+    partitions = tasks_for(many)
     tiles = max(1, math.ceil(few.count() / tile_rows))
     slices = math.ceil(4 * partitions / tiles)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cineshard.operators.ordering import RANK, RUN, ascending, sorted_runs
@@ -36,7 +36,11 @@ def with_running_totals(
 
 
 def _in_one_task(
-    frame: DataFrame, keys: list[str], order: Sequence[str], sums: Sequence[str], lags: Sequence[str]
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Sequence[str],
+    lags: Sequence[str],
 ) -> DataFrame:
     ordered = Window.partitionBy(*keys).orderBy(*ascending(order))
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -48,7 +52,11 @@ def _in_one_task(
 
 
 def _across_runs(
-    frame: DataFrame, keys: list[str], order: Sequence[str], sums: Sequence[str], lags: Sequence[str]
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Sequence[str],
+    lags: Sequence[str],
 ) -> DataFrame:
     """Cut the groups into sorted runs, and start each run from a summary of the earlier ones."""
     runs = saved(sorted_runs(frame, [*keys, *order]))
@@ -70,6 +78,6 @@ def _across_runs(
     return runs.join(carried, [*keys, RUN]).withColumns(befores | previous).drop(RUN, RANK)
 
 
-def _sum_before(name: str, ordered: WindowSpec):
+def _sum_before(name: str, ordered: WindowSpec) -> Column:
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(name).over(earlier), F.lit(0))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cineshard.functions.columns import named
 from cineshard.functions.numbers import number_array
+from cineshard.operators.sizing import fits_broadcast
 from cineshard.session import shuffle_partitions
 
 # Session setting: keys with fewer rows than this are never split.
@@ -56,13 +57,6 @@ class HotKeys:
         return F.when(self.is_hot(), counts[_key_hash(self.columns)]).otherwise(1).cast("int")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = frame._jdf.queryExecution()
-    threshold = plan.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return plan.optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """The keys that fill more than half of an average shuffle partition, null included.
 

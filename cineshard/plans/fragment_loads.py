@@ -72,7 +72,8 @@ def load_round_robin(
     _load_in_order(lines, output, loading, deal, [ROUND_ROBIN_TABLE, BASE_TABLE])
     layout = RoundRobinLayout(table)
     _verify_before(inserting, output, layout, fragments)
-    layout.insert(inserts.select("seq", *RATING_COLUMNS), ["seq"], inserting, output.table(BASE_TABLE))
+    arrivals = inserts.select("seq", *RATING_COLUMNS)
+    layout.insert(arrivals, ["seq"], inserting, output.table(BASE_TABLE))
     return (
         layout.fragment_numbers()
         .join(_contents(layout), FRAGMENT, "left")
@@ -101,8 +102,9 @@ def load_and_export_lookups(
         scheme.require_interval(*bounds)
 
     def build(ratings: DataFrame) -> None:
-        order = ["line_id"]
-        BothLayouts.build(ratings, output, scheme, order, round_robin_fragments, RATING_COLUMNS, batch)
+        BothLayouts.build(
+            ratings, output, scheme, ["line_id"], round_robin_fragments, RATING_COLUMNS, batch
+        )
 
     _load_in_order(lines, output, batch, build, [RANGE_TABLE, ROUND_ROBIN_TABLE])
     output.table(BASE_TABLE).drop()

@@ -16,11 +16,12 @@ def key_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     feed, takings = data["movierating"], data["boxoffice"]
     subjects = {"rating": [feed], "collection": [takings], "movieid": [feed, takings]}
-    extents = (
-        key_extent(*(table.select(key) for table in tables)).select(F.lit(key).alias("subject"), "*")
-        for key, tables in subjects.items()
-    )
-    return reduce(DataFrame.union, extents)
+
+    def bounds_of(key: str) -> DataFrame:
+        found = key_extent(*(table.select(key) for table in subjects[key]))
+        return found.select(F.lit(key).alias("subject"), "*")
+
+    return reduce(DataFrame.union, map(bounds_of, subjects))
 
 
 def join_fragment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

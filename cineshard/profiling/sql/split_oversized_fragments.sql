@@ -7,7 +7,8 @@ WITH RECURSIVE amounts AS (
   SELECT unnest([lower, (lower + upper) / 2]), unnest([(lower + upper) / 2, upper]),
          depth + 1, unnest([closed, false])
   FROM (
-    SELECT lower, upper, depth, closed FROM tree JOIN amounts ON v <= upper AND (v > lower OR closed)
+    SELECT lower, upper, depth, closed
+    FROM tree JOIN amounts ON v <= upper AND (v > lower OR closed)
     WHERE depth < 40
     GROUP BY ALL HAVING 20 * count(*) > (SELECT count(*) FROM amounts) AND min(v) < max(v)
   )

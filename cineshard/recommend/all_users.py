@@ -12,7 +12,8 @@ from cineshard.model import LIKED_ABOVE, MAX_RATING, MIN_RATING
 from cineshard.operators.ordering import POSITION, numbered
 from cineshard.operators.ranking import top_per_group
 from cineshard.operators.running import with_running_totals
-from cineshard.operators.skew import find_hot_keys, fits_broadcast, salted_join
+from cineshard.operators.sizing import fits_broadcast
+from cineshard.operators.skew import find_hot_keys, salted_join
 from cineshard.recommend.mean_similarity import (
     is_last_point,
     least_recommended,
@@ -45,7 +46,8 @@ def best_for_every_user(
         _ranked_gaps(ratings, ranked, size)
         .withColumn("best", F.greatest(at_first, at_last))
         .where(F.col("best") >= least_recommended(threshold))
-        .select("userid", "first", "last", "line", "best", (F.col("best") == at_last).alias("rises"))
+        .withColumn("rises", F.col("best") == at_last)
+        .select("userid", "first", "last", "line", "best", "rises")
     )
     gaps = top_per_group(promising, "userid", [F.desc("best"), "first"], count, "gap_place")
     if not fits_broadcast(ranked):
@@ -53,10 +55,10 @@ def best_for_every_user(
 
     reach = F.least(count - F.col("gap_place"), F.col("last") - F.col("first"))
     start = F.when(F.col("rises"), F.col("last") - reach).otherwise(F.col("first"))
-    places = gaps.select("userid", "line", F.explode(F.sequence(start, start + reach)).alias(POSITION))
+    places = gaps.withColumn(POSITION, F.explode(F.sequence(start, start + reach)))
     candidates = (
         salted_join(places, ranked, POSITION)
-        .select("userid", "movieid", prediction_at(F.col("line"), F.col("mean")).alias("prediction"))
+        .withColumn("prediction", prediction_at(F.col("line"), F.col("mean")))
         .where(F.col("prediction") >= least_recommended(threshold))
     )
     best = top_per_group(candidates, "userid", [F.desc("prediction"), "movieid"], count)

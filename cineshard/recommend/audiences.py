@@ -9,14 +9,15 @@ qualifying pair is missed.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cineshard.operators.pairs import pairs_within
-from cineshard.operators.skew import salted_join
+from cineshard.operators.cooccurrence import cooccurrences
+from cineshard.operators.skew import hot_keys_for, salted_join
 from cineshard.sources.scratch import saved
 
 # Users whose numbers of ratings differ by less than this factor may share an activity level.
 _LEVEL_FACTOR = 1.1
 # Keeps the rounding of doubles from pruning a pair that lies exactly on the threshold.
 _SLACK = 1 - 1e-9
+_PAIR = ["movieid_a", "movieid_b"]
 
 
 def similar_audiences(
@@ -29,63 +30,66 @@ def similar_audiences(
     if not 0 < min_overlap <= 1:
         raise ValueError(f"min_overlap must be in (0, 1], not {min_overlap}")
     seen = ratings.select("userid", "movieid")
-    candidates = saved(_candidates(_prefixes(seen, min_overlap, min_audience), min_overlap))
+    candidates = saved(_candidates(seen, min_overlap, min_audience))
 
     raters = salted_join(seen.withColumnRenamed("movieid", "movieid_a"), candidates, "movieid_a")
     in_both = raters.join(seen.toDF("userid", "movieid_b"), ["userid", "movieid_b"])
     overlap = F.col("common_users") / (F.col("audiences") - F.col("common_users"))
     return (
-        in_both.groupBy("movieid_a", "movieid_b", "audiences")
+        in_both.groupBy(*_PAIR, "audiences")
         .agg(F.count("*").alias("common_users"))
-        .select("movieid_a", "movieid_b", "common_users", overlap.alias("overlap"))
+        .select(*_PAIR, "common_users", overlap.alias("overlap"))
         .where(F.col("overlap") >= min_overlap)
     )
 
 
-def _prefixes(seen: DataFrame, min_overlap: float, min_audience: int) -> DataFrame:
-    """The ratings by each movie's less active raters, with its ``audience`` and ``left_out`` count.
+def _candidates(seen: DataFrame, min_overlap: float, min_audience: int) -> DataFrame:
+    """The pairs whose sizes and common prefix raters leave room for enough overlap.
 
-    A partner shares at least ``min_overlap`` of the audience, and a smaller part is left out.
+    A pair needs ``share`` of its two audiences' sum in common. Up to the lower of its cutoffs all
+    common raters are counted, and any others are among those that this cutoff leaves out. As that
+    is at most ``share`` of one audience, ``share`` of the smaller audience must be counted.
     """
+    share = min_overlap / (1 + min_overlap) * _SLACK
     sizes = seen.groupBy("userid").agg(F.count("*").alias("size"))
     level = F.floor(F.log(_LEVEL_FACTOR, "size")).cast("int")
     levelled = saved(salted_join(seen, sizes.withColumn("level", level), "userid"))
+    cutoffs = saved(_cutoffs(levelled, share, min_audience))
+
+    needed = F.ceil(F.col("audience") * share)
+    prefixes = (
+        salted_join(levelled.where(F.col("size") > 1), cutoffs, "movieid")
+        .where(F.col("level") <= F.col("cutoff"))
+        .select("userid", "size", "movieid", "audience", F.lit(1), needed)
+        .toDF("group", "group_size", "item", "item_size", "weight", "needed")
+    )
+    ends = F.least("item", "partner"), F.greatest("item", "partner")
+    linked = saved(cooccurrences(prefixes).select(*ends, "common").toDF(*_PAIR, "common"))
+    described = linked
+    for end, name in zip(_PAIR, "ab"):
+        figures = cutoffs.select("movieid", F.struct("*")).toDF(end, name)
+        described = salted_join(described, figures, hot_keys_for(linked, figures, end))
+
+    a, b = F.col("a"), F.col("b")
+    uncounted = F.when(a.cutoff <= b.cutoff, a.left_out).otherwise(b.left_out)
+    at_most = F.least(F.col("common") + uncounted, a.audience, b.audience)
+    audiences = (a.audience + b.audience).alias("audiences")
+    return described.where(at_most >= audiences * share).select(*_PAIR, audiences)
 
+
+def _cutoffs(levelled: DataFrame, share: float, min_audience: int) -> DataFrame:
+    """Per movie: its ``audience``, the ``cutoff`` level of its prefix and the raters ``left_out``.
+
+    Raters are counted per level first, so a movie's window holds a few hundred rows at most.
+    """
     movie = Window.partitionBy("movieid")
-    cutoffs = (
+    return (
         levelled.groupBy("movieid", "level")
         .count()
         .withColumn("audience", F.sum("count").over(movie))
         .withColumn("left_out", F.col("audience") - F.sum("count").over(movie.orderBy("level")))
         .where(F.col("audience") >= min_audience)
-        .where(F.col("left_out") <= F.col("audience") * min_overlap / (1 + min_overlap))
+        .where(F.col("left_out") <= F.col("audience") * share)
         .groupBy("movieid", "audience")
         .agg(F.min("level").alias("cutoff"), F.max("left_out").alias("left_out"))
     )
-    linking = salted_join(levelled.where(F.col("size") > 1), cutoffs, "movieid")
-    return linking.where(F.col("level") <= F.col("cutoff"))
-
-
-def _candidates(prefixes: DataFrame, min_overlap: float) -> DataFrame:
-    """The pairs whose sizes and common prefix raters leave room for enough overlap.
-
-    Up to the lower of the two cutoffs all common raters are counted. Any others are among the
-    raters that the movie with that cutoff left out.
-    """
-    size_a, size_b = F.col("a.audience"), F.col("b.audience")
-    a_stops_first = F.col("a.cutoff") <= F.col("b.cutoff")
-    uncounted = F.when(a_stops_first, F.col("a.left_out")).otherwise(F.col("b.left_out"))
-    needed = F.col("audiences") * (min_overlap / (1 + min_overlap) * _SLACK)
-    return (
-        pairs_within(prefixes, "userid", "movieid", "size")
-        .where(F.least(size_a, size_b) >= F.greatest(size_a, size_b) * (min_overlap * _SLACK))
-        .groupBy(
-            F.col("a.movieid").alias("movieid_a"),
-            F.col("b.movieid").alias("movieid_b"),
-            (size_a + size_b).alias("audiences"),
-            uncounted.alias("uncounted"),
-        )
-        .count()
-        .where(F.col("count") + F.col("uncounted") >= needed)
-        .select("movieid_a", "movieid_b", "audiences")
-    )

@@ -1,7 +1,8 @@
 WITH norms AS (
   SELECT movieid, sqrt(sum(rating * rating)) AS norm FROM ratings GROUP BY movieid HAVING norm > 0
 ), pairs AS (
-  SELECT a.movieid, b.movieid AS neighbour, count(*) AS common_users, sum(a.rating * b.rating) AS dot
+  SELECT a.movieid, b.movieid AS neighbour, count(*) AS common_users,
+         sum(a.rating * b.rating) AS dot
   FROM ratings a JOIN ratings b ON a.userid = b.userid AND a.movieid <> b.movieid
   GROUP BY ALL HAVING count(*) >= 3
 ), scored AS (

@@ -7,7 +7,8 @@ WITH RECURSIVE subject AS (
   SELECT unnest(['u' || userid, 'm' || movieid]), unnest(['m' || movieid, 'u' || userid])
   FROM ratings WHERE rating > 3.9
 ), moves AS (
-  SELECT source, target, 0.85 / count(*) OVER (PARTITION BY source) AS share, 0 AS extra FROM edges
+  SELECT source, target, 0.85 / count(*) OVER (PARTITION BY source) AS share, 0.00 AS extra
+  FROM edges
   UNION ALL SELECT 'u' || userid, 'u' || userid, 0, 0.15 FROM subject
 ), walk(step, node, mass) AS (
   SELECT 0, 'u' || userid, CAST(1 AS DOUBLE) FROM subject

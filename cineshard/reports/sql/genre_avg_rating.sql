@@ -1,3 +1,5 @@
 SELECT name, avg(rating) AS rating
-FROM ratings JOIN hasagenre USING (movieid) JOIN genres USING (genreid)
+FROM ratings
+JOIN (SELECT DISTINCT * FROM hasagenre) USING (movieid)
+JOIN genres USING (genreid)
 GROUP BY name

@@ -1 +1,3 @@
-SELECT name, count(*) AS moviecount FROM hasagenre JOIN genres USING (genreid) GROUP BY genreid, name
+SELECT name, count(*) AS moviecount
+FROM hasagenre JOIN genres USING (genreid)
+GROUP BY genreid, name

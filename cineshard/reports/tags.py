@@ -30,7 +30,9 @@ def tag_means(model: Tables) -> DataFrame:
         tag_uses(model)
         .join(own_ratings, ["userid", "movieid"], "left")
         .groupBy("content", "movieid")
-        .agg(F.count("*").alias("uses"), F.count("rating").alias("rated"), rating_sum().alias("sum"))
+        .agg(
+            F.count("*").alias("uses"), F.count("rating").alias("rated"), rating_sum().alias("sum")
+        )
     )
     return per_movie.groupBy("content").agg(
         F.sum("uses").alias("use_count"),

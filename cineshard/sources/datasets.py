@@ -1,4 +1,4 @@
-"""Input tables that lie side by side in one folder, each as ``<name>.parquet``."""
+"""Input tables that lie side by side in one folder."""
 
 from dataclasses import dataclass
 from typing import Protocol
@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from cineshard.model import COLUMN_TYPES, ID_COLUMNS, MODEL_TABLES
+from cineshard.sources.tables import Table
 
 SCHEMAS = {
     **{spec.name: spec.schema for spec in MODEL_TABLES},
@@ -34,14 +35,26 @@ class Tables(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table at ``path`` or, if there is none, the Parquet files there."""
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
+
+
 @dataclass(frozen=True)
 class Dataset:
-    """A folder of Parquet inputs. Known tables are read with their declared schema."""
+    """A folder of inputs, each ``<name>.parquet`` or a stored table ``<name>`` from an earlier job.
+
+    Known tables are read with their declared schema.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
+        stored = Table(self.spark, f"{self.folder}/{name}")
+        if stored.exists():
+            return stored.read()
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(f"{self.folder}/{name}.parquet")
 

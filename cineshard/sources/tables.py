@@ -156,12 +156,8 @@ class Table:
         self._publish(_Manifest(self._latest().version + 1))
         self.purge()
 
-    def purge(self) -> list[str]:
-        """Remove data folders that this run wrote and the table no longer uses.
-
-        Unused folders of other runs are not touched. They are returned, for whoever owns the
-        storage to remove. DataFrames read before the last change stop working.
-        """
+    def unused_folders(self) -> list[str]:
+        """The paths of data folders that were replaced, or left behind by a failed write."""
         used = set(self._latest().folders)
         partly_used = {folder.partition("/")[0] for folder in used} - used
         unused = []
@@ -170,8 +166,15 @@ class Table:
                 unused += [leaf for leaf in self._partitions_of(write) if leaf not in used]
             elif write.startswith(f"{_WRITE}=") and write not in used:
                 unused.append(write)
-        paths = [f"{self.path}/{folder}" for folder in unused]
-        return [path for path in paths if not files.remove_if_own(self.spark, path)]
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def purge(self) -> None:
+        """Remove the unused folders that this run wrote. DataFrames that read them stop working.
+
+        Those of other runs are left to whoever owns the storage.
+        """
+        for folder in self.unused_folders():
+            files.remove_if_own(self.spark, folder)
 
     def _scan(self, manifest: _Manifest, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add(_WRITE, "string")
