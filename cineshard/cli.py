@@ -108,6 +108,11 @@ def show(spark: SparkSession, table: str) -> DataFrame:
     return read_table(spark, table)
 
 
+def compact(spark: SparkSession, table: str) -> None:
+    """Gather the small folders of a stored table that no other job is writing to."""
+    Table(spark, table).compact()
+
+
 def unused_folders(spark: SparkSession, table: str) -> str:
     """List the data folders that a stored table no longer uses, which are safe to remove."""
     return "\n".join(Table(spark, table).unused_folders())
@@ -123,6 +128,7 @@ _COMMANDS = (
     join,
     delete,
     show,
+    compact,
     unused_folders,
 )
 

@@ -31,7 +31,7 @@ def audit(base: DataFrame, layout: Layout, fragments: int, order: Sequence[str]
     Both sides go through one aggregation in which identical rows collapse before the shuffle.
     """
     _require_fragments(layout, fragments)
-    row = [named(name).alias(f"value_{i}") for i, name in enumerate(layout.reconstruct().columns)]
+    row = [named(name).alias(f"value_{i}") for i, name in enumerate(layout.columns)]
     if isinstance(layout, RangeLayout):
         scheme, first = layout.scheme, NO_FRAGMENT
         home = F.when(scheme.covers(), scheme.route()).otherwise(NO_FRAGMENT)
@@ -72,7 +72,7 @@ def verify(base: DataFrame, layout: Layout, fragments: int) -> None:
     fragment and in no other, and fragments that together give the base table back.
     """
     _require_fragments(layout, fragments)
-    digest = _digest(layout.reconstruct().columns).alias("digest")
+    digest = _digest(layout.columns).alias("digest")
     if isinstance(layout, RangeLayout):
         scheme = layout.scheme
         base, home, base_home = base.where(scheme.covers()), scheme.route(), scheme.route()

@@ -38,6 +38,11 @@ class Layout:
     def fragments(self) -> int:
         return self._property("fragments")
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the base table."""
+        return [name for name in self.table.schema().names if name not in self.own_columns]
+
     def read(self, fragments: Iterable[int] | None = None) -> DataFrame:
         """The stored rows with their ``fragment``: all of them, or those of some fragments."""
         return self.table.read() if fragments is None else self.table.read_partitions(fragments)

@@ -130,6 +130,13 @@ def refragment_range(spark: SparkSession, data_dir: str, fragments: int = 12) ->
     return layout.read()
 
 
+def refragment_round_robin(spark: SparkSession, data_dir: str, fragments: int = 12) -> DataFrame:
+    """The feed's five round-robin fragments dealt into another number, without the base table."""
+    layout = _feed_round_robin(spark, data_dir, DEFAULT_FRAGMENTS)
+    layout.refragment(fragments)
+    return layout.read()
+
+
 def upsert_range_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fragments of the stored ratings after the feed's changes, and where each row was."""
     data = Dataset(spark, data_dir)

@@ -13,6 +13,7 @@ from cineshard.fragments.layout import FRAGMENT, Layout
 from cineshard.fragments.schemes import RangeScheme, equal_width_scheme
 from cineshard.functions.columns import named, require_unused
 from cineshard.integrity.cascade import delete_from_table
+from cineshard.operators.skew import hot_keys_for, salted_join
 from cineshard.session import run_together
 from cineshard.sources.literals import literal_frame
 from cineshard.sources.scratch import saved
@@ -70,7 +71,7 @@ class RangeLayout(Layout):
             reject_any(refused, f"rows have no {scheme.column} within the layout's bounds")
         else:
             quarantine.append(refused, batch)
-        accepted = rows.where(scheme.covers()).select(*map(named, self.reconstruct().columns))
+        accepted = rows.where(scheme.covers()).select(*map(named, self.columns))
         writes = [lambda: self.table.append(_routed(accepted, scheme), batch)]
         if base is not None:
             writes.append(lambda: base.append(accepted, batch))
@@ -91,7 +92,7 @@ class RangeLayout(Layout):
         that hold a replaced row are rewritten, in the same atomic step that adds the new rows.
         """
         scheme, key = self.scheme, list(key)
-        values = [name for name in self.reconstruct().columns if name not in key]
+        values = [name for name in self.columns if name not in key]
         newest = saved(
             changes.where(scheme.covers())
             .dropna(subset=key)
@@ -99,8 +100,9 @@ class RangeLayout(Layout):
             .agg(F.max_by(F.struct(*map(named, values)), named(order)).alias("newest"))
             .select(*key, "newest.*")
         )
-        affected = self.table.folders_holding(lambda rows: rows.join(newest, key, "left_semi"))
-        untouched = self.table.read(affected).join(newest, key, "left_anti")
+        on = hot_keys_for(self.read(), newest, *key)
+        affected = self.table.folders_holding(lambda old: salted_join(old, newest, on, "left_semi"))
+        untouched = salted_join(self.table.read(affected), newest, on, "left_anti")
         self.table.rewrite(untouched.unionByName(_routed(newest, scheme)), affected)
 
     def delete(self, requests: DataFrame) -> None:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cineshard.fragments.layout import (
     DEFAULT_FRAGMENTS,
@@ -13,8 +14,9 @@ from cineshard.fragments.layout import (
 )
 from cineshard.functions.columns import named, require_unused
 from cineshard.integrity.cascade import surviving_rows
-from cineshard.operators.ordering import POSITION, numbered
+from cineshard.operators.ordering import POSITION, Numbered, numbered
 from cineshard.session import run_together
+from cineshard.sources.literals import empty_frame
 from cineshard.sources.scratch import scratch_scope
 from cineshard.sources.tables import Batch, Table
 
@@ -46,12 +48,33 @@ class RoundRobinLayout(Layout):
         """Replace ``table`` with ``rows`` dealt in the given order, storing all or some columns."""
         require_fragment_count(fragments)
         require_unused(rows.columns, cls.own_columns)
-        if not table.holds(batch):
-            with scratch_scope(table.spark):
-                positioned, size = numbered(rows, order)
-                dealt = _dealt(positioned, fragments, columns or rows.columns)
-                properties = {"layout": cls.kind, "fragments": fragments, "next_position": size}
-                table.replace(dealt, batch, FRAGMENT, properties)
+        if table.holds(batch):
+            return cls(table)
+        with scratch_scope(table.spark):
+            positioned = numbered(rows, order)
+            return cls._store(positioned, table, fragments, columns or rows.columns, batch)
+
+    @classmethod
+    def empty(
+        cls, schema: StructType, table: Table, fragments: int = DEFAULT_FRAGMENTS
+    ) -> "RoundRobinLayout":
+        """Replace ``table`` with a layout that has no rows yet."""
+        require_fragment_count(fragments)
+        require_unused(schema.names, cls.own_columns)
+        nothing = empty_frame(table.spark, StructType(list(schema)).add(POSITION, "long"))
+        return cls._store(Numbered(nothing, 0), table, fragments, schema.names, None)
+
+    @classmethod
+    def _store(
+        cls,
+        positioned: Numbered,
+        table: Table,
+        fragments: int,
+        columns: Sequence[str],
+        batch: Batch | None,
+    ) -> "RoundRobinLayout":
+        properties = {"layout": cls.kind, "fragments": fragments, "next_position": positioned.size}
+        table.replace(_dealt(positioned.rows, fragments, columns), batch, FRAGMENT, properties)
         return cls(table)
 
     @property
@@ -83,7 +106,7 @@ class RoundRobinLayout(Layout):
         Only the layout's columns are stored, also in the ``base`` table if one is given. Both
         remember ``batch``, so a retry completes a stopped insert without doubling it.
         """
-        columns = self.reconstruct().columns
+        columns = self.columns
 
         def deal() -> None:
             start = self.next_position
@@ -97,9 +120,16 @@ class RoundRobinLayout(Layout):
             writes.append(lambda: base.append(rows.select(*map(named, columns)), batch))
         run_together(self.table.spark, writes)
 
+    def refragment(self, fragments: int) -> None:
+        """Deal the rows into another number of fragments. Stored positions spare the sort."""
+        require_fragment_count(fragments)
+        dealt = _dealt(self.read(), fragments, self.columns)
+        self.table.rewrite(dealt, self.table.folders(), properties={"fragments": fragments})
+        self.table.purge()
+
     def delete(self, requests: DataFrame) -> None:
         """Remove the rows of deleted users and movies, and deal the rest anew in their order."""
-        columns = self.reconstruct().columns
+        columns = self.columns
         stored = self.read().drop(FRAGMENT).withColumnRenamed(POSITION, _OLD_POSITION)
         with scratch_scope(self.table.spark):
             rest, size = numbered(surviving_rows(stored, requests), [_OLD_POSITION])

@@ -5,12 +5,12 @@ is not null names something to delete. Repeated and unknown ids do no harm.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.model import CHILD_TABLES, ID_COLUMNS, PARENT_TABLES, TableSpec
+from cineshard.model import CHILD_TABLES, ID_COLUMNS, MODEL_TABLES, PARENT_TABLES, TableSpec
 from cineshard.operators.skew import HotKeys, hot_keys_for, salted_join
 from cineshard.session import run_together
 from cineshard.sources.datasets import Tables
@@ -28,11 +28,21 @@ def surviving_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 def doomed_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows that ``surviving_rows`` leaves out, each once."""
-    marked, marks = rows, []
-    for key, deleted in _deleted_ids(rows, requests):
-        marks.append(f"_deleted_{key.columns[0]}")
-        marked = salted_join(marked, deleted.withColumn(marks[-1], F.lit(True)), key, "left")
-    return marked.where(F.coalesce(*marks, F.lit(False))).select(*rows.columns)
+    return _with_doom(rows, requests).where("_doomed").drop("_doomed")
+
+
+def rows_at_stake(model: Tables, requests: DataFrame) -> DataFrame:
+    """Per table with rows, its ``row_count`` and the ``deleted_rows`` the requests would take."""
+    fates = (
+        _with_doom(model[spec.name], requests).select(F.lit(spec.name), "_doomed")
+        for spec in MODEL_TABLES
+    )
+    return (
+        reduce(DataFrame.union, fates)
+        .toDF("table_name", "doomed")
+        .groupBy("table_name")
+        .agg(F.count("*").alias("row_count"), F.count_if("doomed").alias("deleted_rows"))
+    )
 
 
 def delete_from_table(table: Table, requests: DataFrame, batch: Batch | None = None) -> None:
@@ -66,6 +76,14 @@ def _children_first(warehouse: Warehouse, change: Callable[[TableSpec], None]) -
         run_together(warehouse.spark, [partial(change, spec) for spec in specs])
 
 
+def _with_doom(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    marked, marks = rows, []
+    for key, deleted in _deleted_ids(rows, requests):
+        marks.append(f"_deleted_{key.columns[0]}")
+        marked = salted_join(marked, deleted.withColumn(marks[-1], F.lit(True)), key, "left")
+    return marked.select(*rows.columns, F.coalesce(*marks, F.lit(False)).alias("_doomed"))
+
+
 def _deleted_ids(rows: DataFrame, requests: DataFrame) -> Sequence[tuple[HotKeys, DataFrame]]:
     """For each id column that both have: how to join on it, and the ids to delete."""
     shared = [name for name in ID_COLUMNS if name in rows.columns and name in requests.columns]

@@ -1,14 +1,18 @@
 """Finds staged rows that break a rule of the model, one rule at a time or all in one verdict."""
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.functions.numbers import is_rating
-from cineshard.integrity.staging import has_known_table, has_misfit, rows_for, uses, with_types
+from cineshard.integrity.staging import (
+    has_known_table,
+    has_misfit,
+    lacks_any,
+    rows_for,
+    uses,
+    with_types,
+)
+from cineshard.integrity.stored import ids_of, parent_ids, stacked_rows
 from cineshard.model import (
     CHILD_TABLES,
     COLUMN_TYPES,
@@ -16,9 +20,7 @@ from cineshard.model import (
     MAX_RATING,
     MIN_RATING,
     MODEL_TABLES,
-    PARENT_OF,
     PARENT_TABLES,
-    TableSpec,
 )
 from cineshard.operators.skew import salted_join
 from cineshard.sources.datasets import Tables
@@ -32,9 +34,9 @@ _KEY = ["table_name", *ID_COLUMNS]
 
 def null_values(staged: DataFrame) -> DataFrame:
     """One row per staged row and required column that is null."""
-    names = F.array(*(F.when(_is_missing(column), F.lit(column)) for column in COLUMN_TYPES))
+    names = F.array(*(F.when(lacks_any([column]), F.lit(column)) for column in COLUMN_TYPES))
     return (
-        staged.where(_lacks_any(COLUMN_TYPES))
+        staged.where(lacks_any(COLUMN_TYPES))
         .select("row_id", F.explode(names).alias("column_name"), "table_name")
         .where(F.col("column_name").isNotNull())
     )
@@ -55,7 +57,7 @@ def repeated_keys(staged: DataFrame, model: Tables) -> DataFrame:
     Rows whose key cannot be read take no part. All seven tables share one aggregation, in which
     a key sent a million times crosses the shuffle once per task.
     """
-    staged_keys = _typed_ids(staged).where(~_lacks_any(ID_COLUMNS)).fillna(0, list(ID_COLUMNS))
+    staged_keys = _typed_ids(staged).where(~lacks_any(ID_COLUMNS)).fillna(0, list(ID_COLUMNS))
     ids = [F.when(uses(column), F.col(column).cast("string")) for column in ID_COLUMNS]
     return (
         staged_keys.unionByName(_stored_keys(model), allowMissingColumns=True)
@@ -90,7 +92,7 @@ def with_verdicts(staged: DataFrame, model: Tables) -> DataFrame:
     own_fault = (
         F.when(~has_known_table(), "unknown_table")
         .when(has_misfit(), "type")
-        .when(_lacks_any(COLUMN_TYPES), "not_null")
+        .when(lacks_any(COLUMN_TYPES), "not_null")
         .when(uses("rating") & ~is_rating(F.col("rating")), "domain")
     )
     typed = with_types(staged)
@@ -111,39 +113,17 @@ def with_verdicts(staged: DataFrame, model: Tables) -> DataFrame:
     return judged.select("row_id", "table_name", *COLUMN_TYPES, verdict)
 
 
-def _is_missing(column: str) -> Column:
-    return uses(column) & F.col(column).isNull()
-
-
-def _lacks_any(columns: Iterable[str]) -> Column:
-    return reduce(operator.or_, map(_is_missing, columns))
-
-
 def _typed_ids(staged: DataFrame) -> DataFrame:
     return with_types(rows_for(staged, MODEL_TABLES)).select("row_id", *_KEY)
 
 
 def _stored_keys(model: Tables) -> DataFrame:
-    def keys_of(spec: TableSpec) -> DataFrame:
-        ids = [c if c in spec.key else F.lit(0).cast("bigint").alias(c) for c in ID_COLUMNS]
-        return model[spec.name].select(F.lit(spec.name).alias("table_name"), *ids)
-
-    return reduce(DataFrame.union, map(keys_of, MODEL_TABLES))
+    return stacked_rows(model).select(*_KEY).fillna(0)
 
 
 def _orphans(rows: DataFrame, model: Tables) -> DataFrame:
     """Checks all seven relationships with a single anti join on (column name, id)."""
-    stored = (
-        model[table].select(F.lit(column).alias("column_name"), F.col(column).alias("id"))
-        for column, table in PARENT_OF.items()
-    )
-    offered = _ids_of(rows_for(rows, PARENT_TABLES)).select("column_name", "id").distinct()
-    parents = reduce(DataFrame.union, stored, offered)
-    children = _ids_of(rows_for(rows, CHILD_TABLES))
+    parents = parent_ids(model).union(ids_of(rows_for(rows, PARENT_TABLES)).distinct())
+    children = ids_of(rows_for(rows, CHILD_TABLES), "row_id", "table_name")
     unmatched = salted_join(children, parents, ["column_name", "id"], "left_anti")
     return unmatched.select("row_id", "column_name", "table_name", F.col("id").alias("missing_id"))
-
-
-def _ids_of(rows: DataFrame) -> DataFrame:
-    ids = rows.unpivot(["row_id", "table_name"], list(ID_COLUMNS), "column_name", "id")
-    return ids.where(F.col("id").isNotNull())

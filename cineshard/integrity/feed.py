@@ -61,7 +61,7 @@ def merge_feed(feed: DataFrame, model: Tables, output: Warehouse) -> DataFrame:
     to broadcast, it is never shuffled.
     """
     stored = model["ratings"]
-    checked = with_feed_verdicts(feed, model)
+    checked = saved(with_feed_verdicts(feed, model))
     newest = F.struct(
         F.unix_seconds("rated_at").alias("ts"), "seq", rounded_rating().alias("rating")
     )

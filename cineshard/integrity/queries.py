@@ -1,14 +1,13 @@
 """The integrity jobs, applied to the staged rows, feed and delete requests of a dataset."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cineshard.integrity import checks
-from cineshard.integrity.cascade import copy_surviving_model
+from cineshard.integrity.cascade import copy_surviving_model, rows_at_stake
 from cineshard.integrity.feed import merge_feed
 from cineshard.integrity.staging import MISFITS_TABLE, conform
-from cineshard.model import ID_COLUMNS, MODEL_TABLES
+from cineshard.integrity.stored import stacked_rows, violation_counts
+from cineshard.model import ID_COLUMNS
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.warehouse import Warehouse
 
@@ -42,16 +41,22 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.missing_parents(data["staged_rows"], data)
 
 
+def audit_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each stored table breaks each rule of the model, which Parquet does not enforce."""
+    return violation_counts(Dataset(spark, data_dir))
+
+
+def preview_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the delete requests would take from each table, without writing anything."""
+    data = Dataset(spark, data_dir)
+    return rows_at_stake(data, data["delete_requests"])
+
+
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the delete requests, and list the ids of every row that is left."""
     data, output = Dataset(spark, data_dir), Warehouse.temporary(spark)
     copy_surviving_model(data, data["delete_requests"], output)
-    keys = (
-        output[spec.name].selectExpr(f"'{spec.name}' AS table_name", *spec.key)
-        for spec in MODEL_TABLES
-    )
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keys)
-    return stacked.select("table_name", *ID_COLUMNS)
+    return stacked_rows(output).select("table_name", *ID_COLUMNS)
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ A staged row has a ``row_id``, a ``table_name`` and one text column for every mo
 uses only the columns that its table has. All seven tables are handled in one scan.
 """
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,11 @@ def uses(column: str) -> Column:
     return _table_is(spec for spec in MODEL_TABLES if column in spec.columns)
 
 
+def lacks_any(columns: Iterable[str]) -> Column:
+    """Whether the row is null in one of these columns although its table has that column."""
+    return reduce(operator.or_, (uses(column) & F.isnull(column) for column in columns))
+
+
 def rows_for(rows: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
     """The rows that are meant for one of the given tables."""
     return rows.where(_table_is(specs))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cineshard.functions.columns import named
 from cineshard.functions.numbers import is_finite
 from cineshard.operators.ordering import POSITION, numbered
+from cineshard.operators.sizing import tasks_for
 from cineshard.sources.scratch import scratch_scope
 
 
@@ -39,14 +40,15 @@ def exact_quantiles(rows: DataFrame, column: str, parts: int) -> list[float]:
 def approximate_cuts(rows: DataFrame, column: str, parts: int, accuracy: int = 5_000) -> DataFrame:
     """``(cut, bound)`` for the cuts 1 to ``parts - 1`` between ranges of nearly equal size.
 
-    One pass builds a mergeable summary. Each bound is a value of the column whose rank is off by
-    at most ``n / accuracy``.
+    One pass builds a summary per task, and no more of them than one task can merge. Each bound is
+    a value of the column whose rank is off by at most ``n / accuracy``.
     """
     if parts < 2:
         raise ValueError(f"cutting needs at least two parts, not {parts}")
     bounds = F.percentile_approx("value", [i / parts for i in range(1, parts)], accuracy)
     return (
         finite_values(rows, column)
+        .coalesce(tasks_for(rows))
         .agg(bounds.alias("bounds"))
         .select(F.posexplode("bounds").alias("cut", "bound"))
         .withColumn("cut", F.col("cut") + 1)

@@ -55,30 +55,31 @@ def genre_means(per_movie: DataFrame, model: Tables) -> DataFrame:
     return genre_totals(per_movie, genre_links(model)).select("name", average().alias("rating"))
 
 
-def movie_ids_in(model: Tables, all_of: Sequence[str], none_of: Sequence[str] = ()) -> DataFrame:
-    """The movies linked to every name in ``all_of`` and to no name in ``none_of``, each once."""
-    if not all_of:
-        raise ValueError("name at least one genre that the movies must be in")
-    relevant = model["genres"].where(F.col("name").isin([*all_of, *none_of]))
-    wanted = F.lit(True)
-    for name in all_of:
-        wanted &= F.bool_or(F.col("name") == name)
-    for name in none_of:
-        wanted &= F.bool_and(F.col("name") != name)
-    links = salted_join(model["hasagenre"], relevant, "genreid")
-    return links.groupBy("movieid").agg(wanted.alias("wanted")).where("wanted").select("movieid")
+def in_genres(
+    movies: DataFrame, model: Tables, all_of: Sequence[str], none_of: Sequence[str] = ()
+) -> DataFrame:
+    """Of one row per movie, those linked to each name in ``all_of`` and none in ``none_of``."""
+
+    def links_to(name: str) -> DataFrame:
+        same_named = model["genres"].where(F.col("name") == name)
+        return salted_join(model["hasagenre"], same_named, "genreid", "left_semi")
+
+    for names, how in ((all_of, "left_semi"), (none_of, "left_anti")):
+        for name in names:
+            movies = movies.join(links_to(name), "movieid", how)
+    return movies
 
 
 def movies_in(model: Tables, name: str) -> DataFrame:
     """``(movieid, title)`` of each movie in the genre, rated or not."""
-    return model["movies"].join(movie_ids_in(model, [name]), "movieid", "left_semi")
+    return in_genres(model["movies"], model, [name])
 
 
 def mean_rating_in(
     per_movie: DataFrame, model: Tables, all_of: Sequence[str], none_of: Sequence[str] = ()
 ) -> DataFrame:
     """One row with the ``average`` of all ratings of the chosen movies; null without any."""
-    chosen = per_movie.join(movie_ids_in(model, all_of, none_of), "movieid")
+    chosen = in_genres(per_movie, model, all_of, none_of)
     return chosen.agg(*pooled_totals()).select(average())
 
 

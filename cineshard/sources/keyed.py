@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.operators.ranking import top_per_group
-from cineshard.sources import files
 from cineshard.sources.tables import Batch, Table
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -63,9 +62,7 @@ class KeyedTable:
 
     def _folders_due(self) -> list[str]:
         folders = self.table.folders()
-        main, *waiting = (
-            files.size_in_bytes(self.table.spark, f"{self.table.path}/{name}") for name in folders
-        )
+        main, *waiting = self.table.folder_sizes().values()
         if main <= max(self.small_bytes, 4 * sum(waiting)):
             return folders
         return folders[1:] if len(waiting) >= _MAX_WAITING else []

@@ -68,6 +68,9 @@ class Table:
     def batch_names(self) -> list[str]:
         return list(self._latest().batches)
 
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._current().schema)
+
     def properties(self) -> dict[str, Any]:
         """Metadata that was published together with the rows."""
         return dict(self._current().properties)
@@ -76,6 +79,11 @@ class Table:
         """The data folders that make up the table, oldest first, relative to its path."""
         return list(self._current().folders)
 
+    def folder_sizes(self) -> dict[str, int]:
+        """The bytes in each data folder, oldest first."""
+        paths = {name: f"{self.path}/{name}" for name in self.folders()}
+        return {name: files.size_in_bytes(self.spark, path) for name, path in paths.items()}
+
     def initial_folders(self) -> list[str]:
         """Those of the data folders with which the table was created or last replaced."""
         manifest = self._current()
@@ -151,6 +159,12 @@ class Table:
         rows = _aligned(rows, StructType.fromJson(current.schema))
         self._add(dataclasses.replace(current, folders=kept), rows, batch, properties)
 
+    def compact(self, small_bytes: int = 128 << 20) -> None:
+        """Gather the small folders that many appends leave behind. The rows stay the same."""
+        small = [name for name, size in self.folder_sizes().items() if size < small_bytes]
+        if len({name.partition("/")[0] for name in small}) > 1:
+            self.rewrite(self.read(small), small)
+
     def drop(self) -> None:
         """Make the table cease to exist, and free the space that this run gave it."""
         self._publish(_Manifest(self._latest().version + 1))

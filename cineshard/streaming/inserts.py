@@ -58,7 +58,7 @@ def start_round_robin_inserts(
     """
     table = output.table(ROUND_ROBIN_TABLE)
     if not table.exists():
-        RoundRobinLayout.build(empty_frame(output.spark, feed.schema), table, order, fragments)
+        RoundRobinLayout.empty(feed.schema, table, fragments)
     layout, base = RoundRobinLayout(table), output.table(ROUND_ROBIN_BASE_TABLE)
 
     def handle(rows: DataFrame, batch: Batch) -> None:

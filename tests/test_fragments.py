@@ -180,6 +180,12 @@ def test_refragmenting_survives_a_stop_and_leaves_nothing_old(twenty, layouts):
     verify(twenty, layout, 3)
 
 
+def test_refragmented_round_robin_keeps_its_rotation(twenty, layouts):
+    layouts.round_robin.refragment(3)
+    assert sizes(layouts.round_robin) == [7, 7, 6] and layouts.round_robin.next_fragment == 2
+    verify(twenty, layouts.round_robin, 3)
+
+
 def test_upsert_moves_rows_and_rewrites_only_their_folders(spark, layouts):
     layout = layouts.by_range
     untouched = set(layout.read([1, 2, 3]).inputFiles())

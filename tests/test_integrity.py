@@ -10,9 +10,13 @@ from cineshard.integrity.cascade import (
     surviving_rows,
 )
 from cineshard.integrity.feed import UNUSABLE_TABLE, merge_feed
+from cineshard.integrity.queries import audit_stored_model
 from cineshard.integrity.staging import conform
 from cineshard.model import MODEL_TABLES
+from cineshard.plain_sql import plain_sql
 from cineshard.sources.datasets import Dataset
+from tests import odd_rows
+from tests.comparing import assert_matches_sql, connect
 from tests.helpers import bag, column, orphan_count, stopped_before
 
 
@@ -63,3 +67,21 @@ def test_merging_a_feed_twice_gives_the_same_table(data, warehouse):
     merged = {"users": data["users"], "movies": data["movies"], "ratings": warehouse["ratings"]}
     merge_feed(data["movierating"], merged, warehouse)
     assert (bag(warehouse["ratings"]), bag(warehouse[UNUSABLE_TABLE])) == (once, refused)
+
+
+def test_faults_in_stored_tables_are_counted(spark, tmp_path):
+    tables = odd_rows.tables()
+    # These rows break the model's rules on purpose.
+    tables["users"] += [(1, "again"), (500, None), (501, "x" * 256)]
+    tables["ratings"] += [(404, 404, Decimal("5.1"), 1), (None, 0, Decimal("-0.1"), 1)]
+    tables["hasagenre"] += [(0, 404)] * 3
+    for spec in MODEL_TABLES:
+        odd_rows.write_rows(tmp_path / f"{spec.name}.parquet", spec.name, tables[spec.name])
+    counts = audit_stored_model(spark, str(tmp_path))
+    faulty = {row.table_name: row[2:] for row in counts.collect() if any(row[2:])}
+    assert faulty == {
+        "users": (1, 1, 0, 1, 0),
+        "ratings": (1, 0, 2, 0, 2),
+        "hasagenre": (0, 0, 0, 2, 3),
+    }
+    assert_matches_sql(counts, connect(tmp_path), plain_sql(audit_stored_model))

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 from cineshard.functions.numbers import is_finite
 from cineshard.learning import queries
 from cineshard.learning.neighbour_recommender import NeighbourRecommender
+from cineshard.learning.offers import best_offers, offer
 from cineshard.learning.rating_predictor import RatingPredictor
 from cineshard.learning.tag_classifier import TagClassifier, tag_features
 from cineshard.learning.takings_model import TakingsModel, movie_features
 from cineshard.model import HOLDOUT_FROM
+from cineshard.operators.skew import HotKeys, find_hot_keys
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.warehouse import Warehouse
 from tests import odd_rows
 from tests.comparing import assert_matches_sql, connect
+from tests.helpers import bag
 
 
 def rmse(errors):
@@ -92,6 +95,16 @@ def test_recommendations_equal_scoring_every_movie(strained, odd_dir, tmp_path):
     assert_matches_sql(reloaded.recommend(ratings).drop("movieid"), database, statement)
 
 
+def test_a_hot_users_offers_are_spread_without_changing_the_lists(strained):
+    rows = strained.range(600).selectExpr(
+        "if(id % 2 = 0, 0, id % 90) AS userid", "id % 41 AS movie", "id % 41 / 64 AS bonus", "id"
+    )
+    lists = rows.select("userid", F.array(offer("movie", F.col("id") % 5 / 4)).alias("offers"))
+    hot = find_hot_keys(lists, "userid")
+    spread = best_offers(lists, list_count=50_000, hot_users=hot, count=3)
+    assert hot and bag(spread) == bag(best_offers(lists, 600, HotKeys(("userid",)), 3))
+
+
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
 def test_taste_segments(spark, request, warehouse, data):
     data_dir = request.getfixturevalue(data)

@@ -64,6 +64,16 @@ def test_retried_batches_are_written_once(spark, warehouse):
     assert warehouse["numbers"].count() == 3
 
 
+def test_compacting_keeps_rows_batches_and_properties(spark, warehouse):
+    table, rows = warehouse.table("numbers"), spark.range(4).withColumn("odd", F.col("id") % 2)
+    for number in range(3):
+        table.append(rows, Batch("a", number), "odd", {"note": number})
+    before = bag(table.read())
+    table.compact()
+    assert len(table.folders()) == 2 and bag(table.read()) == before
+    assert table.holds(Batch("a", 2)) and table.properties() == {"note": 2}
+
+
 def test_a_published_file_is_not_overwritten(spark, tmp_path):
     files.publish_text(spark, f"{tmp_path}/note", "first")
     with pytest.raises(FileExistsError):
