@@ -12,8 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cineshard.catalog import all_queries
+from cineshard.fragments.audit import audit
 from cineshard.fragments.layout import DEFAULT_FRAGMENTS
-from cineshard.fragments.lookups import BothLayouts
+from cineshard.fragments.lookups import BothLayouts, open_layout
 from cineshard.integrity.cascade import delete_from_model
 from cineshard.loading.ratings import append_whole_files, load_rating_files
 from cineshard.operators.joins import join_tables
@@ -79,6 +80,20 @@ def look_up(
     return matches if export_to is None else export_text(matches, export_to)
 
 
+def audit_layout(
+    spark: SparkSession, base: str, layout: str, fragments: int, order: tuple[str, ...] = ("seq",)
+) -> DataFrame:
+    """Compare a stored layout with its base table; round robin needs the order it was dealt in."""
+    return audit(read_table(spark, base), open_layout(Table(spark, layout)), fragments, order)
+
+
+def refragment(spark: SparkSession, layout: str, fragments: int) -> DataFrame:
+    """Change the number of fragments of a stored layout, and describe the result."""
+    stored = open_layout(Table(spark, layout))
+    stored.refragment(fragments)
+    return stored.describe()
+
+
 def sort(spark: SparkSession, table: str, column: str, output: str) -> DataFrame:
     """Sort any table by one column into an output table."""
     return sort_table(read_table(spark, table), column, Table(spark, output))
@@ -124,6 +139,8 @@ _COMMANDS = (
     fragment_files,
     export_lookups,
     look_up,
+    audit_layout,
+    refragment,
     sort,
     join,
     delete,

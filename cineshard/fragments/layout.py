@@ -10,6 +10,7 @@ from cineshard.errors import LayoutError
 from cineshard.sources.tables import Table
 
 FRAGMENT = "fragment"
+FRAGMENT_NAME = "fragment_name"
 DEFAULT_FRAGMENTS = 5
 
 
@@ -47,6 +48,11 @@ class Layout:
         """The stored rows with their ``fragment``: all of them, or those of some fragments."""
         return self.table.read() if fragments is None else self.table.read_partitions(fragments)
 
+    def read_labelled(self, fragments: Iterable[int] | None = None) -> DataFrame:
+        """Like ``read``, as the base table's columns after the ``fragment_name``."""
+        name = F.concat(F.lit(self.label), F.col(FRAGMENT).cast("string"))
+        return self.read(fragments).select(name.alias(FRAGMENT_NAME), "*").drop(*self.own_columns)
+
     def reconstruct(self) -> DataFrame:
         """The fragments put back together as one table, repeated rows included."""
         return self.read().drop(*self.own_columns)

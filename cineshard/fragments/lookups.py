@@ -1,24 +1,29 @@
 """Range and point lookups that tell which fragment of each layout a match came from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.fragments.layout import FRAGMENT, Layout, require_fragment_count
+from cineshard.fragments.layout import FRAGMENT_NAME, Layout, require_fragment_count
 from cineshard.fragments.ranges import RangeLayout
 from cineshard.fragments.round_robin import RoundRobinLayout
 from cineshard.fragments.schemes import RangeScheme
 from cineshard.functions.columns import named
 from cineshard.operators.running import with_running_totals
 from cineshard.session import run_together
-from cineshard.sources.tables import Batch
+from cineshard.sources.tables import Batch, Table
 from cineshard.sources.warehouse import Warehouse
 
 RANGE_TABLE = "range_fragments"
 ROUND_ROBIN_TABLE = "round_robin_fragments"
-FRAGMENT_NAME = "fragment_name"
+
+
+def open_layout(table: Table) -> RangeLayout | RoundRobinLayout:
+    """The layout in ``table``, of whichever kind it is."""
+    is_range = table.properties().get("layout") == RangeLayout.kind
+    return RangeLayout(table) if is_range else RoundRobinLayout(table)
 
 
 @dataclass(frozen=True)
@@ -58,18 +63,17 @@ class BothLayouts:
             RoundRobinLayout(warehouse.table(ROUND_ROBIN_TABLE)),
         )
 
-    def __iter__(self):
+    def __iter__(self) -> Iterator[Layout]:
         return iter((self.by_range, self.round_robin))
 
     def between(self, lower: float, upper: float) -> DataFrame:
-        """The rows with a value in ``[lower, upper]``, each with its ``fragment_name``.
+        """The labelled rows with a value in ``[lower, upper]``, which must lie in the domain.
 
-        Only range fragments that can hold a match are opened. Reversed bounds and bounds outside
-        the layout's domain raise ``ValueError``.
+        The range layout skips fragments. Round robin cannot, and pushes the filter to its scan.
         """
-        scheme = self.by_range.scheme
-        pruned = self.by_range.read(scheme.fragments_between(lower, upper))
-        return self._labelled(pruned).where(named(scheme.column).between(lower, upper))
+        matches = named(self.by_range.scheme.column).between(lower, upper)
+        dealt = self.round_robin.read_labelled().where(matches)
+        return self.by_range.between(lower, upper).unionByName(dealt)
 
     def equal_to(self, value: float) -> DataFrame:
         """The rows with exactly this value, from one range fragment and all round-robin ones."""
@@ -82,7 +86,7 @@ class BothLayouts:
         ends of all lookups are sorted in among each fragment's values to read those numbers off
         a running total, so the work grows with rows plus lookups, not with their product.
         """
-        rows = self._labelled(self.by_range.read())
+        rows = self.by_range.read_labelled().unionByName(self.round_robin.read_labelled())
         column = self.by_range.scheme.column
         values = rows.groupBy(FRAGMENT_NAME, named(column).alias("value")).agg(
             F.count("*").alias("rows"), F.lit(0).alias("side")
@@ -112,12 +116,3 @@ class BothLayouts:
             requests.sparkSession,
             [lambda: self.by_range.delete(requests), lambda: self.round_robin.delete(requests)],
         )
-
-    def _labelled(self, range_rows: DataFrame) -> DataFrame:
-        dealt = _with_name(self.round_robin, self.round_robin.read())
-        return _with_name(self.by_range, range_rows).unionByName(dealt)
-
-
-def _with_name(layout: Layout, rows: DataFrame) -> DataFrame:
-    name = F.concat(F.lit(layout.label), F.col(FRAGMENT).cast("string"))
-    return rows.select(name.alias(FRAGMENT_NAME), "*").drop(*layout.own_columns)

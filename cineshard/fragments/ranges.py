@@ -51,6 +51,16 @@ class RangeLayout(Layout):
         sizes = self.read().groupBy(FRAGMENT).agg(F.count("*").alias("row_count"))
         return self.intervals().join(sizes, FRAGMENT, "left").fillna(0, "row_count")
 
+    def between(self, lower: float, upper: float) -> DataFrame:
+        """The labelled rows with a value in ``[lower, upper]``.
+
+        Only fragments that can hold a match are opened. Reversed bounds and bounds outside the
+        layout's domain raise ``ValueError``.
+        """
+        scheme = self.scheme
+        candidates = self.read_labelled(scheme.fragments_between(lower, upper))
+        return candidates.where(named(scheme.column).between(lower, upper))
+
     def insert(
         self,
         rows: DataFrame,

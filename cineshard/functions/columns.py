@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """The name as a SQL identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column called exactly ``name``, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column called exactly ``name``."""
+    return F.col(quoted(name))
 
 
 def require_unused(columns: Iterable[str], wanted: Iterable[str]) -> None:

@@ -6,6 +6,7 @@ The models are stored in ``output_dir``, or in scratch space if none is given.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cineshard.learning.hit_rates import hit_rates
 from cineshard.learning.neighbour_recommender import NeighbourRecommender
 from cineshard.learning.rating_predictor import RatingPredictor
 from cineshard.learning.tag_classifier import TagClassifier, tag_features
@@ -45,6 +46,19 @@ def learn_top_recommendations(
         return output.store("recommendations", model.recommend(past), "replace")
 
 
+def evaluate_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often learned lists, and lists of popular movies, foresee the ratings since 2024."""
+    ratings, is_past = Dataset(spark, data_dir)["ratings"], F.col("ts") < HOLDOUT_FROM
+    past, later = ratings.where(is_past), ratings.where(~is_past)
+    model = NeighbourRecommender.train(past, Warehouse.temporary(spark))
+
+    def measure(method: str, personal: bool) -> DataFrame:
+        rates = hit_rates(model.recommend(past, personal=personal), later)
+        return rates.select(F.lit(method).alias("method"), "*")
+
+    return measure("learned", personal=True).union(measure("popular", personal=False))
+
+
 def cluster_users_by_taste(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

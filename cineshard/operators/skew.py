@@ -6,14 +6,13 @@ neither condition, so such joins are salted here.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.functions.columns import named
-from cineshard.functions.numbers import number_array
+from cineshard.functions.columns import quoted
 from cineshard.operators.sizing import fits_broadcast
 from cineshard.session import shuffle_partitions
 
@@ -36,7 +35,7 @@ class HotKeys:
         return bool(self.pieces)
 
     def is_hot(self) -> Column:
-        return _key_hash(self.columns).isin(list(self.pieces))
+        return self._is_among(self.pieces) if self.pieces else F.lit(False)
 
     def split(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's pieces.
@@ -51,10 +50,14 @@ class HotKeys:
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
 
     def _piece_count(self) -> Column:
-        counts = F.map_from_arrays(
-            number_array(list(self.pieces)), number_array(list(self.pieces.values()))
-        )
-        return F.when(self.is_hot(), counts[_key_hash(self.columns)]).otherwise(1).cast("int")
+        count = F.when(~self.is_hot(), 1)
+        for pieces in sorted(set(self.pieces.values())):
+            keys = [key for key, wanted in self.pieces.items() if wanted == pieces]
+            count = count.when(self._is_among(keys), pieces)
+        return count
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"{_key_hash(self.columns)} IN ({', '.join(f'{h}L' for h in hashes)})")
 
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
@@ -70,12 +73,12 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     partitions = shuffle_partitions(spark)
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / least_rows)
-    sample = rows.select(_key_hash(columns).alias("key")).sample(fraction, seed=0)
+    sample = rows.selectExpr(f"{_key_hash(columns)} AS key").sample(fraction, seed=0)
     heaviest = sample.rollup("key").count().orderBy(F.desc("count")).limit(2 * partitions + 1)
     counts = dict(heaviest.collect())
     per_partition = counts.pop(None, 0) / partitions
     hot_from = max(per_partition / 2, least_rows * fraction)
-    pieces = {key: math.ceil(4 * n / per_partition) for key, n in counts.items() if n > hot_from}
+    pieces = {key: _pieces_for(n / per_partition) for key, n in counts.items() if n > hot_from}
     return HotKeys(columns, pieces)
 
 
@@ -105,5 +108,10 @@ def salted_join(
     return salted.drop(_SALT)
 
 
-def _key_hash(columns: Sequence[str]) -> Column:
-    return F.xxhash64(*map(named, columns))
+def _key_hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, columns))})"
+
+
+def _pieces_for(partitions_filled: float) -> int:
+    """Enough for a piece to fill a quarter of a partition. Powers of two keep the cases few."""
+    return 2 ** math.ceil(math.log2(4 * partitions_filled))

@@ -29,16 +29,13 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside the block and put the earlier values back after it."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the settings that the session has not chosen itself."""
+    unset = [name for name in values if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, values[name])
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)

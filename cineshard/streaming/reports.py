@@ -9,7 +9,7 @@ from cineshard.functions.times import utc_date
 from cineshard.reports.genres import genre_links
 from cineshard.reports.titles import FREQUENT_FROM
 from cineshard.reports.totals import pooled_totals
-from cineshard.session import run_together, settings
+from cineshard.session import default_settings, run_together
 from cineshard.sources.datasets import Tables
 from cineshard.sources.keyed import KeyedTable, newest, summing
 from cineshard.sources.scratch import saved
@@ -76,7 +76,7 @@ def start_frequent_titles(
         report.merge(changed.where(F.col("countofratings") >= at_least), batch)
 
     rated = feed.where(is_rating(F.col("rating"))).select("userid", "movieid").dropna()
-    with settings(feed.sparkSession, _LARGE_STATE):
+    with default_settings(feed.sparkSession, _LARGE_STATE):
         return start_batches(_first_occurrences(rated), output, "frequent_titles", handle, interval)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from cineshard.catalog import all_queries
 from cineshard.cli import main
+from cineshard.fragments.round_robin import RoundRobinLayout
 
 
 def test_help_lists_every_query(capsys):
@@ -25,3 +26,12 @@ def test_from_text_files_to_an_exported_lookup(spark, tmp_path, warehouse, capsy
     folder = Path(capsys.readouterr().out.splitlines()[-1])
     lines = "".join(part.read_text() for part in folder.glob("part-*")).splitlines()
     assert sorted(lines) == ["RangeRatingsPart1,1,12,4.5", "RoundRobinRatingsPart2,1,12,4.5"]
+
+
+def test_refragment_and_audit(spark, warehouse, capsys):
+    base = warehouse.store("base", spark.range(7))
+    RoundRobinLayout.build(base, warehouse.table("dealt"), ["id"], 5)
+    main(["refragment", warehouse.path("dealt"), "2"])
+    main(["audit_layout", warehouse.path("base"), warehouse.path("dealt"), "2", "--order", "id"])
+    printed = capsys.readouterr().out
+    assert printed.count("true") == 2 and "false" not in printed

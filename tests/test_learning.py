@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cineshard.functions.numbers import is_finite
 from cineshard.learning import queries
+from cineshard.learning.hit_rates import hit_rates
 from cineshard.learning.neighbour_recommender import NeighbourRecommender
 from cineshard.learning.offers import best_offers, offer
 from cineshard.learning.rating_predictor import RatingPredictor
@@ -14,6 +15,7 @@ from cineshard.learning.takings_model import TakingsModel, movie_features
 from cineshard.model import HOLDOUT_FROM
 from cineshard.operators.skew import HotKeys, find_hot_keys
 from cineshard.sources.datasets import Dataset
+from cineshard.sources.literals import literal_frame
 from cineshard.sources.warehouse import Warehouse
 from tests import odd_rows
 from tests.comparing import assert_matches_sql, connect
@@ -70,6 +72,15 @@ def test_recommendations_hit_more_often_than_popularity(spark, medium_dir):
     )
     assert len(database.sql("FROM learned JOIN past USING (userid, movieid)")) == 0
     assert learned > 1.2 * popular
+    measured = queries.evaluate_top_recommendations(spark, medium_dir).select("method", "hits")
+    assert dict(measured.collect()) == {"learned": learned, "popular": popular}
+
+
+def test_hit_rates_count_only_users_with_a_list_and_later_ratings(spark):
+    schema = "userid int, movieid int"
+    lists = literal_frame(spark, [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)], schema)
+    later = literal_frame(spark, [(1, 2), (2, 9), (4, 1)], schema)
+    assert hit_rates(lists, later).first() == (2, 1, 1, 0.25, 0.5)
 
 
 def test_recommendations_equal_scoring_every_movie(strained, odd_dir, tmp_path):

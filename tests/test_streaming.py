@@ -90,6 +90,18 @@ def test_range_inserts(arrivals, warehouse):
     assert base.count() + refused.count() == len(arrivals.tables["movierating"])
 
 
+def test_lookups_see_only_whole_batches(spark, arrivals, warehouse):
+    arguments = spark, str(arrivals.folder), warehouse.folder
+    arrivals.deliver(0)
+    queries.stream_range_insert(*arguments)
+    layout = RangeLayout(warehouse.table(RANGE_TABLE))
+    after_first = bag(layout.between(4, 5))
+    arrivals.deliver(1)
+    with stopped_before(RANGE_TABLE, version=3):
+        queries.stream_range_insert(*arguments)
+    assert after_first and bag(layout.between(4, 5)) == after_first
+
+
 def test_round_robin_inserts(spark, arrivals, warehouse):
     result = arrivals.run(queries.stream_round_robin_insert, warehouse, ROUND_ROBIN_TABLE, 3)
     layout = RoundRobinLayout(warehouse.table(ROUND_ROBIN_TABLE))
