@@ -22,6 +22,7 @@ from cineshard.model import (
     MODEL_TABLES,
     PARENT_TABLES,
 )
+from cineshard.operators.sizing import narrowed_to
 from cineshard.operators.skew import salted_join
 from cineshard.sources.datasets import Tables
 from cineshard.sources.scratch import saved
@@ -101,7 +102,7 @@ def with_verdicts(staged: DataFrame, model: Tables) -> DataFrame:
 
     orphans = _orphans(sound, model)
     keys = sound.fillna(0, list(ID_COLUMNS)).groupBy(*_KEY).agg(F.min("row_id").alias("first"))
-    new_keys = keys.join(_stored_keys(model).join(keys, _KEY, "left_semi"), _KEY, "left_anti")
+    new_keys = keys.join(narrowed_to(_stored_keys(model), keys, *_KEY), _KEY, "left_anti")
     findings = (
         orphans.select("row_id", F.lit(True).alias("orphan"))
         .union(new_keys.select("first", F.lit(False)))
@@ -123,7 +124,9 @@ def _stored_keys(model: Tables) -> DataFrame:
 
 def _orphans(rows: DataFrame, model: Tables) -> DataFrame:
     """Checks all seven relationships with a single anti join on (column name, id)."""
-    parents = parent_ids(model).union(ids_of(rows_for(rows, PARENT_TABLES)).distinct())
+    link = ["column_name", "id"]
     children = ids_of(rows_for(rows, CHILD_TABLES), "row_id", "table_name")
-    unmatched = salted_join(children, parents, ["column_name", "id"], "left_anti")
+    offered = ids_of(rows_for(rows, PARENT_TABLES)).distinct()
+    parents = narrowed_to(parent_ids(model), children, *link).union(offered)
+    unmatched = salted_join(children, parents, link, "left_anti")
     return unmatched.select("row_id", "column_name", "table_name", F.col("id").alias("missing_id"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cineshard.functions.numbers import is_rating
 from cineshard.model import PARENT_OF, RATING_TYPE
-from cineshard.operators.skew import find_hot_keys, hot_keys_for, salted_join
+from cineshard.operators.sizing import narrowed_to
+from cineshard.operators.skew import hot_keys_for, salted_join
 from cineshard.session import run_together
 from cineshard.sources.datasets import Tables
 from cineshard.sources.scratch import saved
@@ -34,7 +35,7 @@ def with_feed_verdicts(feed: DataFrame, model: Tables, new_pairs_only: bool = Fa
     marked = feed
     for column in _PAIR:
         parents = model[PARENT_OF[column]].select(column, F.lit(True).alias(f"known_{column}"))
-        marked = salted_join(marked, parents, hot_keys_for(feed, parents, column), "left")
+        marked = _mark(marked, feed, parents, column)
     incomplete = F.greatest(*(F.isnull(column) for column in (*_PAIR, "rating", "rated_at")))
     verdict = (
         F.when(incomplete, "not_null")
@@ -42,10 +43,8 @@ def with_feed_verdicts(feed: DataFrame, model: Tables, new_pairs_only: bool = Fa
         .when(F.isnull("known_userid") | F.isnull("known_movieid"), "foreign_key")
     )
     if new_pairs_only:
-        # Narrowing the stored side first lets a small batch be broadcast against a huge table.
-        taken = model["ratings"].join(feed.select(*_PAIR).distinct(), _PAIR, "left_semi")
-        taken = taken.select(*_PAIR, F.lit(True).alias("taken"))
-        marked = salted_join(marked, taken, find_hot_keys(feed, *_PAIR), "left")
+        taken = model["ratings"].select(*_PAIR, F.lit(True).alias("taken"))
+        marked = _mark(marked, feed, taken, *_PAIR)
         verdict = verdict.when(F.col("taken"), "primary_key")
     return marked.select(*feed.columns, verdict.otherwise(PASSED).alias("verdict"))
 
@@ -57,8 +56,7 @@ def merge_feed(feed: DataFrame, model: Tables, output: Warehouse) -> DataFrame:
     the greatest ``seq`` wins. Merging a feed twice therefore gives the same table. Returns the
     winning feed rows with their ``outcome``, ``inserted`` or ``updated``.
 
-    The stored table is only ever filtered by the feed's keys. With a feed that is small enough
-    to broadcast, it is never shuffled.
+    With a feed that is small enough to broadcast, the stored table is never shuffled.
     """
     stored = model["ratings"]
     checked = saved(with_feed_verdicts(feed, model))
@@ -71,10 +69,10 @@ def merge_feed(feed: DataFrame, model: Tables, output: Warehouse) -> DataFrame:
         .agg(F.max(newest).alias("newest"))
         .select(*_PAIR, "newest.rating", "newest.ts")
     )
-    contested = stored.join(feed.select(*_PAIR).distinct(), _PAIR, "left_semi")
+    contested = narrowed_to(stored.select(*_PAIR, F.col("ts").alias("stored_ts")), feed, *_PAIR)
     outcome = F.when(F.isnull("stored_ts"), "inserted").otherwise("updated")
     changes = saved(
-        offers.join(contested.select(*_PAIR, F.col("ts").alias("stored_ts")), _PAIR, "left")
+        offers.join(contested, _PAIR, "left")
         .where(F.isnull("stored_ts") | (F.col("ts") >= F.col("stored_ts")))
         .select(*offers.columns, outcome.alias("outcome"))
     )
@@ -88,3 +86,8 @@ def merge_feed(feed: DataFrame, model: Tables, output: Warehouse) -> DataFrame:
         ],
     )
     return changes
+
+
+def _mark(marked: DataFrame, feed: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
+    relevant = narrowed_to(lookup, feed, *key)
+    return salted_join(marked, relevant, hot_keys_for(feed, lookup, *key), "left")

@@ -1,11 +1,12 @@
 """The seven-table movie model: its columns, keys and value rules."""
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 MIN_RATING = 0
 MAX_RATING = 5
 # Ratings and predictions above this value mean that the user likes the movie.
-LIKED_ABOVE = 3.9
+LIKED_ABOVE = Decimal("3.9")
 MAX_TEXT_LENGTH = 255
 # 2024-01-01T00:00:00Z: the default border between past ratings and those held out for testing.
 HOLDOUT_FROM = 1_704_067_200

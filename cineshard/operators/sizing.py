@@ -18,6 +18,18 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return execution.optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def narrowed_to(lookup: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """``lookup`` cut down to the keys in ``rows``, if only ``rows`` is small enough to broadcast.
+
+    Spark cannot broadcast the left side of a left or anti join, so checking a small batch against
+    a huge table would shuffle all of that table. Narrowed first, it is only scanned.
+    """
+    keys = rows.select(*key)
+    if fits_broadcast(lookup) or not fits_broadcast(keys):
+        return lookup
+    return lookup.join(keys.distinct(), list(key), "left_semi")
+
+
 def tasks_for(frame: DataFrame) -> int:
     """A partition count for a shuffle whose cost its bytes do not show.
 

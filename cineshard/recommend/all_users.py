@@ -8,13 +8,14 @@ falls. Both jobs here work on gaps, and so grow with the number of ratings.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.model import LIKED_ABOVE, MAX_RATING, MIN_RATING
+from cineshard.model import MAX_RATING, MIN_RATING
 from cineshard.operators.ordering import POSITION, numbered
 from cineshard.operators.ranking import top_per_group
 from cineshard.operators.running import with_running_totals
 from cineshard.operators.sizing import fits_broadcast
 from cineshard.operators.skew import find_hot_keys, salted_join
 from cineshard.recommend.mean_similarity import (
+    THRESHOLD,
     is_last_point,
     least_recommended,
     line,
@@ -32,7 +33,7 @@ _BEFORE, _AT, _AFTER = -1, 0, 1
 
 
 def best_for_every_user(
-    ratings: DataFrame, count: int = 10, threshold: float = LIKED_ABOVE
+    ratings: DataFrame, count: int = 10, threshold: float = THRESHOLD
 ) -> DataFrame:
     """``(userid, place, movieid, prediction)``: each user's best predictions above ``threshold``.
 
@@ -65,7 +66,7 @@ def best_for_every_user(
     return best.select("userid", "place", "movieid", "prediction")
 
 
-def audience_sizes(ratings: DataFrame, threshold: float = LIKED_ABOVE) -> DataFrame:
+def audience_sizes(ratings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per rated movie, its ``candidate_users`` and the ``audience`` it would be recommended to.
 
     The recommended part of a gap is one stretch of the line. Each stretch adds 1 where it starts

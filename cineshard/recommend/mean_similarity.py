@@ -20,6 +20,8 @@ from cineshard.operators.skew import HotKeys, find_hot_keys, salted_join
 from cineshard.reports.totals import average, movie_totals
 from cineshard.sources.scratch import saved
 
+THRESHOLD = float(LIKED_ABOVE)
+
 _PAIR = ["userid", "movieid"]
 _WEIGHTS = ("ones", "means", "ratings", "rated_means")
 
@@ -29,7 +31,7 @@ def movie_means(per_movie: DataFrame) -> DataFrame:
     return per_movie.select("movieid", average().alias("mean"))
 
 
-def least_recommended(threshold: float = LIKED_ABOVE) -> float:
+def least_recommended(threshold: float = THRESHOLD) -> float:
     """The least prediction that is above ``threshold`` once rounded to nine decimals.
 
     The rounding keeps floating-point noise from lifting a prediction that equals the threshold.
@@ -100,7 +102,7 @@ def similarities(means: DataFrame, own: DataFrame, movies: DataFrame) -> DataFra
 
 
 def recommendations(
-    means: DataFrame, own: DataFrame, movies: DataFrame, threshold: float = LIKED_ABOVE
+    means: DataFrame, own: DataFrame, movies: DataFrame, threshold: float = THRESHOLD
 ) -> DataFrame:
     """``(movieid, title, prediction)`` of the unseen movies predicted above ``threshold``.
 

@@ -1,7 +1,5 @@
 """Reports by user."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ def borderline_user(ratings: DataFrame, min_ratings: int = 4) -> int | None:
     the one-user jobs. ``None`` if nobody has enough ratings.
     """
     count = F.col("rating_count")
-    off_by = F.abs(F.col("rating_sum") - count * F.lit(Decimal(str(LIKED_ABOVE))))
+    off_by = F.abs(F.col("rating_sum") - count * LIKED_ABOVE)
     active = rating_totals(ratings, "userid").where(count >= min_ratings)
     nearest = active.select(fine_ratio(off_by, count).alias("gap"), "userid").sort("gap", "userid")
     chosen = nearest.first()

@@ -1,5 +1,7 @@
+import shutil
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from cineshard.errors import RejectedInputError
@@ -10,10 +12,11 @@ from cineshard.integrity.cascade import (
     surviving_rows,
 )
 from cineshard.integrity.feed import UNUSABLE_TABLE, merge_feed
-from cineshard.integrity.queries import audit_stored_model
+from cineshard.integrity.queries import audit_stored_model, check_foreign_key, upsert_ratings
 from cineshard.integrity.staging import conform
 from cineshard.model import MODEL_TABLES
 from cineshard.plain_sql import plain_sql
+from cineshard.plans.queries import load_movie_model
 from cineshard.sources.datasets import Dataset
 from tests import odd_rows
 from tests.comparing import assert_matches_sql, connect
@@ -41,6 +44,18 @@ def test_strict_conform_writes_nothing(data, warehouse):
     assert warehouse.names() == []
 
 
+@pytest.mark.parametrize("query", [check_foreign_key, upsert_ratings, load_movie_model])
+def test_a_small_batch_against_a_large_model(spark, medium_dir, tmp_path, query):
+    for spec in MODEL_TABLES:
+        shutil.copy(f"{medium_dir}/{spec.name}.parquet", tmp_path)
+    for name in ("staged_rows", "movierating"):
+        batch = pq.read_table(f"{medium_dir}/{name}.parquet").slice(0, 200)
+        pq.write_table(batch, tmp_path / f"{name}.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    assert_matches_sql(query(session, str(tmp_path)), connect(tmp_path), plain_sql(query))
+
+
 def test_doomed_and_surviving_rows_make_up_the_table(strained, odd_dir):
     data = Dataset(strained, odd_dir)
     feed, requests = data["movierating"], data["delete_requests"]

@@ -15,6 +15,7 @@ from cineshard.operators.pairs import pair_with_each
 from cineshard.operators.quantiles import exact_quantiles
 from cineshard.operators.ranking import top_per_group
 from cineshard.operators.running import with_running_totals
+from cineshard.operators.sizing import narrowed_to
 from cineshard.operators.skew import find_hot_keys, salted_join
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.literals import literal_frame
@@ -57,6 +58,14 @@ def test_salted_join_equals_the_plain_join(strained, how):
     assert bag(joined) == bag(skewed(strained).join(lookup, "key", how))
 
 
+def test_a_large_lookup_is_narrowed_to_a_small_batch_without_a_shuffle(spark):
+    lookup, batch = spark.range(5_000_000), spark.range(-2, 3)
+    narrowed = narrowed_to(lookup, batch, "id")
+    assert "BroadcastHashJoin" in physical_plan(narrowed)
+    assert column(narrowed, "id") == [0, 1, 2]
+    assert narrowed_to(lookup, lookup, "id") is lookup
+
+
 def test_join_with_a_key_that_is_hot_on_both_sides(strained):
     left, right = skewed(strained, 120), skewed(strained, 60).withColumn("key", F.expr("int(key)"))
     joined = suffixed_join(left, right, "key", "key")
