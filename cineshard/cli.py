@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cineshard.catalog import all_queries
+from cineshard.errors import DataError
 from cineshard.fragments.audit import audit
 from cineshard.fragments.layout import DEFAULT_FRAGMENTS
 from cineshard.fragments.lookups import BothLayouts, open_layout
@@ -129,7 +130,7 @@ def compact(spark: SparkSession, table: str) -> None:
 
 
 def unused_folders(spark: SparkSession, table: str) -> str:
-    """List the data folders that a stored table no longer uses, which are safe to remove."""
+    """List the folders that a stored table no longer uses. Do so while no job writes to it."""
     return "\n".join(Table(spark, table).unused_folders())
 
 
@@ -160,7 +161,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         _add_arguments(entry, command)
     arguments = vars(parser.parse_args(argv))
 
-    result = arguments.pop("command")(SparkSession.builder.getOrCreate(), **arguments)
+    try:
+        result = arguments.pop("command")(SparkSession.builder.getOrCreate(), **arguments)
+    except (DataError, ValueError) as error:
+        parser.exit(1, f"{type(error).__name__}: {error}\n")
     if isinstance(result, DataFrame):
         result.show(truncate=False)
     elif result:

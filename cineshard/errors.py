@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame
 
 
-class RejectedInputError(Exception):
+class DataError(Exception):
+    """The base of the errors in this module."""
+
+
+class RejectedInputError(DataError):
     """A job in strict mode met a row that breaks a rule and wrote nothing."""
 
 
-class LayoutError(Exception):
+class LayoutError(DataError):
     """A stored layout is not what the caller expects it to be."""
 
 
-class TableExistsError(Exception):
+class TableExistsError(DataError):
     """A table that was to be created is already there."""
 
 
-class TableNotFoundError(Exception):
+class TableNotFoundError(DataError):
     """A table that was to be read was never written, or was dropped."""
 
 

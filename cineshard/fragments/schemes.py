@@ -65,7 +65,7 @@ def equal_width_scheme(
 ) -> RangeScheme:
     """Equal intervals of a fixed domain, by default the rating scale."""
     require_fragment_count(fragments)
-    return RangeScheme(column, tuple(equal_width_bounds(lower, upper, fragments)))
+    return RangeScheme(column, tuple(equal_width_bounds(float(lower), float(upper), fragments)))
 
 
 def balanced_scheme(

@@ -60,7 +60,7 @@ def plain_decimal(value: Column) -> Column:
 def number_array(values: Sequence[float]) -> Column:
     """A constant array of longs or doubles that enters the plan as one literal, however long."""
     element = "bigint" if all(isinstance(value, int) for value in values) else "double"
-    items = F.split(F.lit(",".join(map(repr, values))), ",") if values else F.array()
+    items = F.split(F.lit(",".join(map(str, values))), ",") if values else F.array()
     return items.cast(f"array<{element}>")
 
 

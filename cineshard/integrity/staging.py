@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from cineshard.errors import reject_any
 from cineshard.model import COLUMN_TYPES, MAX_TEXT_LENGTH, MODEL_TABLES, RATING_TYPE, TableSpec
-from cineshard.session import run_together
 from cineshard.sources.warehouse import Warehouse
 
 CONFORMED_TABLE = "conformed_rows"
 MISFITS_TABLE = "misfit_values"
+_UNFIT = "unfit"
 
 # What the text of a number must look like, by type. Spark's own casts are more lenient.
 _NUMBER_PATTERNS = {
@@ -80,21 +80,18 @@ def misfit_values(typed: DataFrame) -> DataFrame:
 def conform(staged: DataFrame, output: Warehouse, strict: bool = False) -> dict[str, DataFrame]:
     """Store the misfit values and the typed rows without any; return the latter table by table.
 
-    In strict mode a misfit raises ``RejectedInputError`` before anything is written.
+    The text is parsed once, into a table with a partition per model table and one for the rows
+    with a misfit. In strict mode a misfit raises ``RejectedInputError`` before any write.
     """
     typed = with_types(rows_for(staged, MODEL_TABLES))
-    problems = misfit_values(typed)
     if strict:
-        reject_any(problems, "staged values do not fit their types")
-    rows = typed.where(~has_misfit()).select("row_id", "table_name", *COLUMN_TYPES)
+        reject_any(misfit_values(typed), "staged values do not fit their types")
+    destination = F.when(has_misfit(), _UNFIT).otherwise(F.col("table_name"))
+    routed, is_unfit = typed.withColumn("goes_to", destination), F.col("goes_to") == _UNFIT
+    texts = {text: F.when(is_unfit, F.col(text)) for text in map(raw, COLUMN_TYPES)}
     conformed = output.table(CONFORMED_TABLE)
-    run_together(
-        output.spark,
-        [
-            lambda: conformed.replace(rows, partition_by="table_name"),
-            lambda: output.table(MISFITS_TABLE).replace(problems),
-        ],
-    )
+    conformed.replace(routed.withColumns(texts), partition_by="goes_to")
+    output.table(MISFITS_TABLE).replace(misfit_values(conformed.read_partitions([_UNFIT])))
     return {
         spec.name: conformed.read_partitions([spec.name]).select("row_id", *spec.columns)
         for spec in MODEL_TABLES

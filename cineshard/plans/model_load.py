@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cineshard.errors import reject_any
 from cineshard.integrity.checks import ACCEPTED, with_verdicts
@@ -41,8 +42,9 @@ def load_staged_rows(
     def present_rows(spec: TableSpec) -> DataFrame:
         if model.table(spec.name).exists():
             return model[spec.name]
-        declared = empty_frame(model.spark, spec.schema)
-        return declared if initial is None else initial[spec.name].to(declared.schema)
+        if initial is None:
+            return empty_frame(model.spark, spec.schema)
+        return initial[spec.name].to(StructType.fromDDL(spec.schema))
 
     if not verdicts.exists():
         with scratch_scope(model.spark):

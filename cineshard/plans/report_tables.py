@@ -13,6 +13,7 @@ from cineshard.reports.totals import movie_totals
 from cineshard.reports.users import chosen_user, ratings_of
 from cineshard.session import run_together
 from cineshard.sources.datasets import Tables
+from cineshard.sources.literals import literal_frame
 from cineshard.sources.scratch import saved, scratch_scope
 from cineshard.sources.warehouse import Warehouse
 
@@ -79,12 +80,14 @@ def store_report_tables(
 def summarise_report_tables(output: Warehouse) -> DataFrame:
     """The ``row_count`` of each stored table and the ``total`` of its measure."""
 
-    def summary(name: str, measure: str | None) -> DataFrame:
-        total = F.lit(None) if measure is None else F.sum(measure)
-        return output[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            total.cast("double").alias("total"),
-        )
+    def measured(name: str, measure: str | None) -> DataFrame:
+        value = F.lit(None) if measure is None else F.col(measure)
+        return output[name].select(F.lit(name), F.lit(1), value.cast("double"))
 
-    return reduce(DataFrame.union, (summary(*item) for item in MEASURES.items()))
+    no_rows = [(name, 0, None) for name in MEASURES]
+    every_table = literal_frame(output.spark, no_rows, "table_name string, rows int, value double")
+    return (
+        reduce(DataFrame.union, (measured(*item) for item in MEASURES.items()), every_table)
+        .groupBy("table_name")
+        .agg(F.sum("rows").alias("row_count"), F.sum("value").alias("total"))
+    )

@@ -6,8 +6,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from cineshard.model import COLUMN_TYPES, ID_COLUMNS, MODEL_TABLES
+from cineshard.session import shuffle_partitions
 from cineshard.sources.tables import Table
 
+_SPLIT_BYTES = 128 << 20
+
 SCHEMAS = {
     **{spec.name: spec.schema for spec in MODEL_TABLES},
     "rating_lines": "line_id bigint, file_name string, line string",
@@ -59,7 +62,11 @@ class Dataset:
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
-        """A known table as a stream of its files, with options such as ``maxBytesPerTrigger``."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
+        """A known table as a stream of its files, with any options of Spark's file source.
+
+        Without options, a backlog is taken in batches of one input split per shuffle partition.
+        """
+        limit = {"maxBytesPerTrigger": shuffle_partitions(self.spark) * _SPLIT_BYTES}
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**(options or limit))
         # Spelled as a pattern, the path may be a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -50,7 +50,7 @@ class _Manifest:
 
 
 class Table:
-    """A stored table at ``path``, optionally partitioned by one column."""
+    """A stored table at ``path``, optionally partitioned by a column of numbers or plain words."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark

@@ -2,7 +2,8 @@
 
 Each ``start_*`` function takes a streaming DataFrame from any replayable source and a warehouse,
 which holds both its outputs and its checkpoint. Starting it again on the same warehouse resumes
-it. Without an ``interval`` it processes what has arrived and ends; with one it keeps running.
+it. The tables remember the checkpoint's batch numbers, so keep or discard the two together.
+Without an ``interval`` a job processes what has arrived and ends; with one it keeps running.
 
 Results never depend on arrival order, so no job drops a row behind a watermark.
 """

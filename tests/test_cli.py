@@ -28,6 +28,12 @@ def test_from_text_files_to_an_exported_lookup(spark, tmp_path, warehouse, capsy
     assert sorted(lines) == ["RangeRatingsPart1,1,12,4.5", "RoundRobinRatingsPart2,1,12,4.5"]
 
 
+def test_a_data_error_ends_with_a_message_and_a_failing_status(spark, warehouse, capsys):
+    with pytest.raises(SystemExit) as ending:
+        main(["look_up", warehouse.folder, "1", "2"])
+    assert ending.value.code == 1 and "TableNotFoundError" in capsys.readouterr().err
+
+
 def test_refragment_and_audit(spark, warehouse, capsys):
     base = warehouse.store("base", spark.range(7))
     RoundRobinLayout.build(base, warehouse.table("dealt"), ["id"], 5)

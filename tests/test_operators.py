@@ -45,6 +45,12 @@ def test_hot_keys_are_spread_over_tasks(strained):
     assert largest_share(hot.split(rows, "salt").repartition(64, "key", "salt")) < 1 / 8
 
 
+def test_a_rerun_task_salts_its_rows_alike_in_any_order(strained):
+    rows = skewed(strained)
+    hot, reordered = find_hot_keys(rows, "key"), rows.sortWithinPartitions(F.desc("id"))
+    assert bag(hot.split(rows, "salt")) == bag(hot.split(reordered, "salt"))
+
+
 def test_small_tables_are_not_searched_for_hot_keys(spark):
     assert not find_hot_keys(skewed(spark), "key")
 
