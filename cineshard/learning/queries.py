@@ -13,6 +13,7 @@ from cineshard.learning.tag_classifier import TagClassifier, tag_features
 from cineshard.learning.takings_model import TakingsModel, movie_features
 from cineshard.learning.taste_segments import segment_users
 from cineshard.model import HOLDOUT_FROM
+from cineshard.operators.skew import salted_join
 from cineshard.reports.genres import named_links, movie_takings
 from cineshard.session import run_together
 from cineshard.sources.datasets import Dataset
@@ -51,9 +52,11 @@ def evaluate_top_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     ratings, is_past = Dataset(spark, data_dir)["ratings"], F.col("ts") < HOLDOUT_FROM
     past, later = ratings.where(is_past), ratings.where(~is_past)
     model = NeighbourRecommender.train(past, Warehouse.temporary(spark))
+    returning = later.select("userid").distinct()
+    histories = saved(salted_join(past.select("userid", "movieid"), returning, "userid"))
 
     def measure(method: str, personal: bool) -> DataFrame:
-        rates = hit_rates(model.recommend(past, personal=personal), later)
+        rates = hit_rates(model.recommend(histories, personal=personal), later)
         return rates.select(F.lit(method).alias("method"), "*")
 
     return measure("learned", personal=True).union(measure("popular", personal=False))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.operators.skew import hot_keys_for, salted_join
+from cineshard.operators.skew import look_up_both_ends, salted_join
 from cineshard.sources.scratch import saved
 
 # What contraction has left is finished by one task once it has no more edges than this.
@@ -53,11 +53,8 @@ def _choose(graph: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(graph: DataFrame, chosen: DataFrame) -> DataFrame:
-    relabelled = graph
-    for end in ("a", "b"):
-        key = hot_keys_for(graph, chosen, end)
-        relabelled = salted_join(relabelled, chosen.toDF(end, f"new_{end}"), key)
-    return _simple(relabelled.select("new_a", "new_b").toDF("a", "b"))
+    relabelled = look_up_both_ends(graph, ["a", "b"], chosen)
+    return _simple(relabelled.select("of_a", "of_b").toDF("a", "b"))
 
 
 def _label_remnant(graph: DataFrame) -> DataFrame:

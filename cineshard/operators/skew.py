@@ -108,6 +108,17 @@ def salted_join(
     return salted.drop(_SALT)
 
 
+def look_up_both_ends(
+    pairs: DataFrame, ends: Sequence[str], values: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Add ``of_<end>`` for each of the pair's ``ends``, from a table of key and value."""
+    joined = pairs
+    for end in ends:
+        lookup = values.toDF(end, f"of_{end}")
+        joined = salted_join(joined, lookup, hot_keys_for(pairs, lookup, end), how)
+    return joined
+
+
 def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, columns))})"
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cineshard.operators.cooccurrence import cooccurrences
-from cineshard.operators.skew import hot_keys_for, salted_join
+from cineshard.operators.skew import look_up_both_ends, salted_join
 from cineshard.sources.scratch import saved
 
 # Users whose numbers of ratings differ by less than this factor may share an activity level.
@@ -65,12 +65,9 @@ def _candidates(seen: DataFrame, min_overlap: float, min_audience: int) -> DataF
     )
     ends = F.least("item", "partner"), F.greatest("item", "partner")
     linked = saved(cooccurrences(prefixes).select(*ends, "common").toDF(*_PAIR, "common"))
-    described = linked
-    for end, name in zip(_PAIR, "ab"):
-        figures = cutoffs.select("movieid", F.struct("*")).toDF(end, name)
-        described = salted_join(described, figures, hot_keys_for(linked, figures, end))
+    described = look_up_both_ends(linked, _PAIR, cutoffs.select("movieid", F.struct("*")))
 
-    a, b = F.col("a"), F.col("b")
+    a, b = F.col("of_movieid_a"), F.col("of_movieid_b")
     uncounted = F.when(a.cutoff <= b.cutoff, a.left_out).otherwise(b.left_out)
     at_most = F.least(F.col("common") + uncounted, a.audience, b.audience)
     audiences = (a.audience + b.audience).alias("audiences")

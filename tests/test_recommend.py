@@ -7,10 +7,11 @@ import pytest
 from cineshard.plain_sql import plain_sql
 from cineshard.recommend import queries
 from cineshard.recommend.audiences import similar_audiences
-from cineshard.recommend.corating import nearest_neighbours
+from cineshard.recommend.corating import dominant_users
 from cineshard.recommend.graph import random_walk_scores
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.literals import literal_frame
+from tests import odd_rows
 from tests.comparing import assert_matches_sql, connect
 
 
@@ -47,11 +48,20 @@ def test_one_users_recommendations(spark, odd_dir, warehouse, userid):
     assert found == pytest.approx(dict(everyone.get(userid, {})))
 
 
-@pytest.mark.parametrize("prolific_above", [0, 11, 25])
-def test_withholding_prolific_users_changes_no_neighbour(strained, odd_dir, prolific_above):
-    found = nearest_neighbours(Dataset(strained, odd_dir)["ratings"], prolific_above=prolific_above)
-    statement = plain_sql(queries.corating_neighbours)
-    assert_matches_sql(found.drop("products"), connect(odd_dir), statement)
+@pytest.mark.parametrize(("accounts", "withheld"), [(0, 0), (1, 1), (2, 2), (3, 0)])
+def test_accounts_that_rate_nearly_everything_count_in_full(strained, tmp_path, accounts, withheld):
+    flood = [
+        (-account, movie, Decimal(movie * account % 11) / 2, 1)
+        for account in range(1, accounts + 1)
+        for movie in range(600)
+        if movie % 7 != account
+    ]
+    rows = odd_rows.tables()["ratings"] + flood
+    odd_rows.write_rows(tmp_path / "ratings.parquet", "ratings", rows)
+    sizes = Dataset(strained, str(tmp_path))["ratings"].groupBy("userid").count()
+    assert len(dominant_users(sizes.toDF("userid", "size"), 2)) == withheld
+    for query in (queries.corating_neighbours, queries.approx_similar_audiences):
+        assert_matches_sql(query(strained, str(tmp_path)), connect(tmp_path), plain_sql(query))
 
 
 @pytest.mark.parametrize("overlap", [0.2, 0.35, 1.0])
