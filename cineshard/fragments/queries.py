@@ -16,7 +16,7 @@ from cineshard.fragments.round_robin import RoundRobinLayout
 from cineshard.fragments.schemes import balanced_scheme, equal_width_scheme
 from cineshard.model import MAX_RATING, RATING_TYPE
 from cineshard.session import run_together
-from cineshard.sources.datasets import Dataset
+from cineshard.sources.datasets import Dataset, read_table
 from cineshard.sources.exports import export_text, read_export
 from cineshard.sources.literals import literal_frame
 from cineshard.sources.rating_files import RATING_COLUMNS
@@ -100,12 +100,13 @@ def export_matches(
     return read_export(spark, path)
 
 
-def batch_range_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches per fragment for every range between two half steps of the rating scale."""
-    steps = [Decimal(halves) / 2 for halves in range(2 * MAX_RATING + 1)]
-    ranges = list(combinations_with_replacement(steps, 2))
-    lookups = literal_frame(spark, ranges, f"lo {RATING_TYPE}, hi {RATING_TYPE}")
-    return _feed_in_both(spark, data_dir).count_matches(lookups)
+def batch_range_query(spark: SparkSession, data_dir: str, lookups: str | None = None) -> DataFrame:
+    """Matches per fragment for each ``(lo, hi)`` in the table at the path ``lookups``.
+
+    By default the lookups are all ranges between two half steps of the rating scale.
+    """
+    asked = _half_step_ranges(spark) if lookups is None else read_table(spark, lookups)
+    return _feed_in_both(spark, data_dir).count_matches(asked)
 
 
 def reconstruct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +171,12 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir)["movierating"].select(*_FEED_COLUMNS)
 
 
+def _half_step_ranges(spark: SparkSession) -> DataFrame:
+    steps = [Decimal(halves) / 2 for halves in range(2 * MAX_RATING + 1)]
+    ranges = list(combinations_with_replacement(steps, 2))
+    return literal_frame(spark, ranges, f"lo {RATING_TYPE}, hi {RATING_TYPE}")
+
+
 def _unconstrained(ratings: DataFrame) -> DataFrame:
     return ratings.select("userid", "movieid", F.col("rating").cast("double"))
 

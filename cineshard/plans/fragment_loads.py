@@ -25,7 +25,7 @@ from cineshard.sources.scratch import saved, scratch_scope
 from cineshard.sources.tables import Batch
 from cineshard.sources.warehouse import Warehouse
 
-BASE_TABLE = "ratings"
+BASE_TABLE = "base_ratings"
 REFUSED_TABLE = "refused_inserts"
 RANGE_OUTPUT = "RangeQueryOut.txt"
 POINT_OUTPUT = "PointQueryOut.txt"
@@ -153,7 +153,7 @@ def _verify_before(inserting: Batch, output: Warehouse, layout: Layout, fragment
 def _contents(layout: Layout) -> DataFrame:
     """Per filled fragment, the rows of the first write and of later ones, and the rating sum."""
     loaded = layout.table.initial_folders()
-    inserted = set(layout.table.folders()) - set(loaded)
+    inserted = [name for name in layout.table.folders() if name not in loaded]
     return (
         layout.table.read(loaded)
         .withColumn("loaded", F.lit(True))

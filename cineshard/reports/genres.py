@@ -18,25 +18,20 @@ _USABLE_TS = (1, 4_102_444_799)
 _SKETCH_BITS = 14
 
 
-def named_links(model: Tables) -> DataFrame:
-    """The rows of ``hasagenre``, each with its genre's ``name``."""
-    return salted_join(model["hasagenre"], model["genres"], "genreid")
-
-
 def genre_links(model: Tables) -> DataFrame:
-    """``(movieid, name)`` once per linked genre id, so twice for two genres of one name."""
-    return named_links(model).repartition("movieid").distinct().select("movieid", "name")
+    """``(movieid, name)`` for every link, so twice if a movie has two genres of one name."""
+    return salted_join(model["hasagenre"], model["genres"], "genreid").select("movieid", "name")
 
 
 def genre_members(model: Tables) -> DataFrame:
     """``(movieid, name)`` once for each name that the movie is linked to."""
-    return named_links(model).select("movieid", "name").repartition("movieid").distinct()
+    return genre_links(model).repartition("movieid").distinct()
 
 
 def genre_names(model: Tables) -> DataFrame:
     """One row per linked movie with its distinct ``genre_names`` in ascending order."""
     names = F.sort_array(F.collect_set("name")).alias("genre_names")
-    return named_links(model).groupBy("movieid").agg(names)
+    return genre_links(model).groupBy("movieid").agg(names)
 
 
 def movies_per_genre(model: Tables) -> DataFrame:
@@ -182,7 +177,7 @@ def estimated_raters(model: Tables, feed: DataFrame) -> DataFrame:
     stored = model["ratings"].select("userid", "movieid", F.lit("stored").alias("origin"))
     rows = stored.union(feed.select("userid", "movieid", F.lit("feed"))).dropna()
     sketches = (
-        salted_join(rows, named_links(model), "movieid")
+        salted_join(rows, genre_links(model), "movieid")
         .groupBy("name", "origin")
         .agg(F.hll_sketch_agg("userid", _SKETCH_BITS).alias("sketch"))
     )

@@ -1,5 +1,7 @@
 """The learned models are measured on held-out rows and reloaded from their stored tables."""
 
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +42,16 @@ def test_rating_predictor_beats_the_mean(spark, medium_dir, warehouse):
     assert reloaded.predict(stranger).first().prediction == pytest.approx(mean, abs=1e-4)
 
 
+def test_rating_predictor_recovers_planted_offsets(spark, warehouse):
+    planted = {(u, m): Decimal(10 + 2 * u + 3 * m) / 10 for u in range(8) for m in range(8)}
+    known = [(u, m, rating) for (u, m), rating in planted.items() if u != m]
+    ratings = literal_frame(spark, known, "userid long, movieid long, rating decimal(2,1)")
+    model = RatingPredictor.train(ratings, warehouse.table("offsets"), damping=0)
+    unseen = spark.range(8).selectExpr("id AS userid", "id AS movieid")
+    found = {row.userid: row.prediction for row in model.predict(unseen).collect()}
+    assert found == pytest.approx({i: float(planted[i, i]) for i in range(8)}, abs=1e-3)
+
+
 def test_held_out_ratings_influence_nothing(spark, odd_dir, tmp_path):
     flipped = [
         (user, movie, rating if ts < HOLDOUT_FROM else 5 - rating, ts)
@@ -151,6 +163,23 @@ def test_tags_tell_comedies_apart(spark, medium_dir, warehouse):
     assert dict(rescored.collect()) == pytest.approx(dict(zip(movies.movieid, movies.score)))
 
 
+def test_tag_classifier_learns_from_training_movies_alone(spark, tmp_path):
+    # Tag 1 marks the training comedies. The held-out movies 5 and 10 are labelled against it,
+    # movie 6 has no genre, and movie 7 has only a tag that training never saw.
+    tag_of = {1: 1, 2: 1, 3: 2, -4: 2, 5: 1, 10: 2, 6: 1, 7: 9}
+    tables = {
+        "tags": [(user, movie, tag, 0) for movie, tag in tag_of.items() for user in range(3)],
+        "genres": [(1, "Comedy"), (2, "Comedy"), (3, "comedy")],
+        "hasagenre": [(1, 1), (1, 2), (2, 2), (2, 3), (3, 3), (-4, 3), (5, 3), (10, 1)],
+    }
+    for name, rows in tables.items():
+        odd_rows.write_rows(tmp_path / f"{name}.parquet", name, rows)
+    found = {r.movieid: r for r in queries.predict_genre_from_tags(spark, str(tmp_path)).collect()}
+    roles = [found[movie][1:3] for movie in (1, -4, 5, 6)]
+    assert roles == [("train", True), ("train", False), ("test", False), ("unlabelled", None)]
+    assert found[5].score == found[6].score > found[7].score == 0.5 > found[10].score
+
+
 def test_takings_model_beats_the_mean(spark, medium_dir, warehouse):
     movies = queries.predict_box_office(spark, medium_dir, warehouse.folder).toPandas()
     train, test = (movies[movies.split == name] for name in ("train", "test"))

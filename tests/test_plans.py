@@ -4,6 +4,7 @@ import pytest
 
 from cineshard.errors import RejectedInputError
 from cineshard.fragments.lookups import RANGE_TABLE, ROUND_ROBIN_TABLE
+from cineshard.loading.ratings import quarantine_name
 from cineshard.model import MODEL_TABLES
 from cineshard.plain_sql import plain_sql
 from cineshard.plans import fragment_loads, queries
@@ -90,7 +91,7 @@ def test_lookup_export(odd_dir, warehouse):
     stops = [(RANGE_TABLE, 1), (POINT_OUTPUT, 1)]
     run_with_stops(queries.load_fragment_lookup_export, odd_dir, warehouse, stops)
     assert BASE_TABLE not in warehouse.names()
-    assert warehouse["ratings_bad_lines"].count() == 20
+    assert warehouse[quarantine_name(BASE_TABLE)].count() == 20
 
 
 def test_bad_arguments_fail_before_any_write(spark, odd_dir, warehouse):
