@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +21,16 @@ PACKAGES = (
 )
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of each package's ``queries`` module."""
-    modules = [import_module(f"cineshard.{package}.queries") for package in PACKAGES]
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines itself and does not mark as private."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of each package's ``queries`` module."""
+    modules = [import_module(f"cineshard.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in public_functions(module).items()}

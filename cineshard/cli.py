@@ -1,7 +1,6 @@
-"""The command line: ``python -m cineshard --help``, or the same file through ``spark-submit``.
+"""The command line: ``python -m cineshard --help``.
 
-Commands that read rating files or arbitrary tables are defined here. Every query of the library
-is a command as well. Options are taken from the functions' signatures.
+Every function in ``commands`` and every query is a command. Its parameters are the arguments.
 """
 
 import argparse
@@ -11,153 +10,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cineshard.catalog import all_queries
+from cineshard import commands
+from cineshard.catalog import all_queries, public_functions
 from cineshard.errors import DataError
-from cineshard.fragments.audit import audit
-from cineshard.fragments.layout import DEFAULT_FRAGMENTS
-from cineshard.fragments.lookups import BothLayouts, open_layout
-from cineshard.integrity.cascade import delete_from_model
-from cineshard.loading.ratings import append_whole_files, load_rating_files
-from cineshard.operators.joins import join_tables
-from cineshard.operators.ordering import sort_table
-from cineshard.plans import fragment_loads
-from cineshard.sources.datasets import read_table
-from cineshard.sources.exports import export_text
-from cineshard.sources.rating_files import read_ordered_lines
-from cineshard.sources.tables import Table
-from cineshard.sources.warehouse import Warehouse
-
-
-def load_files(
-    spark: SparkSession, files: str, warehouse: str, table: str, strict: bool = False
-) -> DataFrame:
-    """Replace a table with the ratings in text files."""
-    return load_rating_files(files, Warehouse(spark, warehouse), table, strict)
-
-
-def append_files(spark: SparkSession, files: str, warehouse: str, table: str) -> DataFrame:
-    """Append each new text file without a bad line to a table, and report on every file."""
-    return append_whole_files(read_ordered_lines(spark, files), Warehouse(spark, warehouse), table)
-
-
-def fragment_files(
-    spark: SparkSession,
-    files: str,
-    inserts: str,
-    warehouse: str,
-    round_robin: bool = False,
-    fragments: int = DEFAULT_FRAGMENTS,
-    run: str | None = None,
-) -> DataFrame:
-    """Load text files into verified fragments, by range or round robin, then insert a table."""
-    job = fragment_loads.load_round_robin if round_robin else fragment_loads.load_by_range
-    lines = read_ordered_lines(spark, files)
-    return job(lines, read_table(spark, inserts), Warehouse(spark, warehouse), fragments, run)
-
-
-def export_lookups(
-    spark: SparkSession,
-    files: str,
-    warehouse: str,
-    range_fragments: int = DEFAULT_FRAGMENTS,
-    round_robin_fragments: int = DEFAULT_FRAGMENTS,
-    lower: float = 1.5,
-    upper: float = 3.5,
-    value: float = 4.5,
-    run: str | None = None,
-) -> dict[str, str]:
-    """Load text files into both layouts, and export a range lookup and a point lookup as text."""
-    lines, output = read_ordered_lines(spark, files), Warehouse(spark, warehouse)
-    return fragment_loads.load_and_export_lookups(
-        lines, output, range_fragments, round_robin_fragments, (lower, upper), value, run
-    )
-
-
-def look_up(
-    spark: SparkSession, warehouse: str, lower: float, upper: float, export_to: str | None = None
-) -> DataFrame | str:
-    """Find the ratings within a range in a warehouse's two layouts, and optionally export them."""
-    matches = BothLayouts.open(Warehouse(spark, warehouse)).between(lower, upper)
-    return matches if export_to is None else export_text(matches, export_to)
-
-
-def audit_layout(
-    spark: SparkSession, base: str, layout: str, fragments: int, order: tuple[str, ...] = ("seq",)
-) -> DataFrame:
-    """Compare a stored layout with its base table; round robin needs the order it was dealt in."""
-    return audit(read_table(spark, base), open_layout(Table(spark, layout)), fragments, order)
-
-
-def refragment(spark: SparkSession, layout: str, fragments: int) -> DataFrame:
-    """Change the number of fragments of a stored layout, and describe the result."""
-    stored = open_layout(Table(spark, layout))
-    stored.refragment(fragments)
-    return stored.describe()
-
-
-def sort(spark: SparkSession, table: str, column: str, output: str) -> DataFrame:
-    """Sort any table by one column into an output table."""
-    return sort_table(read_table(spark, table), column, Table(spark, output))
-
-
-def join(
-    spark: SparkSession,
-    left: str,
-    right: str,
-    left_key: str,
-    right_key: str,
-    output: str,
-    suffix: str = "1",
-) -> DataFrame:
-    """Join any two tables on one key each into an output table."""
-    sides = read_table(spark, left), read_table(spark, right)
-    return join_tables(*sides, left_key, right_key, Table(spark, output), suffix)
-
-
-def delete(spark: SparkSession, warehouse: str, requests: str) -> None:
-    """Apply a table of delete requests to the movie model in a warehouse, in place."""
-    delete_from_model(Warehouse(spark, warehouse), read_table(spark, requests))
-
-
-def show(spark: SparkSession, table: str) -> DataFrame:
-    """Show the first rows of a stored table or of Parquet files."""
-    return read_table(spark, table)
-
-
-def compact(spark: SparkSession, table: str) -> None:
-    """Gather the small folders of a stored table that no other job is writing to."""
-    Table(spark, table).compact()
-
-
-def unused_folders(spark: SparkSession, table: str) -> str:
-    """List the folders that a stored table no longer uses. Do so while no job writes to it."""
-    return "\n".join(Table(spark, table).unused_folders())
-
-
-_COMMANDS = (
-    load_files,
-    append_files,
-    fragment_files,
-    export_lookups,
-    look_up,
-    audit_layout,
-    refragment,
-    sort,
-    join,
-    delete,
-    show,
-    compact,
-    unused_folders,
-)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     parser = argparse.ArgumentParser(prog="cineshard", description="Spark jobs on movie ratings.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for command in (*_COMMANDS, *all_queries().values()):
+    choices = parser.add_subparsers(required=True, metavar="command")
+    for name, command in (public_functions(commands) | all_queries()).items():
         text = inspect.getdoc(command)
-        entry = commands.add_parser(command.__name__, help=text.splitlines()[0], description=text)
+        entry = choices.add_parser(name, help=text.splitlines()[0], description=text)
         _add_arguments(entry, command)
     arguments = vars(parser.parse_args(argv))
 

@@ -13,7 +13,8 @@ from cineshard.fragments.layout import FRAGMENT, Layout
 from cineshard.fragments.schemes import RangeScheme, equal_width_scheme
 from cineshard.functions.columns import named, require_unused
 from cineshard.integrity.cascade import delete_from_table
-from cineshard.operators.skew import hot_keys_for, salted_join
+from cineshard.operators.sizing import fits_broadcast
+from cineshard.operators.skew import salted_join
 from cineshard.session import run_together
 from cineshard.sources.literals import literal_frame
 from cineshard.sources.scratch import saved
@@ -98,8 +99,8 @@ class RangeLayout(Layout):
     def upsert(self, changes: DataFrame, key: Sequence[str], order: str) -> None:
         """Let the change with the greatest ``order`` replace or add the row of each ``key``.
 
-        Changes with a null in the key or a value outside the bounds are ignored. Only folders
-        that hold a replaced row are rewritten, in the same atomic step that adds the new rows.
+        Changes with a null in the key or a value outside the bounds are ignored. The folders
+        that hold a replaced row are rewritten in the same atomic step that adds the new rows.
         """
         scheme, key = self.scheme, list(key)
         values = [name for name in self.columns if name not in key]
@@ -110,9 +111,11 @@ class RangeLayout(Layout):
             .agg(F.max_by(F.struct(*map(named, values)), named(order)).alias("newest"))
             .select(*key, "newest.*")
         )
-        on = hot_keys_for(self.read(), newest, *key)
-        affected = self.table.folders_holding(lambda old: salted_join(old, newest, on, "left_semi"))
-        untouched = salted_join(self.table.read(affected), newest, on, "left_anti")
+        # Changes too many to broadcast reach every folder, and finding that out costs a shuffle.
+        affected = self.table.folders()
+        if fits_broadcast(newest):
+            affected = self.table.folders_holding(lambda old: old.join(newest, key, "left_semi"))
+        untouched = salted_join(self.table.read(affected), newest, key, "left_anti")
         self.table.rewrite(untouched.unionByName(_routed(newest, scheme)), affected)
 
     def delete(self, requests: DataFrame) -> None:

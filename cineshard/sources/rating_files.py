@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from cineshard.sources.scratch import saved
 
-RATING_COLUMNS = ("userid", "movieid", "rating")
+# The fields that are kept from a line, in their order, with their declared types.
+_FIELD_TYPES = {"userid": "bigint", "movieid": "bigint", "rating": "double"}
+RATING_COLUMNS = tuple(_FIELD_TYPES)
+RATING_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _FIELD_TYPES.items())
 
 # A whole good line. Ids have at most 18 digits, so they always fit 64 bits.
 _GOOD_LINE = r"\A\s*\d{1,18}::\d{1,18}::-?\d+(\.\d+)?::\d+\s*\z"
@@ -43,9 +46,8 @@ def line_fields() -> dict[str, Column]:
     """The user, movie and unrounded rating of a good line. The timestamp is not kept."""
     fields = F.split("line", "::")
     return {
-        "userid": F.get(fields, 0).try_cast("bigint"),
-        "movieid": F.get(fields, 1).try_cast("bigint"),
-        "rating": F.get(fields, 2).try_cast("double"),
+        name: F.get(fields, place).try_cast(kind)
+        for place, (name, kind) in enumerate(_FIELD_TYPES.items())
     }
 
 

@@ -4,7 +4,10 @@ import pytest
 
 from cineshard.catalog import all_queries
 from cineshard.cli import main
+from cineshard.fragments.lookups import RANGE_TABLE
 from cineshard.fragments.round_robin import RoundRobinLayout
+from cineshard.operators.ordering import read_sorted
+from tests.helpers import column
 
 
 def test_help_lists_every_query(capsys):
@@ -41,3 +44,31 @@ def test_refragment_and_audit(spark, warehouse, capsys):
     main(["audit_layout", warehouse.path("base"), warehouse.path("dealt"), "2", "--order", "id"])
     printed = capsys.readouterr().out
     assert printed.count("true") == 2 and "false" not in printed
+
+
+@pytest.mark.parametrize(
+    ("build", "fragment"),
+    [(["fragment_by_range"], 2), (["fragment_round_robin", "--order", "movieid"], 3)],
+)
+def test_load_fragment_and_insert_step_by_step(tmp_path, warehouse, build, fragment):
+    file, base, layout = tmp_path / "ratings.dat", warehouse.path("base"), warehouse.path("layout")
+    file.write_text("1::10::5::0\n1::11::2::0\n1::12::4.5::0")
+    main(["load_files", str(file), warehouse.folder, "base"])
+    main([build[0], base, layout, *build[1:]])
+    main(["insert_rating", layout, "100", "2", "3", "--base", base])
+    assert column(warehouse["layout"].where("userid = 100"), "fragment") == [fragment]
+    assert warehouse["base"].count() == 4
+    main(["drop", layout])
+    assert "layout" not in warehouse.names()
+
+
+def test_commands_chain_through_stored_tables(odd_dir, tmp_path, warehouse):
+    file, at = tmp_path / "ratings.dat", warehouse.path
+    file.write_text("1::2::5::0\n1::1::2::0\n1::404::4.5::0")
+    main(["append_files", str(file), warehouse.folder, "loaded"])
+    main(["join", at("loaded"), f"{odd_dir}/movies.parquet", "movieid", "movieid", at("joined")])
+    main(["sort", at("joined"), "rating", at("sorted")])
+    titles = read_sorted(warehouse.table("sorted")).select("position", "title1")
+    assert dict(titles.collect()) == {0: "Same", 1: "same"}
+    main(["fragment_files", str(file), at("loaded"), warehouse.folder, "--fragments", "2"])
+    assert column(warehouse[RANGE_TABLE], "fragment") == [0, 0, 1, 1, 1, 1]
