@@ -14,6 +14,8 @@ from cineshard.sources.tables import Table
 
 # Every genre name is one dimension of a dense profile, which suits a vocabulary up to this size.
 _MAX_GENRE_NAMES = 1_000
+# K-means stops when no centre moves further than this, a percentage point of one genre.
+_SETTLED = 0.01
 
 
 def segment_users(
@@ -31,7 +33,7 @@ def segment_users(
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        kmeans = KMeans(k=segments, seed=seed, predictionCol="segment")
+        kmeans = KMeans(k=segments, seed=seed, tol=_SETTLED, predictionCol="segment")
         assigned = kmeans.fit(points).transform(points)
 
     shares = F.array(*(F.avg(F.col("profile")[i]) for i in range(len(names))))

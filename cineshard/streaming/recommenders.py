@@ -50,12 +50,18 @@ class LiveRecommender:
         """Learn from the stored ratings and make the first lists, unless that has been done."""
         if self.history.table.exists():
             return
-        with scratch_scope(self.store.spark):
-            NeighbourRecommender.train(ratings, self.store)
-            self.lists.table.replace(self._lists_for(ratings, edition=-1))
+        self._train(ratings)
         no_seq = F.lit(None).cast("bigint").alias("seq")
         self.history.table.replace(ratings.select(*_PAIR, rating_tenths(), "ts", no_seq))
 
+    def retrain(self) -> None:
+        """Choose the neighbours anew from all ratings so far, and renew every user's list.
+
+        The stream does not need this, but only this gives new movies neighbours. Call it now and
+        then while the stream is stopped, which can be resumed afterwards.
+        """
+        self._train(self.history.read().withColumn("rating", F.col("tenths") / 10))
+
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the feed. Per user and movie, the rating with the latest time counts."""
         seconds = F.unix_seconds("rated_at").alias("ts")
@@ -66,6 +72,11 @@ class LiveRecommender:
         """``(userid, place, movieid, score)`` as of the last finished batch."""
         return self.lists.read().select("userid", F.inline("movies"))
 
+    def _train(self, ratings: DataFrame) -> None:
+        with scratch_scope(self.store.spark):
+            NeighbourRecommender.train(ratings, self.store)
+            self.lists.table.replace(self._lists_for(ratings, edition=-1))
+
     def _update(self, arrivals: DataFrame, batch: Batch) -> None:
         """The history is written last, so a replay finds the same differences as the first try."""
         if self.history.table.holds(batch):

@@ -87,6 +87,7 @@ def _ratings(chance: random.Random) -> list[tuple]:
 def _rating_lines(chance: random.Random) -> list[tuple]:
     good = ["1::2::4.50::1", " 007::08::2::1\r", "\t1::2::-0::9 ", "3::4::5.04::1", "3::5::-1::1"]
     good += ["9" * 18 + "::0::3.25::" + "9" * 30, "4::4::3.5000000000000000000001::1"]
+    # These lines are corrupted on purpose for the tests.
     bad = ["", " ", "userid::movieid::rating::timestamp", "1::2::3", "1::2::3::4::5", "1,2,3,4"]
     bad += ["1::2::４::1", "9" * 19 + "::1::1::1", "1::2::3.::4", "1::2::3::4\r5::6::1::8"]
     plain = [f"{chance.randrange(9)}::0::{chance.randrange(11) / 2}::5" for _ in range(60)]
@@ -125,6 +126,7 @@ def _takings(chance: random.Random) -> list[tuple]:
 
 
 def _staged_rows() -> list[tuple]:
+    # Many of these values are malformed on purpose for the tests.
     ids = [" 80 ", "+80", "0080", "-0", "", "1e3", "8.0", "\t8", "8\n", "８", None]
     ids += [str(2**63 - 1), str(2**63), str(-(2**63)), "0" * 40 + "81"]
     ratings = ["4.25", "5.04", "5.05", "-0.04", "-0.05", "9.94", "9.95", " +3 ", "4.", ".5", "NaN"]

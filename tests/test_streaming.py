@@ -166,3 +166,8 @@ def test_live_recommender_follows_the_feed(arrivals, warehouse):
     fresh = live.model.recommend(history.join(recent, "userid"))
     stored = {row[:2]: row.score for row in lists.join(recent, "userid").collect()}
     assert stored and stored == pytest.approx({row[:2]: row.score for row in fresh.collect()})
+
+    new_in_feed = "movieid = 999"
+    assert live.model.similarities().where(new_in_feed).count() == 0
+    live.retrain()
+    assert live.model.similarities().where(new_in_feed).count() == 10
