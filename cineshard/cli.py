@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cineshard import commands
 from cineshard.catalog import all_queries, public_functions
 from cineshard.errors import DataError
+from cineshard.sources.tables import Table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and show the first rows of its result."""
+    """Run one command, store its whole result if asked to, and show the first rows."""
     parser = argparse.ArgumentParser(prog="cineshard", description="Spark jobs on movie ratings.")
     choices = parser.add_subparsers(required=True, metavar="command")
     for name, command in (public_functions(commands) | all_queries()).items():
@@ -24,11 +25,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         entry = choices.add_parser(name, help=text.splitlines()[0], description=text)
         _add_arguments(entry, command)
     arguments = vars(parser.parse_args(argv))
+    command, save_to = arguments.pop("command"), arguments.pop("save_to", None)
 
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
     try:
-        result = arguments.pop("command")(SparkSession.builder.getOrCreate(), **arguments)
+        result = command(spark, **arguments)
     except (DataError, ValueError) as error:
         parser.exit(1, f"{type(error).__name__}: {error}\n")
+    if save_to is not None:
+        table = Table(spark, save_to)
+        table.replace(result)
+        result = table.read()
     if isinstance(result, DataFrame):
         result.show(truncate=False)
     elif result:
@@ -38,7 +45,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     """Parameters without a default become positional arguments, and the others options."""
     parser.set_defaults(command=command)
-    _, *parameters = inspect.signature(command).parameters.values()
+    signature = inspect.signature(command)
+    if signature.return_annotation is DataFrame:
+        parser.add_argument("--save-to", help="replace the table at this path with the result")
+    _, *parameters = signature.parameters.values()
     for parameter in parameters:
         kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
         flag = "--" + parameter.name.replace("_", "-")

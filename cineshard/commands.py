@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cineshard.fragments.audit import audit
+from cineshard.fragments.audit import audit, repair
 from cineshard.fragments.layout import DEFAULT_FRAGMENTS
 from cineshard.fragments.lookups import BothLayouts, open_layout
 from cineshard.fragments.ranges import RangeLayout
@@ -17,9 +17,10 @@ from cineshard.plans import fragment_loads
 from cineshard.sources.datasets import read_table
 from cineshard.sources.exports import export_text
 from cineshard.sources.literals import literal_frame
-from cineshard.sources.rating_files import RATING_SCHEMA, read_ordered_lines
+from cineshard.sources.rating_files import RATING_SCHEMA, read_ordered_lines, stream_lines
 from cineshard.sources.tables import Table
 from cineshard.sources.warehouse import Warehouse
+from cineshard.streaming.ingest import start_loading
 
 
 def load_files(
@@ -34,6 +35,14 @@ def append_files(spark: SparkSession, files: str, warehouse: str, table: str) ->
     return append_whole_files(read_ordered_lines(spark, files), Warehouse(spark, warehouse), table)
 
 
+def follow_files(
+    spark: SparkSession, folder: str, warehouse: str, table: str, interval: str | None = None
+) -> None:
+    """Load the text files that are new in a folder; with an interval, keep watching for more."""
+    lines = stream_lines(spark, folder)
+    start_loading(lines, Warehouse(spark, warehouse), table, interval).awaitTermination()
+
+
 def fragment_files(
     spark: SparkSession,
     files: str,
@@ -126,6 +135,14 @@ def audit_layout(
     return audit(read_table(spark, base), open_layout(Table(spark, layout)), fragments, order)
 
 
+def repair_layout(
+    spark: SparkSession, base: str, layout: str, order: tuple[str, ...] = ("seq",)
+) -> str:
+    """Rewrite the fragments of a stored layout that differ from its base table."""
+    rewritten = repair(read_table(spark, base), open_layout(Table(spark, layout)), order)
+    return f"rewrote the fragments {rewritten}" if rewritten else "all fragments are sound"
+
+
 def refragment(spark: SparkSession, layout: str, fragments: int) -> DataFrame:
     """Change the number of fragments of a stored layout, and describe the result."""
     stored = open_layout(Table(spark, layout))

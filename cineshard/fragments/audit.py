@@ -2,6 +2,7 @@
 
 ``verify`` is cheap enough to run after every build: it compares counts and checksums and
 shuffles no rows. ``audit`` compares the rows themselves and says where a layout is damaged.
+``repair`` then rewrites just those fragments.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from cineshard.fragments.ranges import RangeLayout
 from cineshard.fragments.round_robin import RoundRobinLayout, turn_of
 from cineshard.functions.columns import named
 from cineshard.operators.ordering import POSITION, numbered
+from cineshard.sources.scratch import scratch_scope
 
 # Stands for the rows of a base table that belong to no range fragment.
 NO_FRAGMENT = -1
@@ -31,38 +33,26 @@ def audit(base: DataFrame, layout: Layout, fragments: int, order: Sequence[str]
     Both sides go through one aggregation in which identical rows collapse before the shuffle.
     """
     _require_fragments(layout, fragments)
-    row = [named(name).alias(f"value_{i}") for i, name in enumerate(layout.columns)]
-    if isinstance(layout, RangeLayout):
-        scheme, first = layout.scheme, NO_FRAGMENT
-        home = F.when(scheme.covers(), scheme.route()).otherwise(NO_FRAGMENT)
-    elif order:
-        base, first = numbered(base, order).rows, 0
-        home = turn_of(F.col(POSITION), fragments)
-    else:
-        raise ValueError("auditing a round-robin layout needs the order of its base table")
+    return _compare(_placed(base, layout, order), layout)
 
-    expected = base.select(home.alias(FRAGMENT), *row)
-    actual = layout.read().select(FRAGMENT, *row)
-    copies = (
-        expected.withColumn("stored", F.lit(False))
-        .union(actual.withColumn("stored", F.lit(True)))
-        .groupBy(*expected.columns)
-        .agg(F.count_if(~F.col("stored")).alias("expected"), F.count_if("stored").alias("actual"))
-        .select(FRAGMENT, "expected", "actual")
-    )
-    every_fragment = base.sparkSession.range(first, fragments, numPartitions=1)
-    shortfall = F.col("expected") - F.col("actual")
-    return (
-        copies.union(every_fragment.select(F.col("id").cast("int"), F.lit(0), F.lit(0)))
-        .groupBy(FRAGMENT)
-        .agg(
-            F.sum("expected").alias("expected_rows"),
-            F.sum("actual").alias("actual_rows"),
-            F.sum(F.greatest(shortfall, F.lit(0))).alias("missing_rows"),
-            F.sum(F.greatest(-shortfall, F.lit(0))).alias("surplus_rows"),
-            F.bool_and(shortfall == 0).alias("sound"),
-        )
-    )
+
+def repair(base: DataFrame, layout: Layout, order: Sequence[str] = ()) -> list[int]:
+    """Write the fragments that fail the ``audit`` anew from ``base``, and return their numbers.
+
+    The files of sound fragments stay as they are, and readers see the repair whole or not at all.
+    For round robin, rows that tie in ``order`` must be copies of each other.
+    """
+    table = layout.table
+    with scratch_scope(table.spark):
+        placed = _placed(base, layout, order)
+        findings = _compare(placed, layout).where(F.col(FRAGMENT) != NO_FRAGMENT).collect()
+        damaged = sorted(row[FRAGMENT] for row in findings if not row.sound)
+        if damaged:
+            size = sum(row.expected_rows for row in findings)
+            rotation = {"next_position": size} if isinstance(layout, RoundRobinLayout) else None
+            rows = placed.where(F.col(FRAGMENT).isin(damaged))
+            table.rewrite(rows, table.partition_folders(damaged), properties=rotation)
+    return damaged
 
 
 def verify(base: DataFrame, layout: Layout, fragments: int) -> None:
@@ -104,6 +94,45 @@ def verify(base: DataFrame, layout: Layout, fragments: int) -> None:
         raise LayoutError(f"{layout.table.path} does not hold the rows of its base table")
 
 
+def _placed(base: DataFrame, layout: Layout, order: Sequence[str]) -> DataFrame:
+    """The base rows as a sound layout would store them, or in ``NO_FRAGMENT`` if it would not."""
+    if isinstance(layout, RangeLayout):
+        scheme = layout.scheme
+        home = F.when(scheme.covers(), scheme.route()).otherwise(NO_FRAGMENT)
+    elif order:
+        base, home = numbered(base, order).rows, turn_of(F.col(POSITION), layout.fragments)
+    else:
+        raise ValueError("auditing a round-robin layout needs the order of its base table")
+    return base.withColumn(FRAGMENT, home).select(*layout.own_columns, *map(named, layout.columns))
+
+
+def _compare(placed: DataFrame, layout: Layout) -> DataFrame:
+    row = [named(name).alias(f"value_{i}") for i, name in enumerate(layout.columns)]
+    expected = placed.select(FRAGMENT, *row)
+    actual = layout.read().select(FRAGMENT, *row)
+    copies = (
+        expected.withColumn("stored", F.lit(False))
+        .union(actual.withColumn("stored", F.lit(True)))
+        .groupBy(*expected.columns)
+        .agg(F.count_if(~F.col("stored")).alias("expected"), F.count_if("stored").alias("actual"))
+        .select(FRAGMENT, "expected", "actual")
+    )
+    first = NO_FRAGMENT if isinstance(layout, RangeLayout) else 0
+    every_fragment = placed.sparkSession.range(first, layout.fragments, numPartitions=1)
+    shortfall = F.col("expected") - F.col("actual")
+    return (
+        copies.union(every_fragment.select(F.col("id").cast("int"), F.lit(0), F.lit(0)))
+        .groupBy(FRAGMENT)
+        .agg(
+            F.sum("expected").alias("expected_rows"),
+            F.sum("actual").alias("actual_rows"),
+            F.sum(F.greatest(shortfall, F.lit(0))).alias("missing_rows"),
+            F.sum(F.greatest(-shortfall, F.lit(0))).alias("surplus_rows"),
+            F.bool_and(shortfall == 0).alias("sound"),
+        )
+    )
+
+
 def _require_fragments(layout: Layout, fragments: int) -> None:
     if layout.fragments != fragments:
         raise LayoutError(f"{layout.table.path} has {layout.fragments} fragments, not {fragments}")

@@ -1,4 +1,8 @@
-"""The fragment jobs, applied to the tables of a dataset. Each returns what it has stored."""
+"""The fragment jobs, applied to the tables of a dataset. Each returns what it has stored.
+
+Their tables go to ``output_dir``, or to scratch space if none is given. Each run builds its
+layouts anew and so replaces those of an earlier run.
+"""
 
 from collections.abc import Callable, Sequence
 from decimal import Decimal
@@ -10,7 +14,13 @@ from pyspark.sql import functions as F
 
 from cineshard.fragments.cofragments import cofragment, join_fragments
 from cineshard.fragments.layout import DEFAULT_FRAGMENTS, FRAGMENT, Layout
-from cineshard.fragments.lookups import RANGE_TABLE, ROUND_ROBIN_TABLE, BothLayouts
+from cineshard.fragments.lookups import (
+    BASE_TABLE,
+    RANGE_TABLE,
+    REFUSED_TABLE,
+    ROUND_ROBIN_TABLE,
+    BothLayouts,
+)
 from cineshard.fragments.ranges import RangeLayout
 from cineshard.fragments.round_robin import RoundRobinLayout
 from cineshard.fragments.schemes import balanced_scheme, equal_width_scheme
@@ -28,36 +38,45 @@ _FEED_BATCH = Batch("feed")
 
 
 def range_partition(
-    spark: SparkSession, data_dir: str, fragments: int = DEFAULT_FRAGMENTS
+    spark: SparkSession,
+    data_dir: str,
+    fragments: int = DEFAULT_FRAGMENTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The feed in fragments over equal intervals of the rating scale."""
-    return _feed_by_range(spark, data_dir, fragments).read()
+    return _feed_by_range(spark, data_dir, fragments, output_dir).read()
 
 
 def round_robin_partition(
-    spark: SparkSession, data_dir: str, fragments: int = DEFAULT_FRAGMENTS
+    spark: SparkSession,
+    data_dir: str,
+    fragments: int = DEFAULT_FRAGMENTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The feed dealt in order of arrival into fragments of equal size."""
-    return _feed_round_robin(spark, data_dir, fragments).read()
+    return _feed_round_robin(spark, data_dir, fragments, output_dir).read()
 
 
-def range_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_insert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The range fragments of the stored ratings after the feed has been inserted into them."""
-    data, output = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    start, base = _unconstrained(data["ratings"]), output.table("ratings")
+    data, output = Dataset(spark, data_dir), Warehouse.at(spark, output_dir)
+    start, base = _unconstrained(data["ratings"]), output.table(BASE_TABLE)
+    refused = output.table(REFUSED_TABLE)
     build = partial(RangeLayout.build, start, output.table(RANGE_TABLE), equal_width_scheme())
-    layout, _ = run_together(spark, [build, partial(base.create, start)])
-    layout.insert(data["movierating"], _FEED_BATCH, base, output.table("refused_ratings"))
+    layout, *_ = run_together(spark, [build, partial(base.replace, start), refused.drop])
+    layout.insert(data["movierating"], _FEED_BATCH, base, refused)
     return layout.read()
 
 
-def round_robin_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_robin_insert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The round-robin fragments of the stored ratings after the feed has continued the rotation."""
-    data, output = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    start, base = _unconstrained(data["ratings"]), output.table("ratings")
+    data, output = Dataset(spark, data_dir), Warehouse.at(spark, output_dir)
+    start, base = _unconstrained(data["ratings"]), output.table(BASE_TABLE)
     table = output.table(ROUND_ROBIN_TABLE)
     build = partial(RoundRobinLayout.build, start, table, ["userid", "movieid"])
-    layout, _ = run_together(spark, [build, partial(base.create, start)])
+    layout, _ = run_together(spark, [build, partial(base.replace, start)])
     layout.insert(_feed(spark, data_dir), ["seq"], _FEED_BATCH, base)
     return layout.read()
 
@@ -80,23 +99,34 @@ def round_robin_layout(
 
 
 def range_query(
-    spark: SparkSession, data_dir: str, lower: float = 1.5, upper: float = 3.5
+    spark: SparkSession,
+    data_dir: str,
+    lower: float = 1.5,
+    upper: float = 3.5,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The feed's ratings within a range, once from each layout, with their fragments' names."""
-    return _feed_in_both(spark, data_dir).between(lower, upper)
+    equal_width_scheme().require_interval(lower, upper)
+    return _feed_in_both(spark, data_dir, output_dir).between(lower, upper)
 
 
-def point_query(spark: SparkSession, data_dir: str, value: float = 4.5) -> DataFrame:
+def point_query(
+    spark: SparkSession, data_dir: str, value: float = 4.5, output_dir: str | None = None
+) -> DataFrame:
     """The feed's ratings of one value, once from each layout, with their fragments' names."""
-    return _feed_in_both(spark, data_dir).equal_to(value)
+    return range_query(spark, data_dir, value, value, output_dir)
 
 
 def export_matches(
-    spark: SparkSession, data_dir: str, lower: float = 1.0, upper: float = 4.0
+    spark: SparkSession,
+    data_dir: str,
+    lower: float = 1.0,
+    upper: float = 4.0,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Export the matches of a range lookup as comma-separated text, and return its lines."""
-    path = Warehouse.temporary(spark).path("matches")
-    export_text(range_query(spark, data_dir, lower, upper), path)
+    path = Warehouse.at(spark, output_dir).path("matches")
+    export_text(range_query(spark, data_dir, lower, upper, output_dir), path)
     return read_export(spark, path)
 
 
@@ -116,32 +146,42 @@ def reconstruct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_range_partition(
-    spark: SparkSession, data_dir: str, fragments: int = DEFAULT_FRAGMENTS
+    spark: SparkSession,
+    data_dir: str,
+    fragments: int = DEFAULT_FRAGMENTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The takings in range fragments of nearly equal size, despite their long upper tail."""
     takings = Dataset(spark, data_dir)["boxoffice"]
     scheme = balanced_scheme(takings, "collection", fragments)
-    return RangeLayout.build(takings, Warehouse.temporary(spark).table(RANGE_TABLE), scheme).read()
+    table = Warehouse.at(spark, output_dir).table("takings_fragments")
+    return RangeLayout.build(takings, table, scheme).read()
 
 
-def refragment_range(spark: SparkSession, data_dir: str, fragments: int = 12) -> DataFrame:
+def refragment_range(
+    spark: SparkSession, data_dir: str, fragments: int = 12, output_dir: str | None = None
+) -> DataFrame:
     """The feed's five range fragments turned into another number, without the base table."""
-    layout = _feed_by_range(spark, data_dir, DEFAULT_FRAGMENTS)
+    layout = _feed_by_range(spark, data_dir, DEFAULT_FRAGMENTS, output_dir)
     layout.refragment(fragments)
     return layout.read()
 
 
-def refragment_round_robin(spark: SparkSession, data_dir: str, fragments: int = 12) -> DataFrame:
+def refragment_round_robin(
+    spark: SparkSession, data_dir: str, fragments: int = 12, output_dir: str | None = None
+) -> DataFrame:
     """The feed's five round-robin fragments dealt into another number, without the base table."""
-    layout = _feed_round_robin(spark, data_dir, DEFAULT_FRAGMENTS)
+    layout = _feed_round_robin(spark, data_dir, DEFAULT_FRAGMENTS, output_dir)
     layout.refragment(fragments)
     return layout.read()
 
 
-def upsert_range_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_range_fragments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The fragments of the stored ratings after the feed's changes, and where each row was."""
     data = Dataset(spark, data_dir)
-    table, pair = Warehouse.temporary(spark).table(RANGE_TABLE), ["userid", "movieid"]
+    table, pair = Warehouse.at(spark, output_dir).table(RANGE_TABLE), ["userid", "movieid"]
     layout = RangeLayout.build(_unconstrained(data["ratings"]), table, equal_width_scheme())
     before = layout.read().select(*pair, F.col(FRAGMENT).alias("old_fragment"))
     layout.upsert(data["movierating"], pair, "seq")
@@ -149,16 +189,20 @@ def upsert_range_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.select(*RATING_COLUMNS, FRAGMENT, "old_fragment")
 
 
-def delete_from_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_from_fragments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Both layouts of the feed without deleted users and movies, round robin evened out again."""
-    layouts = _in_both(_feed(spark, data_dir), _FEED_COLUMNS)
+    layouts = _in_both(_feed(spark, data_dir), _FEED_COLUMNS, output_dir)
     layouts.delete(Dataset(spark, data_dir)["delete_requests"])
     return _by_layout(layouts, lambda layout: layout.read().select(FRAGMENT, *_FEED_COLUMNS))
 
 
-def cofragmented_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def cofragmented_join(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Line items and orders, stored over shared key ranges and joined from those fragments."""
-    data, output = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, output = Dataset(spark, data_dir), Warehouse.at(spark, output_dir)
     items, orders = cofragment(data["lineitem"], data["orders"], "l_orderkey", "o_orderkey", output)
     joined = output.table("joined")
     joined.replace(join_fragments(items, orders), partition_by=FRAGMENT)
@@ -181,22 +225,26 @@ def _unconstrained(ratings: DataFrame) -> DataFrame:
     return ratings.select("userid", "movieid", F.col("rating").cast("double"))
 
 
-def _feed_by_range(spark: SparkSession, data_dir: str, fragments: int) -> RangeLayout:
-    table = Warehouse.temporary(spark).table(RANGE_TABLE)
+def _feed_by_range(
+    spark: SparkSession, data_dir: str, fragments: int, output_dir: str | None = None
+) -> RangeLayout:
+    table = Warehouse.at(spark, output_dir).table(RANGE_TABLE)
     return RangeLayout.build(_feed(spark, data_dir), table, equal_width_scheme(fragments))
 
 
-def _feed_round_robin(spark: SparkSession, data_dir: str, fragments: int) -> RoundRobinLayout:
-    table = Warehouse.temporary(spark).table(ROUND_ROBIN_TABLE)
+def _feed_round_robin(
+    spark: SparkSession, data_dir: str, fragments: int, output_dir: str | None = None
+) -> RoundRobinLayout:
+    table = Warehouse.at(spark, output_dir).table(ROUND_ROBIN_TABLE)
     return RoundRobinLayout.build(_feed(spark, data_dir), table, ["seq"], fragments)
 
 
-def _feed_in_both(spark: SparkSession, data_dir: str) -> BothLayouts:
-    return _in_both(_feed(spark, data_dir), RATING_COLUMNS)
+def _feed_in_both(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> BothLayouts:
+    return _in_both(_feed(spark, data_dir), RATING_COLUMNS, output_dir)
 
 
-def _in_both(feed: DataFrame, columns: Sequence[str]) -> BothLayouts:
-    output, scheme = Warehouse.temporary(feed.sparkSession), equal_width_scheme()
+def _in_both(feed: DataFrame, columns: Sequence[str], output_dir: str | None = None) -> BothLayouts:
+    output, scheme = Warehouse.at(feed.sparkSession, output_dir), equal_width_scheme()
     return BothLayouts.build(feed, output, scheme, ["seq"], DEFAULT_FRAGMENTS, columns)
 
 

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 
 def quoted(name: str) -> str:
@@ -16,6 +17,16 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def stable_row_hash(rows: DataFrame) -> Column:
+    """A hash of the row's whole numbers and texts, by which rows with one key can be spread.
+
+    Doubles are left out. Their sums can differ in the last bit when a lost task is run again, and
+    a row that then went to another partition would be lost or doubled.
+    """
+    exact = (f.name for f in rows.schema if isinstance(f.dataType, (IntegralType, StringType)))
+    return F.xxhash64(F.lit(0), *map(named, exact))
+
+
 def require_unused(columns: Iterable[str], wanted: Iterable[str]) -> None:
     """Raise if a name in ``wanted`` is among ``columns``, ignoring case as Spark does."""
     taken = {name.lower() for name in columns}

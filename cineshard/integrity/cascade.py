@@ -34,7 +34,7 @@ def doomed_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
 def rows_at_stake(model: Tables, requests: DataFrame) -> DataFrame:
     """Per table with rows, its ``row_count`` and the ``deleted_rows`` the requests would take."""
     fates = (
-        _with_doom(model[spec.name], requests).select(F.lit(spec.name), "_doomed")
+        _with_doom(model[spec.name].select(*spec.key), requests).select(F.lit(spec.name), "_doomed")
         for spec in MODEL_TABLES
     )
     return (

@@ -6,9 +6,8 @@ A feed row has ``seq``, ``userid``, ``movieid``, a double ``rating`` and ``rated
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.functions.numbers import is_rating
-from cineshard.model import PARENT_OF, RATING_TYPE
-from cineshard.operators.sizing import narrowed_to
+from cineshard.model import MAX_RATING, MIN_RATING, PARENT_OF, RATING_TYPE
+from cineshard.operators.sizing import narrowed_to, split_by_keys
 from cineshard.operators.skew import hot_keys_for, salted_join
 from cineshard.session import run_together
 from cineshard.sources.datasets import Tables
@@ -19,6 +18,8 @@ PASSED = "passed"
 UNUSABLE_TABLE = "unusable_ratings"
 
 _PAIR = ["userid", "movieid"]
+_KEPT = "kept"
+_HALF_A_TENTH = 0.05
 
 
 def rounded_rating() -> Column:
@@ -26,6 +27,12 @@ def rounded_rating() -> Column:
     return F.col("rating").try_cast(RATING_TYPE)
 
 
+def rounds_onto_scale() -> Column:
+    """Whether ``rounded_rating`` lies on the scale, told without the costly cast to a decimal."""
+    rating = F.col("rating")
+    return (rating > MIN_RATING - _HALF_A_TENTH) & (rating < MAX_RATING + _HALF_A_TENTH)
+
+
 def with_feed_verdicts(feed: DataFrame, model: Tables, new_pairs_only: bool = False) -> DataFrame:
     """Add ``verdict``: ``not_null``, ``domain``, ``foreign_key`` or ``passed``, first that applies.
 
@@ -39,7 +46,7 @@ def with_feed_verdicts(feed: DataFrame, model: Tables, new_pairs_only: bool = Fa
     incomplete = F.greatest(*(F.isnull(column) for column in (*_PAIR, "rating", "rated_at")))
     verdict = (
         F.when(incomplete, "not_null")
-        .when(~is_rating(rounded_rating()), "domain")
+        .when(~rounds_onto_scale(), "domain")
         .when(F.isnull("known_userid") | F.isnull("known_movieid"), "foreign_key")
     )
     if new_pairs_only:
@@ -54,38 +61,40 @@ def merge_feed(feed: DataFrame, model: Tables, output: Warehouse) -> DataFrame:
 
     Per user and movie the greatest ``ts`` wins; on ties the feed beats the stored row, and then
     the greatest ``seq`` wins. Merging a feed twice therefore gives the same table. Returns the
-    winning feed rows with their ``outcome``, ``inserted`` or ``updated``.
+    merged rows with their ``outcome``: ``kept``, ``updated`` or ``inserted``.
 
-    With a feed that is small enough to broadcast, the stored table is never shuffled.
+    The stored table is shuffled once. With a feed that is small enough to broadcast, only the
+    rows that it contests are.
     """
-    stored = model["ratings"]
     checked = saved(with_feed_verdicts(feed, model))
-    newest = F.struct(
-        F.unix_seconds("rated_at").alias("ts"), "seq", rounded_rating().alias("rating")
-    )
-    offers = (
-        checked.where(F.col("verdict") == PASSED)
-        .groupBy(*_PAIR)
-        .agg(F.max(newest).alias("newest"))
-        .select(*_PAIR, "newest.rating", "newest.ts")
-    )
-    contested = narrowed_to(stored.select(*_PAIR, F.col("ts").alias("stored_ts")), feed, *_PAIR)
-    outcome = F.when(F.isnull("stored_ts"), "inserted").otherwise("updated")
-    changes = saved(
-        offers.join(contested, _PAIR, "left")
-        .where(F.isnull("stored_ts") | (F.col("ts") >= F.col("stored_ts")))
-        .select(*offers.columns, outcome.alias("outcome"))
-    )
-    merged = stored.join(changes, _PAIR, "left_anti").unionByName(changes.drop("outcome"))
+    usable = checked.where(F.col("verdict") == PASSED)
     unusable = checked.where(F.col("verdict") != PASSED)
+    contested, spared = split_by_keys(model["ratings"], usable, *_PAIR)
+    merged = saved(_winners(contested, usable))
+    merged = merged.unionByName(spared.withColumn("outcome", F.lit(_KEPT)))
     run_together(
         output.spark,
         [
-            lambda: output.table("ratings").replace(merged),
+            lambda: output.table("ratings").replace(merged.drop("outcome")),
             lambda: output.table(UNUSABLE_TABLE).replace(unusable),
         ],
     )
-    return changes
+    return merged
+
+
+def _winners(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The newest rating of each user and movie on either side, with its ``outcome``."""
+    offer = F.struct(
+        F.unix_seconds("rated_at").alias("ts"), "seq", rounded_rating().alias("rating")
+    )
+    offers = feed.groupBy(*_PAIR).agg(F.max(offer).alias("offer"))
+    is_new, is_newer = F.isnull("ts"), F.col("offer.ts") >= F.col("ts")
+    values = (
+        F.when(is_new | is_newer, F.col(f"offer.{name}")).otherwise(F.col(name)).alias(name)
+        for name in ("rating", "ts")
+    )
+    outcome = F.when(is_new, "inserted").when(is_newer, "updated").otherwise(_KEPT)
+    return stored.join(offers, _PAIR, "full").select(*_PAIR, *values, outcome.alias("outcome"))
 
 
 def _mark(marked: DataFrame, feed: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:

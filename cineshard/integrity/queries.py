@@ -1,4 +1,7 @@
-"""The integrity jobs, applied to the staged rows, feed and delete requests of a dataset."""
+"""The integrity jobs, applied to the staged rows, feed and delete requests of a dataset.
+
+Their tables go to ``output_dir``, or to scratch space if none is given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +15,9 @@ from cineshard.sources.datasets import Dataset
 from cineshard.sources.warehouse import Warehouse
 
 
-def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the staged rows, and list every value that does not fit its column."""
-    output = Warehouse.temporary(spark)
+    output = Warehouse.at(spark, output_dir)
     conform(Dataset(spark, data_dir)["staged_rows"], output)
     return output[MISFITS_TABLE]
 
@@ -52,15 +55,14 @@ def preview_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_at_stake(data, data["delete_requests"])
 
 
-def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out the delete requests, and list the ids of every row that is left."""
-    data, output = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, output = Dataset(spark, data_dir), Warehouse.at(spark, output_dir)
     copy_surviving_model(data, data["delete_requests"], output)
     return stacked_rows(output).select("table_name", *ID_COLUMNS)
 
 
-def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ratings after merging in the feed, each marked as kept, updated or inserted."""
-    data, output = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    changes = merge_feed(data["movierating"], data, output).select("userid", "movieid", "outcome")
-    return output["ratings"].join(changes, ["userid", "movieid"], "left").fillna("kept", "outcome")
+    data, output = Dataset(spark, data_dir), Warehouse.at(spark, output_dir)
+    return merge_feed(data["movierating"], data, output)

@@ -13,10 +13,12 @@ from cineshard.sources.datasets import Dataset
 from cineshard.sources.warehouse import Warehouse
 
 
-def append_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_rating_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append the rating files without a bad line to a new table, and report on every file."""
     lines = Dataset(spark, data_dir)["rating_lines"]
-    return append_whole_files(lines, Warehouse.temporary(spark), "ratings")
+    return append_whole_files(lines, Warehouse.at(spark, output_dir), "ratings")
 
 
 def reconcile_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:

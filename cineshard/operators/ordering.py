@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.functions.columns import named, require_unused
+from cineshard.functions.columns import named, require_unused, stable_row_hash
 from cineshard.functions.numbers import number_array
 from cineshard.operators.sizing import tasks_for
 from cineshard.sources.scratch import saved
@@ -23,6 +23,8 @@ RANK = "sort_rank"
 
 # monotonically_increasing_id keeps a row's number within its partition in the low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
+# The ties within one input partition can be cut into this many slices.
+_TIE_SLICES = 64
 
 
 class Numbered(NamedTuple):
@@ -35,13 +37,15 @@ class Numbered(NamedTuple):
 def sorted_runs(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ascending, NaN after all numbers and nulls last, and add each row's run and rank.
 
-    Ties are cut by input partition, so a value that fills a third of the table still spreads
-    over many runs. The run borders come from a sample: write the result before using it twice.
+    Ties are cut by input partition and then by content, so a value that fills a third of the
+    table still spreads over many runs. The run borders come from a sample: write the result
+    before using it twice.
     """
     require_unused(frame.columns, [RUN, RANK])
     keys = ascending(order)
+    first_slice = F.spark_partition_id().cast("bigint") * _TIE_SLICES
     return (
-        frame.withColumn(RUN, F.spark_partition_id())
+        frame.withColumn(RUN, first_slice + F.pmod(stable_row_hash(frame), _TIE_SLICES))
         .repartitionByRange(tasks_for(frame), *keys, RUN)
         .sortWithinPartitions(*keys)
         .withColumn(RUN, F.spark_partition_id())

@@ -1,4 +1,7 @@
-"""Sorting and joining, applied to the rating feed and the box-office takings of a dataset."""
+"""Sorting and joining, applied to the rating feed and the box-office takings of a dataset.
+
+Their tables go to ``output_dir``, or to scratch space if none is given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,22 +11,23 @@ from cineshard.sources.datasets import Dataset
 from cineshard.sources.warehouse import Warehouse
 
 
-def parallel_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+def parallel_sort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feed stored in ascending order of rating, each row with its position."""
-    output = Warehouse.temporary(spark).table("sorted_ratings")
+    output = Warehouse.at(spark, output_dir).table("sorted_ratings")
     return sort_table(Dataset(spark, data_dir)["movierating"], "rating", output)
 
 
-def parallel_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def parallel_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored join of the feed with the takings of the rated movies."""
     data = Dataset(spark, data_dir)
-    output = Warehouse.temporary(spark).table("ratings_with_takings")
+    output = Warehouse.at(spark, output_dir).table("ratings_with_takings")
     return join_tables(data["movierating"], data["boxoffice"], "movieid", "movieid", output)
 
 
-def join_then_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_then_sort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ratings beside their movies' takings, stored in ascending order of the amount."""
     data = Dataset(spark, data_dir)
     joined = suffixed_join(data["movierating"], data["boxoffice"], "movieid", "movieid")
     wanted = joined.select("seq", "userid", "movieid", "rating", "market1", "collection1")
-    return sort_table(wanted, "collection1", Warehouse.temporary(spark).table("ratings_by_takings"))
+    output = Warehouse.at(spark, output_dir).table("ratings_by_takings")
+    return sort_table(wanted, "collection1", output)

@@ -30,6 +30,19 @@ def narrowed_to(lookup: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
     return lookup.join(keys.distinct(), list(key), "left_semi")
 
 
+def split_by_keys(table: DataFrame, rows: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """The part of ``table`` that has to meet ``rows`` in a shuffle, and the part that is spared.
+
+    If the keys in ``rows`` are small enough to broadcast, all rows with other keys are spared.
+    Otherwise telling them apart would itself take the shuffle, so none are.
+    """
+    keys = rows.select(*key)
+    if not fits_broadcast(keys):
+        return table, table.limit(0)
+    keys = keys.distinct()
+    return table.join(keys, list(key), "left_semi"), table.join(keys, list(key), "left_anti")
+
+
 def tasks_for(frame: DataFrame) -> int:
     """A partition count for a shuffle whose cost its bytes do not show.
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.functions.columns import quoted
+from cineshard.functions.columns import quoted, stable_row_hash
 from cineshard.operators.sizing import fits_broadcast
 from cineshard.session import shuffle_partitions
 
@@ -40,10 +40,13 @@ class HotKeys:
     def split(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's pieces.
 
-        The piece follows from the input partition. That spreads even identical rows and, unlike
-        a random number, stays the same when a lost task is run again.
+        The piece follows from the row's content, which spreads a key that lies in a single input
+        partition, and from that partition, which spreads identical rows. Unlike a random number,
+        it stays the same when a lost task is run again.
         """
-        return rows.withColumn(salt, F.pmod(F.spark_partition_id(), self._piece_count()))
+        draw = F.shiftright(stable_row_hash(rows), 32) + F.spark_partition_id()
+        piece = F.when(self.is_hot(), F.pmod(draw, self._piece_count())).otherwise(0)
+        return rows.withColumn(salt, piece.cast("int"))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Repeat each row once for every piece of its key."""

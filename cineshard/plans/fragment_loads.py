@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from cineshard.fragments.audit import verify
 from cineshard.fragments.layout import DEFAULT_FRAGMENTS, FRAGMENT, Layout, require_fragment_count
-from cineshard.fragments.lookups import RANGE_TABLE, ROUND_ROBIN_TABLE, BothLayouts
+from cineshard.fragments.lookups import (
+    BASE_TABLE,
+    RANGE_TABLE,
+    REFUSED_TABLE,
+    ROUND_ROBIN_TABLE,
+    BothLayouts,
+)
 from cineshard.fragments.ranges import RangeLayout
 from cineshard.fragments.round_robin import RoundRobinLayout
 from cineshard.fragments.schemes import equal_width_scheme
@@ -25,8 +31,6 @@ from cineshard.sources.scratch import saved, scratch_scope
 from cineshard.sources.tables import Batch
 from cineshard.sources.warehouse import Warehouse
 
-BASE_TABLE = "base_ratings"
-REFUSED_TABLE = "refused_inserts"
 RANGE_OUTPUT = "RangeQueryOut.txt"
 POINT_OUTPUT = "PointQueryOut.txt"
 

@@ -67,12 +67,23 @@ def load_round_robin_insert(
 
 
 def load_fragment_lookup_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    range_fragments: int = DEFAULT_FRAGMENTS,
+    round_robin_fragments: int = DEFAULT_FRAGMENTS,
+    lower: float = 1.5,
+    upper: float = 3.5,
+    value: float = 4.5,
+    run: str | None = None,
 ) -> DataFrame:
     """Load the rating lines into both layouts, export two lookups, and return their lines."""
     lines, output = Dataset(spark, data_dir)["rating_lines"], Warehouse.at(spark, output_dir)
+    exports = fragment_loads.load_and_export_lookups(
+        lines, output, range_fragments, round_robin_fragments, (lower, upper), value, run
+    )
     in_range, at_point = (
         read_export(spark, output.path(name)).select(F.lit(name).alias("output_name"), "line")
-        for name in fragment_loads.load_and_export_lookups(lines, output, run=run)
+        for name in exports
     )
     return in_range.union(at_point)

@@ -19,7 +19,8 @@ titles AS (
   SELECT 'query1', count(DISTINCT genreid), CAST(sum(1) AS DOUBLE) FROM hasagenre
   UNION ALL SELECT 'query2', count(*), sum(mean) FROM (
     SELECT avg(rating) AS mean
-    FROM ratings JOIN hasagenre USING (movieid) JOIN genres USING (genreid) GROUP BY name
+    FROM ratings JOIN (SELECT DISTINCT * FROM hasagenre) USING (movieid)
+    JOIN genres USING (genreid) GROUP BY name
   )
   UNION ALL SELECT 'temp1', count(*), sum(n) FROM titles
   UNION ALL SELECT 'query3', count(*), sum(n) FROM titles WHERE n >= 10

@@ -125,8 +125,9 @@ def score_rows(rows: DataFrame, ratings: DataFrame, means: DataFrame) -> DataFra
     Only the ratings of the users in ``rows`` are sorted, and each distinct pair is scored once.
     """
     pairs = rows.select(*_PAIR).dropna().distinct()
-    history = salted_join(ratings, pairs.select("userid").distinct(), "userid", "left_semi")
-    wanted = saved(pairs.join(history.select(*_PAIR, "rating"), _PAIR, "full"))
+    users = pairs.select("userid").distinct()
+    history = salted_join(ratings.select(*_PAIR, "rating"), users, "userid", "left_semi")
+    wanted = saved(pairs.join(history, _PAIR, "full"))
     points = salted_join(wanted, means, "movieid")
     predictions = (
         with_weight_totals(points, find_hot_keys(wanted, "userid"), ["mean"])

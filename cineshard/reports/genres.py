@@ -23,6 +23,15 @@ def genre_links(model: Tables) -> DataFrame:
     return salted_join(model["hasagenre"], model["genres"], "genreid").select("movieid", "name")
 
 
+def distinct_genre_links(model: Tables) -> DataFrame:
+    """Like ``genre_links``, but once per genre id even where a link is stored twice.
+
+    The links come partitioned by movie, so a join on the movie shuffles them no further.
+    """
+    links = model["hasagenre"].repartition("movieid").distinct()
+    return genre_links({"hasagenre": links, "genres": model["genres"]})
+
+
 def genre_members(model: Tables) -> DataFrame:
     """``(movieid, name)`` once for each name that the movie is linked to."""
     return genre_links(model).repartition("movieid").distinct()
@@ -47,7 +56,8 @@ def genre_totals(per_movie: DataFrame, links: DataFrame) -> DataFrame:
 
 def genre_means(per_movie: DataFrame, model: Tables) -> DataFrame:
     """``(name, rating)``: the mean of the individual ratings of each genre name."""
-    return genre_totals(per_movie, genre_links(model)).select("name", average().alias("rating"))
+    per_name = genre_totals(per_movie, distinct_genre_links(model))
+    return per_name.select("name", average().alias("rating"))
 
 
 def in_genres(

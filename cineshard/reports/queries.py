@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cineshard.reports import genres, movies, tags, titles, users
 from cineshard.reports.totals import movie_totals
 from cineshard.sources.datasets import Dataset
-from cineshard.sources.tables import Batch
 from cineshard.sources.warehouse import Warehouse
 
 
@@ -92,10 +91,10 @@ def approx_genre_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.estimated_raters(data, data["movierating"])
 
 
-def movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored catalog: one row per movie with its genres, rating figures and leading tags."""
     rows = movies.catalog(Dataset(spark, data_dir))
-    return Warehouse.temporary(spark).store("catalog", rows, "replace")
+    return Warehouse.at(spark, output_dir).store("catalog", rows, "replace")
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +107,13 @@ def tag_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.tag_means(Dataset(spark, data_dir))
 
 
-def refresh_reports_after_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_reports_after_delete(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the title report, update it for the delete requests, and list the changed titles."""
-    data, output = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, output = Dataset(spark, data_dir), Warehouse.at(spark, output_dir)
     titles.store_title_report(data, output)
-    return titles.refresh_title_report(data, data["delete_requests"], output, Batch("deletes"))
+    return titles.refresh_title_report(data, data["delete_requests"], output)
 
 
 def _per_title(data: Dataset) -> DataFrame:

@@ -11,7 +11,7 @@ from cineshard.sources.datasets import Tables
 
 def tag_uses(model: Tables) -> DataFrame:
     """The distinct ``(userid, movieid, content)``."""
-    named_tags = salted_join(model["tags"], model["taginfo"], "tagid")
+    named_tags = salted_join(model["tags"].drop("ts"), model["taginfo"], "tagid")
     return named_tags.select("userid", "movieid", "content").distinct()
 
 

@@ -41,7 +41,7 @@ def store_title_report(model: Tables, output: Warehouse) -> None:
 
 
 def refresh_title_report(
-    model: Tables, requests: DataFrame, output: Warehouse, batch: Batch
+    model: Tables, requests: DataFrame, output: Warehouse, batch: Batch | None = None
 ) -> DataFrame:
     """Take the ratings that the requests delete out of the stored report; list what changed.
 

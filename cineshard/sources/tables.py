@@ -89,6 +89,12 @@ class Table:
         manifest = self._current()
         return [name for name in manifest.folders if name.startswith(_prefix(manifest.origin))]
 
+    def partition_folders(self, values: Iterable[int | str]) -> list[str]:
+        """Those of the data folders that hold the given partitions."""
+        manifest = self._current()
+        endings = tuple(f"/{manifest.partition_by}={value}" for value in values)
+        return [folder for folder in manifest.folders if folder.endswith(endings)]
+
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, or only those in the given data folders."""
         manifest = self._current()
@@ -98,9 +104,7 @@ class Table:
 
     def read_partitions(self, values: Iterable[int | str]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        manifest = self._current()
-        endings = tuple(f"/{manifest.partition_by}={value}" for value in values)
-        return self.read([folder for folder in manifest.folders if folder.endswith(endings)])
+        return self.read(self.partition_folders(values))
 
     def folders_holding(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The data folders with a row that ``select`` keeps: all that a change has to rewrite."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cineshard.functions.numbers import is_rating
 from cineshard.functions.times import utc_date
-from cineshard.reports.genres import genre_links
+from cineshard.reports.genres import distinct_genre_links
 from cineshard.reports.titles import FREQUENT_FROM
 from cineshard.reports.totals import pooled_totals
 from cineshard.session import default_settings, run_together
@@ -46,8 +46,8 @@ def frequent_titles(warehouse: Warehouse) -> KeyedTable:
 def start_genre_means(
     feed: DataFrame, model: Tables, output: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``genre_report`` current. Every rating on the scale counts, once per genre link."""
-    report, links = genre_report(output), genre_links(model)
+    """Keep ``genre_report`` current. Every rating on the scale counts, once per genre id."""
+    report, links = genre_report(output), distinct_genre_links(model)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         per_movie = _totals(rows, "movieid")

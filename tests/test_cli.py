@@ -7,7 +7,7 @@ from cineshard.cli import main
 from cineshard.fragments.lookups import RANGE_TABLE
 from cineshard.fragments.round_robin import RoundRobinLayout
 from cineshard.operators.ordering import read_sorted
-from tests.helpers import column
+from tests.helpers import bag, column
 
 
 def test_help_lists_every_query(capsys):
@@ -21,6 +21,39 @@ def test_a_query_takes_its_options(spark, odd_dir, capsys):
     assert "|43     |3.9   |" in capsys.readouterr().out
 
 
+def test_a_whole_result_can_be_saved(spark, odd_dir, warehouse):
+    main(["title_avg_rating", odd_dir, "--save-to", warehouse.path("titles")])
+    assert bag(warehouse["titles"]) == bag(all_queries()["title_avg_rating"](spark, odd_dir))
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        ("range_insert", "refused_inserts"),
+        ("round_robin_insert", "base_ratings"),
+        ("append_rating_files", "ratings"),
+        ("cascade_delete", "tags"),
+        ("refresh_reports_after_delete", "title_ratings"),
+        ("parallel_join", "ratings_with_takings"),
+    ],
+)
+def test_a_job_keeps_its_tables_and_can_be_run_again(odd_dir, warehouse, query, table):
+    contents = []
+    for _ in range(2):
+        main([query, odd_dir, "--output-dir", warehouse.folder])
+        contents.append(bag(warehouse[table]))
+    assert contents[0] and contents[0] == contents[1]
+
+
+def test_following_a_folder_loads_each_file_once(tmp_path, warehouse):
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    for movie in (10, 11):
+        (incoming / f"{movie}.dat").write_text(f"1::{movie}::5::0\n")
+        main(["follow_files", str(incoming), warehouse.folder, "ratings"])
+    assert column(warehouse["ratings"], "movieid") == [10, 11]
+
+
 def test_from_text_files_to_an_exported_lookup(spark, tmp_path, warehouse, capsys):
     file = tmp_path / "ratings.dat"
     file.write_text("1::10::5::0\n1::11::2::0\n1::12::4.5::0\n")
@@ -44,6 +77,9 @@ def test_refragment_and_audit(spark, warehouse, capsys):
     main(["audit_layout", warehouse.path("base"), warehouse.path("dealt"), "2", "--order", "id"])
     printed = capsys.readouterr().out
     assert printed.count("true") == 2 and "false" not in printed
+    warehouse.store("base", spark.range(7, 8), "append")
+    main(["repair_layout", warehouse.path("base"), warehouse.path("dealt"), "--order", "id"])
+    assert "rewrote the fragments [1]" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

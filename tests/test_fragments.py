@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cineshard.errors import LayoutError, RejectedInputError
-from cineshard.fragments.audit import audit, verify
+from cineshard.fragments.audit import audit, repair, verify
 from cineshard.fragments.cofragments import cofragment, join_fragments
 from cineshard.fragments.lookups import RANGE_TABLE, ROUND_ROBIN_TABLE, BothLayouts
 from cineshard.fragments.ranges import RangeLayout
@@ -242,6 +242,30 @@ def test_audit_checks_the_fragment_count(twenty, shared):
         audit(twenty, shared.by_range, 4)
 
 
+def test_repair_rewrites_only_the_damaged_fragments(twenty, layouts):
+    # Movie 4 is moved to fragment 0 and movie 9 is lost, on purpose.
+    moved = F.expr("if(movieid = 4, 0, fragment)")
+    for layout, damaged in zip(layouts, ([0, 2], [0, 4])):
+        table, intact = layout.table, bag(layout.read())
+        spoiled = layout.read().where("movieid != 9").withColumn("fragment", moved)
+        table.rewrite(spoiled, table.folders())
+        sound_files = set(layout.read([1, 3]).inputFiles())
+        with stopped_before(table.path.rpartition("/")[2], version=3):
+            repair(twenty, layout, ORDER)
+        assert repair(twenty, layout, ORDER) == damaged
+        assert bag(layout.read()) == intact
+        assert set(layout.read([1, 3]).inputFiles()) == sound_files
+        assert repair(twenty, layout, ORDER) == []
+
+
+def test_repair_catches_up_with_rows_that_reached_only_the_base_table(spark, twenty, layouts):
+    base = twenty.union(ratings(spark, [(2, 20, 4.5), (None, 21, float("nan"))]))
+    assert [repair(base, layout, ORDER) for layout in layouts] == [[4], [0, 1]]
+    for layout in layouts:
+        verify(base, layout, 5)
+    assert layouts.round_robin.next_fragment == 2
+
+
 def test_cofragments_can_be_joined_one_at_a_time(spark, warehouse):
     left, right = cofragment(spark.range(0, 60), spark.range(40, 101), "id", "id", warehouse)
     assert left.scheme.bounds == right.scheme.bounds == (0, 20, 40, 60, 80, 100)

@@ -1,3 +1,4 @@
+import math
 import shutil
 from decimal import Decimal
 
@@ -5,19 +6,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from cineshard.errors import RejectedInputError
+from cineshard.functions.numbers import is_rating
 from cineshard.integrity.cascade import (
     copy_surviving_model,
     delete_from_model,
     doomed_rows,
     surviving_rows,
 )
-from cineshard.integrity.feed import UNUSABLE_TABLE, merge_feed
+from cineshard.integrity.feed import UNUSABLE_TABLE, merge_feed, rounded_rating, rounds_onto_scale
 from cineshard.integrity.queries import audit_stored_model, check_foreign_key, upsert_ratings
 from cineshard.integrity.staging import conform
 from cineshard.model import MODEL_TABLES
 from cineshard.plain_sql import plain_sql
 from cineshard.plans.queries import load_movie_model
 from cineshard.sources.datasets import Dataset
+from cineshard.sources.literals import literal_frame
 from tests import odd_rows
 from tests.comparing import assert_matches_sql, connect
 from tests.helpers import bag, column, orphan_count, stopped_before
@@ -100,3 +103,11 @@ def test_faults_in_stored_tables_are_counted(spark, tmp_path):
         "hasagenre": (0, 0, 0, 2, 3),
     }
     assert_matches_sql(counts, connect(tmp_path), plain_sql(audit_stored_model))
+
+
+def test_the_feeds_scale_check_agrees_with_rounding_next_to_its_edges(spark):
+    edges = [math.nextafter(edge, towards) for edge in (-0.05, 5.05) for towards in (-9, edge, 9)]
+    values = [*edges, -0.0, 5.0, 1e300, math.inf, -math.inf, math.nan]
+    feed = literal_frame(spark, [(value,) for value in values], "rating double")
+    answers = feed.select(rounds_onto_scale(), is_rating(rounded_rating()))
+    assert bag(answers) == {(True, True): 4, (False, False): 8}

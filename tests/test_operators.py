@@ -6,6 +6,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from cineshard.functions.columns import stable_row_hash
 from cineshard.operators import queries
 from cineshard.operators.components import component_labels
 from cineshard.operators.cooccurrence import cooccurrences
@@ -15,7 +16,7 @@ from cineshard.operators.pairs import pair_with_each
 from cineshard.operators.quantiles import exact_quantiles
 from cineshard.operators.ranking import top_per_group
 from cineshard.operators.running import with_running_totals
-from cineshard.operators.sizing import narrowed_to
+from cineshard.operators.sizing import narrowed_to, split_by_keys
 from cineshard.operators.skew import find_hot_keys, salted_join
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.literals import literal_frame
@@ -72,6 +73,31 @@ def test_a_large_lookup_is_narrowed_to_a_small_batch_without_a_shuffle(spark):
     assert narrowed_to(lookup, lookup, "id") is lookup
 
 
+def test_a_small_batch_spares_the_rest_of_a_table_the_shuffle(spark):
+    table, batch = spark.range(5_000_000), spark.range(-2, 3)
+    contested, spared = split_by_keys(table, batch, "id")
+    assert column(contested, "id") == [0, 1, 2] and spared.count() == 4_999_997
+    assert "BroadcastHashJoin" in physical_plan(spared)
+    contested, spared = split_by_keys(table, table, "id")
+    assert contested is table and spared.isEmpty()
+
+
+def test_a_hot_key_within_one_input_partition_is_spread(strained):
+    rows = strained.range(900, numPartitions=1).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    pieces = find_hot_keys(rows, "key").split(rows, "piece").groupBy("key", "piece").count()
+    assert column(pieces, "count")[-1] < 900 / 16
+
+
+def test_ties_within_one_input_partition_are_spread_over_runs(spark):
+    rows = spark.range(300_000, numPartitions=1).selectExpr("id", "if(id % 2 = 0, 7, id) AS key")
+    assert largest_share(sorted_runs(rows, ["key"])) < 0.25
+
+
+def test_spreading_ignores_doubles_and_accepts_maps(spark):
+    rows = spark.range(2).selectExpr("7 AS key", "id / 3 AS total", "map(1, id) AS extras")
+    assert rows.select(stable_row_hash(rows)).distinct().count() == 1
+
+
 def test_join_with_a_key_that_is_hot_on_both_sides(strained):
     left, right = skewed(strained, 120), skewed(strained, 60).withColumn("key", F.expr("int(key)"))
     joined = suffixed_join(left, right, "key", "key")

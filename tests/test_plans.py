@@ -3,12 +3,12 @@
 import pytest
 
 from cineshard.errors import RejectedInputError
-from cineshard.fragments.lookups import RANGE_TABLE, ROUND_ROBIN_TABLE
+from cineshard.fragments.lookups import BASE_TABLE, RANGE_TABLE, ROUND_ROBIN_TABLE
 from cineshard.loading.ratings import quarantine_name
 from cineshard.model import MODEL_TABLES
 from cineshard.plain_sql import plain_sql
 from cineshard.plans import fragment_loads, queries
-from cineshard.plans.fragment_loads import BASE_TABLE, POINT_OUTPUT
+from cineshard.plans.fragment_loads import POINT_OUTPUT
 from cineshard.plans.model_load import QUARANTINE_TABLE, load_staged_rows
 from cineshard.sources import files
 from cineshard.sources.datasets import Dataset

@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pytest
 
 from cineshard.integrity.cascade import surviving_rows
@@ -5,6 +7,8 @@ from cineshard.reports import queries, titles
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.tables import Batch
 from cineshard.sources.warehouse import Warehouse
+from cineshard.streaming.queries import stream_genre_avg_rating
+from tests import odd_rows
 from tests.helpers import bag, column, physical_plan, stopped_before
 
 
@@ -34,6 +38,20 @@ def test_an_unknown_genre_has_no_movies_and_a_null_mean(spark, odd_dir):
     assert bag(queries.avg_rating_excluding(spark, odd_dir, "Comedy", "Comedy")) == {(None,): 1}
 
 
+def test_a_rating_counts_once_per_genre_id_however_often_the_link_is_stored(spark, tmp_path):
+    now = odd_rows.tables()["movierating"][0][-1]
+    tables = {
+        "genres": [(1, "Comedy"), (2, "Comedy")],
+        "hasagenre": [(10, 1), (10, 1), (10, 2), (11, 1)],
+        "ratings": [(1, 10, Decimal("5.0"), 0), (1, 11, Decimal("2.0"), 0)],
+        "movierating": [(1, 1, 10, 5.0, now, now), (2, 1, 11, 2.0, now, now)],
+    }
+    for name, rows in tables.items():
+        odd_rows.write_rows(tmp_path / f"{name}.parquet", name, rows)
+    assert bag(queries.genre_avg_rating(spark, str(tmp_path))) == {("Comedy", 4.0): 1}
+    assert bag(stream_genre_avg_rating(spark, str(tmp_path))) == {("Comedy", 3, 4.0): 1}
+
+
 def test_the_order_of_two_genres_does_not_matter(spark, odd_dir):
     swapped = queries.avg_rating_in_both(spark, odd_dir, "Romance", "Comedy")
     assert bag(swapped) == bag(queries.avg_rating_in_both(spark, odd_dir))
