@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.functions.columns import quoted, stable_row_hash
+from cineshard.functions.columns import named, quoted, stable_row_hash
 from cineshard.operators.sizing import fits_broadcast
 from cineshard.session import shuffle_partitions
 
@@ -26,10 +26,15 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heavy values of some key columns: for the hash of each, how many pieces it needs."""
+    """The heavy values of some key columns: for the hash of each, how many pieces it needs.
+
+    ``key_hash`` is the SQL for that hash. It casts the columns to the types in which the keys were
+    found, since one number hashes differently as ``int`` and as ``bigint``.
+    """
 
     columns: tuple[str, ...]
     pieces: Mapping[int, int] = field(default_factory=dict)
+    key_hash: str = ""
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -60,7 +65,7 @@ class HotKeys:
         return count
 
     def _is_among(self, hashes: Iterable[int]) -> Column:
-        return F.expr(f"{_key_hash(self.columns)} IN ({', '.join(f'{h}L' for h in hashes)})")
+        return F.expr(f"{self.key_hash} IN ({', '.join(f'{h}L' for h in hashes)})")
 
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
@@ -76,13 +81,14 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     partitions = shuffle_partitions(spark)
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / least_rows)
-    sample = rows.selectExpr(f"{_key_hash(columns)} AS key").sample(fraction, seed=0)
+    key_hash = _key_hash(rows, columns)
+    sample = rows.selectExpr(f"{key_hash} AS key").sample(fraction, seed=0)
     heaviest = sample.rollup("key").count().orderBy(F.desc("count")).limit(2 * partitions + 1)
     counts = dict(heaviest.collect())
     per_partition = counts.pop(None, 0) / partitions
     hot_from = max(per_partition / 2, least_rows * fraction)
     pieces = {key: _pieces_for(n / per_partition) for key, n in counts.items() if n > hot_from}
-    return HotKeys(columns, pieces)
+    return HotKeys(columns, pieces, key_hash)
 
 
 def hot_keys_for(facts: DataFrame, lookup: DataFrame, *columns: str) -> HotKeys:
@@ -95,9 +101,9 @@ def salted_join(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, with a ``lookup`` that has few rows per key.
 
-    ``on`` names the key columns, which have the same types on both sides. Pass ``HotKeys``
-    instead to reuse them over several joins, or when ``facts`` is costly to compute twice.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``on`` names the key columns. Pass ``HotKeys`` instead to reuse them over several joins, or
+    when ``facts`` is costly to compute twice. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot repeat its right side")
@@ -122,8 +128,10 @@ def look_up_both_ends(
     return joined
 
 
-def _key_hash(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, columns))})"
+def _key_hash(rows: DataFrame, columns: Sequence[str]) -> str:
+    types = rows.select(*map(named, columns)).dtypes
+    keys = ", ".join(f"try_cast({quoted(name)} AS {kind})" for name, kind in types)
+    return f"xxhash64({keys})"
 
 
 def _pieces_for(partitions_filled: float) -> int:

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cineshard.errors import RejectedInputError
 from cineshard.functions.numbers import is_rating
@@ -111,3 +112,11 @@ def test_the_feeds_scale_check_agrees_with_rounding_next_to_its_edges(spark):
     feed = literal_frame(spark, [(value,) for value in values], "rating double")
     answers = feed.select(rounds_onto_scale(), is_rating(rounded_rating()))
     assert bag(answers) == {(True, True): 4, (False, False): 8}
+
+
+@pytest.mark.parametrize(("stored", "asked"), [("int", "bigint"), ("bigint", "int")])
+def test_a_hot_movie_is_deleted_whatever_the_width_of_its_id(strained, stored, asked):
+    rows = strained.range(90, numPartitions=6)
+    rows = rows.withColumn("movieid", F.expr("if(id % 3 = 0, 0, id)").cast(stored))
+    requests = literal_frame(strained, [(0,), (1,)], f"movieid {asked}")
+    assert column(surviving_rows(rows, requests), "id") == [i for i in range(2, 90) if i % 3]
