@@ -3,6 +3,8 @@
 A feed row has ``seq``, ``userid``, ``movieid``, a double ``rating`` and ``rated_at``.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,20 +40,23 @@ def with_feed_verdicts(feed: DataFrame, model: Tables, new_pairs_only: bool = Fa
 
     With ``new_pairs_only``, a user and movie that ``ratings`` already holds fail as
     ``primary_key``. Feed rows are not checked against each other.
+
+    Only the feed's distinct ids meet the parent tables. While the unknown ones are few enough to
+    broadcast, the feed rows themselves are not shuffled for their foreign keys.
     """
+    searches = [partial(_unknown_ids, feed, model, column) for column in _PAIR]
     marked = feed
-    for column in _PAIR:
-        parents = model[PARENT_OF[column]].select(column, F.lit(True).alias(f"known_{column}"))
-        marked = _mark(marked, feed, parents, column)
+    for column, unknown in zip(_PAIR, run_together(feed.sparkSession, searches)):
+        marked = _flagged(marked, feed, unknown, f"unknown_{column}")
     incomplete = F.greatest(*(F.isnull(column) for column in (*_PAIR, "rating", "rated_at")))
     verdict = (
         F.when(incomplete, "not_null")
         .when(~rounds_onto_scale(), "domain")
-        .when(F.isnull("known_userid") | F.isnull("known_movieid"), "foreign_key")
+        .when(F.col("unknown_userid") | F.col("unknown_movieid"), "foreign_key")
     )
     if new_pairs_only:
-        taken = model["ratings"].select(*_PAIR, F.lit(True).alias("taken"))
-        marked = _mark(marked, feed, taken, *_PAIR)
+        taken = narrowed_to(model["ratings"].select(*_PAIR), feed, *_PAIR)
+        marked = _flagged(marked, feed, taken, "taken")
         verdict = verdict.when(F.col("taken"), "primary_key")
     return marked.select(*feed.columns, verdict.otherwise(PASSED).alias("verdict"))
 
@@ -97,6 +102,13 @@ def _winners(stored: DataFrame, feed: DataFrame) -> DataFrame:
     return stored.join(offers, _PAIR, "full").select(*_PAIR, *values, outcome.alias("outcome"))
 
 
-def _mark(marked: DataFrame, feed: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
-    relevant = narrowed_to(lookup, feed, *key)
-    return salted_join(marked, relevant, hot_keys_for(feed, lookup, *key), "left")
+def _unknown_ids(feed: DataFrame, model: Tables, column: str) -> DataFrame:
+    """The feed's distinct ids of one kind that have no parent, saved so their size is known."""
+    parents = narrowed_to(model[PARENT_OF[column]].select(column), feed, column)
+    return saved(feed.select(column).dropna().distinct().join(parents, column, "left_anti"))
+
+
+def _flagged(marked: DataFrame, feed: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``, which is true where the feed row holds one of ``keys`` and else null."""
+    hot = hot_keys_for(feed, keys, *keys.columns)
+    return salted_join(marked, keys.withColumn(flag, F.lit(True)), hot, "left")
