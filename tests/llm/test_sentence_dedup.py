@@ -36,6 +36,9 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(strained):
 
 def test_odd_rows_and_columns(spark):
     found = remove_repeated_spans(with_clashing(documents(spark, ODD_ROWS), "removed")).collect()
-    expected = [(None, "") if row == (None, prose(9005)) else row for row in ODD_ROWS]
+    # One text says the same six times. Its runs from the third time on have occurred before.
+    sixfold = dict(ODD_ROWS)[9004]
+    left = {(None, prose(9005)): "", (9004, sixfold): sixfold[: len(sixfold) // 3]}
+    expected = [(doc_id, left.get((doc_id, text), text)) for doc_id, text in ODD_ROWS]
     assert Counter(row[:2] for row in found) == Counter(expected)
     assert_carried(found)
