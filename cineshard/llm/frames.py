@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cineshard.llm.arrays import PORTION_BYTES
 from cineshard.session import default_settings
 from cineshard.sources.scratch import saved
 
@@ -15,6 +16,7 @@ _LAST_ID = 2**63 - 1
 _LEAN_SCRATCH = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(PORTION_BYTES * 3 // 4),
 }
 
 
