@@ -10,7 +10,7 @@ from cineshard.model import MAX_RATING, MIN_RATING
 
 def within(value: Column, lower: float, upper: float) -> Column:
     """Whether ``lower <= value <= upper``. False for null and NaN, so it can be negated."""
-    return F.coalesce(value.between(lower, upper), F.lit(False))
+    return value.isNotNull() & value.between(lower, upper)
 
 
 def is_rating(value: Column) -> Column:

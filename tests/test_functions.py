@@ -12,6 +12,7 @@ from cineshard.functions.intervals import cuts_below, equal_width_bounds, equal_
 from cineshard.functions.numbers import fine_ratio, mean_of, plain_decimal, within
 from cineshard.functions.times import utc_date
 from cineshard.sources.literals import literal_frame
+from tests.helpers import physical_plan
 
 
 def evaluate(spark, values, kind, expression):
@@ -69,3 +70,9 @@ def test_fine_ratio_orders_means_that_doubles_cannot(spark):
 def test_utc_date_ignores_the_session_time_zone(spark):
     found = evaluate(spark, [-1, 0, 86_399, 86_400], "bigint", utc_date)
     assert found == [date(1969, 12, 31), date(1970, 1, 1), date(1970, 1, 1), date(1970, 1, 2)]
+
+
+def test_bounds_reach_the_parquet_scan(spark, odd_dir):
+    feed = spark.read.parquet(f"{odd_dir}/movierating.parquet")
+    pushed = physical_plan(feed.where(within(F.col("rating"), 0, 5))).split("PushedFilters")[1]
+    assert "GreaterThanOrEqual(rating,0.0)" in pushed and "LessThanOrEqual(rating,5.0)" in pushed
