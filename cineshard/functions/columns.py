@@ -33,3 +33,11 @@ def require_unused(columns: Iterable[str], wanted: Iterable[str]) -> None:
     clashes = [name for name in wanted if name.lower() in taken]
     if clashes:
         raise ValueError(f"the table already has columns named {clashes}")
+
+
+def unused_name(columns: Iterable[str], wanted: str) -> str:
+    """``wanted`` in lower case, with as many underscores after it as it takes to be new."""
+    taken = {name.lower() for name in columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted

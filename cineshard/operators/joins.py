@@ -1,15 +1,18 @@
 """An inner equi-join of two arbitrary tables, either of which may have hot keys."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cineshard.functions.columns import named, require_unused
-from cineshard.operators.sizing import fits_broadcast
+from cineshard.operators.sizing import fits_broadcast, tasks_for_rows
 from cineshard.operators.skew import find_hot_keys
 from cineshard.sources.tables import Table
 
 _KEY = "_join_key"
 _LEFT_SALT = "_left_salt"
 _RIGHT_SALT = "_right_salt"
+# A key that a broadcast side holds more often than this multiplies too much to stay where it is.
+_HARMLESS_COPIES = 32
 
 
 def suffixed_join(
@@ -18,8 +21,8 @@ def suffixed_join(
     """All left columns, then all right columns with ``suffix``, for rows with equal keys.
 
     Null keys never match and repeated keys multiply. A side within the broadcast threshold is
-    broadcast. Otherwise a key that is hot on one side is split there and repeated on the other,
-    and a key that is hot on both becomes a grid of pieces.
+    broadcast, after the rows that it will multiply have been spread. Otherwise a key that is hot on
+    one side is split there and repeated on the other, and one that is hot on both becomes a grid.
     """
     renamed = [name + suffix for name in right.columns]
     require_unused(left.columns, renamed)
@@ -32,7 +35,11 @@ def suffixed_join(
         for side, key in ((left, left_key), (right.toDF(*renamed), right_key + suffix))
     )
     on = [_KEY]
-    if not (fits_broadcast(right) or fits_broadcast(left)):
+    if fits_broadcast(right):
+        left, right = _spread_multiplied(left, right)
+    elif fits_broadcast(left):
+        right, left = _spread_multiplied(right, left)
+    else:
         in_left, in_right = find_hot_keys(left, _KEY), find_hot_keys(right, _KEY)
         if in_left:
             left, right = in_left.split(left, _LEFT_SALT), in_left.replicate(right, _LEFT_SALT)
@@ -54,3 +61,15 @@ def join_tables(
     """Replace ``output`` with the ``suffixed_join`` of two tables and return what it holds."""
     output.replace(suffixed_join(left, right, left_key, right_key, suffix))
     return output.read()
+
+
+def _spread_multiplied(large: DataFrame, small: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal out the rows whose key ``small``, of checked size, repeats. The others are not moved."""
+    repeated = small.groupBy(_KEY).count().where(F.col("count") > _HARMLESS_COPIES)
+    if repeated.isEmpty():
+        return large, small
+    repeated = F.broadcast(repeated)
+    output_rows = large.select(_KEY).join(repeated, _KEY).agg(F.sum("count")).first()[0] or 0
+    tasks = tasks_for_rows(large.sparkSession, output_rows)
+    dealt = large.join(repeated, _KEY, "left_semi").repartition(tasks)
+    return large.join(repeated, _KEY, "left_anti").union(dealt), F.broadcast(small)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.functions.columns import named, require_unused, stable_row_hash
+from cineshard.functions.columns import named, require_unused, stable_row_hash, unused_name
 from cineshard.functions.numbers import number_array
 from cineshard.operators.sizing import tasks_for
 from cineshard.sources.scratch import saved
@@ -34,22 +34,28 @@ class Numbered(NamedTuple):
     size: int
 
 
-def sorted_runs(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+def sorted_runs(
+    frame: DataFrame,
+    order: Sequence[str],
+    run: str = RUN,
+    rank: str = RANK,
+    tasks: int | None = None,
+) -> DataFrame:
     """Sort ascending, NaN after all numbers and nulls last, and add each row's run and rank.
 
     Ties are cut by input partition and then by content, so a value that fills a third of the
     table still spreads over many runs. The run borders come from a sample: write the result
     before using it twice.
     """
-    require_unused(frame.columns, [RUN, RANK])
+    require_unused(frame.columns, [run, rank])
     keys = ascending(order)
     first_slice = F.spark_partition_id().cast("bigint") * _TIE_SLICES
     return (
-        frame.withColumn(RUN, first_slice + F.pmod(stable_row_hash(frame), _TIE_SLICES))
-        .repartitionByRange(tasks_for(frame), *keys, RUN)
+        frame.withColumn(run, first_slice + F.pmod(stable_row_hash(frame), _TIE_SLICES))
+        .repartitionByRange(tasks or tasks_for(frame), *keys, run)
         .sortWithinPartitions(*keys)
-        .withColumn(RUN, F.spark_partition_id())
-        .withColumn(RANK, F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION))
+        .withColumn(run, F.spark_partition_id())
+        .withColumn(rank, F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION))
     )
 
 
@@ -63,25 +69,29 @@ def numbered(frame: DataFrame, order: Sequence[str], start: int = 0) -> Numbered
     return _positions(saved(sorted_runs(frame, order)), start)
 
 
-def sort_table(frame: DataFrame, column: str, output: Table) -> DataFrame:
+def sort_table(frame: DataFrame, column: str, output: Table, tasks: int | None = None) -> DataFrame:
     """Replace ``output`` with ``frame`` sorted by ``column``, and return it with positions.
 
     This takes one shuffle and one write. The table keeps every column and adds ``sort_run`` and
-    ``sort_rank``, from which any reader can recover the order.
+    ``sort_rank``, from which any reader can recover the order. If one of these names or
+    ``position`` is taken, underscores are added to it, and the table's properties say so.
     """
-    require_unused(frame.columns, [POSITION])
-    output.replace(sorted_runs(frame, [column]), properties={"sorted_by": column})
+    run, rank, position = (unused_name(frame.columns, name) for name in (RUN, RANK, POSITION))
+    properties = {"sorted_by": column, "order_columns": [run, rank, position]}
+    output.replace(sorted_runs(frame, [column], run, rank, tasks), properties=properties)
     return read_sorted(output)
 
 
 def read_sorted(table: Table) -> DataFrame:
-    """The rows of a table written by ``sort_table``, each with its ``position`` from 0."""
-    return _positions(table.read(), 0).rows
+    """The rows of a table written by ``sort_table``, each after its position from 0."""
+    return _positions(table.read(), 0, *table.properties().get("order_columns", ())).rows
 
 
-def _positions(runs: DataFrame, start: int) -> Numbered:
-    sizes = dict(runs.groupBy(RUN).count().collect())
-    in_order = (sizes.get(run, 0) for run in range(max(sizes, default=0)))
+def _positions(
+    runs: DataFrame, start: int, run: str = RUN, rank: str = RANK, position: str = POSITION
+) -> Numbered:
+    sizes = dict(runs.groupBy(run).count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     firsts = number_array(list(accumulate(in_order, initial=start)))
-    position = F.get(firsts, F.col(RUN)) + F.col(RANK)
-    return Numbered(runs.select(position.alias(POSITION), "*").drop(RUN, RANK), sum(sizes.values()))
+    place = F.get(firsts, F.col(run)) + F.col(rank)
+    return Numbered(runs.select(place.alias(position), "*").drop(run, rank), sum(sizes.values()))

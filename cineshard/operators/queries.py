@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cineshard.operators.joins import join_tables, suffixed_join
 from cineshard.operators.ordering import sort_table
+from cineshard.operators.sizing import tasks_for_rows
 from cineshard.sources.datasets import Dataset
+from cineshard.sources.scratch import saved
 from cineshard.sources.warehouse import Warehouse
 
 
@@ -28,6 +30,6 @@ def join_then_sort(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Ratings beside their movies' takings, stored in ascending order of the amount."""
     data = Dataset(spark, data_dir)
     joined = suffixed_join(data["movierating"], data["boxoffice"], "movieid", "movieid")
-    wanted = joined.select("seq", "userid", "movieid", "rating", "market1", "collection1")
+    wanted = saved(joined.select("seq", "userid", "movieid", "rating", "market1", "collection1"))
     output = Warehouse.at(spark, output_dir).table("ratings_by_takings")
-    return sort_table(wanted, "collection1", output)
+    return sort_table(wanted, "collection1", output, tasks_for_rows(spark, wanted.count()))

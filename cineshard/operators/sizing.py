@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cineshard.session import shuffle_partitions
 
 # Compressed input bytes below which a task is not worth starting, and above which it is split.
 _LEAST_BYTES_PER_TASK = 256 << 10
 _MOST_BYTES_PER_TASK = 16 << 20
+_BYTES_PER_ROW = 16
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -51,9 +52,17 @@ def tasks_for(frame: DataFrame) -> int:
     grows with the frame's inputs: first until all cores are busy, then up to the session's
     number of shuffle partitions.
     """
-    spark = frame.sparkSession
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+    return _tasks(frame.sparkSession, size)
+
+
+def tasks_for_rows(spark: SparkSession, rows: int) -> int:
+    """Like ``tasks_for``, for a known number of rows."""
+    return _tasks(spark, rows * _BYTES_PER_ROW)
+
+
+def _tasks(spark: SparkSession, size: int) -> int:
     for_all_cores = min(spark.sparkContext.defaultParallelism, size / _LEAST_BYTES_PER_TASK)
     for_the_bytes = min(shuffle_partitions(spark), size / _MOST_BYTES_PER_TASK)
     return math.ceil(max(for_all_cores, for_the_bytes, 1))

@@ -212,3 +212,18 @@ def test_exact_quantiles(spark):
     rows = literal_frame(spark, values, "v double")
     assert exact_quantiles(rows, "v", 4) == [-2.0, 1.0, 1.0, 3.0, 7.0]
     assert exact_quantiles(rows.limit(0), "v", 4) == []
+
+
+def test_a_key_that_a_broadcast_side_multiplies_is_spread(spark):
+    left = spark.range(40_000, numPartitions=8).selectExpr("if(id < 5000, 0, id) AS key")
+    right = spark.range(2_000).selectExpr("0L AS key")
+    joined = suffixed_join(left, right, "key", "key")
+    assert "SortMergeJoin" not in physical_plan(joined)
+    assert joined.count() == 10_000_000 and largest_share(joined) < 2 / 8
+
+
+def test_a_sorted_table_can_be_sorted_again(spark, warehouse):
+    sort_table(spark.range(5).selectExpr("id", "-id AS Position"), "id", warehouse.table("once"))
+    twice = sort_table(warehouse["once"], "Position", warehouse.table("twice"))
+    assert twice.columns == ["position_", "id", "Position", RUN, RANK]
+    assert [row[:2] for row in sorted(twice.collect())] == list(enumerate([4, 3, 2, 1, 0]))
