@@ -1,80 +1,79 @@
 """A ridge regression that estimates a movie's takings from its ratings and genre links."""
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.functions.numbers import number_array
 from cineshard.model import MAX_RATING
+from cineshard.operators.skew import salted_join
 from cineshard.reports.totals import movie_totals
 from cineshard.sources.datasets import Tables
 from cineshard.sources.literals import literal_frame
 from cineshard.sources.tables import Table
 
-# Genre ids are folded into this many indicators, a prime, so the model's width is fixed.
-_GENRE_SLOTS = 67
+FIGURES = ("log_rating_count", "is_unrated", "damped_mean")
+
 # A movie's mean counts as if it also had this many ratings in the middle of the scale.
 _NEUTRAL_RATINGS = 2
-
-FEATURE_NAMES = (
-    "log_rating_count",
-    "is_unrated",
-    "damped_mean",
-    *(f"genre_{slot}" for slot in range(_GENRE_SLOTS)),
-)
+_EVERY_GENRE = 2**31 - 1
 
 
 def movie_features(model: Tables) -> DataFrame:
-    """``(movieid, features)`` for every movie, in the order of ``FEATURE_NAMES``."""
-    slot = F.pmod("genreid", _GENRE_SLOTS).cast("int")
-    genres = model["hasagenre"].groupBy("movieid").agg(F.collect_set(slot).alias("slots"))
+    """``(movieid, features)`` for every movie: the ``FIGURES`` and its ``genres``, named by id."""
+    genre = F.concat(F.lit("genre_"), F.col("genreid").cast("string"))
+    genres = model["hasagenre"].groupBy("movieid").agg(F.collect_set(genre).alias("genres"))
     count = F.coalesce("rating_count", F.lit(0))
     total = F.coalesce(F.col("rating_sum").cast("double"), F.lit(0.0))
-    figures = F.array(
-        F.log1p(count),
-        (count == 0).cast("double"),
-        (total + _NEUTRAL_RATINGS * MAX_RATING / 2) / (count + _NEUTRAL_RATINGS),
-    )
-    indicators = F.transform(
-        number_array(range(_GENRE_SLOTS)),
-        lambda each: F.when(F.array_contains("slots", each), 1.0).otherwise(0.0),
+    mean = (total + _NEUTRAL_RATINGS * MAX_RATING / 2) / (count + _NEUTRAL_RATINGS)
+    features = F.struct(
+        F.log1p(count).alias("log_rating_count"),
+        (count == 0).cast("double").alias("is_unrated"),
+        mean.alias("damped_mean"),
+        F.coalesce("genres", F.array()).alias("genres"),
     )
     return (
         model["movies"]
         .join(movie_totals(model["ratings"]), "movieid", "left")
         .join(genres, "movieid", "left")
-        .select("movieid", F.concat(figures, indicators).alias("features"))
+        .select("movieid", features.alias("features"))
     )
 
 
 class TakingsModel:
-    """A stored model: one ``weight`` per ``feature`` and one for the intercept."""
+    """A stored model: a ``weight`` for the intercept, each figure and each genre id in training."""
 
     def __init__(self, table: Table):
         self.table = table
 
     @classmethod
     def train(cls, examples: DataFrame, label: str, table: Table) -> "TakingsModel":
-        """Fit the column ``label`` to ``features`` and replace ``table``.
+        """Fit the column ``label`` to ``features``, as sparse vectors, and replace ``table``.
 
-        The normal equations are summed in one distributed pass. Labels that do not vary give a
-        constant model.
+        Labels that do not vary give a constant model.
         """
-        least, greatest = examples.agg(F.min(label), F.max(label)).first()
-        weights = [least or 0.0] + [0.0] * len(FEATURE_NAMES)
+        rows, inputs, names = examples.select(label, "features.*"), [*FIGURES], [*FIGURES]
+        least, greatest, links = rows.agg(F.min(label), F.max(label), F.max(F.size("genres"))).first()
+        weights = [least or 0.0] + [0.0] * len(FIGURES)
         if least != greatest:
-            regression = LinearRegression(labelCol=label, regParam=0.01, solver="normal")
-            fit = regression.fit(examples.withColumn("features", array_to_vector("features")))
+            if links:
+                indexer = CountVectorizer(inputCol="genres", outputCol="flags", vocabSize=_EVERY_GENRE)
+                index = indexer.fit(rows)
+                rows, inputs, names = index.transform(rows), [*inputs, "flags"], names + index.vocabulary
+            vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+            fit = LinearRegression(labelCol=label, regParam=0.01).fit(vectors)
             weights = [fit.intercept, *map(float, fit.coefficients.toArray())]
-        rows = list(zip(("intercept", *FEATURE_NAMES), weights))
-        table.replace(literal_frame(table.spark, rows, "feature string, weight double"))
+        named = list(zip(["intercept", *names], weights))
+        table.replace(literal_frame(table.spark, named, "feature string, weight double"))
         return cls(table)
 
     def predict(self, movies: DataFrame) -> DataFrame:
-        """Replace the column ``features`` with the ``prediction``."""
-        weights = dict(self.table.read().collect())
-        slopes = number_array([weights[name] for name in FEATURE_NAMES])
-        terms = F.zip_with("features", slopes, lambda value, slope: value * slope)
-        estimate = F.aggregate(terms, F.lit(weights["intercept"]), lambda total, term: total + term)
-        return movies.withColumn("prediction", estimate).drop("features")
+        """Replace ``features`` with the ``prediction``. A genre unknown to the model adds nothing."""
+        stored = self.table.read()
+        weights = dict(stored.where(F.col("feature").isin("intercept", *FIGURES)).collect())
+        links = movies.select("movieid", F.explode("features.genres").alias("feature")).distinct()
+        by_genres = salted_join(links, stored, "feature").groupBy("movieid").sum("weight")
+        terms = (F.col("features")[name] * weights[name] for name in FIGURES)
+        estimate = sum(terms, F.zeroifnull("sum(weight)") + weights["intercept"])
+        others = movies.drop("features").columns
+        return movies.join(by_genres, "movieid", "left").select(*others, estimate.alias("prediction"))

@@ -1,19 +1,17 @@
 """Groups active users into segments by the genres that they rate."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.functions.numbers import number_array
+from cineshard.learning.vectors import sparse_vector
+from cineshard.operators.ordering import POSITION, numbered
 from cineshard.operators.skew import salted_join
 from cineshard.reports.genres import genre_links
 from cineshard.sources.datasets import Tables
 from cineshard.sources.scratch import saved
 from cineshard.sources.tables import Table
 
-# Every genre name is one dimension of a dense profile, which suits a vocabulary up to this size.
-_MAX_GENRE_NAMES = 1_000
 # K-means stops when no centre moves further than this, a percentage point of one genre.
 _SETTLED = 0.01
 
@@ -23,47 +21,45 @@ def segment_users(
 ) -> DataFrame:
     """``(userid, segment, distance)`` by k-means, for the users with at least ``min_ratings``.
 
-    A user's profile is the share of their rated movies in each genre name. ``centres`` is
-    replaced with each segment's size and mean profile, and ``distance`` is the squared Euclidean
-    distance to that mean.
+    A user's profile is the share of their rated movies in each genre name. Profiles are sparse,
+    so there may be any number of names. ``centres`` is replaced with each segment's size and its
+    mean profile without the zeros, and ``distance`` is the squared Euclidean distance to that mean.
     """
-    names = _genre_vocabulary(model["genres"])
+    names, width = numbered(model["genres"].select("name").distinct(), ["name"])
     profiles = saved(_profiles(model, names, min_ratings))
-    if not names or profiles.isEmpty():
+    if not width or profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        points = profiles.withColumn("features", array_to_vector("profile"))
+        vector = sparse_vector(width, F.col(f"profile.{POSITION}"), F.col("profile.share"))
+        points = profiles.withColumn("features", vector)
         kmeans = KMeans(k=segments, seed=seed, tol=_SETTLED, predictionCol="segment")
-        assigned = kmeans.fit(points).transform(points)
+        assigned = saved(kmeans.fit(points).transform(points).drop("features"))
 
-    shares = F.array(*(F.avg(F.col("profile")[i]) for i in range(len(names))))
-    by_name = F.map_from_arrays(F.lit(names).cast("array<string>"), shares.cast("array<double>"))
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("users"))
+    totals = assigned.select("segment", F.inline("profile")).groupBy("segment", "name").sum("share")
+    mean = F.when(F.col("name").isNotNull(), F.struct("name", F.col("sum(share)") / F.col("users")))
     centres.replace(
-        assigned.groupBy("segment").agg(F.count("*").alias("users"), by_name.alias("mean_profile"))
+        sizes.join(totals, "segment", "left")
+        .groupBy("segment", "users")
+        .agg(F.map_from_entries(F.collect_list(mean)).alias("mean_profile"))
     )
-    found = {row.segment: row.mean_profile for row in centres.read().collect()}
-    means = [[found.get(i, {}).get(name, 0.0) for name in names] for i in range(segments)]
-    centre = F.get(F.array(*map(number_array, means)), F.col("segment"))
-    squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    return assigned.select("userid", "segment", distance.alias("distance"))
+    own = F.map_from_arrays("profile.name", "profile.share")
+    gaps = F.map_zip_with(own, "mean_profile", lambda _, a, b: F.zeroifnull(a) - F.zeroifnull(b))
+    distance = F.aggregate(F.map_values(gaps), F.lit(0.0), lambda total, gap: total + gap * gap)
+    with_centres = salted_join(assigned, centres.read(), "segment")
+    return with_centres.select("userid", "segment", distance.alias("distance"))
 
 
-def _genre_vocabulary(genres: DataFrame) -> list[str]:
-    rows = genres.select("name").distinct().sort("name").take(_MAX_GENRE_NAMES + 1)
-    if len(rows) > _MAX_GENRE_NAMES:
-        raise ValueError(f"taste profiles support up to {_MAX_GENRE_NAMES} genre names")
-    return [row.name for row in rows]
-
-
-def _profiles(model: Tables, names: list[str], min_ratings: int) -> DataFrame:
-    slot = F.array_position(F.lit(names).cast("array<string>"), F.col("name")) - 1
-    slots = genre_links(model).groupBy("movieid").agg(F.collect_set(slot).alias("slots"))
-    shares = [F.count_if(F.array_contains("slots", i)) / F.count("*") for i in range(len(names))]
+def _profiles(model: Tables, names: DataFrame, min_ratings: int) -> DataFrame:
+    """Per active user, the ``(position, name, share)`` of each genre name they rated, in order."""
+    links = genre_links(model).select("movieid", "name").distinct()
+    seen = model["ratings"].select("userid", "movieid")
+    active = seen.groupBy("userid").agg(F.count("*").alias("ratings"))
+    counts = salted_join(seen, links, "movieid").groupBy("userid", "name").count()
+    share = F.struct(POSITION, "name", (F.col("count") / F.col("ratings")).alias("share"))
     return (
-        salted_join(model["ratings"].select("userid", "movieid"), slots, "movieid", "left")
+        active.where(F.col("ratings") >= min_ratings)
+        .join(salted_join(counts, names, "name"), "userid", "left")
         .groupBy("userid")
-        .agg(F.count("*").alias("ratings"), F.array(*shares).cast("array<double>").alias("profile"))
-        .where(F.col("ratings") >= min_ratings)
-        .drop("ratings")
+        .agg(F.sort_array(F.collect_list(F.when(F.col("count") > 0, share))).alias("profile"))
     )

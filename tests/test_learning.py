@@ -207,3 +207,32 @@ def test_takings_labels_on_odd_rows(spark, odd_dir):
     movies = queries.predict_box_office(spark, odd_dir)
     checked = movies.withColumn("prediction", is_finite(F.col("prediction")))
     assert_matches_sql(checked, connect(odd_dir), statement)
+
+
+def test_every_genre_id_gets_a_weight_of_its_own(spark, tmp_path, warehouse):
+    takings_of = {1: 1e3, 68: 1e7, 2**40: 1e5}
+    genre_of = {movie: list(takings_of)[movie % 3] for movie in range(60)}
+    tables = {
+        "movies": [(movie, "A title") for movie in genre_of],
+        "hasagenre": list(genre_of.items()),
+        "boxoffice": [(movie, "home", takings_of[genre]) for movie, genre in genre_of.items()],
+        "ratings": [],
+    }
+    for name, rows in tables.items():
+        odd_rows.write_rows(tmp_path / f"{name}.parquet", name, rows)
+    movies = queries.predict_box_office(spark, str(tmp_path), warehouse.folder).toPandas()
+    np.testing.assert_allclose(movies.prediction, movies.log_collection, atol=0.1)
+    assert {f"genre_{genre}" for genre in takings_of} < set(dict(warehouse["takings_weights"].collect()))
+
+
+def test_any_number_of_genre_names_can_be_clustered(spark, tmp_path):
+    tables = {
+        "genres": [(genre, f"Genre {genre}") for genre in range(1500)],
+        "hasagenre": [(genre // 25, genre) for genre in range(1500)],
+        "ratings": [(u, u % 6 * 10 + i, Decimal(3), 0) for u in range(30) for i in range(10)],
+    }
+    for name, rows in tables.items():
+        odd_rows.write_rows(tmp_path / f"{name}.parquet", name, rows)
+    users = queries.cluster_users_by_taste(spark, str(tmp_path)).collect()
+    assert len(users) == 30 and len({(row.userid % 6, row.segment) for row in users}) == 6
+    assert max(row.distance for row in users) < 1e-20
