@@ -23,6 +23,10 @@ class TableNotFoundError(DataError):
     """A table that was to be read was never written, or was dropped."""
 
 
+class NotATableError(DataError):
+    """Rows were to be appended to a folder of plain files, which has no manifest to list them."""
+
+
 def reject_any(violations: DataFrame, what: str) -> None:
     """Raise ``RejectedInputError`` with an example if ``violations`` has a row."""
     example = violations.first()

@@ -182,8 +182,9 @@ def upsert_range_fragments(
     """The fragments of the stored ratings after the feed's changes, and where each row was."""
     data = Dataset(spark, data_dir)
     table, pair = Warehouse.at(spark, output_dir).table(RANGE_TABLE), ["userid", "movieid"]
-    layout = RangeLayout.build(_unconstrained(data["ratings"]), table, equal_width_scheme())
-    before = layout.read().select(*pair, F.col(FRAGMENT).alias("old_fragment"))
+    stored, scheme = _unconstrained(data["ratings"]), equal_width_scheme()
+    layout = RangeLayout.build(stored, table, scheme)
+    before = stored.where(scheme.covers()).select(*pair, scheme.route().alias("old_fragment"))
     layout.upsert(data["movierating"], pair, "seq")
     traced = layout.read().join(before, pair, "left")
     return traced.select(*RATING_COLUMNS, FRAGMENT, "old_fragment")

@@ -76,6 +76,8 @@ class RangeLayout(Layout):
         the layout's columns are stored, but the quarantine keeps all. Each table remembers
         ``batch``, so a retry completes a stopped insert without doubling it.
         """
+        if base is not None:
+            base.require_appendable()
         scheme = self.scheme
         refused = rows.where(~scheme.covers())
         if quarantine is None:
@@ -94,7 +96,6 @@ class RangeLayout(Layout):
         new = equal_width_scheme(fragments, old.column, old.bounds[0], old.bounds[-1])
         rows = _routed(self.reconstruct(), new)
         self.table.rewrite(rows, self.table.folders(), properties=_properties(new))
-        self.table.purge()
 
     def upsert(self, changes: DataFrame, key: Sequence[str], order: str) -> None:
         """Let the change with the greatest ``order`` replace or add the row of each ``key``.

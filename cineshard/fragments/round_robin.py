@@ -16,6 +16,7 @@ from cineshard.functions.columns import named, require_unused
 from cineshard.integrity.cascade import surviving_rows
 from cineshard.operators.ordering import POSITION, Numbered, numbered
 from cineshard.session import run_together
+from cineshard.sources.arrivals import as_inserted
 from cineshard.sources.literals import empty_frame
 from cineshard.sources.scratch import scratch_scope
 from cineshard.sources.tables import Batch, Table
@@ -106,26 +107,26 @@ class RoundRobinLayout(Layout):
         Only the layout's columns are stored, also in the ``base`` table if one is given. Both
         remember ``batch``, so a retry completes a stopped insert without doubling it.
         """
-        columns = self.columns
-
-        def deal() -> None:
-            start = self.next_position
-            with scratch_scope(self.table.spark):
-                positioned, size = numbered(rows, order, start)
-                dealt = _dealt(positioned, self.fragments, columns)
-                self.table.append(dealt, batch, properties={"next_position": start + size})
-
-        writes = [] if self.table.holds(batch) else [deal]
         if base is not None:
-            writes.append(lambda: base.append(rows.select(*map(named, columns)), batch))
-        run_together(self.table.spark, writes)
+            base.require_appendable()
+        if self.table.holds(batch) and (base is None or base.holds(batch)):
+            return
+        start = self.next_position
+        with scratch_scope(self.table.spark):
+            positioned, size = numbered(rows, order, start)
+            dealt = _dealt(positioned, self.fragments, self.columns)
+            rotation = {"next_position": start + size}
+            writes = [lambda: self.table.append(dealt, batch, properties=rotation)]
+            if base is not None:
+                plain = as_inserted(dealt.drop(FRAGMENT), POSITION, base)
+                writes.append(lambda: base.append(plain, batch))
+            run_together(self.table.spark, writes)
 
     def refragment(self, fragments: int) -> None:
         """Deal the rows into another number of fragments. Stored positions spare the sort."""
         require_fragment_count(fragments)
         dealt = _dealt(self.read(), fragments, self.columns)
         self.table.rewrite(dealt, self.table.folders(), properties={"fragments": fragments})
-        self.table.purge()
 
     def delete(self, requests: DataFrame) -> None:
         """Remove the rows of deleted users and movies, and deal the rest anew in their order."""
@@ -135,7 +136,6 @@ class RoundRobinLayout(Layout):
             rest, size = numbered(surviving_rows(stored, requests), [_OLD_POSITION])
             dealt = _dealt(rest, self.fragments, columns)
             self.table.rewrite(dealt, self.table.folders(), properties={"next_position": size})
-        self.table.purge()
 
 
 def _dealt(positioned: DataFrame, fragments: int, columns: Sequence[str]) -> DataFrame:

@@ -49,8 +49,7 @@ def delete_from_table(table: Table, requests: DataFrame, batch: Batch | None = N
     """Apply the requests to a stored table, rewriting only the folders that lose a row."""
     affected = table.folders_holding(lambda rows: doomed_rows(rows, requests))
     if affected:
-        table.rewrite(surviving_rows(table.read(affected), requests), affected, batch)
-        table.purge()
+        table.rewrite(surviving_rows(table.read(affected, hidden=True), requests), affected, batch)
 
 
 def copy_surviving_model(model: Tables, requests: DataFrame, output: Warehouse) -> None:

@@ -1,7 +1,5 @@
 """The loading jobs, applied to the rating lines and stored ratings of a dataset."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from cineshard.functions.numbers import rating_sum
 from cineshard.loading.ratings import append_whole_files, disagreements
 from cineshard.model import HOLDOUT_FROM, LIKED_ABOVE
 from cineshard.sources.datasets import Dataset
+from cineshard.sources.literals import literal_frame
 from cineshard.sources.warehouse import Warehouse
 
 
@@ -36,17 +35,13 @@ def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, output = Dataset(spark, data_dir)["ratings"], Warehouse.temporary(spark)
     name, early = "kept_ratings", F.col("ts") < HOLDOUT_FROM
 
-    def write(step: str, rows: DataFrame, mode: str) -> DataFrame:
+    def write(step: str, rows: DataFrame, mode: str) -> tuple[str, bool, int, float]:
         try:
             content, succeeded = output.store(name, rows, mode), True
         except TableExistsError:
             content, succeeded = output[name], False
-        return content.agg(
-            F.lit(step).alias("step"),
-            F.lit(succeeded).alias("succeeded"),
-            F.count("*").alias("row_count"),
-            F.coalesce(rating_sum().cast("double"), F.lit(0.0)).alias("rating_sum"),
-        )
+        count, total = content.agg(F.count("*"), rating_sum().cast("double")).first()
+        return step, succeeded, count, total or 0.0
 
     log = [
         write("create", ratings.where(early), "create"),
@@ -54,4 +49,5 @@ def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
         write("create_again", ratings, "create"),
         write("replace", output[name].where(F.col("rating") > LIKED_ABOVE), "replace"),
     ]
-    return reduce(DataFrame.union, log)
+    schema = "step string, succeeded boolean, row_count bigint, rating_sum double"
+    return literal_frame(spark, log, schema)

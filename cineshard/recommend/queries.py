@@ -54,7 +54,7 @@ def evaluate_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corating_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's ten most similar movies by how the same users rated them."""
-    return nearest_neighbours(Dataset(spark, data_dir)["ratings"]).drop("products")
+    return nearest_neighbours(Dataset(spark, data_dir)["ratings"])
 
 
 def approx_similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,6 @@ def export_text(rows: DataFrame, path: str) -> str:
     ]
     table = Table(rows.sparkSession, path, "text")
     table.replace(rows.select(F.to_csv(F.struct(*fields)).alias("line")))
-    table.purge()
     return f"{table.path}/{table.folders()[0]}"
 
 

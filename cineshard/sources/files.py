@@ -1,11 +1,12 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Folders that this process named and filled itself. Nothing else is ever removed.
-_own_folders: set[str] = set()
+# Folders and files that this process named and filled itself. Nothing else is ever removed.
+_own_paths: set[str] = set()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -16,6 +17,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def matching_names(spark: SparkSession, folder: str, pattern: str, last: int = 0) -> list[str]:
+    """The sorted names in a folder that match a glob pattern, or only the ``last`` few of them."""
+    filesystem, path = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    found = filesystem.globStatus(path) or []
+    return [found[i].getPath().getName() for i in range(len(found))[-last:]]
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _locate(spark, location)
     return filesystem.exists(path)
@@ -46,22 +54,30 @@ def publish_text(spark: SparkSession, file: str, text: str) -> None:
         stream.close()
     if filesystem.exists(path) or not filesystem.rename(draft, path):
         raise FileExistsError(f"another writer has created {file}")
+    _own_paths.add(file)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    filesystem, path = _locate(spark, target)
+    filesystem.mkdirs(path.getParent())
+    if not filesystem.rename(_locate(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def new_folder(parent: str, prefix: str) -> str:
     """A folder name under ``parent`` that nobody has used, recorded as this process's own."""
     folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
-    _own_folders.add(folder)
+    _own_paths.add(folder)
     return folder
 
 
 def remove_if_own(spark: SparkSession, folder: str) -> bool:
-    """Remove a folder from ``new_folder``, or a partition of one, and tell whether it was one."""
-    if not {folder, folder.rpartition("/")[0]} & _own_folders:
+    """Remove what ``new_folder`` or ``publish_text`` made, or a part of it, and tell if it was."""
+    if not {folder, folder.rpartition("/")[0]} & _own_paths:
         return False
     filesystem, path = _locate(spark, folder)
     filesystem.delete(path, True)
-    _own_folders.discard(folder)
+    _own_paths.discard(folder)
     return True
 
 

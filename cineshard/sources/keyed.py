@@ -1,18 +1,21 @@
-"""A stored table with one row per key, into which batches are merged."""
+"""Tables in hash buckets of a key, so that a batch costs only the buckets that it touches."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.operators.ranking import top_per_group
-from cineshard.sources.tables import Batch, Table
+from cineshard.sources.scratch import saved, scratch_folder, scratch_scope
+from cineshard.sources.tables import BUCKET, Batch, Table
 
 Combine = Callable[[DataFrame], DataFrame]
 
-# Batches that wait beside a large table are gathered into one folder when there are this many.
-_MAX_WAITING = 16
+# Session setting: a table gets more buckets once they average more bytes than this.
+BUCKET_BYTES_SETTING = "spark.cineshard.bucketBytes"
+_DEFAULT_BUCKET_BYTES = 64 << 20
 
 
 def summing(*key: str) -> Combine:
@@ -31,38 +34,90 @@ def newest(key: Sequence[str], by: Sequence[str]) -> Combine:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """``combine`` reduces rows to one per key. It must give the same in any grouping and order.
+    """A table that holds one row per key after every batch, for any reader and at any size.
 
-    A table of up to ``small_bytes`` is rewritten with every batch. For a larger one that would
-    cost far more than the batch, so batches wait beside it, combined on reading, until they
-    reach a quarter of its size. The bytes written stay proportional to the bytes merged.
+    ``combine`` reduces rows to one per key, and must give the same in any grouping and order.
+    ``bucket_by`` is the key or a part of it.
     """
 
     table: Table
+    bucket_by: Sequence[str]
     combine: Combine
-    small_bytes: int = 64 << 20
+
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Start afresh with rows that are already one per key."""
+        self.table.replace(self._placed(rows, 1), batch, BUCKET, {"buckets": 1})
+        self._split_if_crowded(self.table.folders())
 
     def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge ``rows`` in atomically. A batch that the table already holds is ignored."""
         if not self.table.exists():
-            self.table.replace(self.combine(rows), batch)
+            self.replace(self.combine(rows), batch)
+        elif "buckets" not in self.table.properties():
+            self.replace(self.combine(self.read().unionByName(rows)), batch)
         elif not self.table.holds(batch):
-            due = self._folders_due()
-            if due:
-                # Purging before the write leaves readers of the present version a batch to finish.
-                self.table.purge()
-            self.table.rewrite(self.combine(self.table.read(due).unionByName(rows)), due, batch)
-
-    def read(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows, or those of the keys that ``select_keys`` keeps."""
-        folders = self.table.folders()
-        rows = self.table.read(folders)
-        rows = rows if select_keys is None else select_keys(rows)
-        return rows if len(folders) == 1 else self.combine(rows)
-
-    def _folders_due(self) -> list[str]:
-        folders = self.table.folders()
-        main, *waiting = self.table.folder_sizes().values()
-        if main <= max(self.small_bytes, 4 * sum(waiting)):
-            return folders
-        return folders[1:] if len(waiting) >= _MAX_WAITING else []
+            with scratch_scope(self.table.spark):
+                rows = saved(self.combine(rows))
+                touched, before = self._folders_of(rows), set(self.table.folders())
+                merged = self.combine(self.table.read(touched).unionByName(rows))
+                self.table.rewrite(self._placed(merged, self._buckets()), touched, batch)
+            self._split_if_crowded([name for name in self.table.folders() if name not in before])
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The buckets in which the given keys lie. The files of the others are not listed."""
+        return self.table.read(self._folders_of(keys))
+
+    def _buckets(self) -> int:
+        return self.table.properties().get("buckets", 1)
+
+    def _bucket(self, buckets: int) -> Column:
+        """Keys are hashed as text, so that the width of an integer type does not matter."""
+        key = (F.col(name).cast("string") for name in self.bucket_by)
+        return F.pmod(F.hash(*key), F.lit(buckets))
+
+    def _folders_of(self, keys: DataFrame) -> list[str]:
+        buckets = self._buckets()
+        if buckets == 1:
+            return self.table.folders()
+        touched = keys.select(self._bucket(buckets)).distinct().collect()
+        return self.table.partition_folders(row[0] for row in touched)
+
+    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        if buckets == 1:
+            return rows.withColumn(BUCKET, F.lit(0))
+        return rows.withColumn(BUCKET, self._bucket(buckets)).hint("rebalance", BUCKET)
+
+    def _split_if_crowded(self, written: Sequence[str]) -> None:
+        """Buckets are alike in size, so a few tell. Their number at least doubles when it grows."""
+        limit = int(self.table.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        sizes = self.table.folder_sizes(written[:8]).values()
+        if max(sizes, default=0) <= limit:
+            return
+        needed = math.ceil(sum(self.table.folder_sizes().values()) / limit)
+        if needed > self._buckets():
+            spread = self._placed(self.read(), 2 * needed)
+            self.table.rewrite(spread, self.table.folders(), properties={"buckets": 2 * needed})
+
+
+class RepeatedLookup:
+    """A large, unchanging table in which a stream looks up the keys of each batch.
+
+    The first lookup scans the table, as a run with one batch can do no better. The second makes
+    a bucketed copy in scratch space, of which it and all later ones read just their own buckets.
+    """
+
+    def __init__(self, rows: DataFrame, *key: str):
+        table = Table(rows.sparkSession, scratch_folder(rows.sparkSession))
+        self.rows, self.copy, self.used = rows, KeyedTable(table, key, lambda same: same), False
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """A part of the table that holds all rows with the given keys."""
+        if not self.used:
+            self.used = True
+            return self.rows
+        if not self.copy.table.exists():
+            self.copy.replace(self.rows)
+        return self.copy.read_near(keys)

@@ -4,10 +4,15 @@ Plain Parquet folders cannot replace their content atomically or recognise a ret
 Spark writes every change to a new folder, and a small numbered manifest then lists the folders
 that make up the table. A write that fails publishes no manifest, so the earlier content stays.
 A table has one writer at a time and any number of readers.
+
+Replaced folders leave the table's path right after a change, so a plain read of the path sees the
+same rows. Those that this process wrote are removed. Those of earlier runs are never removed: they
+are kept under ``_retired``, which Spark's readers skip.
 """
 
 import dataclasses
 import json
+import re
 from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any, NamedTuple
 
@@ -15,13 +20,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cineshard.errors import TableExistsError, TableNotFoundError
+from cineshard.errors import NotATableError, TableExistsError, TableNotFoundError
 from cineshard.functions.columns import named
 from cineshard.sources import files
 from cineshard.sources.literals import empty_frame
 
 # Data folders are named like partitions of this column, which lets one scan cover all of them.
 _WRITE = "_write"
+_DATA_FOLDER = re.compile(rf"{_WRITE}=v\d+-[0-9a-f]{{32}}(/[^/=]+=[^/]*)?")
+_RETIRED = "_retired"
+# A writer that counts its batches compacts the table after this many.
+_COMPACT_EVERY = 32
+
+# Bookkeeping columns that ``read`` leaves out: a row's hash bucket, and its place in arrival order.
+BUCKET = "_bucket"
+ARRIVAL = "_arrival"
+_HIDDEN = (BUCKET, ARRIVAL)
 
 
 class Batch(NamedTuple):
@@ -42,6 +56,7 @@ class _Manifest:
     # The version that last started the table afresh.
     origin: int = 0
     folders: list[str] = dataclasses.field(default_factory=list)
+    displaced: list[str] = dataclasses.field(default_factory=list)
     batches: dict[str, int] = dataclasses.field(default_factory=dict)
     properties: dict[str, Any] = dataclasses.field(default_factory=dict)
 
@@ -79,10 +94,10 @@ class Table:
         """The data folders that make up the table, oldest first, relative to its path."""
         return list(self._current().folders)
 
-    def folder_sizes(self) -> dict[str, int]:
-        """The bytes in each data folder, oldest first."""
-        paths = {name: f"{self.path}/{name}" for name in self.folders()}
-        return {name: files.size_in_bytes(self.spark, path) for name, path in paths.items()}
+    def folder_sizes(self, folders: Iterable[str] | None = None) -> dict[str, int]:
+        """The bytes in each data folder, or in the given ones."""
+        names = self.folders() if folders is None else folders
+        return {name: files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in names}
 
     def initial_folders(self) -> list[str]:
         """Those of the data folders with which the table was created or last replaced."""
@@ -92,15 +107,15 @@ class Table:
     def partition_folders(self, values: Iterable[int | str]) -> list[str]:
         """Those of the data folders that hold the given partitions."""
         manifest = self._current()
-        endings = tuple(f"/{manifest.partition_by}={value}" for value in values)
-        return [folder for folder in manifest.folders if folder.endswith(endings)]
+        wanted = {f"{manifest.partition_by}={value}" for value in values}
+        return [folder for folder in manifest.folders if folder.partition("/")[2] in wanted]
 
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, or only those in the given data folders."""
+    def read(self, folders: Collection[str] | None = None, hidden: bool = False) -> DataFrame:
+        """The rows as of now, or those in the given data folders, until they are replaced."""
         manifest = self._current()
         names = StructType.fromJson(manifest.schema).names
         rows = self._scan(manifest, manifest.folders if folders is None else folders)
-        return rows.select(*map(named, names))
+        return rows.select(*(named(name) for name in names if hidden or name not in _HIDDEN))
 
     def read_partitions(self, values: Iterable[int | str]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
@@ -142,10 +157,18 @@ class Table:
         properties: Mapping[str, Any] | None = None,
     ) -> None:
         """Add ``rows``. A missing table is created, and only then ``partition_by`` counts."""
-        if self.exists():
-            self.rewrite(rows, (), batch, properties)
-        else:
+        if not self.exists():
+            self.require_appendable()
             self.replace(rows, batch, partition_by, properties)
+            return
+        if batch is not None and batch.number % _COMPACT_EVERY == _COMPACT_EVERY - 1:
+            self.compact()
+        self.rewrite(rows, (), batch, properties)
+
+    def require_appendable(self) -> None:
+        """Raise if the path holds plain files instead of a table, which an append would hide."""
+        if not self.exists() and any(n[0] not in "_." for n in files.list_names(self.spark, self.path)):
+            raise NotATableError(f"{self.path} holds plain files; store them as a table first")
 
     def rewrite(
         self,
@@ -167,32 +190,16 @@ class Table:
         """Gather the small folders that many appends leave behind. The rows stay the same."""
         small = [name for name, size in self.folder_sizes().items() if size < small_bytes]
         if len({name.partition("/")[0] for name in small}) > 1:
-            self.rewrite(self.read(small), small)
+            self.rewrite(self.read(small, hidden=True), small)
 
     def drop(self) -> None:
         """Make the table cease to exist, and free the space that this run gave it."""
         self._publish(_Manifest(self._latest().version + 1))
-        self.purge()
 
     def unused_folders(self) -> list[str]:
-        """The paths of data folders that were replaced, or left behind by a failed write."""
-        used = set(self._latest().folders)
-        partly_used = {folder.partition("/")[0] for folder in used} - used
-        unused = []
-        for write in files.list_names(self.spark, self.path):
-            if write in partly_used:
-                unused += [leaf for leaf in self._partitions_of(write) if leaf not in used]
-            elif write.startswith(f"{_WRITE}=") and write not in used:
-                unused.append(write)
-        return [f"{self.path}/{folder}" for folder in unused]
-
-    def purge(self) -> None:
-        """Remove the unused folders that this run wrote. DataFrames that read them stop working.
-
-        Those of other runs are left to whoever owns the storage.
-        """
-        for folder in self.unused_folders():
-            files.remove_if_own(self.spark, folder)
+        """The paths of what earlier runs wrote and the table no longer uses."""
+        retired = f"{self.path}/{_RETIRED}"
+        return [f"{retired}/{name}" for name in files.list_names(self.spark, retired)]
 
     def _scan(self, manifest: _Manifest, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add(_WRITE, "string")
@@ -227,9 +234,27 @@ class Table:
         return [f"{write}/{name}" for name in names if "=" in name]
 
     def _publish(self, manifest: _Manifest) -> None:
+        """Make a version current. It names what it displaces, so a stopped tidy-up is resumed."""
+        previous, used = self._known, set(manifest.folders)
+        writes = {folder.partition("/")[0] for folder in used}
+        attempts = files.matching_names(self.spark, self.path, f"{_prefix(manifest.version)}*")
+        displaced = {
+            folder if folder.partition("/")[0] in writes else folder.partition("/")[0]
+            for folder in {*previous.folders, *attempts} - used - writes
+        }
+        self._clear(previous)
+        manifest = dataclasses.replace(manifest, displaced=sorted(displaced))
         text = json.dumps(dataclasses.asdict(manifest))
         files.publish_text(self.spark, self._manifest_file(manifest.version), text)
         self._known = manifest
+        self._clear(manifest)
+        files.remove_if_own(self.spark, self._manifest_file(manifest.version - 2))
+
+    def _clear(self, manifest: _Manifest) -> None:
+        for folder in filter(_DATA_FOLDER.fullmatch, manifest.displaced):
+            path = f"{self.path}/{folder}"
+            if files.exists(self.spark, path) and not files.remove_if_own(self.spark, path):
+                files.move(self.spark, path, f"{self.path}/{_RETIRED}/{folder.replace('/', '.')}")
 
     def _current(self) -> _Manifest:
         manifest = self._latest()
@@ -238,13 +263,8 @@ class Table:
         return manifest
 
     def _latest(self) -> _Manifest:
-        """The newest manifest. Versions have no gaps, so growing strides find it quickly."""
-        version, stride = self._known.version, 1
-        while stride:
-            if files.exists(self.spark, self._manifest_file(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
+        names = files.matching_names(self.spark, f"{self.path}/_manifests", "*.json", last=1)
+        version = int(names[0].removesuffix(".json")) if names else self._known.version
         if version != self._known.version:
             text = files.read_text(self.spark, self._manifest_file(version))
             self._known = _Manifest(**json.loads(text))
@@ -261,6 +281,8 @@ def _prefix(version: int) -> str:
 def _aligned(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` in the stored column order; fails unless names and types are the stored ones."""
     stored = {field.name: field.dataType.simpleString() for field in schema}
+    if ARRIVAL in stored and ARRIVAL not in rows.columns:
+        rows = rows.withColumn(ARRIVAL, F.lit(None).cast(stored[ARRIVAL]))
     if dict(rows.dtypes) != stored:
         raise ValueError(f"the table has the columns {stored}, not {dict(rows.dtypes)}")
     return rows.select(*map(named, stored))

@@ -9,7 +9,7 @@ from cineshard.operators.skew import salted_join
 from cineshard.recommend.corating import rating_tenths
 from cineshard.recommend.mean_similarity import movie_means, score_rows
 from cineshard.reports.totals import movie_totals
-from cineshard.sources.keyed import KeyedTable, newest
+from cineshard.sources.keyed import KeyedTable, RepeatedLookup, newest
 from cineshard.sources.scratch import saved, scratch_scope
 from cineshard.sources.tables import Batch
 from cineshard.sources.warehouse import Warehouse
@@ -26,41 +26,35 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append each feed row that the stored ``ratings`` can predict to ``scored_ratings``."""
     scored, means = output.table(SCORED_TABLE), saved(movie_means(movie_totals(ratings)))
+    history = RepeatedLookup(ratings, "userid")
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        scored.append(score_rows(rows, ratings, means), batch)
+        scored.append(score_rows(rows, history.near(rows), means), batch)
 
     return start_batches(feed.select("seq", *_PAIR), output, "score_ratings", handle, interval)
 
 
 class LiveRecommender:
-    """A ``NeighbourRecommender``, every user's ratings and every user's list, in one warehouse.
+    """A ``NeighbourRecommender`` and every user's ratings, in one warehouse.
 
-    A batch updates the model's sums and makes new lists for the users whose ratings it changed.
-    Other users keep their list until they next rate.
+    After each batch the model is what training on all ratings so far would give. One rating can
+    change the lists of countless users, so lists are not stored but scored when they are read.
     """
 
     def __init__(self, store: Warehouse):
         self.store = store
         self.model = NeighbourRecommender(store)
-        self.history = KeyedTable(store.table("rating_history"), newest(_PAIR, ["ts", "seq"]))
-        self.lists = KeyedTable(store.table("user_lists"), newest(["userid"], ["edition"]))
+        latest = newest(_PAIR, ["ts", "seq"])
+        self.history = KeyedTable(store.table("rating_history"), ["userid"], latest)
 
     def train_once(self, ratings: DataFrame) -> None:
-        """Learn from the stored ratings and make the first lists, unless that has been done."""
+        """Learn from the stored ratings, unless that has been done."""
         if self.history.table.exists():
             return
-        self._train(ratings)
+        with scratch_scope(self.store.spark):
+            NeighbourRecommender.train(ratings, self.store)
         no_seq = F.lit(None).cast("bigint").alias("seq")
-        self.history.table.replace(ratings.select(*_PAIR, rating_tenths(), "ts", no_seq))
-
-    def retrain(self) -> None:
-        """Choose the neighbours anew from all ratings so far, and renew every user's list.
-
-        The stream does not need this, but only this gives new movies neighbours. Call it now and
-        then while the stream is stopped, which can be resumed afterwards.
-        """
-        self._train(self.history.read().withColumn("rating", F.col("tenths") / 10))
+        self.history.replace(ratings.select(*_PAIR, rating_tenths(), "ts", no_seq))
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the feed. Per user and movie, the rating with the latest time counts."""
@@ -68,34 +62,33 @@ class LiveRecommender:
         arrivals = usable_ratings(feed).select(*_PAIR, rating_tenths(), seconds, "seq")
         return start_batches(arrivals, self.store, "update_recommender", self._update, interval)
 
-    def recommendations(self) -> DataFrame:
-        """``(userid, place, movieid, score)`` as of the last finished batch."""
-        return self.lists.read().select("userid", F.inline("movies"))
+    def recommendations(self, users: DataFrame | None = None) -> DataFrame:
+        """``(userid, place, movieid, score)`` as of the last batch, for all or the given users."""
+        return self.model.recommend(self.history.read() if users is None else self._known(users))
 
-    def _train(self, ratings: DataFrame) -> None:
-        with scratch_scope(self.store.spark):
-            NeighbourRecommender.train(ratings, self.store)
-            self.lists.table.replace(self._lists_for(ratings, edition=-1))
+    def _known(self, users: DataFrame) -> DataFrame:
+        """The stored ratings of some users, read from their buckets alone."""
+        users = saved(users.select("userid").distinct())
+        return salted_join(self.history.read_near(users), users, "userid", "left_semi")
 
     def _update(self, arrivals: DataFrame, batch: Batch) -> None:
         """The history is written last, so a replay finds the same differences as the first try."""
         if self.history.table.holds(batch):
             return
-        users = saved(arrivals.select("userid").distinct())
-        known = self.history.read(lambda rows: salted_join(rows, users, "userid", "left_semi"))
-        histories = saved(
-            known.withColumn("old", F.col("tenths"))
+        changes = saved(
+            self._known(arrivals)
+            .withColumn("old", F.col("tenths"))
             .unionByName(arrivals, allowMissingColumns=True)
             .groupBy(*_PAIR)
             .agg(F.max("old").alias("old"), F.max_by("tenths", F.struct("ts", "seq")).alias("new"))
+            .where(~F.col("new").eqNullSafe(F.col("old")))
         )
-        self.model.absorb(histories, batch)
-        self.lists.merge(self._lists_for(histories, edition=batch.number), batch)
-        self.history.merge(arrivals, batch)
 
-    def _lists_for(self, histories: DataFrame, edition: int) -> DataFrame:
-        """One row per user. It has no movies if they have seen all, which ends an older list."""
-        entries = F.sort_array(F.collect_list(F.struct("place", "movieid", "score")))
-        lists = self.model.recommend(histories).groupBy("userid").agg(entries.alias("movies"))
-        everyone = histories.select("userid").distinct()
-        return everyone.join(lists, "userid", "left").withColumn("edition", F.lit(edition))
+        def votes_around(movies: DataFrame) -> DataFrame:
+            raters = salted_join(self.history.read(), movies, "movieid", "left_semi")
+            stored = self._known(raters.select("userid").union(changes.select("userid")))
+            unchanged = stored.join(changes, _PAIR, "left_anti").select(*_PAIR, "tenths")
+            return saved(unchanged.union(changes.select(*_PAIR, "new")))
+
+        self.model.absorb(changes, votes_around, batch)
+        self.history.merge(arrivals, batch)

@@ -40,7 +40,8 @@ def daily_report(warehouse: Warehouse) -> KeyedTable:
 
 def frequent_titles(warehouse: Warehouse) -> KeyedTable:
     """``countofratings`` of each ``title`` that has reached the threshold."""
-    return KeyedTable(warehouse.table("frequent_titles"), newest(["title"], ["countofratings"]))
+    greatest = newest(["title"], ["countofratings"])
+    return KeyedTable(warehouse.table("frequent_titles"), ["title"], greatest)
 
 
 def start_genre_means(
@@ -65,14 +66,14 @@ def start_frequent_titles(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep ``frequent_titles`` current. A user and movie count once, however often they come."""
-    counts = KeyedTable(output.table("title_counts"), summing("title"))
+    counts = KeyedTable(output.table("title_counts"), ["title"], summing("title"))
     report = frequent_titles(output)
 
     def handle(pairs: DataFrame, batch: Batch) -> None:
         per_movie = pairs.groupBy("movieid").count().join(movies, "movieid")
         gains = saved(per_movie.groupBy("title").agg(F.sum("count").alias("countofratings")))
         counts.merge(gains, batch)
-        changed = counts.read(lambda rows: rows.join(gains, "title", "left_semi"))
+        changed = counts.read_near(gains).join(gains, "title", "left_semi")
         report.merge(changed.where(F.col("countofratings") >= at_least), batch)
 
     rated = feed.where(is_rating(F.col("rating"))).select("userid", "movieid").dropna()
@@ -133,4 +134,4 @@ def _running_means(warehouse: Warehouse, name: str, *key: str) -> KeyedTable:
         pooled = rows.groupBy(*key).agg(*pooled_totals())
         return pooled.withColumn("average", F.col("rating_sum") / F.col("rating_count"))
 
-    return KeyedTable(warehouse.table(name), combine)
+    return KeyedTable(warehouse.table(name), key, combine)

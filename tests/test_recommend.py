@@ -3,14 +3,16 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cineshard.plain_sql import plain_sql
 from cineshard.recommend import queries
 from cineshard.recommend.audiences import similar_audiences
-from cineshard.recommend.corating import dominant_users
+from cineshard.recommend.corating import contenders, dominant_users, in_tenths, most_similar, movie_squares
 from cineshard.recommend.graph import random_walk_scores
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.literals import literal_frame
+from cineshard.sources.scratch import saved
 from tests import odd_rows
 from tests.comparing import assert_matches_sql, connect
 
@@ -79,3 +81,17 @@ def test_random_walk_along_a_path(spark, steps, score):
     ratings = literal_frame(spark, rows, "userid long, movieid long, rating decimal(2,1)")
     found = dict(random_walk_scores(ratings, 1, steps).collect())
     assert found == pytest.approx({} if score is None else {2: score})
+
+
+def test_tiles_let_out_only_their_best_pairs(spark):
+    tenths = np.random.default_rng(0).integers(1, 51, (3000, 3))
+    rows = [(user, movie, value / 10) for (movie, user), value in np.ndenumerate(tenths)]
+    votes = in_tenths(literal_frame(spark, rows, "userid long, movieid long, rating double"))
+    pairs = saved(contenders(votes, movie_squares(votes).withColumn("wanted", F.lit(True))))
+    assert pairs.count() < 0.02 * 3000**2
+
+    norms = np.sqrt((tenths**2).sum(axis=1))
+    billionths = np.floor(tenths @ tenths.T / np.outer(norms, norms) * 1e9 + 0.5)
+    np.fill_diagonal(billionths, -1)
+    found = most_similar(pairs).toPandas().sort_values(["movieid", "place"])
+    assert (found.neighbour == np.argsort(-billionths, kind="stable")[:, :10].ravel()).all()

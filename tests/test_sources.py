@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from pathlib import Path
 from unittest import mock
 
@@ -5,17 +7,45 @@ import pytest
 from pyspark.sql import functions as F
 
 from cineshard.errors import TableExistsError, TableNotFoundError
+from cineshard.fragments.ranges import RangeLayout
 from cineshard.session import run_together
 from cineshard.sources import files
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.exports import export_text, read_export
-from cineshard.sources.keyed import KeyedTable, newest, summing
+from cineshard.sources.keyed import BUCKET_BYTES_SETTING, KeyedTable, RepeatedLookup, newest, summing
 from cineshard.sources.literals import literal_frame
 from cineshard.sources.rating_files import read_ordered_lines
 from cineshard.sources.scratch import saved, scratch_scope, shared_folder
 from cineshard.sources.tables import Batch
 from tests.helpers import bag, column, stopped_before
 
+EARLIER_PROCESS = """
+import sys
+from pyspark.sql import SparkSession
+from cineshard.fragments.ranges import RangeLayout
+from cineshard.fragments.schemes import equal_width_scheme
+from cineshard.sources.exports import export_text
+from cineshard.sources.warehouse import Warehouse
+
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+output = Warehouse(spark, sys.argv[1])
+rows = spark.range(20).selectExpr("id AS userid", "id / 4 AS rating")
+export_text(rows, output.path("export"))
+for name in ("refragmented", "thinned"):
+    RangeLayout.build(rows, output.table(name), equal_width_scheme())
+"""
+
+
+@pytest.fixture
+def tiny_buckets(spark):
+    spark.conf.set(BUCKET_BYTES_SETTING, "40000")
+    yield
+    spark.conf.unset(BUCKET_BYTES_SETTING)
+
+
+def ones(spark, size):
+    return spark.range(size).select(F.xxhash64("id").alias("key"), F.lit(1).alias("n"))
+
 
 def test_write_modes(spark, warehouse):
     warehouse.store("numbers", spark.range(3))
@@ -81,17 +111,44 @@ def test_a_published_file_is_not_overwritten(spark, tmp_path):
     assert files.read_text(spark, f"{tmp_path}/note") == "first"
 
 
-def test_purge_spares_what_this_run_did_not_write(spark, warehouse):
+def test_a_change_frees_only_what_this_run_wrote(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(1))
-    foreign = Path(table.path, "_write=v1-from-another-run")
+    with stopped_before("numbers", version=2):
+        table.replace(spark.range(9))
+    foreign = Path(table.path, "_write=v1-from-someone-else")
     foreign.mkdir()
     table.replace(spark.range(2))
-    assert len(table.unused_folders()) == 2
-    table.purge()
-    assert table.unused_folders() == [str(foreign)]
+    assert set(Path(table.path).glob("_write=*")) == {foreign, Path(table.path, *table.folders())}
     assert not files.remove_if_own(spark, table.path)
-    assert table.read().count() == 2
+    assert table.read().count() == spark.read.parquet(table.path).count() == 2
+
+
+def test_plain_readers_see_changes_to_what_another_process_wrote(spark, warehouse):
+    command = [sys.executable, "-c", EARLIER_PROCESS, warehouse.folder]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+    note = Path(warehouse.path("thinned"), "_notes.txt")
+    note.write_text("not the library's")
+
+    export_text(spark.range(0), warehouse.path("export"))
+    RangeLayout(warehouse.table("refragmented")).refragment(12)
+    RangeLayout(warehouse.table("thinned")).delete(spark.range(3).toDF("userid"))
+
+    assert spark.read.text(warehouse.path("export")).count() == 0
+    for name, size in (("refragmented", 20), ("thinned", 17)):
+        plain = spark.read.parquet(warehouse.path(name)).select(warehouse[name].columns)
+        assert bag(plain) == bag(warehouse[name]) and plain.count() == size
+        (retired,) = warehouse.table(name).unused_folders()
+        assert any(Path(retired).rglob("*.parquet"))
+    assert note.read_text() == "not the library's"
+
+
+def test_metadata_stays_bounded_over_many_batches(spark, warehouse):
+    table = warehouse.table("numbers")
+    for number in range(34):
+        table.append(spark.range(1, numPartitions=1), Batch("stream", number))
+    assert table.read().count() == 34 and len(table.folders()) == 4
+    assert len(list(Path(table.path, "_manifests").glob("*.json"))) == 2
 
 
 def test_scratch_scope_frees_what_was_saved_inside(spark):
@@ -130,26 +187,32 @@ def test_line_ids_follow_reading_order_across_splits(spark, tmp_path):
     assert [row.line for row in ordered.collect()] == lines
 
 
-def test_small_batches_wait_beside_a_large_keyed_table(spark, warehouse):
-    def ones(size):
-        return spark.range(size).select(F.xxhash64("id").alias("key"), F.lit(1).alias("n"))
-
-    keyed = KeyedTable(warehouse.table("sums"), summing("key"), small_bytes=0)
-    keyed.merge(ones(20_000), Batch("s", 0))
-    main = keyed.table.folders()
+def test_a_batch_rewrites_only_its_buckets_and_leaves_one_row_per_key(spark, warehouse, tiny_buckets):
+    keyed = KeyedTable(warehouse.table("sums"), ["key"], summing("key"))
+    keyed.merge(ones(spark, 20_000), Batch("s", 0))
+    before = set(keyed.table.folders())
     for number in (1, 2, 2):
-        keyed.merge(ones(2), Batch("s", number))
-    assert keyed.table.folders()[:1] == main and len(keyed.table.folders()) == 3
-    assert bag(keyed.read().select("n")) == {(1,): 19_998, (3,): 2}
+        keyed.merge(ones(spark, 2), Batch("s", number))
+    assert len(before) >= 8 and len(before - set(keyed.table.folders())) in (1, 2)
+    for _ in range(2):
+        for rows in (keyed.read(), warehouse["sums"], spark.read.parquet(keyed.table.path)):
+            assert bag(rows.select("n")) == {(1,): 19_998, (3,): 2}
+        keyed.table.compact()
+
+    keyed.merge(ones(spark, 80_000), Batch("s", 3))
+    keyed.merge(ones(spark, 1), Batch("s", 4))
+    assert len(keyed.table.folders()) > 2 * len(before)
+    assert bag(warehouse["sums"].select("n")) == {(1,): 60_000, (2,): 19_998, (4,): 1, (5,): 1}
+
 
-    keyed.merge(ones(20_000), Batch("s", 3))
-    keyed.merge(ones(1), Batch("s", 4))
-    assert len(keyed.table.folders()) == 1
-    assert bag(keyed.table.read().select("n")) == {(2,): 19_998, (4,): 1, (5,): 1}
+def test_repeated_lookups_read_only_their_buckets(spark, tiny_buckets):
+    lookup, keys = RepeatedLookup(ones(spark, 20_000), "key"), ones(spark, 1)
+    assert lookup.near(keys).count() == 20_000
+    assert lookup.near(keys).count() < 4_000 and lookup.near(keys).join(keys, "key").count() == 1
 
 
 def test_keyed_table_keeps_the_newest_row(spark, warehouse):
-    keyed = KeyedTable(warehouse.table("latest"), newest(["key"], ["time"]))
+    keyed = KeyedTable(warehouse.table("latest"), ["key"], newest(["key"], ["time"]))
     for rows in ([(1, 5, "new"), (2, 1, "old")], [(1, 4, "late"), (2, 2, "new")]):
         keyed.merge(literal_frame(spark, rows, "key int, time int, value string"))
     assert column(keyed.read(), "value") == ["new", "new"]

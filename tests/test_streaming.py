@@ -1,6 +1,7 @@
 """Streams get odd rows in shuffled batches, are stopped in the middle of one, and resume."""
 
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -8,10 +9,11 @@ from cineshard.fragments.audit import verify
 from cineshard.fragments.lookups import RANGE_TABLE, ROUND_ROBIN_TABLE
 from cineshard.fragments.ranges import RangeLayout
 from cineshard.fragments.round_robin import RoundRobinLayout
+from cineshard.learning.neighbour_recommender import NeighbourRecommender
 from cineshard.plain_sql import plain_sql
-from cineshard.recommend.queries import corating_neighbours
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.rating_files import stream_lines
+from cineshard.sources.warehouse import Warehouse
 from cineshard.streaming import ingest, inserts, queries, reports
 from cineshard.streaming.recommenders import LiveRecommender
 from tests import odd_rows
@@ -151,23 +153,33 @@ def test_live_recommender_follows_the_feed(arrivals, warehouse):
         FROM latest GROUP BY movieid
     """
     assert_matches_sql(live.model.movies.read(), database, movie_sums)
-    neighbour_sums = f"""
-        SELECT n.movieid, neighbour, CAST(sum(a.tenths * b.tenths) AS BIGINT) AS products
-        FROM ({plain_sql(corating_neighbours)}) n
-        JOIN latest a ON a.movieid = n.movieid
-        JOIN latest b ON b.movieid = neighbour AND b.userid = a.userid
-        GROUP BY ALL
-    """
-    assert_matches_sql(live.model.neighbours.read(), database, neighbour_sums)
-
     assert lists.join(history, ["userid", "movieid"]).count() == 0
     assert lists.count() == 10 * history.select("userid").distinct().count()
-    recent = live.lists.read().where("edition = 2").select("userid")
-    fresh = live.model.recommend(history.join(recent, "userid"))
-    stored = {row[:2]: row.score for row in lists.join(recent, "userid").collect()}
-    assert stored and stored == pytest.approx({row[:2]: row.score for row in fresh.collect()})
 
+    fresh = assert_as_if_trained_afresh(live)
+    stored = {row[:2]: row.score for row in lists.collect()}
+    assert stored == pytest.approx({row[:2]: row.score for row in fresh.recommend(history).collect()})
     new_in_feed = "movieid = 999"
-    assert live.model.similarities().where(new_in_feed).count() == 0
-    live.retrain()
     assert live.model.similarities().where(new_in_feed).count() == 10
+
+
+def test_a_small_batch_ranks_only_the_movies_around_it(spark, tmp_path, warehouse):
+    draw = random.Random(1)
+    rows = [(u, u // 3 + i, Decimal(draw.randint(1, 5)), 0) for u in range(240) for i in range(12)]
+    odd_rows.write_rows(tmp_path / "ratings.parquet", "ratings", rows)
+    feed = spark.range(3).selectExpr(
+        "id AS seq", "id AS userid", "20L AS movieid", "5D AS rating", "now() AS rated_at"
+    )
+    feed.write.parquet(str(tmp_path / "movierating.parquet"))
+    data, live = Dataset(spark, str(tmp_path)), LiveRecommender(warehouse)
+    live.train_once(data["ratings"])
+    live.start(data.stream("movierating")).awaitTermination()
+    assert_as_if_trained_afresh(live)
+    assert 0 < live.model.neighbours.read().where("edition = 0").count() < 45
+
+
+def assert_as_if_trained_afresh(live):
+    ratings = live.history.read().selectExpr("*", "tenths / 10 AS rating")
+    fresh = NeighbourRecommender.train(ratings, Warehouse.temporary(live.store.spark))
+    assert bag(live.model.similarities()) == bag(fresh.similarities())
+    return fresh
