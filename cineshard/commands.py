@@ -14,11 +14,12 @@ from cineshard.model import MAX_RATING, MIN_RATING
 from cineshard.operators.joins import join_tables
 from cineshard.operators.ordering import sort_table
 from cineshard.plans import fragment_loads
+from cineshard.sources.arrivals import keeps_order
 from cineshard.sources.datasets import read_table
 from cineshard.sources.exports import export_text
 from cineshard.sources.literals import literal_frame
 from cineshard.sources.rating_files import RATING_SCHEMA, read_ordered_lines, stream_lines
-from cineshard.sources.tables import Table
+from cineshard.sources.tables import ARRIVAL, Table
 from cineshard.sources.warehouse import Warehouse
 from cineshard.streaming.ingest import start_loading
 
@@ -95,11 +96,15 @@ def fragment_round_robin(
     table: str,
     layout: str,
     fragments: int = DEFAULT_FRAGMENTS,
-    order: tuple[str, ...] = ("seq",),
+    order: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Deal any table in order into fragments of equal size, and describe them."""
-    rows = read_table(spark, table)
-    return RoundRobinLayout.build(rows, Table(spark, layout), order, fragments).describe()
+    """Deal any table in order into fragments of equal size, and describe them.
+
+    By default a loaded table is dealt in the order of its files, and any other by ``seq``.
+    """
+    rows, order = _in_order(spark, table, order)
+    columns = rows.drop(ARRIVAL).columns
+    return RoundRobinLayout.build(rows, Table(spark, layout), order, fragments, columns).describe()
 
 
 def insert_rating(
@@ -129,17 +134,19 @@ def look_up(
 
 
 def audit_layout(
-    spark: SparkSession, base: str, layout: str, fragments: int, order: tuple[str, ...] = ("seq",)
+    spark: SparkSession, base: str, layout: str, fragments: int, order: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Compare a stored layout with its base table; round robin needs the order it was dealt in."""
-    return audit(read_table(spark, base), open_layout(Table(spark, layout)), fragments, order)
+    """Compare a stored layout with its base table, given the order if it was dealt in a chosen one."""
+    rows, order = _in_order(spark, base, order)
+    return audit(rows, open_layout(Table(spark, layout)), fragments, order)
 
 
 def repair_layout(
-    spark: SparkSession, base: str, layout: str, order: tuple[str, ...] = ("seq",)
+    spark: SparkSession, base: str, layout: str, order: tuple[str, ...] = ()
 ) -> str:
     """Rewrite the fragments of a stored layout that differ from its base table."""
-    rewritten = repair(read_table(spark, base), open_layout(Table(spark, layout)), order)
+    rows, order = _in_order(spark, base, order)
+    rewritten = repair(rows, open_layout(Table(spark, layout)), order)
     return f"rewrote the fragments {rewritten}" if rewritten else "all fragments are sound"
 
 
@@ -190,5 +197,15 @@ def drop(spark: SparkSession, table: str) -> None:
 
 
 def unused_folders(spark: SparkSession, table: str) -> str:
-    """List the folders that a stored table no longer uses. Do so while no job writes to it."""
+    """List the retired folders of a stored table, which only its owner may remove."""
     return "\n".join(Table(spark, table).unused_folders())
+
+
+def _in_order(
+    spark: SparkSession, path: str, order: tuple[str, ...]
+) -> tuple[DataFrame, tuple[str, ...]]:
+    """A table and the columns that order it: the given ones, its stored order, or ``seq``."""
+    table = Table(spark, path)
+    if not order and keeps_order(table):
+        return table.read(hidden=True), (ARRIVAL,)
+    return read_table(spark, path), order or ("seq",)

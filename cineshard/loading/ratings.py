@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from cineshard.errors import reject_any
 from cineshard.operators.skew import find_hot_keys, salted_join
 from cineshard.session import run_together
+from cineshard.sources.arrivals import as_loaded
 from cineshard.sources.rating_files import (
     bad_lines,
     good_ratings,
     is_good_line,
     line_fields,
-    read_lines,
+    scan_ordered_lines,
 )
 from cineshard.sources.tables import Batch
 from cineshard.sources.warehouse import Warehouse
@@ -28,8 +29,8 @@ def quarantine_name(table: str) -> str:
 
 
 def load_rating_files(path: str, output: Warehouse, table: str, strict: bool = False) -> DataFrame:
-    """Replace ``table`` with the ratings in the text files at ``path``, and return it."""
-    return load_lines(read_lines(output.spark, path), output, table, strict)
+    """Replace ``table`` with the ratings in the text files at ``path``, in order, and return it."""
+    return load_lines(scan_ordered_lines(output.spark, path), output, table, strict, ordered=True)
 
 
 def load_lines(
@@ -38,18 +39,23 @@ def load_lines(
     table: str,
     strict: bool = False,
     batch: Batch | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
     """Replace ``table`` with the good lines and its quarantine with the others.
 
-    In strict mode a bad line raises ``RejectedInputError`` and the old table stays.
+    In strict mode a bad line raises ``RejectedInputError`` and the old table stays. If ``ordered``,
+    ``line_id`` serves only to keep the reading order with the table.
     """
+    good, bad = good_ratings(lines), bad_lines(lines)
+    if ordered:
+        good, bad = as_loaded(good_ratings(lines, "line_id"), "line_id"), bad.drop("line_id")
     if strict:
-        reject_any(bad_lines(lines), "rating files hold bad lines")
+        reject_any(bad, "rating files hold bad lines")
     run_together(
         output.spark,
         [
-            lambda: output.table(table).replace(good_ratings(lines), batch),
-            lambda: output.table(quarantine_name(table)).replace(bad_lines(lines), batch),
+            lambda: output.table(table).replace(good, batch),
+            lambda: output.table(quarantine_name(table)).replace(bad, batch),
         ],
     )
     return output[table]

@@ -25,6 +25,7 @@ from cineshard.functions.numbers import is_rating
 from cineshard.loading.ratings import load_lines, quarantine_name
 from cineshard.plans.runs import batch_for
 from cineshard.session import run_together
+from cineshard.sources.arrivals import as_loaded
 from cineshard.sources.exports import export_text
 from cineshard.sources.rating_files import RATING_COLUMNS, bad_lines, good_ratings
 from cineshard.sources.scratch import saved, scratch_scope
@@ -48,10 +49,13 @@ def load_by_range(
     each fragment's bounds, ``loaded_rows``, ``inserted_rows`` and ``rating_sum``.
     """
     scheme, (loading, inserting) = equal_width_scheme(fragments), _two_steps(run)
+    refused = output.table(REFUSED_TABLE)
+    if refused.exists() and not refused.holds(inserting):
+        refused.drop()
     base = load_lines(lines, output, BASE_TABLE, batch=loading)
     layout = RangeLayout.build(base, output.table(RANGE_TABLE), scheme, loading)
     _verify_before(inserting, output, layout, fragments)
-    layout.insert(inserts, inserting, output.table(BASE_TABLE), output.table(REFUSED_TABLE))
+    layout.insert(inserts, inserting, output.table(BASE_TABLE), refused)
     return layout.intervals().join(_contents(layout), FRAGMENT, "left").fillna(0)
 
 
@@ -143,7 +147,7 @@ def _load_in_order(
         parse = partial(saved, good_ratings(lines, "line_id"))
         set_aside = partial(quarantine.replace, bad_lines(lines), batch)
         ratings, _ = run_together(output.spark, [parse, set_aside])
-        store = partial(base.replace, ratings.drop("line_id"), batch)
+        store = partial(base.replace, as_loaded(ratings, "line_id"), batch)
         run_together(output.spark, [store, partial(build, ratings)])
 
 

@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 from cineshard.errors import reject_any
 from cineshard.integrity.checks import ACCEPTED, with_verdicts
 from cineshard.model import CHILD_TABLES, MODEL_TABLES, PARENT_TABLES, TableSpec
-from cineshard.plans.runs import batch_for
+from cineshard.plans.runs import resumable_run
 from cineshard.session import run_together
 from cineshard.sources.datasets import Tables
 from cineshard.sources.literals import empty_frame
 from cineshard.sources.scratch import saved, scratch_scope
+from cineshard.sources.tables import Batch
 from cineshard.sources.warehouse import Warehouse
 
 QUARANTINE_TABLE = "quarantined_rows"
@@ -34,9 +35,16 @@ def load_staged_rows(
     mode any such row raises ``RejectedInputError`` before anything is written.
 
     The verdicts are stored first, because a restart could not work them out again from a half
-    loaded model. Parents are written before children, so a stop never leaves an orphan.
+    loaded model. Parents are written before children, so a stop never leaves an orphan. Calling
+    again on the same files resumes a stopped load; a new ``run`` name starts another instead.
     """
-    batch = batch_for(run)
+    with resumable_run(staged, model, run) as batch:
+        return _load(staged, model, initial, strict, batch)
+
+
+def _load(
+    staged: DataFrame, model: Warehouse, initial: Tables | None, strict: bool, batch: Batch
+) -> DataFrame:
     verdicts = model.table(f"_verdicts/{batch.name}")
 
     def present_rows(spec: TableSpec) -> DataFrame:

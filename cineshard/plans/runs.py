@@ -1,10 +1,34 @@
 """Names for runs of a job."""
 
+import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import DataFrame
+
+from cineshard.sources import files
 from cineshard.sources.tables import Batch
+from cineshard.sources.warehouse import Warehouse
 
 
 def batch_for(run: str | None) -> Batch:
     """The batch under which a run writes. A run without a name gets a new one and starts over."""
     return Batch(run or f"run-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def resumable_run(source: DataFrame, output: Warehouse, run: str | None) -> Iterator[Batch]:
+    """The batch for a job that appends, and so must resume after a stop instead of starting over.
+
+    A run without a name is named after its input files and the number of finished runs on them.
+    It is marked as finished last, so until then every attempt gets the same name.
+    """
+    if run is not None:
+        yield Batch(run)
+        return
+    inputs = hashlib.sha256("\n".join(sorted(source.inputFiles())).encode()).hexdigest()[:16]
+    finished = files.matching_names(output.spark, output.path("_runs"), f"{inputs}-*.done")
+    name = f"{inputs}-{len(finished)}"
+    yield Batch(name)
+    files.publish_text(output.spark, output.path(f"_runs/{name}.done"), "")

@@ -24,18 +24,23 @@ def stream_lines(spark: SparkSession, path: str, **options: str | int) -> DataFr
     return _with_file_name(spark.readStream.options(**options).text(path, lineSep="\n"))
 
 
-def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_lines``, with a ``line_id`` that ascends in reading order, file after file.
 
-    The id is a sortable struct, which takes no shuffle to make. It depends on how the scan was
-    split, so the lines are saved to give every later step the same ids.
+    The id is a sortable struct, which takes no shuffle to make. Its value, though not its order,
+    depends on how the scan was split.
     """
     place = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return saved(_with_file_name(spark.read.text(path, lineSep="\n"), place.alias("line_id")))
+    return _with_file_name(spark.read.text(path, lineSep="\n"), place.alias("line_id"))
+
+
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``scan_ordered_lines``, saved to give every later step the same ids."""
+    return saved(scan_ordered_lines(spark, path))
 
 
 def is_good_line() -> Column:

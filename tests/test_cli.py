@@ -108,3 +108,30 @@ def test_commands_chain_through_stored_tables(odd_dir, tmp_path, warehouse):
     assert dict(titles.collect()) == {0: "Same", 1: "same"}
     main(["fragment_files", str(file), at("loaded"), warehouse.folder, "--fragments", "2"])
     assert column(warehouse[RANGE_TABLE], "fragment") == [0, 0, 1, 1, 1, 1]
+
+
+def test_a_loaded_table_is_dealt_and_audited_in_file_order(tmp_path, warehouse, capsys):
+    file, base, layout = tmp_path / "ratings.dat", warehouse.path("base"), warehouse.path("layout")
+    file.write_text("".join(f"1::{movie}::3::0\n" for movie in (7, 3, 9, 1)))
+    main(["load_files", str(file), warehouse.folder, "base"])
+    main(["fragment_round_robin", base, layout, "--fragments", "3"])
+    for movie in ("5", "2"):
+        main(["insert_rating", layout, "1", movie, "3", "--base", base])
+    assert [row.movieid for row in sorted(warehouse["layout"].collect())] == [7, 3, 9, 1, 5, 2]
+    main(["compact", base])
+    main(["repair_layout", base, layout])
+    assert "all fragments are sound" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "build", [["fragment_by_range"], ["fragment_round_robin", "--order", "movieid"]]
+)
+def test_an_insert_never_hides_a_plain_parquet_base(spark, warehouse, capsys, build):
+    base, layout = warehouse.path("base"), warehouse.path("layout")
+    spark.range(4).selectExpr("id AS userid", "id AS movieid", "3D AS rating").write.parquet(base)
+    main([build[0], base, layout, *build[1:]])
+    before = sorted(Path(warehouse.folder).rglob("*"))
+    with pytest.raises(SystemExit):
+        main(["insert_rating", layout, "100", "2", "3", "--base", base])
+    assert "NotATableError" in capsys.readouterr().err
+    assert sorted(Path(warehouse.folder).rglob("*")) == before

@@ -2,8 +2,9 @@
 
 import pytest
 
+from cineshard.commands import repair_layout
 from cineshard.errors import RejectedInputError
-from cineshard.fragments.lookups import BASE_TABLE, RANGE_TABLE, ROUND_ROBIN_TABLE
+from cineshard.fragments.lookups import BASE_TABLE, RANGE_TABLE, REFUSED_TABLE, ROUND_ROBIN_TABLE
 from cineshard.loading.ratings import quarantine_name
 from cineshard.model import MODEL_TABLES
 from cineshard.plain_sql import plain_sql
@@ -16,22 +17,23 @@ from tests.comparing import assert_matches_sql, connect
 from tests.helpers import bag, orphan_count, stopped_before
 
 
-def run_with_stops(query, data_dir, warehouse, stops):
+def run_with_stops(query, data_dir, warehouse, stops, run="nightly"):
     """Stop the query at each of the given writes, let it finish, and check its result."""
     for table, version in stops:
         with stopped_before(table, version):
-            query(warehouse.spark, data_dir, warehouse.folder, run="nightly")
-    result = query(warehouse.spark, data_dir, warehouse.folder, run="nightly")
+            query(warehouse.spark, data_dir, warehouse.folder, run=run)
+    result = query(warehouse.spark, data_dir, warehouse.folder, run=run)
     assert_matches_sql(result, connect(data_dir), plain_sql(query))
     return result
 
 
-def test_model_load(spark, odd_dir, warehouse):
+@pytest.mark.parametrize("run", ["nightly", None])
+def test_model_load(spark, odd_dir, warehouse, run):
     data = Dataset(spark, odd_dir)
     with stopped_before("movies"):
-        queries.load_movie_model(spark, odd_dir, warehouse.folder, run="nightly")
+        queries.load_movie_model(spark, odd_dir, warehouse.folder, run=run)
     assert orphan_count(warehouse) == 0
-    verdicts = run_with_stops(queries.load_movie_model, odd_dir, warehouse, [("tags", 1)])
+    verdicts = run_with_stops(queries.load_movie_model, odd_dir, warehouse, [("tags", 1)], run)
 
     accepted = bag(verdicts.where("verdict = 'accepted'").select("table_name"))
     for spec in MODEL_TABLES:
@@ -72,9 +74,12 @@ def test_report_tables(odd_dir, warehouse):
     }
 
 
-def test_range_load_and_insert(odd_dir, warehouse):
+@pytest.mark.parametrize("run", ["nightly", None])
+def test_range_load_and_insert(spark, odd_dir, warehouse, run):
     stops = [(RANGE_TABLE, 1), (RANGE_TABLE, 2)]
-    run_with_stops(queries.load_range_fragment_insert, odd_dir, warehouse, stops)
+    run_with_stops(queries.load_range_fragment_insert, odd_dir, warehouse, stops, run)
+    off_scale = "rating IS NULL OR rating NOT BETWEEN 0 AND 5"
+    assert bag(warehouse[REFUSED_TABLE]) == bag(Dataset(spark, odd_dir)["movierating"].where(off_scale))
     base = warehouse[BASE_TABLE]
     assert bag(base.where("rating BETWEEN 0 AND 5")) == bag(warehouse[RANGE_TABLE].drop("fragment"))
     assert set(bag(base.where("rating NOT BETWEEN 0 AND 5"))) == {(3, 4, 5.04), (3, 5, -1.0)}
@@ -85,6 +90,8 @@ def test_round_robin_load_and_insert(odd_dir, warehouse):
     run_with_stops(queries.load_round_robin_insert, odd_dir, warehouse, stops)
     dealt = warehouse[ROUND_ROBIN_TABLE].drop("position", "fragment")
     assert bag(warehouse[BASE_TABLE]) == bag(dealt)
+    paths = warehouse.path(BASE_TABLE), warehouse.path(ROUND_ROBIN_TABLE)
+    assert repair_layout(warehouse.spark, *paths) == "all fragments are sound"
 
 
 def test_lookup_export(odd_dir, warehouse):
