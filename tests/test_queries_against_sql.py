@@ -1,8 +1,10 @@
 """Every query against its plain SQL: on sample data, on odd rows without broadcasts, on nothing."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cineshard.catalog import all_queries
 from cineshard.plain_sql import plain_sql
@@ -17,6 +19,22 @@ SETUPS = {
 }
 
 
+def assert_no_cross_join(frame):
+    plan = physical_plan(frame)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def checking_plans_of(method):
+    """Look at the plan of everything that is written, as a result may be a mere read-back."""
+    write = getattr(DataFrameWriter, method)
+
+    def checked(writer, *arguments, **options):
+        assert_no_cross_join(writer._df)
+        return write(writer, *arguments, **options)
+
+    return mock.patch.object(DataFrameWriter, method, checked)
+
+
 @pytest.fixture(scope="module", params=SETUPS)
 def outcomes(request):
     """The database and the pending results of one setup. Queries run side by side to save time."""
@@ -29,17 +47,17 @@ def outcomes(request):
 
     def run(name):
         result = QUERIES[name](session, data_dir)
-        return result.toArrow(), physical_plan(result)
+        assert_no_cross_join(result)
+        return result.toArrow()
 
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with checking_plans_of("save"), checking_plans_of("parquet"), ThreadPoolExecutor(5) as pool:
         yield connect(data_dir), {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(outcomes, name):
     database, pending = outcomes
-    rows, plan = pending[name].result()
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    rows = pending[name].result()
     statement = plain_sql(QUERIES[name])
     if statement is not None:
         assert_matches_sql(rows, database, statement)
