@@ -28,7 +28,7 @@ def segment_users(
     names, width = numbered(model["genres"].select("name").distinct(), ["name"])
     profiles = saved(_profiles(model, names, min_ratings))
     if not width or profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(0))
+        assigned = saved(profiles.withColumn("segment", F.lit(0)))
     else:
         vector = sparse_vector(width, F.col(f"profile.{POSITION}"), F.col("profile.share"))
         points = profiles.withColumn("features", vector)
