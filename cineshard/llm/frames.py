@@ -1,8 +1,9 @@
 """How the operators carry a caller's columns, identify its rows and store their steps."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.llm.arrays import PORTION_BYTES
@@ -66,7 +67,12 @@ class Carried:
         return frame.select(*columns, *(value.alias(name) for name, value in waiting.items()))
 
 
+def lean_scratch(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, stored steps are compressed tightly and free their shuffle files."""
+    return default_settings(spark, _LEAN_SCRATCH)
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Write a step to the shared folder, free the shuffle files that it took, and read it back."""
-    with default_settings(frame.sparkSession, _LEAN_SCRATCH):
+    with lean_scratch(frame.sparkSession):
         return saved(frame)

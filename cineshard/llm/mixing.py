@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.functions.numbers import number_array
-from cineshard.llm.frames import Carried
+from cineshard.llm.frames import Carried, lean_scratch
 from cineshard.operators.ordering import POSITION, numbered
 
 # In a mapping of weights, this key stands for all sources that are not named, null included.
@@ -49,7 +49,8 @@ def mix_sources(
     drawn = table.rows.withColumns(
         {"lane": _lane(table["source"], sources), "draw": F.xxhash64(F.lit(seed), table["doc_id"])}
     )
-    ranked = numbered(drawn, ["lane", "draw", table.alias_of("doc_id")]).rows
+    with lean_scratch(docs.sparkSession):
+        ranked = numbered(drawn, ["lane", "draw", table.alias_of("doc_id")]).rows
     counts = dict(ranked.groupBy("lane").count().collect())
 
     sizes = [counts.get(lane, 0) for lane in range(len(sources) + 1)]
