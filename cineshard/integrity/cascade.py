@@ -45,9 +45,14 @@ def rows_at_stake(model: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
-def delete_from_table(table: Table, requests: DataFrame, batch: Batch | None = None) -> None:
-    """Apply the requests to a stored table, rewriting only the folders that lose a row."""
-    affected = table.folders_holding(lambda rows: doomed_rows(rows, requests))
+def delete_from_table(
+    table: Table, requests: DataFrame, batch: Batch | None = None, among: Sequence[str] | None = None
+) -> None:
+    """Apply the requests to a stored table, rewriting only the folders that lose a row.
+
+    A caller who knows in which folders the rows can lie spares the others a scan with ``among``.
+    """
+    affected = table.folders_holding(lambda rows: doomed_rows(rows, requests), among)
     if affected:
         table.rewrite(surviving_rows(table.read(affected, hidden=True), requests), affected, batch)
 

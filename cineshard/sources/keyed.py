@@ -16,6 +16,8 @@ Combine = Callable[[DataFrame], DataFrame]
 # Session setting: a table gets more buckets once they average more bytes than this.
 BUCKET_BYTES_SETTING = "spark.cineshard.bucketBytes"
 _DEFAULT_BUCKET_BYTES = 64 << 20
+# Buckets that are appended to grow this much larger, so that compaction leaves most folders alone.
+_ROOM_FOR_APPENDS = 16
 
 
 def summing(*key: str) -> Combine:
@@ -33,42 +35,40 @@ def newest(key: Sequence[str], by: Sequence[str]) -> Combine:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table that holds one row per key after every batch, for any reader and at any size.
-
-    ``combine`` reduces rows to one per key, and must give the same in any grouping and order.
-    ``bucket_by`` is the key or a part of it.
-    """
+class BucketedTable:
+    """A table in which rows that agree on ``bucket_by`` lie in the folders of one bucket."""
 
     table: Table
     bucket_by: Sequence[str]
-    combine: Combine
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Start afresh with rows that are already one per key."""
+        """Start afresh with ``rows`` as they are."""
         self.table.replace(self._placed(rows, 1), batch, BUCKET, {"buckets": 1})
-        self._split_if_crowded(self.table.folders())
+        self._split_if_crowded()
 
-    def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Merge ``rows`` in atomically. A batch that the table already holds is ignored."""
-        if not self.table.exists():
-            self.replace(self.combine(rows), batch)
-        elif "buckets" not in self.table.properties():
-            self.replace(self.combine(self.read().unionByName(rows)), batch)
-        elif not self.table.holds(batch):
-            with scratch_scope(self.table.spark):
-                rows = saved(self.combine(rows))
-                touched, before = self._folders_of(rows), set(self.table.folders())
-                merged = self.combine(self.table.read(touched).unionByName(rows))
-                self.table.rewrite(self._placed(merged, self._buckets()), touched, batch)
-            self._split_if_crowded([name for name in self.table.folders() if name not in before])
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add ``rows`` in new folders. A batch that the table already holds is ignored."""
+        if self.table.exists() and "buckets" not in self.table.properties():
+            self.replace(self.read().unionByName(rows), batch)
+            return
+        buckets = self._buckets() if self.table.exists() else 1
+        self.table.append(self._placed(rows, buckets), batch, BUCKET, {"buckets": buckets})
+        self._split_if_crowded(_ROOM_FOR_APPENDS)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The buckets in which the given keys lie. The files of the others are not listed."""
-        return self.table.read(self._folders_of(keys))
+        return self.table.read(self.folders_of(keys))
+
+    def folders_of(self, keys: DataFrame) -> list[str]:
+        """The data folders of the buckets in which the given keys lie."""
+        buckets = self._buckets()
+        if buckets == 1:
+            return self.table.folders()
+        touched = keys.select(self._bucket(buckets)).distinct().collect()
+        return self.table.partition_folders(row[0] for row in touched)
 
     def _buckets(self) -> int:
         return self.table.properties().get("buckets", 1)
@@ -78,29 +78,51 @@ class KeyedTable:
         key = (F.col(name).cast("string") for name in self.bucket_by)
         return F.pmod(F.hash(*key), F.lit(buckets))
 
-    def _folders_of(self, keys: DataFrame) -> list[str]:
-        buckets = self._buckets()
-        if buckets == 1:
-            return self.table.folders()
-        touched = keys.select(self._bucket(buckets)).distinct().collect()
-        return self.table.partition_folders(row[0] for row in touched)
-
     def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
         if buckets == 1:
             return rows.withColumn(BUCKET, F.lit(0))
         return rows.withColumn(BUCKET, self._bucket(buckets)).hint("rebalance", BUCKET)
 
-    def _split_if_crowded(self, written: Sequence[str]) -> None:
-        """Buckets are alike in size, so a few tell. Their number at least doubles when it grows."""
-        limit = int(self.table.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
-        sizes = self.table.folder_sizes(written[:8]).values()
-        if max(sizes, default=0) <= limit:
+    def _split_if_crowded(self, room: int = 1) -> None:
+        """Buckets are alike in size, so the last few written tell. A split at least doubles them."""
+        usual = self.table.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES))
+        limit = room * int(usual)
+        latest = {name.rpartition("=")[2] for name in self.table.folders()[-8:]}
+        if all(self._bytes_in(self.table.partition_folders([bucket])) <= limit for bucket in latest):
             return
-        needed = math.ceil(sum(self.table.folder_sizes().values()) / limit)
+        needed = math.ceil(self._bytes_in(self.table.folders()) / limit)
         if needed > self._buckets():
             spread = self._placed(self.read(), 2 * needed)
             self.table.rewrite(spread, self.table.folders(), properties={"buckets": 2 * needed})
 
+    def _bytes_in(self, folders: Sequence[str]) -> int:
+        return sum(self.table.folder_sizes(folders).values())
+
+
+@dataclass(frozen=True)
+class KeyedTable(BucketedTable):
+    """A table that holds one row per key after every merge, for any reader and at any size.
+
+    ``combine`` reduces rows to one per key, and must give the same in any grouping and order.
+    ``bucket_by`` is the key or a part of it. Only ``merge`` combines the rows that it is given.
+    """
+
+    combine: Combine
+
+    def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Merge ``rows`` in atomically. A batch that the table already holds is ignored."""
+        if not self.table.exists():
+            self.replace(self.combine(rows), batch)
+        elif "buckets" not in self.table.properties():
+            self.replace(self.combine(self.read().unionByName(rows)), batch)
+        elif not self.table.holds(batch):
+            with scratch_scope(self.table.spark):
+                rows = saved(self.combine(rows))
+                touched = self.folders_of(rows)
+                merged = self.combine(self.table.read(touched).unionByName(rows))
+                self.table.rewrite(self._placed(merged, self._buckets()), touched, batch)
+            self._split_if_crowded()
+
 
 class RepeatedLookup:
     """A large, unchanging table in which a stream looks up the keys of each batch.
@@ -111,7 +133,7 @@ class RepeatedLookup:
 
     def __init__(self, rows: DataFrame, *key: str):
         table = Table(rows.sparkSession, scratch_folder(rows.sparkSession))
-        self.rows, self.copy, self.used = rows, KeyedTable(table, key, lambda same: same), False
+        self.rows, self.copy, self.used = rows, BucketedTable(table, key), False
 
     def near(self, keys: DataFrame) -> DataFrame:
         """A part of the table that holds all rows with the given keys."""

@@ -121,13 +121,15 @@ class Table:
         """The rows of some partitions. The files of the others are not even listed."""
         return self.read(self.partition_folders(values))
 
-    def folders_holding(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The data folders with a row that ``select`` keeps: all that a change has to rewrite."""
+    def folders_holding(
+        self, select: Callable[[DataFrame], DataFrame], among: Collection[str] | None = None
+    ) -> list[str]:
+        """Of all or the given data folders, those with a row that ``select`` keeps."""
         manifest = self._current()
         levels = [name for name in (_WRITE, manifest.partition_by) if name]
         folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in levels))
-        found = select(self._scan(manifest, manifest.folders)).select(folder).distinct()
-        return [row[0] for row in found.collect()]
+        rows = self._scan(manifest, manifest.folders if among is None else among)
+        return [row[0] for row in select(rows).select(folder).distinct().collect()]
 
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as a new table; fail and change nothing if the table exists."""

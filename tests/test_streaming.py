@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
@@ -12,7 +13,9 @@ from cineshard.fragments.round_robin import RoundRobinLayout
 from cineshard.learning.neighbour_recommender import NeighbourRecommender
 from cineshard.plain_sql import plain_sql
 from cineshard.sources.datasets import Dataset
+from cineshard.sources.keyed import BUCKET_BYTES_SETTING
 from cineshard.sources.rating_files import stream_lines
+from cineshard.sources.tables import Table
 from cineshard.sources.warehouse import Warehouse
 from cineshard.streaming import ingest, inserts, queries, reports
 from cineshard.streaming.recommenders import LiveRecommender
@@ -85,6 +88,37 @@ def test_daily_means_set_very_late_rows_aside(arrivals, warehouse):
     assert_matches_sql(warehouse[reports.TOO_LATE_TABLE], connect(arrivals.folder), statement)
 
 
+def test_deleting_a_user_reads_and_rewrites_one_bucket(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, "1000")
+    data, output = tmp_path / "data", Warehouse(session, str(tmp_path / "output"))
+    survivors = output.table(ingest.SURVIVORS_TABLE)
+    feed = session.range(8000).selectExpr(
+        "id AS seq", "id % 500 AS userid", "id % 7 AS movieid", "3D AS rating"
+    )
+
+    def deliver(rows, userid="NULL", movieid="NULL"):
+        ids = f"bigint({userid}) AS userid", f"bigint({movieid}) AS movieid"
+        session.range(1).selectExpr(*ids).write.parquet(f"{data}/delete_requests.parquet", "append")
+        feed.where(rows).coalesce(1).write.parquet(f"{data}/movierating.parquet", "append")
+        return queries.stream_cascade_delete(session, str(data), output.folder)
+
+    def buckets(folders):
+        return {name.rpartition("=")[2] for name in folders}
+
+    deliver("seq < 6000")
+    deliver("seq >= 6000")
+    before = survivors.folders()
+    assert len(buckets(before)) > 3
+    with mock.patch.object(Table, "_scan", autospec=True, side_effect=Table._scan) as scans:
+        result = deliver("false", userid=11)
+    *in_batch, _ = (c.args[2] for c in scans.call_args_list if c.args[0].path == survivors.path)
+    assert len(buckets(sum(in_batch, []))) == 1
+    assert buckets(set(before) ^ set(survivors.folders())) == buckets(sum(in_batch, []))
+    assert bag(result) == bag(feed.where("userid != 11"))
+    assert bag(deliver("false", movieid=3)) == bag(feed.where("userid != 11 AND movieid != 3"))
+
+
 def test_range_inserts(arrivals, warehouse):
     arrivals.run(queries.stream_range_insert, warehouse, inserts.RANGE_BASE_TABLE)
     base, refused = warehouse[inserts.RANGE_BASE_TABLE], warehouse[inserts.REFUSED_TABLE]
