@@ -9,10 +9,13 @@ totals give their coefficients. So any number of predictions costs one sort.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cineshard.functions.intervals import cuts_below
+from cineshard.functions.numbers import number_array
 from cineshard.model import HOLDOUT_FROM, LIKED_ABOVE, MAX_RATING
 from cineshard.operators.pairs import pair_with_each
 from cineshard.operators.running import with_running_totals
@@ -21,6 +24,8 @@ from cineshard.reports.totals import average, movie_totals
 from cineshard.sources.scratch import saved
 
 THRESHOLD = float(LIKED_ABOVE)
+# The running totals of a user with at most this many ratings enter the plan as constants.
+INLINED_RATINGS = 10_000
 
 _PAIR = ["userid", "movieid"]
 _WEIGHTS = ("ones", "means", "ratings", "rated_means")
@@ -102,16 +107,26 @@ def similarities(means: DataFrame, own: DataFrame, movies: DataFrame) -> DataFra
 
 
 def recommendations(
-    means: DataFrame, own: DataFrame, movies: DataFrame, threshold: float = THRESHOLD
+    means: DataFrame,
+    own: DataFrame,
+    movies: DataFrame,
+    threshold: float = THRESHOLD,
+    inlined_ratings: int = INLINED_RATINGS,
 ) -> DataFrame:
     """``(movieid, title, prediction)`` of the unseen movies predicted above ``threshold``.
 
-    ``own`` holds one user's ``(movieid, rating)``. Without any, there are no rows.
+    ``own`` holds one user's ``(movieid, rating)``. Without any, there are no rows. Up to
+    ``inlined_ratings`` of them are sorted alone, and each candidate looks up its place among them.
+    More are sorted together with the candidates, which gives the same predictions.
     """
-    points = means.join(own, "movieid", "left").withColumn("user", F.lit(0))
+    points = saved(means.join(own, "movieid", "left"))
+    rated = points.select("mean", F.col("rating").cast("double")).dropna().take(inlined_ratings + 1)
+    if len(rated) <= inlined_ratings:
+        totalled = _with_inlined_totals(points, sorted(rated))
+    else:
+        totalled = with_weight_totals(points.withColumn("user", F.lit(0)), "user", ["mean"])
     return (
-        with_weight_totals(points, "user", ["mean"])
-        .where(F.isnull("rating"))
+        totalled.where(F.isnull("rating"))
         .select("movieid", prediction_at(line(), F.col("mean")).alias("prediction"))
         .where(F.col("prediction") >= least_recommended(threshold))
         .join(movies, "movieid")
@@ -164,3 +179,16 @@ def holdout_accuracy(ratings: DataFrame, holdout_from: int = HOLDOUT_FROM) -> Da
         F.count_if(recommended).alias("recommended_count"),
         F.count_if(recommended & (F.col("truth") > LIKED_ABOVE)).alias("hit_count"),
     )
+
+
+def _with_inlined_totals(points: DataFrame, rated: Sequence[tuple[float, float]]) -> DataFrame:
+    """The totals of ``with_weight_totals`` for one user's ascending ``(mean, rating)`` pairs."""
+    weights = [(1.0, mean, rating, rating * mean) for mean, rating in rated]
+    totals = {}
+    for place, name in enumerate(_WEIGHTS):
+        running = list(accumulate((row[place] for row in weights), initial=0.0))
+        totals[f"{name}_before"] = F.get(number_array(running), F.col("passed"))
+        totals[f"{name}_total"] = F.lit(running[-1])
+    # A generator is evaluated once, however often later filters and projections use its result.
+    passed = F.explode(F.array(cuts_below(F.col("mean"), [mean for mean, _ in rated])))
+    return points.withColumn("passed", passed).withColumns(totals)

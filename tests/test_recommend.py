@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from cineshard.plain_sql import plain_sql
 from cineshard.recommend import queries
 from cineshard.recommend.audiences import similar_audiences
-from cineshard.recommend.corating import contenders, dominant_users, in_tenths, most_similar, movie_squares
+from cineshard.recommend.corating import (
+    contenders,
+    dominant_users,
+    in_tenths,
+    most_similar,
+    movie_squares,
+)
 from cineshard.recommend.graph import random_walk_scores
+from cineshard.recommend.mean_similarity import recommendations
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.literals import literal_frame
 from cineshard.sources.scratch import saved
 from tests import odd_rows
 from tests.comparing import assert_matches_sql, connect
+from tests.helpers import physical_plan
 
 
 def qualifying_predictions(ratings: pd.DataFrame):
@@ -50,6 +58,19 @@ def test_one_users_recommendations(spark, odd_dir, warehouse, userid):
     assert found == pytest.approx(dict(everyone.get(userid, {})))
 
 
+@pytest.mark.parametrize("inlined_ratings", [59, 60])
+def test_candidates_are_sorted_only_for_a_user_with_many_ratings(spark, inlined_ratings):
+    means, given = np.random.default_rng(0).integers(0, 51, (2, 200)) / 10
+    all_means = literal_frame(spark, list(enumerate(means.tolist())), "movieid long, mean double")
+    own = literal_frame(spark, list(enumerate(given[:60].tolist())), "movieid long, rating double")
+    movies = all_means.selectExpr("movieid", "'' AS title")
+    found = recommendations(all_means, own, movies, 0, inlined_ratings)
+    weights = 1 - np.abs(means[60:, None] - means[:60]) / 5
+    expected = dict(enumerate(weights @ given[:60] / weights.sum(axis=1), start=60))
+    assert ("Window" in physical_plan(found)) == (inlined_ratings < 60)
+    assert dict(found.drop("title").collect()) == pytest.approx(expected, abs=1e-10)
+
+
 @pytest.mark.parametrize(("accounts", "withheld"), [(0, 0), (1, 1), (2, 2), (3, 0)])
 def test_accounts_that_rate_nearly_everything_count_in_full(strained, tmp_path, accounts, withheld):
     flood = [
