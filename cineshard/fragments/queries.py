@@ -26,6 +26,7 @@ from cineshard.fragments.round_robin import RoundRobinLayout
 from cineshard.fragments.schemes import balanced_scheme, equal_width_scheme
 from cineshard.model import MAX_RATING, RATING_TYPE
 from cineshard.session import run_together
+from cineshard.sources.arrivals import as_loaded
 from cineshard.sources.datasets import Dataset, read_table
 from cineshard.sources.exports import export_text, read_export
 from cineshard.sources.literals import literal_frame
@@ -74,9 +75,10 @@ def round_robin_insert(
     """The round-robin fragments of the stored ratings after the feed has continued the rotation."""
     data, output = Dataset(spark, data_dir), Warehouse.at(spark, output_dir)
     start, base = _unconstrained(data["ratings"]), output.table(BASE_TABLE)
-    table = output.table(ROUND_ROBIN_TABLE)
-    build = partial(RoundRobinLayout.build, start, table, ["userid", "movieid"])
-    layout, _ = run_together(spark, [build, partial(base.replace, start)])
+    table, order = output.table(ROUND_ROBIN_TABLE), ["userid", "movieid"]
+    build = partial(RoundRobinLayout.build, start, table, order)
+    in_order = as_loaded(start.withColumn("order", F.struct(*order)), "order")
+    layout, _ = run_together(spark, [build, partial(base.replace, in_order)])
     layout.insert(_feed(spark, data_dir), ["seq"], _FEED_BATCH, base)
     return layout.read()
 

@@ -3,10 +3,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cineshard.commands import repair_layout
 from cineshard.errors import LayoutError, RejectedInputError
 from cineshard.fragments.audit import audit, repair, verify
 from cineshard.fragments.cofragments import cofragment, join_fragments
-from cineshard.fragments.lookups import RANGE_TABLE, ROUND_ROBIN_TABLE, BothLayouts
+from cineshard.fragments.lookups import BASE_TABLE, RANGE_TABLE, ROUND_ROBIN_TABLE, BothLayouts
+from cineshard.fragments.queries import round_robin_insert
 from cineshard.fragments.ranges import RangeLayout
 from cineshard.fragments.round_robin import RoundRobinLayout
 from cineshard.fragments.schemes import balanced_scheme, equal_width_scheme
@@ -273,3 +275,10 @@ def test_cofragments_can_be_joined_one_at_a_time(spark, warehouse):
     right.refragment(2)
     with pytest.raises(LayoutError, match="different bounds"):
         join_fragments(left, right)
+
+
+def test_a_layout_with_inserts_is_audited_in_the_order_of_its_base(spark, odd_dir, warehouse):
+    round_robin_insert(spark, odd_dir, warehouse.folder)
+    paths = warehouse.path(BASE_TABLE), warehouse.path(ROUND_ROBIN_TABLE)
+    assert repair_layout(spark, *paths) == "all fragments are sound"
+    assert warehouse[BASE_TABLE].columns == ["userid", "movieid", "rating"]
