@@ -7,7 +7,7 @@ decides. One failed rule therefore does not condemn a document that the others s
 Every text is measured once, inside its row. Only the counts of vote patterns are shuffled.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +35,9 @@ _SPACE = r"\x20\x09-\x0D"
 # A word of letters, perhaps with inner hyphens or apostrophes, in quotes or before one mark.
 _PLAIN_WORD = rf"""(?<![^{_SPACE}])["“«(¿¡]?\p{{L}}[\p{{L}}\p{{M}}'’-]*+[.,;:!?]?["”»)]?(?![^{_SPACE}])"""
 _LETTERLESS_WORD = rf"(?<![^{_SPACE}])[^{_SPACE}\p{{L}}]++(?![^{_SPACE}])"
-_SENTENCE_END = rf"[.!?](?<=\p{{L}}.)(?![^{_SPACE}])|[。！？]"
+_SENTENCE_END = rf"[.!?](?<=\p{{L}}.)(?![^{_SPACE}])"
+# Apart from the other ends, because an alternation is several times slower than two searches.
+_WIDE_SENTENCE_END = r"[。-？](?<=[。！？])"
 
 
 class Assessment(NamedTuple):
@@ -132,7 +134,7 @@ def _measures(text: Column, stop_words: Collection[str]) -> Column:
             "n_plain_words": matches(_PLAIN_WORD),
             "n_letterless_words": matches(_LETTERLESS_WORD),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(sorted(stop_words)))),
-            "n_sentence_ends": matches(_SENTENCE_END),
+            "n_sentence_ends": matches(_SENTENCE_END) + matches(_WIDE_SENTENCE_END),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
@@ -142,27 +144,49 @@ def _measures(text: Column, stop_words: Collection[str]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting brings equal windows together."""
+    """How many words lie in a window that occurs twice.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+    Sorting brings equal windows together. Their hashes are sorted first, which is far cheaper, and
+    only the windows that share a hash are then spelled out and compared.
+    """
+
+    def repeated_starts(suspects: Column) -> Column:
+        def spelled(start: Column) -> Column:
+            window = F.concat_ws(" ", F.slice(words, start + 1, _WINDOW_WORDS))
+            return F.struct(window.alias("window"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        twins = _with_twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+        return F.sort_array(twins["start"])
 
     def covered(starts: Column) -> Column:
         whole = F.lit(_WINDOW_WORDS)
         added = F.transform(starts, lambda start, i: F.least(whole, start - F.get(starts, i - 1)))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(
-            let(let(F.sort_array(placed), repeated_starts), covered)
-        )
+    def window_hash(start: Column) -> Column:
+        return F.hash(*(F.get(words, start + place) for place in range(_WINDOW_WORDS)))
+
+    hashes = F.transform(indices(F.size(words) - _WINDOW_WORDS + 1), window_hash)
+    return let(repeated_starts(let(hashes, _places_of_repeats)), covered)
+
+
+def _places_of_repeats(numbers: Column) -> Column:
+    """The places of those 32-bit numbers that occur more than once. A place rides in the low bits."""
+    placed = F.transform(numbers, lambda number, i: F.shiftleft(number.cast("bigint"), 32) + i)
+    twins = _with_twins(placed, lambda entry: F.shiftright(entry, 32))
+    places = F.transform(twins, lambda entry: entry.bitwiseAND(2**32 - 1).cast("int"))
+    all_differ = F.size(F.array_distinct(numbers)) == F.size(numbers)
+    return F.when(all_differ, F.array().cast("array<int>")).otherwise(places)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key``, by which they sort first, another entry has as well."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
+            return (key(entry) == key(before)) | (key(entry) == key(after))
+
+        return F.filter(ordered, has_twin)
 
-    starts = indices(F.size(words) - _WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i + 1, _WINDOW_WORDS)))
-    return let(windows, count)
+    return let(F.sort_array(entries), among)

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cineshard.llm.label_model import LabelModel
 from cineshard.llm.quality import COUNTS, assess_quality, keep_good_documents
@@ -35,6 +36,14 @@ def test_counts_equal_a_plain_count(spark):
     assert_carried(judged)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    last_word = F.sha1(F.col("id").cast("string"))
+    alike = spark.range(300_000).groupBy(F.hash(*map(F.lit, "abcd"), last_word))
+    clashes = alike.agg(F.collect_list(last_word).alias("words")).where("size(words) > 1")
+    text = " ".join(f"a b c d {word}" for word in clashes.first().words)
+    assert assess_quality(documents(spark, [(1, text)])).documents.first().n_repeat_words == 0
+
+
 def test_junk_goes_and_one_failed_rule_is_outvoted(spark):
     clean = [prose(seed) for seed in range(40)] + [prose(40) + "\nNo." * 4]
     # Deliberately corrupted prose.
