@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ TOKEN = np.dtype("<u4")
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 2048
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b'.,;:!?")]#$%&*'))
 
 
 def token_pieces(
@@ -30,7 +33,7 @@ def token_pieces(
 
     ``tokenizer_file`` is a file of the ``tokenizers`` library, which only this process has to see.
     ``by_word`` encodes each distinct word once, which is several times faster. It gives the same
-    ids if the tokenizer drops white space and never forms a token across it, and only then.
+    ids only if the tokenizer drops white space, and ends a word there and at a punctuation mark.
 
     A null or empty text is one piece with ``end_id`` alone. Every row gets its own pieces, even if
     its id is null or repeats. Further columns are ignored.
@@ -75,6 +78,16 @@ def _as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, borders, pa.py_buffer(ids)])
 
 
+def _marks_set_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space between a letter and a mark, so that "end" and "end." are one word."""
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    marks = np.flatnonzero(_IS_MARK[data[1:]]) + 1
+    cuts, borders = marks[_IS_LETTER[data[marks - 1]]], offsets_of(byte_lengths(texts))
+    moved = pa.array(borders + np.searchsorted(cuts, borders), pa.int32()).buffers()[1]
+    spaced = pa.py_buffer(np.insert(data, cuts, ord(" ")))
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, moved, spaced])
+
+
 class _TextEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -96,7 +109,7 @@ class _WordEncoder(_TextEncoder):
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(texts)
+        words = Words.of(_marks_set_apart(texts))
         spelled = self._look_up(words.distinct.cast(pa.string())).take(words.codes)
         sizes = byte_lengths(spelled) // TOKEN.itemsize
         ids = np.frombuffer(spelled.buffers()[2] or b"", TOKEN, count=sizes.sum())

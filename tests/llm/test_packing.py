@@ -36,7 +36,9 @@ def sequences_of(rows, capacity):
 @pytest.mark.parametrize("name, by_word", [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name, by_word):
     tricky = "It's ΟΔΟΣ e ́x İ 12.5<|endoftext|>a \u0085 ​ we'RE   "
-    rows, tokenizer = [(1, tricky), *ODD_ROWS], Tokenizer.from_file(tokenizer_path(name))
+    draw, parts = np.random.default_rng(0), [*"aSé7 .,!$)'\u0301", "'ll", "<|endoftext|>"]
+    jumbles = [(size, "".join(draw.choice(parts, size % 30))) for size in range(2, 600)]
+    rows, tokenizer = [(1, tricky), *jumbles, *ODD_ROWS], Tokenizer.from_file(tokenizer_path(name))
     expected = Counter()
     for doc_id, text in rows:
         ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, 1)
