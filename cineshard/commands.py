@@ -3,23 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cineshard.fragments.audit import audit, repair
+from cineshard.fragments.compaction import DEFAULT_FILE_ROWS, compact_layout
+from cineshard.fragments.dealing import deal_table
 from cineshard.fragments.layout import DEFAULT_FRAGMENTS
 from cineshard.fragments.lookups import BothLayouts, open_layout
 from cineshard.fragments.ranges import RangeLayout
 from cineshard.fragments.round_robin import RoundRobinLayout
 from cineshard.fragments.schemes import equal_width_scheme
 from cineshard.integrity.cascade import delete_from_model
-from cineshard.loading.ratings import append_whole_files, load_rating_files
+from cineshard.loading.ratings import append_lines, append_whole_files, load_rating_files
 from cineshard.model import MAX_RATING, MIN_RATING
 from cineshard.operators.joins import join_tables
 from cineshard.operators.ordering import sort_table
 from cineshard.plans import fragment_loads
+from cineshard.plans.runs import batch_for
 from cineshard.sources.arrivals import keeps_order
 from cineshard.sources.datasets import read_table
 from cineshard.sources.exports import export_text
 from cineshard.sources.literals import literal_frame
-from cineshard.sources.rating_files import RATING_SCHEMA, read_ordered_lines, stream_lines
+from cineshard.sources.rating_files import (
+    RATING_SCHEMA,
+    read_ordered_lines,
+    scan_ordered_lines,
+    stream_lines,
+)
 from cineshard.sources.tables import ARRIVAL, Table
+from cineshard.sources.views import publish_tables
 from cineshard.sources.warehouse import Warehouse
 from cineshard.streaming.ingest import start_loading
 
@@ -31,6 +40,19 @@ def load_files(
     return load_rating_files(files, Warehouse(spark, warehouse), table, strict)
 
 
+def load_more_files(
+    spark: SparkSession,
+    files: str,
+    warehouse: str,
+    table: str,
+    strict: bool = False,
+    run: str | None = None,
+) -> DataFrame:
+    """Append the good lines of text files to a table. The same run name adds them only once."""
+    lines = scan_ordered_lines(spark, files)
+    return append_lines(lines, Warehouse(spark, warehouse), table, strict, batch_for(run))
+
+
 def append_files(spark: SparkSession, files: str, warehouse: str, table: str) -> DataFrame:
     """Append each new text file without a bad line to a table, and report on every file."""
     return append_whole_files(read_ordered_lines(spark, files), Warehouse(spark, warehouse), table)
@@ -107,6 +129,13 @@ def fragment_round_robin(
     return RoundRobinLayout.build(rows, Table(spark, layout), order, fragments, columns).describe()
 
 
+def deal(
+    spark: SparkSession, warehouse: str, table: str, fragments: int = DEFAULT_FRAGMENTS
+) -> DataFrame:
+    """Deal a loaded table in load order into the audited layout ``<table>_round_robin``."""
+    return deal_table(Warehouse(spark, warehouse), table, fragments).describe()
+
+
 def insert_rating(
     spark: SparkSession,
     layout: str,
@@ -186,6 +215,27 @@ def show(spark: SparkSession, table: str) -> DataFrame:
     return read_table(spark, table)
 
 
+def publish(
+    spark: SparkSession, warehouse: str, database: str, tables: tuple[str, ...] = ()
+) -> str:
+    """Publish all or some stored tables as views in a database of the session's catalog."""
+    return "\n".join(publish_tables(Warehouse(spark, warehouse), tables or None, database))
+
+
+def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement that reads the tables of a warehouse by their names."""
+    publish_tables(Warehouse(spark, warehouse))
+    return spark.sql(statement)
+
+
+def merge_small_files(
+    spark: SparkSession, layout: str, target_rows: int = DEFAULT_FILE_ROWS
+) -> str:
+    """Merge the data files of each fragment of a stored layout up to a number of rows."""
+    changed = compact_layout(open_layout(Table(spark, layout)), target_rows)
+    return f"compacted the fragments {changed}" if changed else "all fragments are compact"
+
+
 def compact(spark: SparkSession, table: str) -> None:
     """Gather the small folders of a stored table that no other job is writing to."""
     Table(spark, table).compact()

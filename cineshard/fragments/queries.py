@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.fragments.cofragments import cofragment, join_fragments
+from cineshard.fragments.compaction import (
+    DEFAULT_FILE_ROWS,
+    FILE_NUMBER,
+    compact_layout,
+    with_file_numbers,
+)
 from cineshard.fragments.layout import DEFAULT_FRAGMENTS, FRAGMENT, Layout
 from cineshard.fragments.lookups import (
     BASE_TABLE,
@@ -24,6 +30,8 @@ from cineshard.fragments.lookups import (
 from cineshard.fragments.ranges import RangeLayout
 from cineshard.fragments.round_robin import RoundRobinLayout
 from cineshard.fragments.schemes import balanced_scheme, equal_width_scheme
+from cineshard.functions.places import place_of
+from cineshard.functions.times import by_utc_month
 from cineshard.model import MAX_RATING, RATING_TYPE
 from cineshard.session import run_together
 from cineshard.sources.arrivals import as_loaded
@@ -77,7 +85,8 @@ def round_robin_insert(
     start, base = _unconstrained(data["ratings"]), output.table(BASE_TABLE)
     table, order = output.table(ROUND_ROBIN_TABLE), ["userid", "movieid"]
     build = partial(RoundRobinLayout.build, start, table, order)
-    in_order = as_loaded(start.withColumn("order", F.struct(*order)), "order")
+    place = place_of(F.col("movieid"), block=F.col("userid"))
+    in_order = as_loaded(start.withColumn("place", place), "place")
     layout, _ = run_together(spark, [build, partial(base.replace, in_order)])
     layout.insert(_feed(spark, data_dir), ["seq"], _FEED_BATCH, base)
     return layout.read()
@@ -201,6 +210,30 @@ def delete_from_fragments(
     return _by_layout(layouts, lambda layout: layout.read().select(FRAGMENT, *_FEED_COLUMNS))
 
 
+def compact_fragments(
+    spark: SparkSession,
+    data_dir: str,
+    target_rows: int = DEFAULT_FILE_ROWS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Both layouts after the feed was inserted month by month and their small files were merged."""
+    feed, output = Dataset(spark, data_dir)["movierating"], Warehouse.at(spark, output_dir)
+    months = [rows.select(*_FEED_COLUMNS) for rows in by_utc_month(feed, "received_at")]
+    layouts = _in_both(_feed(spark, data_dir).limit(0), _FEED_COLUMNS, output.folder)
+    refused = output.table(REFUSED_TABLE)
+    refused.drop()
+
+    def fill_and_compact(layout: RangeLayout | RoundRobinLayout, **options) -> None:
+        for number, rows in enumerate(months):
+            layout.insert(rows, batch=Batch(_FEED_BATCH.name, number), **options)
+        compact_layout(layout, target_rows)
+
+    by_range = partial(fill_and_compact, layouts.by_range, quarantine=refused)
+    run_together(spark, [by_range, partial(fill_and_compact, layouts.round_robin, order=["seq"])])
+    columns = FRAGMENT, FILE_NUMBER, *_FEED_COLUMNS
+    return _by_layout(layouts, lambda layout: with_file_numbers(layout).select(*columns))
+
+
 def cofragmented_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
-from pyspark.sql import Column
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
@@ -9,3 +11,12 @@ _SECONDS_PER_DAY = 86_400
 def utc_date(epoch_seconds: Column) -> Column:
     """The UTC date on which an instant, given in seconds since 1970, falls."""
     return F.date_from_unix_date(F.floor(epoch_seconds / _SECONDS_PER_DAY).cast("int"))
+
+
+def by_utc_month(rows: DataFrame, instant: str) -> list[DataFrame]:
+    """The rows of each UTC month that has any, oldest first, as filters that reach the scan."""
+    month = F.trunc(utc_date(F.unix_seconds(instant)), "month")
+    days = rows.select(F.unix_date(month)).distinct().dropna().collect()
+    starts = [F.timestamp_seconds(F.lit(day * _SECONDS_PER_DAY)) for (day,) in sorted(days)]
+    begun = [F.col(instant) >= start for start in starts]
+    return [rows.where(this & ~later) for this, later in pairwise([*begun, F.lit(False)])]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cineshard.errors import reject_any
 from cineshard.operators.skew import find_hot_keys, salted_join
 from cineshard.session import run_together
-from cineshard.sources.arrivals import as_loaded
+from cineshard.sources.arrivals import as_inserted, as_loaded
 from cineshard.sources.rating_files import (
     bad_lines,
     good_ratings,
@@ -61,6 +61,29 @@ def load_lines(
     return output[table]
 
 
+def append_lines(
+    lines: DataFrame,
+    output: Warehouse,
+    table: str,
+    strict: bool = False,
+    batch: Batch | None = None,
+) -> DataFrame:
+    """Add the good lines to ``table`` and the others to its quarantine, and return the table.
+
+    The new rows follow all stored ones, in the order of ``line_id``. In strict mode a bad line
+    raises ``RejectedInputError`` before any write. A retried ``batch`` adds nothing twice.
+    """
+    target, quarantine = output.table(table), output.table(quarantine_name(table))
+    target.require_appendable()
+    good = as_inserted(good_ratings(lines, "line_id"), "line_id", target)
+    bad = bad_lines(lines).drop("line_id")
+    if strict:
+        reject_any(bad, "rating files hold bad lines")
+    writes = [lambda: target.append(good, batch), lambda: quarantine.append(bad, batch)]
+    run_together(output.spark, writes)
+    return output[table]
+
+
 def append_whole_files(lines: DataFrame, output: Warehouse, table: str) -> DataFrame:
     """Append each file that has no bad line and was not loaded before; report on every file.
 
@@ -103,7 +126,8 @@ def append_whole_files(lines: DataFrame, output: Warehouse, table: str) -> DataF
 
     report = ledger.read(ledger.folders()[-1:])
     accepted = salted_join(lines, report.where(sound).select("file_name"), files, "left_semi")
-    target.append(accepted.select(*(c.alias(name) for name, c in line_fields().items())), load)
+    ratings = accepted.select("line_id", *(c.alias(name) for name, c in line_fields().items()))
+    target.append(as_inserted(ratings, "line_id", target), load)
     return (report if earlier is None else report.unionByName(earlier)).drop("load_id")
 
 

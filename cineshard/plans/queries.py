@@ -6,12 +6,21 @@ Their tables go to ``output_dir``, or to scratch space if none is given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cineshard.fragments.dealing import deal_table
 from cineshard.fragments.layout import DEFAULT_FRAGMENTS
+from cineshard.fragments.lookups import BASE_TABLE
+from cineshard.functions.places import place_of
+from cineshard.loading.ratings import append_lines, load_lines
+from cineshard.model import HOLDOUT_FROM
+from cineshard.operators.ordering import POSITION, numbered
+from cineshard.operators.skew import salted_join
 from cineshard.plans import fragment_loads
 from cineshard.plans.model_load import load_staged_rows
 from cineshard.plans.report_tables import store_report_tables, summarise_report_tables
+from cineshard.plans.title_tables import FREQUENT_TITLE_MEANS, publish_title_tables
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.exports import read_export
+from cineshard.sources.scratch import saved, scratch_scope
 from cineshard.sources.warehouse import Warehouse
 
 
@@ -87,3 +96,41 @@ def load_fragment_lookup_export(
         for name in exports
     )
     return in_range.union(at_point)
+
+
+def deal_stored_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fragments: int = DEFAULT_FRAGMENTS,
+) -> DataFrame:
+    """Load every other rating file, append the rest, then deal the table from its name alone.
+
+    Returns the rows of the fragments, whose positions run by load, then file name, then line.
+    """
+    lines, output = Dataset(spark, data_dir)["rating_lines"], Warehouse.at(spark, output_dir)
+    placed = lines.withColumn("line_id", place_of(F.col("line_id"), file=F.col("file_name")))
+    with scratch_scope(spark):
+        files = numbered(lines.select("file_name").distinct(), ["file_name"]).rows
+        halves = (files.where(F.col(POSITION) % 2 == turn).drop(POSITION) for turn in (0, 1))
+        first, second = (salted_join(placed, half, "file_name", "left_semi") for half in halves)
+        load_lines(first, output, BASE_TABLE, ordered=True)
+        append_lines(second, output, BASE_TABLE)
+    return deal_table(output, BASE_TABLE, fragments).read()
+
+
+def publish_tables_for_sql(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the title tables twice, and give what plain SQL reads by their names each time.
+
+    Edition 1 is built from the ratings before 2024. Edition 2, from all ratings, replaces it.
+    """
+    data, output = Dataset(spark, data_dir), Warehouse.at(spark, output_dir)
+
+    def edition(number: int, ratings: DataFrame) -> DataFrame:
+        publish_title_tables(ratings, data["movies"], output)
+        return saved(spark.sql(FREQUENT_TITLE_MEANS).select(F.lit(number).alias("edition"), "*"))
+
+    early = edition(1, data["ratings"].where(F.col("ts") < HOLDOUT_FROM))
+    return early.union(edition(2, data["ratings"]))

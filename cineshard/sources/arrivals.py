@@ -1,24 +1,27 @@
-"""Keeps the order of its rows with a base table, so that it can be dealt and audited later."""
+"""Keeps the order of its rows with a base table, so that it can be dealt and audited later.
+
+Rows are ordered by the write that brought them, which the table stamps on them, and then by their
+place within that write. Neither takes a shuffle or a look at the rows that are already stored.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cineshard.functions.places import arrival_at, place_of
 from cineshard.sources.tables import ARRIVAL, Table
 
 
 def as_loaded(rows: DataFrame, order: str) -> DataFrame:
-    """The first rows of a table, with their column ``order`` turned into its hidden order."""
-    place = F.struct(F.lit(-1).cast("bigint").alias("inserted"), F.col(order).alias("loaded"))
-    return rows.withColumn(ARRIVAL, place).drop(order)
-
-
-def as_inserted(rows: DataFrame, position: str, base: Table) -> DataFrame:
-    """Later rows for ``base``. If it keeps an order, they follow the loaded ones by ``position``."""
-    if keeps_order(base):
-        unloaded = F.lit(None).cast(base.schema()[ARRIVAL].dataType["loaded"].dataType)
-        place = F.struct(F.col(position).alias("inserted"), unloaded.alias("loaded"))
-        rows = rows.withColumn(ARRIVAL, place)
-    return rows.drop(position)
+    """New rows with their column ``order``, a whole number or a ``place_of``, as hidden order."""
+    is_place = isinstance(rows.schema[order].dataType, StructType)
+    place = F.col(order) if is_place else place_of(F.col(order))
+    return rows.withColumn(ARRIVAL, arrival_at(place)).drop(order)
+
+
+def as_inserted(rows: DataFrame, order: str, base: Table) -> DataFrame:
+    """Like ``as_loaded``, for appending to ``base``, which may have been stored without an order."""
+    return rows.drop(order) if base.exists() and not keeps_order(base) else as_loaded(rows, order)
 
 
 def keeps_order(table: Table) -> bool:

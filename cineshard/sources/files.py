@@ -29,6 +29,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its file system, as a process with other defaults has to spell it."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     filesystem, path = _locate(spark, folder)
     return filesystem.getContentSummary(path).getLength()

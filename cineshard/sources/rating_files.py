@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cineshard.functions.places import place_of
 from cineshard.sources.scratch import saved
 
 # The fields that are kept from a line, in their order, with their declared types.
@@ -28,13 +29,12 @@ def scan_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_lines``, with a ``line_id`` that ascends in reading order, file after file.
 
     The id is a sortable struct, which takes no shuffle to make. Its value, though not its order,
-    depends on how the scan was split.
+    depends on how the scan was split. Files follow each other by the code points of their paths.
     """
-    place = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+    uri = F.col("_metadata.file_path")
+    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    file = F.when(uri.contains("%"), unescaped).otherwise(uri)
+    place = place_of(F.monotonically_increasing_id(), F.col("_metadata.file_block_start"), file)
     return _with_file_name(spark.read.text(path, lineSep="\n"), place.alias("line_id"))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from cineshard.errors import NotATableError, TableExistsError, TableNotFoundError
 from cineshard.functions.columns import named
+from cineshard.functions.places import arrival_at, place_of, stamped
 from cineshard.sources import files
 from cineshard.sources.literals import empty_frame
 
@@ -29,6 +30,7 @@ from cineshard.sources.literals import empty_frame
 _WRITE = "_write"
 _DATA_FOLDER = re.compile(rf"{_WRITE}=v\d+-[0-9a-f]{{32}}(/[^/=]+=[^/]*)?")
 _RETIRED = "_retired"
+MANIFESTS = "_manifests"
 # A writer that counts its batches compacts the table after this many.
 _COMPACT_EVERY = 32
 
@@ -94,6 +96,10 @@ class Table:
         """The data folders that make up the table, oldest first, relative to its path."""
         return list(self._current().folders)
 
+    def folder_columns(self) -> list[str]:
+        """The columns whose values name a row's data folder, outermost first."""
+        return [name for name in (_WRITE, self._current().partition_by) if name]
+
     def folder_sizes(self, folders: Iterable[str] | None = None) -> dict[str, int]:
         """The bytes in each data folder, or in the given ones."""
         names = self.folders() if folders is None else folders
@@ -125,8 +131,7 @@ class Table:
         self, select: Callable[[DataFrame], DataFrame], among: Collection[str] | None = None
     ) -> list[str]:
         """Of all or the given data folders, those with a row that ``select`` keeps."""
-        manifest = self._current()
-        levels = [name for name in (_WRITE, manifest.partition_by) if name]
+        manifest, levels = self._current(), self.folder_columns()
         folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in levels))
         rows = self._scan(manifest, manifest.folders if among is None else among)
         return [row[0] for row in select(rows).select(folder).distinct().collect()]
@@ -198,6 +203,10 @@ class Table:
         """Make the table cease to exist, and free the space that this run gave it."""
         self._publish(_Manifest(self._latest().version + 1))
 
+    def finish_last_change(self) -> None:
+        """Take the replaced folders out of the path, in case their writer stopped before it could."""
+        self._clear(self._latest())
+
     def unused_folders(self) -> list[str]:
         """The paths of what earlier runs wrote and the table no longer uses."""
         retired = f"{self.path}/{_RETIRED}"
@@ -218,6 +227,8 @@ class Table:
         properties: Mapping[str, Any] | None,
     ) -> None:
         target = files.new_folder(self.path, _prefix(base.version + 1))
+        if ARRIVAL in rows.columns:
+            rows = rows.withColumn(ARRIVAL, stamped(F.col(ARRIVAL), base.version + 1))
         rows.write.save(target, self.file_format, partitionBy=base.partition_by)
         write = target.rpartition("/")[2]
         added = self._partitions_of(write) if base.partition_by else [write]
@@ -265,7 +276,7 @@ class Table:
         return manifest
 
     def _latest(self) -> _Manifest:
-        names = files.matching_names(self.spark, f"{self.path}/_manifests", "*.json", last=1)
+        names = files.matching_names(self.spark, f"{self.path}/{MANIFESTS}", "*.json", last=1)
         version = int(names[0].removesuffix(".json")) if names else self._known.version
         if version != self._known.version:
             text = files.read_text(self.spark, self._manifest_file(version))
@@ -273,7 +284,7 @@ class Table:
         return self._known
 
     def _manifest_file(self, version: int) -> str:
-        return f"{self.path}/_manifests/{version:010d}.json"
+        return f"{self.path}/{MANIFESTS}/{version:010d}.json"
 
 
 def _prefix(version: int) -> str:
@@ -284,7 +295,7 @@ def _aligned(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` in the stored column order; fails unless names and types are the stored ones."""
     stored = {field.name: field.dataType.simpleString() for field in schema}
     if ARRIVAL in stored and ARRIVAL not in rows.columns:
-        rows = rows.withColumn(ARRIVAL, F.lit(None).cast(stored[ARRIVAL]))
+        rows = rows.withColumn(ARRIVAL, arrival_at(place_of(F.monotonically_increasing_id())))
     if dict(rows.dtypes) != stored:
         raise ValueError(f"the table has the columns {stored}, not {dict(rows.dtypes)}")
     return rows.select(*map(named, stored))

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from unittest import mock
 
 import pytest
@@ -41,6 +41,11 @@ def stopped_before(table: str, version: int = 1) -> Iterator[None]:
             yield
 
 
+def as_another_process() -> AbstractContextManager:
+    """Inside the block, the library has no memory of the files that it wrote before."""
+    return mock.patch.object(files, "_own_paths", set())
+
+
 def orphan_count(model: Warehouse) -> int:
     """How many ids in the child tables that exist have no parent."""
     stored = {name: model[name].collect() for name in model.names()}
