@@ -42,7 +42,7 @@ def layout(request, spark, warehouse):
 
 def test_files_are_merged_and_split_while_all_else_stays(layout):
     rows, properties = bag(layout.read()), layout.table.properties()
-    for target in (1000, 8):
+    for target in (1000, 16):
         with as_another_process():
             main(["merge_small_files", layout.table.path, "--target-rows", str(target)])
         for sizes in rows_per_file(layout).values():
