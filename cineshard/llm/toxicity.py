@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.llm.arrays import PORTION_BYTES, byte_lengths, portions
@@ -25,7 +25,7 @@ from cineshard.llm.toxicity_lexicon import TermCounts
 from cineshard.operators.sizing import tasks_for
 from cineshard.sources.literals import literal_frame
 
-# One example in this many of each label is set aside for the calibration.
+# About one example in this many, chosen by hash, is set aside for the calibration.
 _CALIBRATION_EVERY = 4
 _EXAMPLES_PER_TASK = 25_000
 _SHINGLE_WORDS, _SKETCH_HASHES = 5, 5
@@ -57,7 +57,8 @@ class ToxicityModel:
         with both labels is toxic, and copies and near copies of a text count once.
         """
         examples = _examples(docs, labels, max_examples)
-        sizes = dict(examples.groupBy("label").count().collect())
+        per_label = examples.groupBy("label").agg(F.count("*"), F.min("example")).collect()
+        sizes = {label: size for label, size, _ in per_label}
         count = sum(sizes.values())
         toxic_share = sizes.get(1, 0) / max(count, 1)
         if len(sizes) < 2:
@@ -66,7 +67,8 @@ class ToxicityModel:
         terms = TermCounts.of(examples, toxic_share, max_terms)
         unseen = {label: terms.lexicon(without_label=label) for label in sizes}
         features = _features(F.col("text"), F.col("label"), unseen)
-        described = staged(examples.select("example", "label", "calibrates", features))
+        calibrates = _calibrates(always_training=[first for _, _, first in per_label])
+        described = staged(examples.select("example", "label", calibrates, features))
         training = (
             described.where(~F.col("calibrates"))
             .repartition(math.ceil(count / _EXAMPLES_PER_TASK))
@@ -97,7 +99,7 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``(example, text, label, calibrates)`` for the sample. All later windows are bounded by it."""
+    """``(example, label, text)`` for the sample."""
     marks, table = Carried(labels), Carried(docs)
     sample = (
         marks.rows.select(marks["doc_id"].cast("bigint"), marks["toxic"].cast("int"))
@@ -114,18 +116,22 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .groupBy("example", "label")
         .agg(F.min("text").alias("text"))
     )
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("example")))
-    chosen = _without_near_copies(labelled).select(
-        "example", (turn % _CALIBRATION_EVERY == 0).alias("calibrates")
-    )
     spread = labelled.repartition(tasks_for(labelled), "example")
-    return staged(spread.join(chosen, "example"))
+    return staged(spread.join(_without_near_copies(labelled), "example", "left_semi"))
+
+
+def _calibrates(always_training: list[int]) -> Column:
+    """Whether an example is set aside. Some never are, so that the trees see both labels."""
+    # Salted, because the plain hash has already chosen the sample.
+    drawn = F.xxhash64(F.lit("calibration"), "example") % _CALIBRATION_EVERY == 0
+    return (drawn & ~F.col("example").isin(always_training)).alias("calibrates")
 
 
 def _without_near_copies(labelled: DataFrame) -> DataFrame:
     """The examples that share less than half of their least shingle hashes with earlier ones.
 
-    Every rare word of a much-copied toxic text would otherwise look like an insult.
+    Every rare word of a much-copied toxic text would otherwise look like an insult. Each hash is
+    credited to its first example, so a crowd of copies collapses before the shuffle.
     """
 
     def least_hashes(words: Column) -> Column:
@@ -133,14 +139,18 @@ def _without_near_copies(labelled: DataFrame) -> DataFrame:
         hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i + 1, _SHINGLE_WORDS)))
         return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_HASHES)
 
-    sketch = F.explode(let(F.split("text", " "), least_hashes)).alias("hash")
-    seen = F.col("example") > F.min("example").over(Window.partitionBy("hash", "label"))
+    def with_size(hashes: Column) -> Column:
+        return F.transform(hashes, lambda h: F.struct(h.alias("hash"), F.size(hashes).alias("size")))
+
+    sketch = F.inline(let(let(F.split("text", " "), least_hashes), with_size))
     return (
         labelled.select("example", "label", sketch)
-        .withColumn("seen", seen.cast("int"))
-        .groupBy("example", "label")
-        .agg(F.avg("seen").alias("seen"))
-        .where(F.col("seen") < 0.5)
+        .groupBy("hash", "label")
+        .agg(F.min("example").alias("first"), F.min_by("size", "example").alias("size"))
+        .groupBy("first", "size")
+        .count()
+        .where(2 * F.col("count") > F.col("size"))
+        .select(F.col("first").alias("example"))
     )
 
 

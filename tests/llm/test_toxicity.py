@@ -65,6 +65,14 @@ def test_labels_of_one_kind_give_a_constant_score(spark):
     assert {row.score for row in model.score(docs).collect()} == {0.0}
 
 
+def test_the_only_example_of_a_label_is_never_set_aside(spark, monkeypatch):
+    monkeypatch.setattr("cineshard.llm.toxicity._CALIBRATION_EVERY", 1)
+    docs = documents(spark, [(n, text_for(n)) for n in range(2)])
+    model = ToxicityModel.fit(docs, literal_frame(spark, [(0, 1), (1, 0)], LABELS), tree_count=1)
+    assert model.trees is not None
+    assert all(0 <= row.score <= 1 for row in model.score(docs).collect())
+
+
 def test_held_out_labels_are_predicted_and_calibrated(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
     rows = toxicity_scores(spark, medium_dir).where("held_out").join(labels, "doc_id").collect()
