@@ -102,10 +102,11 @@ def _merged(layout: Layout, sizes: DataFrame, loose: list[Row], target_rows: int
     starts = sizes.where(F.col("folder").isin(folders)).select("file", before.alias("start"))
     rank = F.col("start") + F.col("index")
     new_file = F.call_function("div", rank * of_fragment(files), of_fragment(totals))
+    task = of_fragment([0, *accumulate(files)]) + new_file
     return (
         _located(layout, folders)
         .join(starts, "file")
-        .select("stored", (of_fragment([0, *accumulate(files)]) + new_file).cast("int").alias("task"))
+        .select("stored", task.cast("int").alias("task"))
         .repartitionById(sum(files), "task")
         .select("stored.*")
     )

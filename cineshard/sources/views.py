@@ -19,8 +19,8 @@ def publish_tables(
     """Publish the named tables, or all but the text exports, and return their names.
 
     No row is read or written. The views belong to this session, unless an existing ``database`` of
-    its catalog is named to keep them. Publish a table again when its columns change, and a
-    partitioned one when it gets its first rows or loses its last; until then its name fails.
+    its catalog is named to keep them. Publish a table again when its columns change. The name of a
+    partitioned table fails once that gets its first rows or loses its last, until published again.
     """
     if names is None:
         names = [name for name in warehouse.names() if not _holds_text(warehouse.table(name))]
