@@ -117,7 +117,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .agg(F.min("text").alias("text"))
     )
     spread = labelled.repartition(tasks_for(labelled), "example")
-    return staged(spread.join(_without_near_copies(labelled), "example", "left_semi"))
+    # Spark would move a semi join below the repartitioning, and so shuffle the texts twice.
+    return staged(spread.join(_without_near_copies(labelled), "example"))
 
 
 def _calibrates(always_training: list[int]) -> Column:
