@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from cineshard.llm.arrays import PORTION_BYTES, byte_lengths, portions
 from cineshard.llm.expressions import indices, let
-from cineshard.llm.frames import Carried, staged
+from cineshard.llm.frames import Carried, lean_scratch, staged
 from cineshard.llm.toxicity_features import Lexicon, dense_features
 from cineshard.llm.toxicity_lexicon import TermCounts
+from cineshard.operators.ordering import POSITION, numbered
 from cineshard.operators.sizing import tasks_for
 from cineshard.sources.literals import literal_frame
 
-# About one example in this many, chosen by hash, is set aside for the calibration.
+# One example in this many of each label is set aside for the calibration.
 _CALIBRATION_EVERY = 4
 _EXAMPLES_PER_TASK = 25_000
 _SHINGLE_WORDS, _SKETCH_HASHES = 5, 5
@@ -57,8 +58,7 @@ class ToxicityModel:
         with both labels is toxic, and copies and near copies of a text count once.
         """
         examples = _examples(docs, labels, max_examples)
-        per_label = examples.groupBy("label").agg(F.count("*"), F.min("example")).collect()
-        sizes = {label: size for label, size, _ in per_label}
+        sizes = dict(examples.groupBy("label").count().collect())
         count = sum(sizes.values())
         toxic_share = sizes.get(1, 0) / max(count, 1)
         if len(sizes) < 2:
@@ -67,8 +67,7 @@ class ToxicityModel:
         terms = TermCounts.of(examples, toxic_share, max_terms)
         unseen = {label: terms.lexicon(without_label=label) for label in sizes}
         features = _features(F.col("text"), F.col("label"), unseen)
-        calibrates = _calibrates(always_training=[first for _, _, first in per_label])
-        described = staged(examples.select("example", "label", calibrates, features))
+        described = staged(examples.select("example", "label", "calibrates", features))
         training = (
             described.where(~F.col("calibrates"))
             .repartition(math.ceil(count / _EXAMPLES_PER_TASK))
@@ -99,7 +98,7 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``(example, label, text)`` for the sample."""
+    """``(example, label, text, calibrates)`` for the sample."""
     marks, table = Carried(labels), Carried(docs)
     sample = (
         marks.rows.select(marks["doc_id"].cast("bigint"), marks["toxic"].cast("int"))
@@ -117,15 +116,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .agg(F.min("text").alias("text"))
     )
     spread = labelled.repartition(tasks_for(labelled), "example")
-    # Spark would move a semi join below the repartitioning, and so shuffle the texts twice.
-    return staged(spread.join(_without_near_copies(labelled), "example"))
+    return staged(spread.join(_split(_without_near_copies(labelled)), "example"))
 
 
-def _calibrates(always_training: list[int]) -> Column:
-    """Whether an example is set aside. Some never are, so that the trees see both labels."""
-    # Salted, because the plain hash has already chosen the sample.
-    drawn = F.xxhash64(F.lit("calibration"), "example") % _CALIBRATION_EVERY == 0
-    return (drawn & ~F.col("example").isin(always_training)).alias("calibrates")
+def _split(examples: DataFrame) -> DataFrame:
+    """``(example, calibrates)``. The ranks come from sorted runs, so a label spans many tasks."""
+    drawn = examples.withColumn("draw", F.xxhash64("example"))
+    with lean_scratch(examples.sparkSession):
+        ranked = numbered(drawn, ["label", "draw"]).rows
+    harmless = ranked.where(F.col("label") == 0).count()
+    turn = F.col(POSITION) - F.col("label") * harmless + 1
+    return ranked.select("example", (turn % _CALIBRATION_EVERY == 0).alias("calibrates"))
 
 
 def _without_near_copies(labelled: DataFrame) -> DataFrame:
@@ -148,10 +149,10 @@ def _without_near_copies(labelled: DataFrame) -> DataFrame:
         labelled.select("example", "label", sketch)
         .groupBy("hash", "label")
         .agg(F.min("example").alias("first"), F.min_by("size", "example").alias("size"))
-        .groupBy("first", "size")
+        .groupBy("first", "label", "size")
         .count()
         .where(2 * F.col("count") > F.col("size"))
-        .select(F.col("first").alias("example"))
+        .select(F.col("first").alias("example"), "label")
     )
 
 

@@ -65,8 +65,7 @@ def test_labels_of_one_kind_give_a_constant_score(spark):
     assert {row.score for row in model.score(docs).collect()} == {0.0}
 
 
-def test_the_only_example_of_a_label_is_never_set_aside(spark, monkeypatch):
-    monkeypatch.setattr("cineshard.llm.toxicity._CALIBRATION_EVERY", 1)
+def test_the_only_example_of_a_label_is_never_set_aside(spark):
     docs = documents(spark, [(n, text_for(n)) for n in range(2)])
     model = ToxicityModel.fit(docs, literal_frame(spark, [(0, 1), (1, 0)], LABELS), tree_count=1)
     assert model.trees is not None
