@@ -5,27 +5,30 @@ a source with weight ``w`` is released at slot ``floor(j / w)`` and due before `
 Every slot goes to the released block with the earliest deadline. No deadline is ever missed, so
 after any ``t`` slots each source has had ``w * t`` blocks, give or take less than one.
 
-With weights that are parts of a whole, the schedule repeats after that many slots. One period is
-worked out from the weights alone, and every row computes its slot from its rank in its source.
+Releases and deadlines are computed per block from the weights in whole numbers, which are never
+rounded. The work grows with the number of blocks, however small a source's share is.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.functions.numbers import number_array
-from cineshard.llm.frames import Carried, lean_scratch
+from cineshard.llm.deadlines import END_OF_TIME, earliest_deadline_first
+from cineshard.llm.frames import Carried, lean_scratch, staged
 from cineshard.operators.ordering import POSITION, numbered
+from cineshard.operators.sizing import tasks_for_rows
+from cineshard.sources.literals import literal_frame
 
 # In a mapping of weights, this key stands for all sources that are not named, null included.
 OTHERS = None
-# Weights are exact if they are parts of a whole up to this size, and are rounded to that otherwise.
-LONGEST_PERIOD = 100_000
+
+_DIGITS = 38
+_WHOLE = f"decimal({_DIGITS},0)"
+# A source's blocks are listed in portions of this size, so that a large source spreads over tasks.
+_PORTION_BLOCKS = 256
 
 
 def mix_sources(
@@ -45,38 +48,28 @@ def mix_sources(
     """
     if block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("blocks need at least one row, and weights must be finite and not negative")
-    table, sources = Carried(docs), sorted(weights, key=lambda name: (name is OTHERS, name))
-    drawn = table.rows.withColumns(
-        {"lane": _lane(table["source"], sources), "draw": F.xxhash64(F.lit(seed), table["doc_id"])}
-    )
+    table = Carried(docs)
+    source = table["source"].cast("string")
+    lane = F.when(source.isin([name for name in weights if name is not OTHERS]), source)
+    drawn = table.rows.withColumns({"lane": lane, "draw": F.xxhash64(F.lit(seed), table["doc_id"])})
     with lean_scratch(docs.sparkSession):
-        ranked = numbered(drawn, ["lane", "draw", table.alias_of("doc_id")]).rows
-    counts = dict(ranked.groupBy("lane").count().collect())
-
-    sizes = [counts.get(lane, 0) for lane in range(len(sources) + 1)]
-    parts = whole_parts([weights[name] if size else 0 for name, size in zip(sources, sizes)] + [0])
-    turns, period = pfair_turns(parts), sum(parts)
-    dry_slots = [
-        _slot(turn, period, math.ceil(size / block_rows)) for turn, size in zip(turns, sizes) if turn
-    ]
-
-    def of_lane(values: Sequence[int]) -> Column:
-        return F.get(number_array(values), F.col("lane"))
-
-    part = F.nullif(of_lane(parts), F.lit(0))
-    rank = F.col(POSITION) - of_lane([0, *accumulate(sizes)])
-    block = F.when(part.isNotNull(), _quotient(rank, F.lit(block_rows)))
-    turn = (of_lane([0, *accumulate(parts)]) + block % part).cast("int")
-    slot = _quotient(block, part) * period + F.get(number_array(sum(turns, [])), turn)
+        ranked, size = numbered(drawn, ["lane", "draw", table.alias_of("doc_id")])
+    lanes = ranked.groupBy("lane").agg(F.min(POSITION).alias("start"), F.count("*").alias("size"))
+
+    tasks = tasks_for_rows(docs.sparkSession, size)
+    blocks = _blocks(staged(_with_parts(lanes, weights)), block_rows, tasks)
+    blocks = staged(earliest_deadline_first(staged(blocks), "start").repartition(tasks, "slot"))
+    dry_slot = blocks.where(F.col("size") == 0).agg(F.min("slot")).first()[0]
+    places = (
+        blocks.where(F.col("size") > 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+        .withColumn(POSITION, F.col("start") + F.col("offset"))
+    )
     return table.restore(
-        ranked.withColumn("slot", slot),
-        weight=F.try_divide(part, F.lit(period)),
-        block=block,
-        release=_quotient(block * period, part),
-        deadline=_quotient((block + 1) * period + part - 1, part),
-        slot=F.col("slot"),
-        position=F.col("slot") * block_rows + rank % block_rows,
-        in_mixture=F.coalesce(F.col("slot") < min(dry_slots, default=0), F.lit(False)),
+        ranked.join(places, POSITION, "left"),
+        ["weight", "block", "release", "deadline", "slot"],
+        position=F.col("slot") * block_rows + F.col("offset"),
+        in_mixture=F.coalesce(F.col("slot") < F.lit(dry_slot), F.lit(False)),
     )
 
 
@@ -107,45 +100,62 @@ def capped_weights(
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the ratio of the weights, or parts of ``LONGEST_PERIOD``.
+    """The smallest whole numbers in the ratio of the weights. A positive weight has a positive part.
 
-    Parts are rounded down, so that rounding never makes a small source run out early.
+    Floats such as ``0.3`` or ``1 / 3`` count as the fractions they stand for, if that is simpler.
     """
-    total = sum(map(Fraction, weights)) or 1
-    shares = [Fraction(weight) / total for weight in weights]
-    simple = [share.limit_denominator(LONGEST_PERIOD) for share in shares]
-    period = math.lcm(*(share.denominator for share in simple))
-    if period <= LONGEST_PERIOD:
-        return [int(share * period) for share in simple]
-    return [int(share * LONGEST_PERIOD) for share in shares]
-
-
-def pfair_turns(parts: Sequence[int]) -> list[list[int]]:
-    """For each source, its slots in one period under earliest-deadline-first; ties to the first."""
-    period = sum(parts)
-    turns: list[list[int]] = [[] for _ in parts]
-    unreleased = [(0, lane) for lane, part in enumerate(parts) if part]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, lane = heapq.heappop(unreleased)
-            deadline = -(-(len(turns[lane]) + 1) * period // parts[lane])
-            heapq.heappush(released, (deadline, lane))
-        _, lane = heapq.heappop(released)
-        turns[lane].append(slot)
-        heapq.heappush(unreleased, (len(turns[lane]) * period // parts[lane], lane))
-    return turns
-
-
-def _slot(turns: Sequence[int], period: int, block: int) -> int:
-    return block // len(turns) * period + turns[block % len(turns)]
-
-
-def _lane(source: Column, sources: Sequence[str | None]) -> Column:
-    """The source's place in ``sources``, else that of ``OTHERS``, else one past the end."""
-    named = F.lit([name for name in sources if name is not OTHERS]).cast("array<string>")
-    place = F.nullif(F.array_position(named, source.cast("string")), F.lit(0)) - 1
-    return F.coalesce(place, F.size(named)).cast("int")
+
+    def reduced(shares: Sequence[Fraction]) -> list[int]:
+        scale = math.lcm(*(share.denominator for share in shares))
+        parts = [int(share * scale) for share in shares]
+        common = math.gcd(*parts) or 1
+        return [part // common for part in parts]
+
+    def simple(exact: Fraction) -> Fraction:
+        near = (exact.limit_denominator(10**digits) for digits in range(_DIGITS))
+        return next((share for share in near if float(share) == exact), exact)
+
+    shares = list(map(Fraction, weights))
+    return min(reduced(shares), reduced(list(map(simple, shares))), key=sum)
+
+
+def _with_parts(lanes: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
+    """The lanes that have a positive weight, with that weight as the whole number ``part``."""
+    rows = list(zip(weights, map(str, whole_parts(list(weights.values())))))
+    if any(len(part) > _DIGITS for _, part in rows):
+        raise ValueError("the weights are too far apart to be scheduled exactly")
+    parts = literal_frame(lanes.sparkSession, rows, "source string, part string")
+    return (
+        lanes.join(parts, F.col("lane").eqNullSafe(F.col("source")))
+        .select("start", "size", F.col("part").cast(_WHOLE))
+        .where(F.col("part") > 0)
+    )
+
+
+def _blocks(lanes: DataFrame, block_rows: int, tasks: int) -> DataFrame:
+    """Each lane's blocks with their times, and one without rows that marks where it runs out."""
+    part, block, portion = F.col("part"), F.col("block"), F.col("portion")
+    count = _quotient(F.col("size") + block_rows - 1, F.lit(block_rows))
+    totals = lanes.agg(F.sum(part), F.max(count + 2), F.max((count + 1) / part.cast("double")))
+    whole, most, slowest = (total or 0 for total in totals.first())
+    if int(whole) * most >= 10**_DIGITS or int(whole) * slowest * block_rows >= END_OF_TIME:
+        raise ValueError("the weights are too far apart to be scheduled exactly")
+
+    period, passed = F.lit(str(whole)).cast(_WHOLE), block * block_rows
+    portion_end = F.least(portion + _PORTION_BLOCKS - 1, count)
+    return (
+        lanes.withColumn("portion", F.explode(F.sequence(F.lit(0), count, F.lit(_PORTION_BLOCKS))))
+        .repartition(tasks, "start", "portion")
+        .withColumn("block", F.explode(F.sequence(portion, portion_end)))
+        .select(
+            (F.col("start") + F.least(passed, F.col("size") - 1)).alias("start"),
+            F.greatest(F.least(F.col("size") - passed, F.lit(block_rows)), F.lit(0)).alias("size"),
+            F.try_divide(part.cast("double"), period.cast("double")).alias("weight"),
+            block,
+            _quotient(block * period, part).alias("release"),
+            _quotient((block + 1) * period + part - 1, part).alias("deadline"),
+        )
+    )
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

@@ -1,18 +1,14 @@
+import math
 from collections import Counter
 from fractions import Fraction
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from cineshard.llm.mixing import (
-    OTHERS,
-    capped_weights,
-    mix_sources,
-    mixture,
-    pfair_turns,
-    whole_parts,
-)
+from cineshard.llm.deadlines import earliest_deadline_first
+from cineshard.llm.mixing import OTHERS, capped_weights, mix_sources, mixture, whole_parts
 from cineshard.sources.literals import literal_frame
 from tests.llm.corpus import assert_carried, with_clashing
 
@@ -29,18 +25,86 @@ def assert_within_one_block(owners, shares):
         assert all(abs(served[name] - share * elapsed) < 1 for name, share in shares.items())
 
 
-@given(st.lists(st.integers(0, 25), min_size=1, max_size=7).filter(any))
-def test_any_weights_stay_within_one_block(parts):
-    owner_of = {slot: lane for lane, turns in enumerate(pfair_turns(parts)) for slot in turns}
-    shares = {lane: Fraction(part, sum(parts)) for lane, part in enumerate(parts)}
-    assert_within_one_block([owner_of[slot] for slot in range(sum(parts))], shares)
+def one_by_one(jobs):
+    """The slots of ``(deadline, release, ...)`` jobs when the most urgent always goes next."""
+    waiting, slots, slot = sorted(jobs), {}, min(job[1] for job in jobs)
+    while waiting:
+        job = next((job for job in waiting if job[1] <= slot), None)
+        if job:
+            waiting.remove(job)
+            slots[job] = slot
+        slot += 1
+    return slots
+
+
+def scheduled(spark, jobs, stretch_jobs):
+    table = literal_frame(spark, jobs, "deadline bigint, release bigint, lane bigint")
+    rows = earliest_deadline_first(table, "lane", stretch_jobs).collect()
+    assert len(rows) == len(jobs)
+    return {(row.deadline, row.release, row.lane): row.slot for row in rows}
+
+
+def period_of(parts, start=0):
+    return [
+        (start - (-(block + 1) * sum(parts) // part), start + block * sum(parts) // part, lane)
+        for lane, part in enumerate(parts)
+        for block in range(part)
+    ]
+
+
+def test_any_weights_stay_within_one_block(spark):
+    cases, jobs = [], []
+
+    @settings(deadline=None)
+    @given(st.lists(st.integers(0, 25), min_size=1, max_size=7).filter(any))
+    def append_period(parts):
+        cases.append((len(jobs), parts))
+        jobs.extend(period_of(parts, len(jobs)))
+
+    append_period()
+    owner_of = {slot: job[2] for job, slot in scheduled(spark, jobs, 16).items()}
+    for start, parts in cases:
+        shares = {lane: Fraction(part, sum(parts)) for lane, part in enumerate(parts)}
+        assert_within_one_block([owner_of[start + slot] for slot in range(sum(parts))], shares)
+
+
+@pytest.mark.parametrize("stretch_jobs", [1, 37])
+def test_stretches_give_the_schedule_of_a_single_pass(spark, stretch_jobs):
+    parts = [400, 171, 90, 33, 33, 33, 7, 5, 3, 2, *[1] * 60]
+    with_gaps = [job for job in period_of(parts, sum(parts)) if job[2] not in (1, 4)]
+    jobs = period_of(parts) + with_gaps
+    assert scheduled(spark, jobs, stretch_jobs) == one_by_one(jobs)
+
+
+def test_a_single_row_keeps_its_exact_share_of_a_large_corpus(spark):
+    sizes = {"rare": 1, "books": 30_001, "web": 90_001}
+    source = F.when(F.col("id") == 0, "rare").when(F.col("id") <= 30_001, "books").otherwise("web")
+    docs = spark.range(120_003).select(F.col("id").alias("doc_id"), source.alias("source"))
+    rows = mix_sources(docs, sizes).collect()
+    shares = {name: Fraction(size, 120_003) for name, size in sizes.items()}
+    assert {row.source: row.weight for row in rows} == {n: float(s) for n, s in shares.items()}
+    assert len({row.position for row in rows} - {None}) == len(rows) == 120_003
+    for name, block, slot in {(row.source, row.block, row.slot) for row in rows}:
+        assert math.floor(block / shares[name]) <= slot < math.ceil((block + 1) / shares[name])
+    owner_of = {row.slot: row.source for row in rows if row.in_mixture}
+    assert len(owner_of) >= 30_000
+    assert_within_one_block([owner_of[slot] for slot in range(len(owner_of))], shares)
+
+
+def test_a_minute_weight_still_gives_places(spark):
+    docs = from_sources(spark, {"web": 20, "rare": 9})
+    rows = mix_sources(docs, {"web": 2**0.5, "rare": 1e-12}).collect()
+    assert len({row.position for row in rows} - {None}) == 29
+    assert all(row.release <= row.slot < row.deadline for row in rows)
 
 
 def test_weights_become_whole_parts():
     assert whole_parts([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert whole_parts([1 / 3, 2 / 3]) == [1, 2]
     assert whole_parts([0, 0]) == [0, 0]
-    assert whole_parts([2**0.5, 3**0.5, 1]) == pytest.approx([34108, 41773, 24118], abs=1)
+    assert whole_parts([15_000_000, 100, 1]) == [15_000_000, 100, 1]
+    parts = whole_parts([2**0.5, 3**0.5, 1])
+    assert [part / parts[2] for part in parts] == [2**0.5, 3**0.5, 1]
 
 
 def test_mixture_follows_the_weights_until_a_source_runs_out(spark):
