@@ -80,8 +80,9 @@ def find_personal_data(
     """Add ``spans`` to every row: an array of ``(kind, start, end, base, probability)``.
 
     Places are code points and ends are exclusive. Spans are ordered by start, then by kind as in
-    ``KINDS``, and may overlap. Besides the base spans there are the candidates of all other kinds
-    whose probability is above ``threshold``. The classifier is fitted on ``docs`` unless given.
+    ``KINDS``, and may overlap. Besides the base spans there are the candidates whose probability
+    is above ``threshold``, except those of a base kind that lie within a base span. The classifier
+    is fitted on ``docs`` unless given.
 
     A null or empty text has no spans. Rows are handled one by one, so ids may be null or repeat,
     and an empty table gives an empty result.
@@ -109,8 +110,9 @@ def mask_personal_data(
 
 
 def _spans(text: Column, classifier: SpanClassifier, threshold: float) -> Column:
-    def span(place: Column, kind: Column, probability: Column) -> Column:
+    def span(place: Column, kind: Column, probability: Column, is_base: bool = False) -> Column:
         fields = {"start": place["start"], "kind": kind, "end": place["end"], "p": probability}
+        fields["base"] = F.lit(is_base)
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def base(kind: str) -> Column:
@@ -118,20 +120,40 @@ def _spans(text: Column, classifier: SpanClassifier, threshold: float) -> Column
         needed = {"email": "@", "phone": "+"}.get(kind, "")
         matches = located(F.when(text.contains(needed), text).otherwise(""), BASE_PATTERNS[kind])
         valid = F.filter(matches, lambda match: passes_check(kind, match["value"]))
-        return F.transform(valid, lambda m: span(m, F.lit(list(KINDS).index(kind)), F.lit(1.0)))
+        return F.transform(valid, lambda m: span(m, F.lit(list(KINDS).index(kind)), F.lit(1.0), True))
 
     def public(found: Column) -> Column:
         return F.struct(
             F.lit(list(KINDS))[found["kind"]].alias("kind"),
             found["start"].alias("start"),
             found["end"].alias("end"),
-            (found["kind"] < len(BASE_PATTERNS)).alias("base"),
+            found["base"].alias("base"),
             found["p"].alias("probability"),
         )
 
     scored = F.transform(candidates(text), lambda c: span(c, c["kind"], classifier.probability(c)))
-    added = F.filter(scored, lambda s: (s["kind"] >= len(BASE_PATTERNS)) & (s["p"] > threshold))
-    return F.transform(F.sort_array(F.concat(*map(base, BASE_PATTERNS), added)), public)
+    accepted = F.filter(scored, lambda s: s["p"] > threshold)
+    found = _without_covered(F.concat(*map(base, BASE_PATTERNS), accepted))
+    return F.transform(F.sort_array(found), public)
+
+
+def _without_covered(spans: Column) -> Column:
+    """Drop the candidates of base kinds that lie within a base span, in one pass by start."""
+
+    def base_first(span: Column) -> Column:
+        return F.struct(span["start"].alias("start"), (~span["base"]).alias("late"), span.alias("s"))
+
+    def uncovered(ordered: Column) -> Column:
+        def stays(span: Column, reach: Column) -> Column:
+            return span["base"] | (span["kind"] >= len(BASE_PATTERNS)) | (span["end"] > reach)
+
+        ends = F.transform(ordered, lambda span: F.when(span["base"], span["end"]).otherwise(0))
+        return let(
+            running(ends, lambda so_far, end: F.greatest(so_far, end)),
+            lambda reach: F.filter(ordered, lambda span, i: stays(span, reach[i])),
+        )
+
+    return let(F.sort_array(F.transform(spans, base_first))["s"], uncovered)
 
 
 def _mask(text: Column, spans: Column) -> Column:

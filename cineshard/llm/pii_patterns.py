@@ -52,6 +52,10 @@ _TITLES = "Mr Mrs Ms Dr Prof Herr Frau Madame Monsieur Señor Señora Dear Conta
 _PHONE_CUES = _any_of("phone tel telephone telefon téléphone teléfono mobile cell fax call")
 _MAIL_CUES = _any_of("email mail courriel correo contact write reach")
 _MAIL_ENDINGS = r"(?i)\b(?:com|org|net|edu|gov|de|fr|es|uk)$"
+# 7 to 15 digits in whole groups, which stop short of a card number or an IP address that follows.
+_PHONE_DIGITS = r"(?:[ ().-]{0,3}+\d){6,14}"
+_NEXT_NUMBER = r"[ (-]{1,3}+(?:\d{4}(?:[ -]?\d{4}){3}|\d{1,3}(?:\.\d{1,3}){3})(?![ -]?\d)"
+_PHONE_SHAPE = rf"\+\d(?:{_PHONE_DIGITS}(?={_NEXT_NUMBER})|{_PHONE_DIGITS}(?!\d))"
 
 
 class Kind(NamedTuple):
@@ -81,9 +85,7 @@ KINDS = {
         r"^(?:4|5[1-5]|3[47]|6011)",
         _any_of("card visa mastercard amex karte carte tarjeta"),
     ),
-    "phone": Kind(
-        BASE_PATTERNS["phone"], r"^\+\d{1,3}[ (.-]", r"^\+(?:1|33|34|41|43|44|49|52)", _PHONE_CUES
-    ),
+    "phone": Kind(_PHONE_SHAPE, r"^\+\d{1,3}[ (.-]", r"^\+(?:1|33|34|41|43|44|49|52)", _PHONE_CUES),
     "national_id": Kind(
         r"\d{3}-\d{2}-\d{4}(?![\w-])",
         r"^(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)",
