@@ -13,8 +13,9 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cineshard.llm.deadlines import END_OF_TIME, earliest_deadline_first
 from cineshard.llm.frames import Carried, lean_scratch, staged
@@ -24,6 +25,8 @@ from cineshard.sources.literals import literal_frame
 
 # In a mapping of weights, this key stands for all sources that are not named, null included.
 OTHERS = None
+# A table of weights has a ``source``, which may be null, and a whole number as its ``weight``.
+Weights = Mapping[str | None, float] | DataFrame
 
 _DIGITS = 38
 _WHOLE = f"decimal({_DIGITS},0)"
@@ -31,9 +34,7 @@ _WHOLE = f"decimal({_DIGITS},0)"
 _PORTION_BLOCKS = 256
 
 
-def mix_sources(
-    docs: DataFrame, weights: Mapping[str | None, float], block_rows: int = 4, seed: int = 0
-) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0) -> DataFrame:
     """Add to every row its place in a mixture of the column ``source`` by the given weights.
 
     The new columns are the source's share ``weight``, the row's ``block`` in its source, the
@@ -46,18 +47,19 @@ def mix_sources(
     each takes its own position even if that is null or repeats. Texts are not looked at, and an
     empty table gives an empty result. A source of any size is spread over all tasks.
     """
-    if block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("blocks need at least one row, and weights must be finite and not negative")
-    table = Carried(docs)
-    source = table["source"].cast("string")
-    lane = F.when(source.isin([name for name in weights if name is not OTHERS]), source)
+    if block_rows < 1:
+        raise ValueError("blocks need at least one row")
+    table, parts = Carried(docs), _parts(docs.sparkSession, weights)
+    lane = table["source"].cast("string")
+    if isinstance(weights, Mapping):
+        lane = F.when(lane.isin([name for name in weights if name is not OTHERS]), lane)
     drawn = table.rows.withColumns({"lane": lane, "draw": F.xxhash64(F.lit(seed), table["doc_id"])})
     with lean_scratch(docs.sparkSession):
         ranked, size = numbered(drawn, ["lane", "draw", table.alias_of("doc_id")])
     lanes = ranked.groupBy("lane").agg(F.min(POSITION).alias("start"), F.count("*").alias("size"))
 
     tasks = tasks_for_rows(docs.sparkSession, size)
-    blocks = _blocks(staged(_with_parts(lanes, weights)), block_rows, tasks)
+    blocks = _blocks(staged(_with_parts(lanes, parts)), block_rows, tasks)
     blocks = staged(earliest_deadline_first(staged(blocks), "start").repartition(tasks, "slot"))
     dry_slot = blocks.where(F.col("size") == 0).agg(F.min("slot")).first()[0]
     places = (
@@ -73,9 +75,7 @@ def mix_sources(
     )
 
 
-def mixture(
-    docs: DataFrame, weights: Mapping[str | None, float], block_rows: int = 4, seed: int = 0
-) -> DataFrame:
+def mixture(docs: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0) -> DataFrame:
     """The rows that ``mix_sources`` puts in the mixture, in order, with the columns of ``docs``."""
     table = Carried(docs)
     keys = {name: table[name] for name in ("doc_id", "source")}
@@ -83,20 +83,14 @@ def mixture(
     return table.restore(placed.where("in_mixture").orderBy("position"))
 
 
-def capped_weights(
-    docs: DataFrame, cap: float = 0.05, named_sources: int = 1000
-) -> dict[str | None, float]:
+def capped_weights(docs: DataFrame, cap: float = 0.05) -> DataFrame:
     """Weights by row count, where no source counts for more than the share ``cap`` of all rows.
 
-    That thins out dominant sources and lets the others run out together. The ``named_sources``
-    largest get a weight each. All further ones, and rows without a source, share that of ``OTHERS``.
+    That thins out dominant sources and lets the others run out together. The result has one row
+    ``(source, weight)`` for every source, null included, however many there are.
     """
-    table = Carried(docs)
-    sizes = table.rows.groupBy(table["source"].cast("string").alias("source")).count()
-    largest = sizes.dropna().orderBy(F.desc("count"), "source").limit(named_sources)
-    counts, total = dict(largest.collect()), docs.count()
-    weights = {source: min(count, math.ceil(cap * total)) for source, count in counts.items()}
-    return weights | {OTHERS: total - sum(counts.values())}
+    most = math.ceil(cap * docs.count())
+    return _sizes(docs).select("source", F.least("count", F.lit(most)).alias("weight"))
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
@@ -119,17 +113,32 @@ def whole_parts(weights: Sequence[float]) -> list[int]:
     return min(reduced(shares), reduced(list(map(simple, shares))), key=sum)
 
 
-def _with_parts(lanes: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
-    """The lanes that have a positive weight, with that weight as the whole number ``part``."""
-    rows = list(zip(weights, map(str, whole_parts(list(weights.values())))))
-    if any(len(part) > _DIGITS for _, part in rows):
-        raise ValueError("the weights are too far apart to be scheduled exactly")
-    parts = literal_frame(lanes.sparkSession, rows, "source string, part string")
-    return (
-        lanes.join(parts, F.col("lane").eqNullSafe(F.col("source")))
-        .select("start", "size", F.col("part").cast(_WHOLE))
-        .where(F.col("part") > 0)
-    )
+def _sizes(docs: DataFrame) -> DataFrame:
+    table = Carried(docs)
+    return staged(table.rows.groupBy(table["source"].cast("string").alias("source")).count())
+
+
+def _parts(spark: SparkSession, weights: Weights) -> DataFrame:
+    """``(source, part)`` in whole numbers. Weights that a table lists for one source add up."""
+    if isinstance(weights, Mapping):
+        if not all(0 <= weight < math.inf for weight in weights.values()):
+            raise ValueError("weights must be finite and not negative")
+        rows = list(zip(weights, map(str, whole_parts(list(weights.values())))))
+        if any(len(part) > _DIGITS - len(str(len(rows))) for _, part in rows):
+            raise ValueError("the weights are too far apart to be scheduled exactly")
+        weights = literal_frame(spark, rows, "source string, weight string")
+    else:
+        whole = isinstance(weights.select("weight").schema[0].dataType, IntegralType)
+        if not whole or not weights.where("weight IS NULL OR weight < 0").isEmpty():
+            raise ValueError("a table of weights must hold whole numbers that are not negative")
+    by_source = weights.groupBy(F.col("source").cast("string").alias("source"))
+    return by_source.agg(F.sum(F.col("weight").cast(_WHOLE)).alias("part"))
+
+
+def _with_parts(lanes: DataFrame, parts: DataFrame) -> DataFrame:
+    """The lanes that have a positive ``part``, with that part."""
+    weighted = lanes.join(parts, F.col("lane").eqNullSafe(F.col("source")))
+    return weighted.where(F.col("part") > 0).select("start", "size", "part")
 
 
 def _blocks(lanes: DataFrame, block_rows: int, tasks: int) -> DataFrame:

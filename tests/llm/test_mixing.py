@@ -134,6 +134,17 @@ def test_null_repeated_and_unweighted_rows(spark):
     assert not any(row.in_mixture for row in mix_sources(docs, {}).collect())
 
 
-def test_dominant_sources_are_capped_and_the_tail_is_pooled(spark):
+def test_dominant_sources_are_capped_and_all_keep_their_own_weight(spark):
     docs = from_sources(spark, {"huge": 70, "mid": 15, "small": 8, "tiny": 4, None: 3})
-    assert capped_weights(docs, 0.2, named_sources=3) == {"huge": 20, "mid": 15, "small": 8, OTHERS: 7}
+    weights = dict(capped_weights(docs, 0.2).collect())
+    assert weights == {"huge": 20, "mid": 15, "small": 8, "tiny": 4, None: 3}
+
+
+def test_each_of_many_sources_has_its_own_lane_and_null_is_capped(spark):
+    sizes = {f"site{n}": 1 + n % 7 for n in range(1400)}
+    docs = from_sources(spark, sizes | {None: 2400})
+    rows = mix_sources(docs, capped_weights(docs)).collect()
+    shares = {name: size / 6000 for name, size in (sizes | {None: 400}).items()}
+    assert {row.source: row.weight for row in rows} == shares
+    assert len({(row.slot, row.source) for row in rows}) == len({row.slot for row in rows})
+    assert len(rows) == 8000 and all(row.release <= row.slot < row.deadline for row in rows)
