@@ -10,8 +10,10 @@ rounded. The work grows with the number of blocks, however small a source's shar
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +95,24 @@ def capped_weights(docs: DataFrame, cap: float = 0.05) -> DataFrame:
     return _sizes(docs).select("source", F.least("count", F.lit(most)).alias("weight"))
 
 
+def thinning_weights(docs: DataFrame, block_rows: int = 4, least_cap: float = 0.05) -> DataFrame:
+    """Weights under which a mixture leaves out only the surplus of the dominant sources.
+
+    The cap is the greatest of three sizes: an even share of the sources present, the share
+    ``least_cap`` of all rows, and the size of the source of the median row outside the largest
+    source. The last two keep tiny sources from pulling the cap down.
+
+    The weights count blocks, so that all sources under the cap run out together and lose no row.
+    """
+    sizes = _sizes(docs)
+    alike = sorted(sizes.groupBy(F.col("count").alias("size")).count().collect()) or [(0, 1)]
+    passed = list(accumulate(size * sources for size, sources in alike))
+    total, largest = passed[-1], alike[-1][0]
+    typical = alike[bisect_left(passed, (total - largest) / 2)][0]
+    cap = max(total / sum(sources for _, sources in alike), least_cap * total, typical)
+    return sizes.select("source", F.ceil(F.least("count", F.lit(cap)) / block_rows).alias("weight"))
+
+
 def whole_parts(weights: Sequence[float]) -> list[int]:
     """The smallest whole numbers in the ratio of the weights. A positive weight has a positive part.
 

@@ -1,6 +1,7 @@
 """The pipeline, and what holds for all corpus queries. The personal data here is made up."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
@@ -14,6 +15,7 @@ import corpus_pipeline
 from cineshard.catalog import public_functions
 from cineshard.llm import queries
 from cineshard.llm.frames import staged
+from cineshard.sources.literals import literal_frame
 from tests.helpers import physical_plan
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing
 
@@ -53,6 +55,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert set(packed) == set(mixed) < set(masked)
 
 
+def test_tiny_sources_are_mixed_in_and_cost_the_others_no_rows(spark):
+    sizes = Counter({"web": 5000, "books": 5000, "notes": 4, None: 1})
+    docs = literal_frame(spark, list(enumerate(sizes.elements())), "doc_id bigint, source string")
+    assert Counter(row.source for row in corpus_pipeline.mix(spark, docs, "").collect()) == sizes
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_hollow_tables_give_defined_results(spark, hollow_dir, name):
     folder, size = hollow_dir
