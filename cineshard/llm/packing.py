@@ -4,6 +4,7 @@ The pieces are dealt at random into groups of bounded size, each a small likenes
 every group is packed in its own task. Best-fit decreasing makes the start. The local search then
 moves pieces between underfull bins or exchanges them one for one and two for one, whenever that
 raises the sum of squared fills. Full bins get fuller and light bins lighter, until they are empty.
+The bins that stay underfull are then grouped anew, the lightest together, and searched again.
 """
 
 import math
@@ -13,16 +14,15 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cineshard.llm.arrays import offsets_of
 from cineshard.llm.frames import Carried, staged
+from cineshard.operators.ordering import POSITION, numbered
 
-# A sweep ends after this many light bins in a row could give nothing away.
-_PATIENCE = 64
-_MOST_SWEEPS = 30
 _NO_PIECE = -1
+_PLACES = "row bigint, length bigint, sequence_id bigint, offset bigint, fill bigint"
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 32_768) -> DataFrame:
@@ -44,15 +44,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 32_768) ->
         group = group.sort_by("row")
         lengths = group["length"].to_numpy()
         bins = swap_until_empty(best_fit_decreasing(lengths, capacity), lengths, capacity)
-        order, sizes = np.concatenate(bins), [len(members) for members in bins]
-        before = offsets_of(lengths[order])[:-1]
-        return pa.table(
-            {
-                "row": group["row"].take(order),
-                "sequence_id": np.repeat(np.arange(len(bins)), sizes) * groups + key[0].as_py(),
-                "offset": before - np.repeat(before[offsets_of(sizes)[:-1]], sizes),
-            }
-        )
+        return _places(group, bins, np.arange(len(bins)) * groups + key[0].as_py())
 
     places = (
         rows.select("row", table["length"].cast("bigint").alias("length"))
@@ -60,11 +52,62 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 32_768) ->
         .withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int"))
         .repartitionById(groups, "group")
         .groupBy("group")
-        .applyInArrow(pack_group, "row bigint, sequence_id bigint, offset bigint")
+        .applyInArrow(pack_group, _PLACES)
     )
+    if groups > 1:
+        places = _swap_across_groups(staged(places), capacity, group_pieces)
     return table.restore(rows.join(places, "row", "left"), ["sequence_id", "offset"])
 
 
+def _swap_across_groups(places: DataFrame, capacity: int, group_pieces: int) -> DataFrame:
+    """Regroup the underfull bins and search on.
+
+    That ends when no packing is better, one task has seen all those bins, or a pass frees none.
+    """
+
+    def swap_group(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("sequence_id", "ascending"), ("row", "ascending")])
+        ids, firsts = np.unique(group["sequence_id"].to_numpy(), return_index=True)
+        start = [members.tolist() for members in np.split(np.arange(len(group)), firsts[1:])]
+        bins = swap_until_empty(start, group["length"].to_numpy(), capacity)
+        return _places(group, bins, ids[: len(bins)])
+
+    underfull, before = F.col("fill") < capacity, math.inf
+    first_of_bin = F.min(POSITION).over(Window.partitionBy("sequence_id"))
+    while True:
+        sequences, tokens = places.agg(F.count_distinct("sequence_id"), F.sum("length")).first()
+        if sequences >= before or (sequences - 1) * capacity < (tokens or 1):
+            return places
+        loose, size = numbered(places.where(underfull), ["fill", "sequence_id"])
+        groups = math.ceil(size / group_pieces)
+        swapped = (
+            loose.withColumn("group", F.floor(first_of_bin / group_pieces).cast("int"))
+            .repartitionById(groups, "group")
+            .groupBy("group")
+            .applyInArrow(swap_group, _PLACES)
+        )
+        places, before = staged(places.where(~underfull).unionByName(swapped)), sequences
+        if groups == 1:
+            return places
+
+
+def _places(group: pa.Table, bins: Sequence[Sequence[int]], ids: np.ndarray) -> pa.Table:
+    """The pieces of ``group`` with the id and the fill of their bin, and their offset in it."""
+    order, sizes = np.concatenate(bins), [len(members) for members in bins]
+    lengths = group["length"].to_numpy()[order]
+    before = offsets_of(lengths)
+    borders = before[offsets_of(sizes)]
+    return pa.table(
+        {
+            "row": group["row"].take(order),
+            "length": lengths,
+            "sequence_id": np.repeat(ids, sizes),
+            "offset": before[:-1] - np.repeat(borders[:-1], sizes),
+            "fill": np.repeat(np.diff(borders), sizes),
+        }
+    )
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """``(sequence_id, token_ids, doc_ids, offsets)`` from packed ``token_pieces``, for a trainer."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
@@ -100,11 +143,11 @@ def swap_until_empty(
     """The same pieces in as many bins or fewer.
 
     The search stops when the free room adds up to less than a bin, so that no packing is better,
-    or when a sweep over the lightest bins finds no exchange.
+    or when a sweep over all underfull bins finds no exchange.
     """
     search = _SwapSearch(bins, lengths, capacity)
-    for _ in range(_MOST_SWEEPS):
-        if search.is_optimal() or not search.sweep():
+    while not search.is_optimal():
+        if not search.sweep():
             break
     return [members for members in search.bins if members]
 
@@ -124,15 +167,14 @@ class _SwapSearch:
         return np.count_nonzero(self.fills) * self.capacity - self.fills.sum() < self.capacity
 
     def sweep(self) -> bool:
-        """Let the lightest bins give away what they can, and tell whether any could."""
+        """Let the bins give away what they can, the lightest first, and tell whether any could."""
         underfull = np.flatnonzero((self.fills > 0) & (self.fills < self.capacity))
         offers = np.array([(number, *lot) for number in underfull for lot in self._lots(number)])
-        changed, failures = False, 0
+        changed = False
         for donor in underfull[np.argsort(self.fills[underfull], kind="stable")]:
-            failures += 1
             while self.fills[donor] and self._exchange(donor, offers):
-                offers, changed, failures = self._still_open(offers), True, 0
-            if failures >= _PATIENCE or self.is_optimal():
+                offers, changed = self._still_open(offers), True
+            if self.is_optimal():
                 break
         return changed
 

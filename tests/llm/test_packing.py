@@ -81,6 +81,19 @@ def test_swaps_empty_bins_that_best_fit_needs():
     assert len(swap_until_empty(start, lengths, 1000)) <= len(start) - 5
 
 
+def test_swaps_go_on_past_many_bins_that_can_give_nothing():
+    lengths = np.array([60] * 100 + [45, 50, 45, 50])
+    start = [[piece] for piece in range(100)] + [[100, 101], [102, 103]]
+    bins = swap_until_empty(start, lengths, 100)
+    assert max(lengths[members].sum() for members in bins) == 100
+
+
+def test_underfull_bins_of_different_groups_are_merged(spark):
+    pieces = literal_frame(spark, [(10,)] * 400, "length bigint")
+    rows = pack_pieces(pieces, 100, group_pieces=70).collect()
+    assert len(rows) == 400 and len(sequences_of(rows, 100)) == 40
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 30), min_size=1, max_size=40))
 def test_swaps_lose_no_piece_and_never_lower_the_squared_fill(values):
