@@ -77,12 +77,23 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 4, seed: in
     )
 
 
-def mixture(docs: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0) -> DataFrame:
-    """The rows that ``mix_sources`` puts in the mixture, in order, with the columns of ``docs``."""
+def mixture(
+    docs: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0, slots: int = END_OF_TIME
+) -> DataFrame:
+    """The rows that ``mix_sources`` puts in the mixture, in order, with the columns of ``docs``.
+
+    If ``slots`` is given, the mixture ends after that many blocks at the latest.
+    """
     table = Carried(docs)
     keys = {name: table[name] for name in ("doc_id", "source")}
     placed = mix_sources(table.rows.withColumns(keys), weights, block_rows, seed)
-    return table.restore(placed.where("in_mixture").orderBy("position"))
+    return table.restore(placed.where("in_mixture").where(F.col("slot") < slots).orderBy("position"))
+
+
+def thinned_mixture(docs: DataFrame, block_rows: int = 4, seed: int = 0) -> DataFrame:
+    """A ``mixture`` in which each source has exactly the blocks that ``thinning_weights`` gives it."""
+    weights = thinning_weights(docs, block_rows)
+    return mixture(docs, weights, block_rows, seed, weights.agg(F.sum("weight")).first()[0] or 0)
 
 
 def capped_weights(docs: DataFrame, cap: float = 0.05) -> DataFrame:

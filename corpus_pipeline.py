@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.llm.frames import Carried, staged
-from cineshard.llm.mixing import mixture, thinning_weights
+from cineshard.llm.mixing import thinned_mixture
 from cineshard.llm.packing import pack_pieces
 from cineshard.llm.pii import mask_personal_data
 from cineshard.llm.quality import keep_good_documents
@@ -36,7 +36,7 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, null being one, and leave out the surplus of the dominant ones."""
-    return mixture(docs, thinning_weights(docs))
+    return thinned_mixture(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
