@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from cineshard.operators.sizing import TASK_ROWS_SETTING
 from cineshard.operators.skew import HOT_KEY_ROWS_SETTING
 from cineshard.sources.scratch import SHARED_FOLDER_SETTING
 from cineshard.sources.warehouse import Warehouse
@@ -52,6 +53,17 @@ def strained(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped(spark):
+    """Like ``strained``, with just two shuffle partitions and tasks that hold forty rows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "1")
+    session.conf.set(TASK_ROWS_SETTING, "40")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return sample_dir("sf0.001")

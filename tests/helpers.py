@@ -26,6 +26,21 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Compute the frame, and add up the uncompressed size of all that its plan shuffled."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def stopped_before(table: str, version: int = 1) -> Iterator[None]:
     """Make the block fail after ``table`` has its new data files but before it publishes them."""

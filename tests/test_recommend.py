@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cineshard.operators import cosines
 from cineshard.plain_sql import plain_sql
 from cineshard.recommend import queries
 from cineshard.recommend.audiences import similar_audiences
@@ -22,7 +23,7 @@ from cineshard.sources.literals import literal_frame
 from cineshard.sources.scratch import saved
 from tests import odd_rows
 from tests.comparing import assert_matches_sql, connect
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, shuffled_bytes
 
 
 def qualifying_predictions(ratings: pd.DataFrame):
@@ -116,3 +117,20 @@ def test_tiles_let_out_only_their_best_pairs(spark):
     np.fill_diagonal(billionths, -1)
     found = most_similar(pairs).toPandas().sort_values(["movieid", "place"])
     assert (found.neighbour == np.argsort(-billionths, kind="stable")[:, :10].ravel()).all()
+
+
+def test_a_rating_reaches_its_tiles_in_a_few_bytes(spark):
+    votes = spark.range(100_000).selectExpr(
+        "id DIV 50 AS userid",
+        "id % 50 * 4 + pmod(hash(id), 4) AS movieid",
+        "pmod(hash(-id), 50) + 1 AS tenths",
+    )
+    pairs = contenders(votes, movie_squares(votes).withColumn("wanted", F.lit(True)))
+    assert 0 < shuffled_bytes(pairs) < 16 * votes.count()
+
+
+def test_neighbours_do_not_depend_on_how_the_work_is_divided(cramped, odd_dir, monkeypatch):
+    monkeypatch.setattr(cosines, "_block_count", lambda *_: 5)
+    monkeypatch.setattr(cosines, "_PRODUCTS_PER_SLICE", 7)
+    query = queries.corating_neighbours
+    assert_matches_sql(query(cramped, odd_dir), connect(odd_dir), plain_sql(query))
