@@ -10,7 +10,7 @@ from cineshard.functions.numbers import is_finite
 from cineshard.learning import queries
 from cineshard.learning.hit_rates import hit_rates
 from cineshard.learning.neighbour_recommender import NeighbourRecommender
-from cineshard.learning.offers import best_offers, offer
+from cineshard.learning.offers import best_offers, best_requested_offers, offer
 from cineshard.learning.rating_predictor import RatingPredictor
 from cineshard.learning.tag_classifier import TagClassifier, tag_features
 from cineshard.learning.takings_model import TakingsModel, movie_features
@@ -21,7 +21,7 @@ from cineshard.sources.literals import literal_frame
 from cineshard.sources.warehouse import Warehouse
 from tests import odd_rows
 from tests.comparing import assert_matches_sql, connect
-from tests.helpers import bag
+from tests.helpers import bag, shuffled_bytes
 
 
 def rmse(errors):
@@ -236,3 +236,33 @@ def test_any_number_of_genre_names_can_be_clustered(spark, tmp_path):
     users = queries.cluster_users_by_taste(spark, str(tmp_path)).collect()
     assert len(users) == 30 and len({(row.userid % 6, row.segment) for row in users}) == 6
     assert max(row.distance for row in users) < 1e-20
+
+
+def write_shared_tastes(folder):
+    """Each of 500 users rates 40 of 120 movies, the last of them late. Returns the row count."""
+    rows = [
+        (user, (user + i) % 120, Decimal(1 + user * i % 5), HOLDOUT_FROM * (i == 39))
+        for user in range(500)
+        for i in range(40)
+    ]
+    odd_rows.write_rows(folder / "ratings.parquet", "ratings", rows)
+    return len(rows)
+
+
+def test_a_movies_offers_do_not_travel_with_each_rating(spark, tmp_path, warehouse):
+    rating_count = write_shared_tastes(tmp_path)
+    ratings = Dataset(spark, str(tmp_path))["ratings"]
+    lists = NeighbourRecommender.train(ratings, warehouse).recommend(ratings)
+    assert 0 < shuffled_bytes(lists) < 40 * rating_count
+    assert lists.count() == 500 * 10
+
+
+def test_requested_lists_give_the_same_as_a_copy_for_each_request(cramped):
+    movies = cramped.range(41).selectExpr("id AS list", "id % 29 AS movie", "id % 29 / 64 AS bonus")
+    lists = movies.select("list", F.array(offer("movie", F.col("list") % 5 / 4)).alias("offers"))
+    requests = cramped.range(600).selectExpr(
+        "if(id % 2 = 0, 0, nullif(id % 90, 7)) AS userid", "id % 43 AS list"
+    )
+    hot = find_hot_keys(requests, "userid")
+    copied = best_offers(requests.join(lists, "list"), 600, HotKeys(("userid",)), 3)
+    assert hot and bag(best_requested_offers(requests, lists, 600, hot, 3)) == bag(copied)
