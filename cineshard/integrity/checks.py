@@ -22,8 +22,8 @@ from cineshard.model import (
     MODEL_TABLES,
     PARENT_TABLES,
 )
-from cineshard.operators.sizing import narrowed_to
-from cineshard.operators.skew import salted_join
+from cineshard.operators.sizing import narrowed_to, tasks_to_hold
+from cineshard.operators.skew import find_hot_keys, salted_join
 from cineshard.sources.datasets import Tables
 from cineshard.sources.scratch import saved
 
@@ -55,20 +55,35 @@ def ratings_off_scale(staged: DataFrame) -> DataFrame:
 def repeated_keys(staged: DataFrame, model: Tables) -> DataFrame:
     """One row per table and key that occurs twice among its stored and staged rows together.
 
-    Rows whose key cannot be read take no part. All seven tables share one aggregation, in which
-    a key sent a million times crosses the shuffle once per task.
+    Rows whose key cannot be read take no part. Staged keys and hot stored ones are counted before
+    they move, so a key sent a million times crosses the shuffle once per task. The other stored
+    keys hardly repeat, and are dealt into tasks of bounded size before any hash table holds them.
     """
     staged_keys = _typed_ids(staged).where(~lacks_any(ID_COLUMNS)).fillna(0, list(ID_COLUMNS))
-    ids = [F.when(uses(column), F.col(column).cast("string")) for column in ID_COLUMNS]
-    return (
-        staged_keys.unionByName(_stored_keys(model), allowMissingColumns=True)
+    stored_keys = _stored_keys(model)
+    is_hot = find_hot_keys(stored_keys, *_KEY).is_hot()
+    tasks = tasks_to_hold(staged.sparkSession, stored_keys.count() + staged.count())
+    counted = (
+        staged_keys.unionByName(stored_keys.where(is_hot), allowMissingColumns=True)
         .groupBy(*_KEY)
         .agg(
-            F.concat_ws(",", *ids).alias("key_text"),
             F.count_if(F.isnull("row_id")).alias("stored_count"),
             F.count("row_id").alias("staged_count"),
             F.min("row_id").alias("first_row_id"),
         )
+    )
+    once = {"stored_count": F.lit(1), "staged_count": F.lit(0)}
+    ids = [F.when(uses(column), F.col(column).cast("string")) for column in ID_COLUMNS]
+    return (
+        counted.unionByName(stored_keys.where(~is_hot).withColumns(once), allowMissingColumns=True)
+        .repartition(tasks, *_KEY)
+        .groupBy(*_KEY)
+        .agg(
+            F.concat_ws(",", *ids).alias("key_text"),
+            F.sum("stored_count").alias("stored_count"),
+            F.sum("staged_count").alias("staged_count"),
+            F.min("first_row_id").alias("first_row_id"),
+        )
         .where(F.col("stored_count") + F.col("staged_count") > 1)
         .drop(*ID_COLUMNS)
     )

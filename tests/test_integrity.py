@@ -15,7 +15,12 @@ from cineshard.integrity.cascade import (
     surviving_rows,
 )
 from cineshard.integrity.feed import UNUSABLE_TABLE, merge_feed, rounded_rating, rounds_onto_scale
-from cineshard.integrity.queries import audit_stored_model, check_foreign_key, upsert_ratings
+from cineshard.integrity.queries import (
+    audit_stored_model,
+    check_foreign_key,
+    check_primary_key,
+    upsert_ratings,
+)
 from cineshard.integrity.staging import conform
 from cineshard.model import MODEL_TABLES
 from cineshard.plain_sql import plain_sql
@@ -120,3 +125,13 @@ def test_a_hot_movie_is_deleted_whatever_the_width_of_its_id(strained, stored, a
     rows = rows.withColumn("movieid", F.expr("if(id % 3 = 0, 0, id)").cast(stored))
     requests = literal_frame(strained, [(0,), (1,)], f"movieid {asked}")
     assert column(surviving_rows(rows, requests), "id") == [i for i in range(2, 90) if i % 3]
+
+
+def test_keys_are_counted_in_tasks_of_bounded_size(cramped, odd_dir, tmp_path):
+    folder = shutil.copytree(odd_dir, tmp_path / "data")
+    ratings = odd_rows.tables()["ratings"]
+    flooded = ratings + ratings[:1] * 1000
+    odd_rows.write_rows(folder / "ratings.parquet", "ratings", flooded)
+    repeats = check_primary_key(cramped, str(folder))
+    assert repeats.rdd.getNumPartitions() >= len(flooded) / 40
+    assert_matches_sql(repeats, connect(folder), plain_sql(check_primary_key))
