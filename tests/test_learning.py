@@ -266,3 +266,10 @@ def test_requested_lists_give_the_same_as_a_copy_for_each_request(cramped):
     hot = find_hot_keys(requests, "userid")
     copied = best_offers(requests.join(lists, "list"), 600, HotKeys(("userid",)), 3)
     assert hot and bag(best_requested_offers(requests, lists, 600, hot, 3)) == bag(copied)
+
+
+def test_evaluation_shuffles_little_more_than_the_ratings(spark, tmp_path):
+    rating_count = write_shared_tastes(tmp_path)
+    rates = queries.evaluate_top_recommendations(spark, str(tmp_path))
+    assert 0 < shuffled_bytes(rates) < 80 * rating_count
+    assert {row.method: row.users for row in rates.collect()} == {"learned": 500, "popular": 500}
