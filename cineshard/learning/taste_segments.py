@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from cineshard.learning.vectors import sparse_vector
 from cineshard.operators.ordering import POSITION, numbered
-from cineshard.operators.skew import salted_join
+from cineshard.operators.sizing import tasks_to_hold
+from cineshard.operators.skew import find_hot_keys, salted_join, totals_in_tasks
 from cineshard.reports.genres import genre_links
 from cineshard.sources.datasets import Tables
 from cineshard.sources.scratch import saved
@@ -54,8 +55,10 @@ def _profiles(model: Tables, names: DataFrame, min_ratings: int) -> DataFrame:
     """Per active user, the ``(position, name, share)`` of each genre name they rated, in order."""
     links = genre_links(model).select("movieid", "name").distinct()
     seen = model["ratings"].select("userid", "movieid")
-    active = seen.groupBy("userid").agg(F.count("*").alias("ratings"))
-    counts = salted_join(seen, links, "movieid").groupBy("userid", "name").count()
+    tasks, hot = tasks_to_hold(seen.sparkSession, seen.count()), find_hot_keys(seen, "userid")
+    active = totals_in_tasks(seen, hot, tasks, [F.count("*").alias("ratings")])
+    by_name = salted_join(seen, links, "movieid", tasks=tasks)
+    counts = totals_in_tasks(by_name, hot, tasks, [F.count("*").alias("count")], ["name"])
     share = F.struct(POSITION, "name", (F.col("count") / F.col("ratings")).alias("share"))
     return (
         active.where(F.col("ratings") >= min_ratings)

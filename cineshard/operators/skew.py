@@ -97,13 +97,17 @@ def hot_keys_for(facts: DataFrame, lookup: DataFrame, *columns: str) -> HotKeys:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str] | HotKeys, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str] | HotKeys,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, with a ``lookup`` that has few rows per key.
 
     ``on`` names the key columns. Pass ``HotKeys`` instead to reuse them over several joins, or
     when ``facts`` is costly to compute twice. ``how`` is ``inner``, ``left``, ``left_semi`` or
-    ``left_anti``.
+    ``left_anti``. ``tasks`` fixes the number of partitions, unless the lookup is broadcast.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot repeat its right side")
@@ -111,10 +115,29 @@ def salted_join(
         hot = on
     else:
         hot = hot_keys_for(facts, lookup, *([on] if isinstance(on, str) else on))
-    if not hot:
-        return facts.join(lookup, list(hot.columns), how)
-    salted = hot.split(facts, _SALT).join(hot.replicate(lookup, _SALT), [*hot.columns, _SALT], how)
-    return salted.drop(_SALT)
+    key = list(hot.columns)
+    if hot:
+        facts, lookup, key = hot.split(facts, _SALT), hot.replicate(lookup, _SALT), [*key, _SALT]
+    if tasks and not fits_broadcast(lookup):
+        facts, lookup = (side.repartition(tasks, *map(named, key)) for side in (facts, lookup))
+    joined = facts.join(lookup, key, how)
+    return joined.drop(_SALT) if hot else joined
+
+
+def totals_in_tasks(
+    rows: DataFrame, by: HotKeys, tasks: int, totals: Sequence[Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """Named counts and sums per key of ``by`` and ``within``, in ``tasks`` partitions of ``by``.
+
+    For groups of a few rows each. A plain aggregation would first hold a whole input partition in
+    a hash table and gain little by it. Here the rows are dealt out first, hot keys in pieces.
+    """
+    key = [*by.columns, *within]
+    if by:
+        pieces = by.split(rows, _SALT).repartition(tasks, *by.columns, _SALT)
+        rows = pieces.groupBy(*key, _SALT).agg(*totals)
+        totals = [F.sum(name).alias(name) for name in rows.drop(*key, _SALT).columns]
+    return rows.repartition(tasks, *by.columns).groupBy(*key).agg(*totals)
 
 
 def look_up_both_ends(

@@ -1,13 +1,14 @@
 """The learned models are measured on held-out rows and reloaded from their stored tables."""
 
 from decimal import Decimal
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cineshard.functions.numbers import is_finite
-from cineshard.learning import queries
+from cineshard.learning import queries, taste_segments
 from cineshard.learning.hit_rates import hit_rates
 from cineshard.learning.neighbour_recommender import NeighbourRecommender
 from cineshard.learning.offers import best_offers, best_requested_offers, offer
@@ -273,3 +274,12 @@ def test_evaluation_shuffles_little_more_than_the_ratings(spark, tmp_path):
     rates = queries.evaluate_top_recommendations(spark, str(tmp_path))
     assert 0 < shuffled_bytes(rates) < 80 * rating_count
     assert {row.method: row.users for row in rates.collect()} == {"learned": 500, "popular": 500}
+
+
+def test_taste_profiles_are_built_in_tasks_of_bounded_size(cramped, odd_dir):
+    with mock.patch.object(taste_segments, "saved", wraps=taste_segments.saved) as saving:
+        users = queries.cluster_users_by_taste(cramped, odd_dir).select("userid")
+    (profiles,) = saving.call_args_list[0].args
+    assert profiles.rdd.getNumPartitions() >= len(odd_rows.tables()["ratings"]) / 40 > 2
+    active = "SELECT userid FROM ratings GROUP BY userid HAVING count(*) >= 10"
+    assert_matches_sql(users, connect(odd_dir), active)
