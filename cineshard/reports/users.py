@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cineshard.functions.numbers import fine_ratio
+from cineshard.functions.numbers import fine_ratio, rating_sum
 from cineshard.model import LIKED_ABOVE
 from cineshard.operators.ranking import top_per_group
-from cineshard.operators.skew import salted_join
+from cineshard.operators.sizing import tasks_to_hold
+from cineshard.operators.skew import find_hot_keys, salted_join, totals_in_tasks
 from cineshard.reports.genres import genre_members
 from cineshard.reports.totals import average, rating_totals
 from cineshard.sources.datasets import Tables
+from cineshard.sources.scratch import saved
 
 
 def ratings_of(ratings: DataFrame, userid: int | None) -> DataFrame:
@@ -39,20 +41,31 @@ def chosen_user(ratings: DataFrame, userid: int | None) -> int | None:
 def user_genre_totals(model: Tables) -> DataFrame:
     """Rating totals per user and genre name. A movie counts once in each of its names."""
     ratings = model["ratings"].select("userid", "movieid", "rating")
-    return rating_totals(salted_join(ratings, genre_members(model), "movieid"), "userid", "name")
+    tasks = tasks_to_hold(ratings.sparkSession, ratings.count())
+    by_name = salted_join(ratings, genre_members(model), "movieid", tasks=tasks)
+    totals = [F.count("*").alias("rating_count"), rating_sum().alias("rating_sum")]
+    return totals_in_tasks(by_name, find_hot_keys(ratings, "userid"), tasks, totals, ["name"])
 
 
 def profiles(model: Tables) -> DataFrame:
     """Every user's numbers of ratings and tags, mean rating, and the genre they rate most."""
-    tag_counts = model["tags"].groupBy("userid").agg(F.count("*").alias("tag_count"))
+    ratings = model["ratings"].select("userid", "rating", F.lit(False).alias("is_tag"))
+    tags = model["tags"].select("userid", F.lit(True).alias("is_tag"))
+    users, activity = model["users"], ratings.unionByName(tags, allowMissingColumns=True)
+    tasks = tasks_to_hold(users.sparkSession, max(users.count(), activity.count()))
+    totals = [
+        F.count_if(~F.col("is_tag")).alias("rating_count"),
+        F.count_if("is_tag").alias("tag_count"),
+        rating_sum().alias("rating_sum"),
+    ]
+    per_user = totals_in_tasks(activity, find_hot_keys(activity, "userid"), tasks, totals)
     favourites = top_per_group(
         user_genre_totals(model), "userid", [F.desc("rating_count"), "name"], 1
     ).select("userid", F.col("name").alias("top_genre"), average().alias("top_genre_average"))
     return (
-        model["users"]
-        .join(rating_totals(model["ratings"], "userid"), "userid", "left")
-        .join(tag_counts, "userid", "left")
-        .join(favourites, "userid", "left")
+        users.repartition(tasks, "userid")
+        .join(per_user, "userid", "left")
+        .join(saved(favourites), "userid", "left")
         .fillna(0, ["rating_count", "tag_count"])
         .select("userid", "rating_count", "tag_count", average(), "top_genre", "top_genre_average")
     )

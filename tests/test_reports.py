@@ -1,14 +1,17 @@
+import shutil
 from decimal import Decimal
 
 import pytest
 
 from cineshard.integrity.cascade import surviving_rows
+from cineshard.plain_sql import plain_sql
 from cineshard.reports import queries, titles
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.tables import Batch
 from cineshard.sources.warehouse import Warehouse
 from cineshard.streaming.queries import stream_genre_avg_rating
 from tests import odd_rows
+from tests.comparing import assert_matches_sql, connect
 from tests.helpers import bag, column, physical_plan, stopped_before
 
 
@@ -78,3 +81,13 @@ def test_two_columns_of_ratings_are_summed_before_any_shuffle(strained, odd_dir,
     assert steps[scan].endswith("ReadSchema: struct<movieid:bigint,rating:decimal(2,1)>")
     above = next(step for step in reversed(steps[:scan]) if "Exchange" in step or "Agg" in step)
     assert "partial_sum" in above
+
+
+def test_user_profiles_are_summed_in_tasks_of_bounded_size(cramped, odd_dir, tmp_path):
+    folder = shutil.copytree(odd_dir, tmp_path / "data")
+    ratings = odd_rows.tables()["ratings"]
+    ratings = ratings + [(ratings[0][0], 5000 + i, Decimal(i % 6), 1) for i in range(600)]
+    odd_rows.write_rows(folder / "ratings.parquet", "ratings", ratings)
+    profiles = queries.user_profiles(cramped, str(folder))
+    assert profiles.rdd.getNumPartitions() >= len(ratings) / 40
+    assert_matches_sql(profiles, connect(folder), plain_sql(queries.user_profiles))
