@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -212,6 +213,26 @@ def test_a_small_batch_ranks_only_the_movies_around_it(spark, tmp_path, warehous
     assert 0 < live.model.neighbours.read().where("edition = 0").count() < 45
 
 
+def test_a_wide_batch_leaves_no_shuffle_files_behind(spark, tmp_path, warehouse):
+    rows = [(u, u // 3 + i, Decimal(1 + u * i % 5), 0) for u in range(240) for i in range(12)]
+    odd_rows.write_rows(tmp_path / "ratings.parquet", "ratings", rows)
+    feed = spark.range(300).selectExpr(
+        "id AS seq", "id AS userid", "id % 90 AS movieid", "5D AS rating", "now() AS rated_at"
+    )
+    feed.write.parquet(str(tmp_path / "movierating.parquet"))
+    data, live = Dataset(spark, str(tmp_path)), LiveRecommender(warehouse)
+    earlier = shuffle_files(spark)
+    live.train_once(data["ratings"])
+    live.start(data.stream("movierating")).awaitTermination()
+    assert not shuffle_files(spark) - earlier
+    assert_as_if_trained_afresh(live)
+
+
+def shuffle_files(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file.name for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
 def assert_as_if_trained_afresh(live):
     ratings = live.history.read().selectExpr("*", "tenths / 10 AS rating")
     fresh = NeighbourRecommender.train(ratings, Warehouse.temporary(live.store.spark))
