@@ -1,23 +1,35 @@
 """Measures lists of recommendations against what their users went on to rate."""
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cineshard.operators.bundles import bundled, unbundled
+from cineshard.operators.sizing import tasks_to_hold
+from cineshard.operators.skew import find_hot_keys
+
+# The task functions travel with their code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PAIR = ["userid", "movieid"]
+_COUNTS = ["listed", "rated", "hit"]
+
 
-def hit_rates(lists: DataFrame, later: DataFrame) -> DataFrame:
+def hit_rates(lists: DataFrame, later: DataFrame, listed_count: int | None = None) -> DataFrame:
     """One row on the users who have both a list and ``later`` ratings.
 
     A hit is a listed movie that the user rated later. ``precision`` is the hits' share of the
     listed movies, and ``recall`` their share of the later ratings.
+
+    ``listed_count`` is about the number of rows in ``lists``, and decides only how the work is
+    divided. Pass it when they are costly to compute twice.
     """
-    listed = lists.select("userid", "movieid", F.lit(1).alias("listed"))
-    rated = later.select("userid", "movieid", F.lit(1).alias("rated"))
-    per_user = (
-        listed.join(rated, ["userid", "movieid"], "full")
-        .withColumn("hit", F.col("listed") * F.col("rated"))
-        .groupBy("userid")
-        .agg(*(F.count(name).alias(name) for name in ("listed", "rated", "hit")))
-    )
+    per_user = _per_user(lists, later, lists.count() if listed_count is None else listed_count)
     return per_user.where((F.col("listed") > 0) & (F.col("rated") > 0)).agg(
         F.count("*").alias("users"),
         F.count_if(F.col("hit") > 0).alias("users_with_hit"),
@@ -25,3 +37,38 @@ def hit_rates(lists: DataFrame, later: DataFrame) -> DataFrame:
         F.try_divide(F.sum("hit"), F.sum("listed")).alias("precision"),
         F.try_divide(F.sum("hit"), F.sum("rated")).alias("recall"),
     )
+
+
+def _per_user(lists: DataFrame, later: DataFrame, listed_count: int) -> DataFrame:
+    """Each user's numbers of movies ``listed``, ``rated`` and ``hit``.
+
+    Both sides cross one shuffle in bundles, to buckets of users that stay the same size as the
+    input grows. A user with very many later ratings is spread over the buckets by movie.
+    """
+    listed = lists.select(*_PAIR, F.lit(True).alias("is_listed"))
+    rows = listed.union(later.select(*_PAIR, F.lit(False)))
+    buckets = tasks_to_hold(rows.sparkSession, listed_count + later.count(), in_arrow=True)
+    hot_users = find_hot_keys(later, "userid")
+    draw = F.xxhash64("userid", F.when(hot_users.is_hot(), F.col("movieid")))
+    schema = rows.select("userid", *(F.lit(None).cast("bigint").alias(n) for n in _COUNTS)).schema
+    counts = (
+        bundled(rows, F.pmod(draw, F.lit(buckets)))
+        .repartition(buckets, "target")
+        .groupBy("target")
+        .applyInArrow(_counted, schema)
+    )
+    if not hot_users:
+        return counts
+    return counts.groupBy("userid").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _counted(bundles: pa.Table) -> pa.Table:
+    """The counts of a bucket's users. As in a join, repeats multiply and nulls match nothing."""
+    rows = unbundled(bundles).group_by(_PAIR, use_threads=False)
+    pairs = rows.aggregate([("is_listed", "sum"), ([], "count_all")])
+    listed = pairs["is_listed_sum"].cast("int64").to_numpy()
+    rated = pairs["count_all"].to_numpy() - listed
+    hit = listed * rated * pc.and_(*(pairs[name].is_valid() for name in _PAIR)).to_numpy()
+    columns = [pairs["userid"], np.maximum(listed, hit), np.maximum(rated, hit), hit]
+    users = pa.table(columns, ["userid", *_COUNTS]).group_by("userid", use_threads=False)
+    return users.aggregate([(name, "sum") for name in _COUNTS]).rename_columns(["userid", *_COUNTS])

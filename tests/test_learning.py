@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cineshard.functions.numbers import is_finite
-from cineshard.learning import queries, taste_segments
+from cineshard.learning import neighbour_recommender, queries, taste_segments
 from cineshard.learning.hit_rates import hit_rates
 from cineshard.learning.neighbour_recommender import NeighbourRecommender
 from cineshard.learning.offers import best_offers, best_requested_offers, offer
@@ -17,6 +17,7 @@ from cineshard.learning.tag_classifier import TagClassifier, tag_features
 from cineshard.learning.takings_model import TakingsModel, movie_features
 from cineshard.model import HOLDOUT_FROM
 from cineshard.operators.skew import HotKeys, find_hot_keys
+from cineshard.recommend import corating
 from cineshard.sources.datasets import Dataset
 from cineshard.sources.literals import literal_frame
 from cineshard.sources.warehouse import Warehouse
@@ -283,3 +284,51 @@ def test_taste_profiles_are_built_in_tasks_of_bounded_size(cramped, odd_dir):
     assert profiles.rdd.getNumPartitions() >= len(odd_rows.tables()["ratings"]) / 40 > 2
     active = "SELECT userid FROM ratings GROUP BY userid HAVING count(*) >= 10"
     assert_matches_sql(users, connect(odd_dir), active)
+
+
+def test_counting_hits_shuffles_a_few_bytes_per_row(strained):
+    lists = strained.range(100_000).selectExpr("id DIV 10 AS userid", "id % 10 AS movieid")
+    later = strained.range(20_000).selectExpr("id DIV 2 AS userid", "id % 2 + 9 AS movieid")
+    rates = hit_rates(lists, later)
+    assert 0 < shuffled_bytes(rates) < 8 * 120_000
+    assert rates.collect() == [(10_000, 10_000, 10_000, 0.1, 0.5)]
+
+
+@pytest.mark.parametrize("listed_count", [None, 0, 2000])
+def test_hits_equal_those_of_a_join_with_hot_users_repeats_and_nulls(cramped, listed_count):
+    user = "if(id % 2 = 0, 0, nullif(id % 90, 7)) AS userid"
+    lists = cramped.range(400).selectExpr(user, "nullif(id % 23, 5) AS movieid")
+    later = cramped.range(150, 450).selectExpr(user, "nullif(id % 31, 5) AS movieid")
+    statement = """
+        SELECT count(*), count_if(hit > 0), sum(hit), sum(hit) / sum(listed), sum(hit) / sum(rated)
+        FROM (
+          SELECT count(a) AS listed, count(b) AS rated, count(a * b) AS hit
+          FROM (SELECT *, 1 AS a FROM {lists})
+          FULL JOIN (SELECT *, 1 AS b FROM {later}) USING (userid, movieid) GROUP BY userid
+        ) WHERE listed > 0 AND rated > 0
+    """
+    joined = cramped.sql(statement, lists=lists, later=later)
+    assert find_hot_keys(later, "userid")
+    assert bag(hit_rates(lists, later, listed_count)) == bag(joined)
+
+
+def test_histories_are_joined_in_tasks_of_bounded_size(cramped, tmp_path):
+    rows = [
+        (user, (user + i) % 12, Decimal(3), HOLDOUT_FROM * (i == 8))
+        for user in range(30)
+        for i in range(9)
+    ]
+    odd_rows.write_rows(tmp_path / "ratings.parquet", "ratings", rows)
+    with mock.patch.object(queries, "saved", wraps=queries.saved) as saving:
+        rates = queries.evaluate_top_recommendations(cramped, str(tmp_path))
+    (histories,) = saving.call_args.args
+    assert histories.count() / histories.rdd.getNumPartitions() <= 40
+    assert {row.method: row.hits for row in rates.collect()} == {"learned": 30, "popular": 30}
+
+
+def test_training_sums_each_movies_ratings_once(spark, odd_dir, warehouse, monkeypatch):
+    summing = mock.Mock(wraps=corating.movie_squares)
+    for module in (corating, neighbour_recommender):
+        monkeypatch.setattr(module, "movie_squares", summing)
+    NeighbourRecommender.train(Dataset(spark, odd_dir)["ratings"], warehouse)
+    assert summing.call_count == 1
