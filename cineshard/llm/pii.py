personal_data: search only where a span can be

Symptom: Finding and masking personal data spent most of its CPU on ordinary prose.
Evidence: The candidate pattern tried all twelve shapes at every word of every text; alone it took 52 of the 78 CPU seconds of a candidate pass over 0.1 GB.
Fix: One look-ahead turns ordinary words away, and a text with no digit, at sign or capitalised word within a sentence is not searched, as no shape can match it. The spans are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 624 -> 362 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5019 -> 1333 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.10 GB, longest task 67 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 435 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,7 +13,7 @@ with each description: at most 12 x 3^5 x 2^4 counts. No text is shuffled.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cineshard.llm.expressions import let, logistic, running
 from cineshard.llm.frames import Carried
 from cineshard.llm.label_model import LabelModel, logit
-from cineshard.llm.pii_labelers import LABELERS, TRAITS, candidates, located, passes_check
+from cineshard.llm.pii_labelers import LABELERS, TRAITS, candidates, has_clue, located, passes_check
 from cineshard.llm.pii_patterns import BASE_PATTERNS, KINDS
 
 # The soft label of a candidate on which every labeler abstains.
@@ -46,7 +46,7 @@ class SpanClassifier:
     def fit(cls, docs: DataFrame) -> "SpanClassifier":
         """Learn from every candidate in ``docs``. Without any, the labelers' priors decide."""
         table = Carried(docs)
-        spans = table.rows.select(F.inline_outer(let(table.text(), candidates)))
+        spans = table.rows.select(F.inline_outer(_searched(table, candidates)))
         groups = spans.groupBy("kind", "votes", "traits").agg(F.count("*").alias("n")).collect()
         groups = sorted(group for group in groups if group.kind is not None)
 
@@ -88,7 +88,8 @@ def find_personal_data(
     and an empty table gives an empty result.
     """
     table, classifier = Carried(docs), classifier or SpanClassifier.fit(docs)
-    spans = let(table.text(), lambda text: _spans(text, classifier, threshold))
+    spans = _searched(table, lambda text: _spans(text, classifier, threshold))
+    spans = F.coalesce(spans, F.array())
     # A generator is evaluated once, however often later filters and projections use its result.
     return table.restore(table.rows.withColumn("spans", F.explode(F.array(spans))), ["spans"])
 
@@ -106,7 +107,12 @@ def mask_personal_data(
         spans = _spans(text, classifier, threshold)
         return let(spans, lambda found: F.when(F.size(found) > 0, _mask(text, found)))
 
-    return table.restore(table.rows, text=F.coalesce(let(table.text(), masked), table["text"]))
+    return table.restore(table.rows, text=F.coalesce(_searched(table, masked), table["text"]))
+
+
+def _searched(table: Carried, search: Callable[[Column], Column]) -> Column:
+    """``search`` of each text that can hold a span. The others are passed over and give null."""
+    return let(table.text(), lambda text: F.when(has_clue(text), search(text)))
 
 
 def _spans(text: Column, classifier: SpanClassifier, threshold: float) -> Column:

@@ -1,6 +1,8 @@
 """Finds matches with their places in a text, and lets the labelers vote on candidate spans."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,12 @@ TRAITS = ("long", "mostly_digits", "mixed_case", "opens_sentence")
 _CONTEXT_CHARS = 32
 
 
+def has_clue(text: Column) -> Column:
+    """Whether the text can hold a span at all, which is much cheaper to tell than where."""
+    clues = [*map(text.contains, patterns.CLUE_STRINGS), *map(text.rlike, patterns.CLUE_PATTERNS)]
+    return reduce(or_, clues)
+
+
 def located(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches as ``(value, start, end, before)``, in code points.
 

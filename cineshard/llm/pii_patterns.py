@@ -137,4 +137,13 @@ KINDS = {
     ),
 }
 
-CANDIDATE = rf"(?<![\p{{L}}\w-])(?:{'|'.join(kind.shape for kind in KINDS.values())})"
+# Every shape begins with two capitalised words, or with any letters and then a digit or a sign.
+# This one test turns an ordinary word away, which would otherwise be read once for each shape.
+_OPENING = r"\p{Alpha}*+ ?[0-9._%+@(\[-]|\p{Lu}\p{Ll}++ \p{Lu}"
+_ANY_SHAPE = "|".join(kind.shape for kind in KINDS.values())
+CANDIDATE = rf"(?<!\p{{L}})(?={_OPENING})(?<![\w-])(?:{_ANY_SHAPE})"
+
+# Every match of a shape or a base pattern holds a clue: an at sign, plain or disguised, a digit, or
+# a capitalised word within a sentence. A new kind must fit these and ``_OPENING``, or widen them.
+CLUE_STRINGS = ("@", "[at", "(at")
+CLUE_PATTERNS = ("[0-9]", r" \p{Lu}(?<!\p{Punct} .)\p{Ll}")
