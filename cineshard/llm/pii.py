personal_data: search each text once for fitting and deciding

Symptom: Every text was read and searched twice, once to fit the span classifier and once to apply it.
Evidence: On 0.51 GB the two passes took 68 and 83 JVM CPU seconds, and both computed the same candidates and votes.
Fix: With keep_text=False, which the query now passes, find_personal_data stores each row's matches without the text (3 MB) and both fits and decides on those. Masking needs the text and keeps its two passes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 624 -> 362 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5019 -> 1333 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.10 GB, longest task 67 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 435 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.llm.expressions import let, logistic, running
-from cineshard.llm.frames import Carried
+from cineshard.llm.frames import Carried, staged
 from cineshard.llm.label_model import LabelModel, logit
 from cineshard.llm.pii_labelers import LABELERS, TRAITS, candidates, has_clue, located, passes_check
 from cineshard.llm.pii_patterns import BASE_PATTERNS, KINDS
@@ -43,10 +43,15 @@ class SpanClassifier:
     trait_weights: Sequence[float]
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> "SpanClassifier":
-        """Learn from every candidate in ``docs``. Without any, the labelers' priors decide."""
-        table = Carried(docs)
-        spans = table.rows.select(F.inline_outer(_searched(table, candidates)))
+    def fit(cls, docs: DataFrame, proposed: Column | None = None) -> "SpanClassifier":
+        """Learn from every candidate in ``docs``. Without any, the labelers' priors decide.
+
+        The texts are searched unless ``proposed`` already holds each row's ``candidates``.
+        """
+        if proposed is None:
+            table = Carried(docs)
+            docs, proposed = table.rows, _searched(table, candidates)
+        spans = docs.select(F.inline_outer(proposed))
         groups = spans.groupBy("kind", "votes", "traits").agg(F.count("*").alias("n")).collect()
         groups = sorted(group for group in groups if group.kind is not None)
 
@@ -75,7 +80,10 @@ class SpanClassifier:
 
 
 def find_personal_data(
-    docs: DataFrame, classifier: SpanClassifier | None = None, threshold: float = 0.5
+    docs: DataFrame,
+    classifier: SpanClassifier | None = None,
+    threshold: float = 0.5,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add ``spans`` to every row: an array of ``(kind, start, end, base, probability)``.
 
@@ -86,12 +94,26 @@ def find_personal_data(
 
     A null or empty text has no spans. Rows are handled one by one, so ids may be null or repeat,
     and an empty table gives an empty result.
+
+    Without ``keep_text`` the result has no column ``text``. What is found is then small enough to
+    store, so fitting and deciding share one search of the texts.
     """
-    table, classifier = Carried(docs), classifier or SpanClassifier.fit(docs)
-    spans = _searched(table, lambda text: _spans(text, classifier, threshold))
-    spans = F.coalesce(spans, F.array())
+    table = Carried(docs)
+    rows = table.rows.withColumn("matches", _searched(table, _matches))
+    if not keep_text:
+        rows = rows.drop(table.alias_of("text"))
+    if classifier is None and keep_text:
+        classifier = SpanClassifier.fit(docs)
+    elif classifier is None:
+        rows = staged(rows)
+        classifier = SpanClassifier.fit(rows, F.col("matches.candidates"))
+
+    def decided(matches: Column) -> Column:
+        return F.when(matches.isNull(), F.array()).otherwise(_spans(matches, classifier, threshold))
+
+    spans = let(F.col("matches"), decided)
     # A generator is evaluated once, however often later filters and projections use its result.
-    return table.restore(table.rows.withColumn("spans", F.explode(F.array(spans))), ["spans"])
+    return table.restore(rows.withColumn("spans", F.explode(F.array(spans))), ["spans"])
 
 
 def mask_personal_data(
@@ -104,7 +126,7 @@ def mask_personal_data(
     table, classifier = Carried(docs), classifier or SpanClassifier.fit(docs)
 
     def masked(text: Column) -> Column:
-        spans = _spans(text, classifier, threshold)
+        spans = let(_matches(text), lambda matches: _spans(matches, classifier, threshold))
         return let(spans, lambda found: F.when(F.size(found) > 0, _mask(text, found)))
 
     return table.restore(table.rows, text=F.coalesce(_searched(table, masked), table["text"]))
@@ -115,19 +137,28 @@ def _searched(table: Carried, search: Callable[[Column], Column]) -> Column:
     return let(table.text(), lambda text: F.when(has_clue(text), search(text)))
 
 
-def _spans(text: Column, classifier: SpanClassifier, threshold: float) -> Column:
-    def span(place: Column, kind: Column, probability: Column, is_base: bool = False) -> Column:
-        fields = {"start": place["start"], "kind": kind, "end": place["end"], "p": probability}
-        fields["base"] = F.lit(is_base)
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _span(place: Column, kind: Column, probability: Column, is_base: bool = False) -> Column:
+    fields = {"start": place["start"], "kind": kind, "end": place["end"], "p": probability}
+    fields["base"] = F.lit(is_base)
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _matches(text: Column) -> Column:
+    """All that deciding on its spans needs of a text: its ``base`` spans and its ``candidates``."""
 
     def base(kind: str) -> Column:
         # Most texts lack the one character that every match needs, and are not searched.
         needed = {"email": "@", "phone": "+"}.get(kind, "")
         matches = located(F.when(text.contains(needed), text).otherwise(""), BASE_PATTERNS[kind])
         valid = F.filter(matches, lambda match: passes_check(kind, match["value"]))
-        return F.transform(valid, lambda m: span(m, F.lit(list(KINDS).index(kind)), F.lit(1.0), True))
+        number = F.lit(list(KINDS).index(kind))
+        return F.transform(valid, lambda match: _span(match, number, F.lit(1.0), True))
+
+    certain = F.concat(*map(base, BASE_PATTERNS))
+    return F.struct(certain.alias("base"), candidates(text).alias("candidates"))
+
 
+def _spans(matches: Column, classifier: SpanClassifier, threshold: float) -> Column:
     def public(found: Column) -> Column:
         return F.struct(
             F.lit(list(KINDS))[found["kind"]].alias("kind"),
@@ -137,9 +168,11 @@ def _spans(text: Column, classifier: SpanClassifier, threshold: float) -> Column
             found["p"].alias("probability"),
         )
 
-    scored = F.transform(candidates(text), lambda c: span(c, c["kind"], classifier.probability(c)))
+    scored = F.transform(
+        matches["candidates"], lambda c: _span(c, c["kind"], classifier.probability(c))
+    )
     accepted = F.filter(scored, lambda s: s["p"] > threshold)
-    found = _without_covered(F.concat(*map(base, BASE_PATTERNS), accepted))
+    found = _without_covered(F.concat(matches["base"], accepted))
     return F.transform(F.sort_array(found), public)
 
 

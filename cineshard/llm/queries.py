@@ -59,7 +59,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
 
     base = F.filter("spans", lambda span: span["base"])
-    return find_personal_data(_texts(spark, data_dir)).select(
+    return find_personal_data(_texts(spark, data_dir), keep_text=False).select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in BASE_PATTERNS),
         F.sha2(listed(base), 256).alias("base_sha256"),
