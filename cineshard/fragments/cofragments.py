@@ -1,5 +1,7 @@
 """Stores two tables as range fragments with the same bounds and joins them fragment by fragment."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cineshard.errors import LayoutError
@@ -8,13 +10,27 @@ from cineshard.fragments.ranges import RangeLayout
 from cineshard.fragments.schemes import RangeScheme, shared_bounds
 from cineshard.functions.columns import named
 from cineshard.operators.joins import suffixed_join
+from cineshard.operators.quantiles import finite_values
+from cineshard.operators.sizing import fits_broadcast
+from cineshard.operators.skew import KeyRows, profile_key
 from cineshard.session import run_together
+from cineshard.sources.literals import literal_frame
+from cineshard.sources.tables import Table
 from cineshard.sources.warehouse import Warehouse
 
 LEFT_TABLE = "left_fragments"
 RIGHT_TABLE = "right_fragments"
 
 
+class _ProfiledLayout(RangeLayout):
+    """One of two layouts just built, with its heaviest keys and the data folders of both."""
+
+    def __init__(self, table: Table, key_rows: KeyRows | None, built_folders: set[str]):
+        super().__init__(table)
+        self.key_rows = key_rows
+        self.built_folders = built_folders
+
+
 def cofragment(
     left: DataFrame,
     right: DataFrame,
@@ -23,16 +39,26 @@ def cofragment(
     output: Warehouse,
     fragments: int = DEFAULT_FRAGMENTS,
 ) -> list[RangeLayout]:
-    """Store both tables over equal intervals of the joint extent of their numeric keys."""
-    bounds = shared_bounds(fragments, left.select(named(left_key)), right.select(named(right_key)))
+    """Store both tables over equal intervals of the joint extent of their numeric keys.
+
+    Unless one of them can be broadcast, the pass that finds the extent also finds the heaviest
+    keys, so that ``join_fragments`` need not read the fragments for them.
+    """
+    keys, key_rows = [left.select(named(left_key)), right.select(named(right_key))], [None, None]
+    if not (fits_broadcast(left) or fits_broadcast(right)):
+        ends, key_rows = _profile(*keys)
+        keys = [ends]
+    bounds = shared_bounds(fragments, *keys)
 
     def build(rows: DataFrame, key: str, name: str) -> RangeLayout:
         return RangeLayout.build(rows, output.table(name), RangeScheme(key, bounds))
 
-    return run_together(
+    layouts = run_together(
         output.spark,
         [lambda: build(left, left_key, LEFT_TABLE), lambda: build(right, right_key, RIGHT_TABLE)],
     )
+    built = _folders(*layouts)
+    return [_ProfiledLayout(layout.table, rows, built) for layout, rows in zip(layouts, key_rows)]
 
 
 def join_fragments(
@@ -48,4 +74,29 @@ def join_fragments(
         raise LayoutError(f"{left.table.path} and {right.table.path} have different bounds")
     right_rows = right.read(fragments).drop(FRAGMENT)
     keys = left.scheme.column, right.scheme.column
-    return suffixed_join(left.read(fragments), right_rows, *keys, suffix)
+
+    def key_rows(layout: RangeLayout) -> KeyRows | None:
+        """A profile holds for the whole of both layouts, and only until one of them changes."""
+        if fragments is not None or not isinstance(layout, _ProfiledLayout):
+            return None
+        return layout.key_rows if layout.built_folders == _folders(left, right) else None
+
+    known = key_rows(left), key_rows(right)
+    return suffixed_join(left.read(fragments), right_rows, *keys, suffix, known)
+
+
+def _profile(left: DataFrame, right: DataFrame) -> tuple[DataFrame, list[KeyRows]]:
+    """The finite ends of two one-column tables, as one table, and the heaviest keys of each."""
+    spark, key_type = left.sparkSession, left.union(right).dtypes[0][1]
+
+    def profile(keys: DataFrame) -> tuple[list, KeyRows]:
+        values = finite_values(keys, keys.columns[0])
+        return profile_key(values.withColumn("value", values["value"].cast(key_type)), "value")
+
+    ends, key_rows = zip(*run_together(spark, [partial(profile, left), partial(profile, right)]))
+    rows = [(end,) for side in ends for end in side]
+    return literal_frame(spark, rows, f"value {key_type}").coalesce(1), list(key_rows)
+
+
+def _folders(*layouts: RangeLayout) -> set[str]:
+    return {folder for layout in layouts for folder in layout.table.folders()}

@@ -1,11 +1,13 @@
 """An inner equi-join of two arbitrary tables, either of which may have hot keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cineshard.functions.columns import named, require_unused
 from cineshard.operators.sizing import fits_broadcast, tasks_for_rows
-from cineshard.operators.skew import find_hot_keys
+from cineshard.operators.skew import KeyRows, find_hot_keys
 from cineshard.sources.tables import Table
 
 _KEY = "_join_key"
@@ -16,13 +18,19 @@ _HARMLESS_COPIES = 32
 
 
 def suffixed_join(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, suffix: str = "1"
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    suffix: str = "1",
+    key_rows: Sequence[KeyRows | None] = (None, None),
 ) -> DataFrame:
     """All left columns, then all right columns with ``suffix``, for rows with equal keys.
 
     Null keys never match and repeated keys multiply. A side within the broadcast threshold is
     broadcast, after the rows that it will multiply have been spread. Otherwise a key that is hot on
     one side is split there and repeated on the other, and one that is hot on both becomes a grid.
+    ``key_rows`` has each side's heaviest keys, in the keys' common type, if they are known already.
     """
     renamed = [name + suffix for name in right.columns]
     require_unused(left.columns, renamed)
@@ -40,7 +48,8 @@ def suffixed_join(
     elif fits_broadcast(left):
         right, left = _spread_multiplied(right, left)
     else:
-        in_left, in_right = find_hot_keys(left, _KEY), find_hot_keys(right, _KEY)
+        in_left = find_hot_keys(left, _KEY, known=key_rows[0])
+        in_right = find_hot_keys(right, _KEY, known=key_rows[1])
         if in_left:
             left, right = in_left.split(left, _LEFT_SALT), in_left.replicate(right, _LEFT_SALT)
             on.append(_LEFT_SALT)

@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cineshard.functions.columns import named, quoted, stable_row_hash
@@ -23,6 +23,9 @@ _DEFAULT_HOT_KEY_ROWS = 10_000
 _SAMPLED_ROWS_PER_KEY = 100
 _SALT = "_salt"
 
+# The estimated rows of a table's heaviest keys, by their hash, and under None those of all keys.
+KeyRows = Mapping[int | None, float]
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -68,29 +71,55 @@ class HotKeys:
         return F.expr(f"{self.key_hash} IN ({', '.join(f'{h}L' for h in hashes)})")
 
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
+def find_hot_keys(rows: DataFrame, *columns: str, known: KeyRows | None = None) -> HotKeys:
     """The keys that fill more than half of an average shuffle partition, null included.
 
     There can be at most two such keys per partition, which bounds what is collected. They are
     found on a sample of the key columns. The answer decides only where rows are processed, never
-    which rows, and a table that is small enough to broadcast is not examined at all.
+    which rows, and a table that is small enough to broadcast is not examined at all. Nor is one
+    whose heaviest keys are ``known`` from ``profile_key``.
     """
     if fits_broadcast(rows):
         return HotKeys(columns)
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / least_rows)
+    least_rows, fraction = _sampling(spark)
     key_hash = _key_hash(rows, columns)
-    sample = rows.selectExpr(f"{key_hash} AS key").sample(fraction, seed=0)
-    heaviest = sample.rollup("key").count().orderBy(F.desc("count")).limit(2 * partitions + 1)
-    counts = dict(heaviest.collect())
+    if known is None:
+        sample = rows.selectExpr(f"{key_hash} AS key").sample(fraction, seed=0)
+        heaviest = sample.rollup("key").count().orderBy(F.desc("count")).limit(2 * partitions + 1)
+        counts = dict(heaviest.collect())
+    else:
+        counts = {key: n * fraction for key, n in known.items()}
     per_partition = counts.pop(None, 0) / partitions
     hot_from = max(per_partition / 2, least_rows * fraction)
     pieces = {key: _pieces_for(n / per_partition) for key, n in counts.items() if n > hot_from}
     return HotKeys(columns, pieces, key_hash)
 
 
+def profile_key(rows: DataFrame, column: str) -> tuple[list, KeyRows]:
+    """A key's exact least and greatest value, if it has any, and its heaviest values, in one pass.
+
+    Every row counts in one group for the whole table, and a sampled row also in that of its key.
+    """
+    spark, key = rows.sparkSession, named(column)
+    _, fraction = _sampling(spark)
+    whole, own = F.lit(0), F.expr(_key_hash(rows, [column]))
+    groups = F.when(F.rand(0) < fraction, F.array(whole, own)).otherwise(F.array(whole))
+    found = (
+        rows.select(key.alias("value"), F.explode(groups).alias("key"))
+        .groupBy("key")
+        .agg(F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("most"))
+        .orderBy(F.col("key") != whole, F.desc("n"))
+        .limit(2 * shuffle_partitions(spark) + 1)
+        .collect()
+    )
+    if not found:
+        return [], {}
+    total, *heaviest = found
+    return [total.least, total.most], {None: total.n} | {k.key: k.n / fraction for k in heaviest}
+
+
 def hot_keys_for(facts: DataFrame, lookup: DataFrame, *columns: str) -> HotKeys:
     """The keys of ``facts`` to split in a join with ``lookup``; none if that is broadcast."""
     return HotKeys(columns) if fits_broadcast(lookup) else find_hot_keys(facts, *columns)
@@ -151,6 +180,12 @@ def look_up_both_ends(
     return joined
 
 
+def _sampling(spark: SparkSession) -> tuple[int, float]:
+    """The rows from which a key can be hot, and the share of rows to sample in order to see it."""
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    return least_rows, min(1.0, _SAMPLED_ROWS_PER_KEY / least_rows)
+
+
 def _key_hash(rows: DataFrame, columns: Sequence[str]) -> str:
     types = rows.select(*map(named, columns)).dtypes
     keys = ", ".join(f"try_cast({quoted(name)} AS {kind})" for name, kind in types)

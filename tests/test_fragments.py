@@ -1,4 +1,6 @@
 from collections import Counter
+from itertools import product
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from cineshard.fragments.lookups import BASE_TABLE, RANGE_TABLE, ROUND_ROBIN_TAB
 from cineshard.fragments.queries import round_robin_insert
 from cineshard.fragments.ranges import RangeLayout
 from cineshard.fragments.round_robin import RoundRobinLayout
-from cineshard.fragments.schemes import balanced_scheme, equal_width_scheme
+from cineshard.fragments.schemes import balanced_scheme, equal_width_scheme, shared_bounds
 from cineshard.sources.literals import literal_frame
 from cineshard.sources.tables import Batch
 from cineshard.sources.warehouse import Warehouse
@@ -277,6 +279,50 @@ def test_cofragments_can_be_joined_one_at_a_time(spark, warehouse):
         join_fragments(left, right)
 
 
+def crowded(session, key_type):
+    """Every third of 900 rows has the key 0."""
+    return session.range(900).selectExpr("id", f"cast(if(id % 3 = 0, 0, id) AS {key_type}) AS key")
+
+
+def test_fresh_cofragments_are_not_read_for_their_hot_keys(strained):
+    rows, lookup = crowded(strained, "int"), strained.range(900)
+    left, right = cofragment(rows, lookup, "key", "id", Warehouse.temporary(strained))
+    with mock.patch.object(type(rows), "collect", side_effect=AssertionError("a job was run")):
+        joined = join_fragments(left, right)
+    hot_hash = strained.sql("SELECT xxhash64(0L)").first()[0]
+    assert "_left_salt" in physical_plan(joined) and str(hot_hash) in physical_plan(joined)
+    assert bag(joined.drop("fragment")) == {(*row, row.key): 1 for row in rows.collect()}
+
+
+def test_a_key_that_becomes_hot_after_cofragmenting_is_split(strained):
+    even = strained.range(900).withColumn("key", F.col("id"))
+    left, right = cofragment(even, even, "key", "key", Warehouse.temporary(strained))
+    assert "_salt" not in physical_plan(join_fragments(left, right))
+    RangeLayout(left.table).insert(crowded(strained, "bigint"))
+    for handle in (left, RangeLayout(left.table)):
+        assert "_left_salt" in physical_plan(join_fragments(handle, right))
+
+
+@pytest.mark.parametrize(
+    "lefts, rights",
+    [
+        ("array(1, 1, null, 7)", "array(null, 1L, 1L, 9007199254740993L)"),
+        ("array(0.1F, 2F, float('nan'))", "array(2D, double('nan'), double('-inf'), -3D)"),
+        ("array(1.25, 30.00)", "array(30S, -4S)"),
+        ("array(int(null))", "array(3, 3)"),
+        ("slice(array(1), 1, 0)", "slice(array(1), 1, 0)"),
+    ],
+    ids=["repeated", "not finite", "decimal", "only nulls", "empty"],
+)
+def test_cofragments_of_odd_keys(strained, lefts, rights):
+    sides = [strained.sql(f"SELECT explode({keys}) AS key") for keys in (lefts, rights)]
+    left, right = cofragment(*sides, "key", "key", Warehouse.temporary(strained))
+    assert left.scheme.bounds == right.scheme.bounds == shared_bounds(5, *sides)
+    pairs = product(*(side.dropna().collect() for side in sides))
+    equal = Counter((a.key, b.key) for a, b in pairs if a.key == b.key)
+    assert bag(join_fragments(left, right).drop("fragment")) == equal
+
+
 def test_a_layout_with_inserts_is_audited_in_the_order_of_its_base(spark, odd_dir, warehouse):
     round_robin_insert(spark, odd_dir, warehouse.folder)
     paths = warehouse.path(BASE_TABLE), warehouse.path(ROUND_ROBIN_TABLE)
